@@ -1,9 +1,17 @@
-"""Listing and small marker files on whatever file system a path names."""
+"""Listing, streaming and marker files on whatever file system a path names."""
 
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# How much of a backlog one micro-batch takes on, so that a failure repeats only that much.
+BYTES_PER_BATCH = 64 * 2**30
+
+# Spark gives a task at least this many bytes of a file. As compressed JSON they take seconds to parse.
+_SMALLEST_SPLIT = 4 * 2**20
+_BYTES_WORTH_A_TASK = 128 * 2**10
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -21,12 +29,36 @@ def glob(spark: SparkSession, pattern: str, last: int | None = None) -> list[str
     return [found[number].getPath().toString() for number in range(first, count)]
 
 
-def as_pattern(path: str) -> str:
-    """A glob that matches only ``path``. A file stream takes a single file only in this form."""
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """A glob for just this path, which must exist. Only so does a file stream take a single file."""
+    if not glob(spark, path, last=1):
+        raise FileNotFoundError(path)
     folder, slash, name = path.rstrip("/").rpartition("/")
     return f"{folder}{slash}{{{name}}}"
 
 
+def stream_parquet(
+    spark: SparkSession, pattern: str, schema: StructType, batch_bytes: int | None = BYTES_PER_BATCH
+) -> DataFrame:
+    """The files that match a glob as a stream, oldest first, ``batch_bytes`` of them at a time."""
+    reader = spark.readStream.schema(schema)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern)
+
+
+def spread_if_small(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Deal the rows of ``path`` out to more tasks if it is too small for the scan to use the cores.
+
+    Anything larger than a few megabytes per core is returned as it is.
+    """
+    file_system, location = locate(rows.sparkSession, path)
+    size = file_system.getContentSummary(location).getLength()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, by) if tasks > 2 * (1 + size // _SMALLEST_SPLIT) else rows
+
+
 def read_marker(spark: SparkSession, path: str) -> Any:
     """The value in a marker file, or None if there is no such file."""
     file_system, location = locate(spark, path)

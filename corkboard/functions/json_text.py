@@ -6,12 +6,23 @@ a wrapper, ``{"values": [<text>, <seal>]}``. It is one whole JSON value exactly
 reports no error and finds the seal in second and last place.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from corkboard.functions.numbers import to_bigint
-from corkboard.schema import record_schema
 
 WHITESPACE = " \t\r\n"
 STRING_MARK = " "
@@ -32,6 +43,14 @@ def _is_whole(parsed: Column) -> Column:
     return parsed["broken"].isNull() & (F.size(parsed["values"]) == 2)
 
 
+def _replace_rare(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Replace in turn. Searching is far quicker than replacing, and most texts need no change."""
+    changed = text
+    for old, new in replacements.items():
+        changed = F.replace(changed, F.lit(old), F.lit(new))
+    return F.when(reduce(or_, map(text.contains, replacements)), changed).otherwise(text)
+
+
 def payload_text(payload: Column) -> Column:
     """A message's bytes as text. The parser reads bytes that aren't UTF-8 as U+FFFD."""
     return payload.cast("string")
@@ -66,14 +85,21 @@ def parse_records(text: Column, record: StructType | MapType) -> Column:
     if isinstance(record, MapType):
         return F.from_json(wrapped, _wrapper(ArrayType(record)), _STRICT)
 
-    typed = _wrapper(ArrayType(StructType([*record.fields, StructField(_SEAL, StringType())])))
-    as_text = _wrapper(ArrayType(record_schema([*record.names, _SEAL])))
-    parsed = F.from_json(wrapped, typed, _STRICT)
-    if typed == as_text:
+    def wrapper_of(fields: list[StructField]) -> StructType:
+        return _wrapper(ArrayType(StructType([*fields, StructField(_SEAL, StringType())])))
+
+    wrapper = wrapper_of(record.fields)
+    parsed = F.from_json(wrapped, wrapper, _STRICT)
+    if all(field.dataType != VariantType() for field in record):
         return parsed
-    # A variant refuses an object with a repeated key. That is valid JSON, so try again as text.
+    # A variant refuses an object with a repeated key. That is valid JSON, so text that fails is
+    # read again with the variant fields under names that no key has, which leaves them null.
+    hidden = [
+        StructField(_SEAL + field.name, VariantType()) if field.dataType == VariantType() else field
+        for field in record
+    ]
     intact = F.get(F.filter(F.array(parsed), lambda result: result["broken"].isNull()), 0)
-    return F.coalesce(intact, F.from_json(wrapped, as_text, _STRICT).cast(typed))
+    return F.coalesce(intact, F.from_json(wrapped, wrapper_of(hidden), _STRICT).cast(wrapper))
 
 
 def parsed_records(parsed: Column) -> Column:
@@ -91,9 +117,8 @@ def mark_strings(text: Column) -> Column:
     quotes are spelled another way, each quote opens or closes a string, and a space behind a
     closing one is harmless.
     """
-    for escaped in ("\\", '"'):
-        text = F.replace(text, F.lit(f"\\{escaped}"), F.lit(f"\\u{ord(escaped):04x}"))
-    return F.replace(text, F.lit('"'), F.lit(f'"{STRING_MARK}'))
+    respelled = _replace_rare(text, {f"\\{char}": f"\\u{ord(char):04x}" for char in '\\"'})
+    return F.replace(respelled, F.lit('"'), F.lit(f'"{STRING_MARK}'))
 
 
 def unmarked(value: Column) -> Column:
@@ -130,9 +155,7 @@ def one_line(text: Column) -> Column:
     replaced by a run of its own that starts with a tab, so valid text keeps its value, broken
     text stays broken and different texts stay different.
     """
-    for character, padding in (("\t", "\t\t"), ("\n", "\t  "), ("\r", "\t \t")):
-        text = F.replace(text, F.lit(character), F.lit(padding))
-    return text
+    return _replace_rare(text, {"\t": "\t\t", "\n": "\t  ", "\r": "\t \t"})
 
 
 def ascii_json(record: Column) -> Column:

@@ -2,14 +2,22 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from corkboard.functions.json_text import is_json, one_line, payload_text
+from corkboard.functions.json_text import is_json, one_line, opening, payload_text
 from corkboard.functions.times import utc_date
 from corkboard.operators.decoding import dead_letters
-from corkboard.operators.offsets import collect_by_partition, is_unread, number_messages
-from corkboard.operators.parsing import with_computed
-from corkboard.schema import DOCUMENT_SCHEMA, DRAINED_SCHEMA, MESSAGE_SCHEMA, PLACE
-from corkboard.scratch import materialize
+from corkboard.operators.offsets import collect_by_partition, number_messages
+from corkboard.operators.parsing import with_computed, with_records
+from corkboard.schema import (
+    DOCUMENT_SCHEMA,
+    DRAINED_SCHEMA,
+    MANIFEST_SCHEMA,
+    MESSAGE_SCHEMA,
+    PLACE,
+    record_schema,
+)
+from corkboard.scratch import cached
 from corkboard.sources.archive import Archive, checksum, object_key
 from corkboard.sources.consumers import ConsumerGroup, Run, RunLog
 from corkboard.sources.tables import Table
@@ -30,6 +38,24 @@ def _progress(taken: DataFrame, numbered: Column) -> tuple[dict[int, int], int]:
     return ends, sum(count for _, count in partitions.values())
 
 
+def _examined(messages: DataFrame) -> DataFrame:
+    """Each message's place, with its document and the pin that this names, or else as ``reject``."""
+    text = F.try_validate_utf8(payload_text(F.col("msg_value")))
+    schema = record_schema(["unique_id"], unique_id=VariantType())
+    parsed = with_records(messages.withColumn("text", text), "records", F.col("text"), schema)
+    parsed = with_computed(parsed, "kept", F.isnotnull("records") | is_json(F.col("text")))
+    unique_id = F.get("records", 0)["unique_id"]
+    names_pin = (opening(F.col("text")) == "{") & (F.schema_of_variant(unique_id) == "STRING")
+    examined = parsed.select(
+        *PLACE,
+        "kept",
+        F.when(names_pin, unique_id.cast("string")).alias("unique_id"),
+        F.when(F.col("kept"), one_line(F.col("text"))).alias("body"),
+        F.when(~F.col("kept"), F.struct(*MESSAGE_SCHEMA.names)).alias("reject"),
+    )
+    return examined.withColumn("checksum", checksum(F.col("body")))
+
+
 def archive_topic(
     topic: Topic,
     archive: Archive,
@@ -40,34 +66,24 @@ def archive_topic(
     """Archive the unread messages, or the first ``limit`` of them. None means there were none.
 
     A payload that is one JSON value in UTF-8 becomes a document; the rest go to the archive's
-    rejects. Numbers go on from the archive's last run, and are at least ``first_seq``. Only the
-    narrow manifest is shuffled to be numbered. The payloads go straight from topic to files.
+    rejects. Numbers go on from the archive's last run, and are at least ``first_seq``. The topic
+    is read and parsed once, and only the narrow manifest is shuffled to be numbered.
     """
     attempt = archive.begin(group, first_seq)
     unread = topic.read(attempt.bookmark.positions)
-    text = payload_text(F.col("msg_value"))
-    is_document = is_json(F.try_validate_utf8(text))
-
     taken = unread if limit is None else unread.orderBy(*PLACE).limit(limit)
-    ledger = with_computed(taken, "kept", is_document).select(
-        *PLACE,
-        "kept",
-        F.when(F.col("kept"), checksum(one_line(text))).alias("checksum"),
-        F.when(~F.col("kept"), F.struct(*MESSAGE_SCHEMA.names)).alias("reject"),
-    )
-    ledger = materialize(ledger, "ledger")
-    ends, kept = _progress(ledger, F.col("kept"))
-    if not ends:
-        return None
-
-    documents = unread.where(~is_unread(ends) & is_document).select(one_line(text))
-    documents.write.text(f"{attempt.folder}/documents")
-    manifest = number_messages(ledger.where("kept"), attempt.first_seq).select(
-        "seq", object_key(F.col("seq")).alias("object_key"), *PLACE, "checksum"
-    )
-    manifest.write.parquet(f"{attempt.folder}/manifest")
-    ledger.where(~F.col("kept")).select("reject.*").write.parquet(f"{attempt.folder}/rejects")
-    return attempt.finish(ends, kept)
+    with cached(_examined(taken)) as examined:
+        ends, count = _progress(examined, F.col("kept"))
+        if not ends:
+            return None
+        kept = examined.where("kept")
+        kept.select("body").write.text(f"{attempt.folder}/documents")
+        manifest = number_messages(kept, attempt.first_seq)
+        manifest = manifest.withColumn("object_key", object_key(F.col("seq")))
+        manifest.select(*MANIFEST_SCHEMA.names).write.parquet(f"{attempt.folder}/manifest")
+        rejects = examined.where(~F.col("kept")).select("reject.*")
+        rejects.write.parquet(f"{attempt.folder}/rejects")
+    return attempt.finish(ends, count)
 
 
 def drain_topic(

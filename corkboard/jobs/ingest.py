@@ -1,10 +1,18 @@
-"""Getting pins onto the topic. Nothing is cleaned here, and nothing is dropped unseen."""
+"""Getting pins onto the topic. Nothing is cleaned here, and nothing is dropped unseen.
+
+Running a job again under the same ``label`` repeats nothing in the stores that keep labels.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from corkboard.functions.json_text import ascii_json
 from corkboard.operators.selection import NumberedRows, number_rows
-from corkboard.operators.validation import as_messages, check_bodies, check_rows, rejected
+from corkboard.operators.validation import check_bodies, check_rows, is_accepted
 from corkboard.schema import FIELDS
+from corkboard.scratch import cached
 from corkboard.sources.tables import Table
 from corkboard.sources.topics import Topic
 
@@ -17,14 +25,26 @@ def number_source(source: DataFrame) -> NumberedRows:
     return number_rows(source, SOURCE_ORDER)
 
 
-def ingest_rows(source: DataFrame, topic: Topic, quarantine: Table, label: str | None = None) -> None:
-    """Publish each complete row of a source table; quarantine the others with their ``errors``.
-
-    Running again under the same ``label`` repeats nothing in stores that keep labels.
-    """
-    checked = check_rows(source)
-    quarantine.append(rejected(checked), label)
-    topic.publish(as_messages(checked), label)
+def _route(
+    checked: DataFrame, topic: Topic, quarantine: Table, label: str | None, keep: Sequence[str] = ()
+) -> None:
+    """Feed both outputs from one reading of the input."""
+    as_received = F.struct(*checked.drop("record").columns)
+    outcomes = checked.select(
+        F.when(is_accepted(), ascii_json(F.col("record")).cast("binary")).alias("msg_value"),
+        *keep,
+        F.when(~is_accepted(), as_received).alias("reject"),
+    )
+    with cached(outcomes):
+        quarantine.append(outcomes.where(F.isnotnull("reject")).select("reject.*"), label)
+        topic.publish(outcomes.where(F.isnotnull("msg_value")).drop("reject"), label)
+
+
+def ingest_rows(
+    source: DataFrame, topic: Topic, quarantine: Table, label: str | None = None
+) -> None:
+    """Publish each complete row of a source table; quarantine the others with their ``errors``."""
+    _route(check_rows(source), topic, quarantine, label)
 
 
 def ingest_sample(
@@ -38,6 +58,4 @@ def ingest_requests(
     requests: DataFrame, topic: Topic, quarantine: Table, label: str | None = None
 ) -> None:
     """Publish each acceptable post with its ``request_id``; quarantine the others whole."""
-    checked = check_bodies(requests)
-    quarantine.append(rejected(checked), label)
-    topic.publish(as_messages(checked, keep=["request_id"]), label)
+    _route(check_bodies(requests), topic, quarantine, label, keep=["request_id"])

@@ -14,6 +14,8 @@ from corkboard.scratch import materialize
 
 # A term speaks for a category if its count there is this many standard deviations above chance.
 MIN_DEVIATIONS = 2.0
+# In a large table even faint leanings pass that test, so the count must also be this many times it.
+MIN_LIFT = 1.5
 # Added to the count seen and the count expected, so that one sighting of a rare term proves little.
 SMOOTHING = 0.5
 
@@ -27,7 +29,8 @@ def _evidence(training: DataFrame, sizes: DataFrame, pin_count: int) -> DataFram
 
     seen, share = F.col("count"), F.col("size") / pin_count
     expected = F.col("total") * share
-    telling = joined.where(seen - expected > MIN_DEVIATIONS * F.sqrt(expected * (1 - share)))
+    deviation = F.sqrt(expected * (1 - share))
+    telling = joined.where((seen > expected + MIN_DEVIATIONS * deviation) & (seen > MIN_LIFT * expected))
     # Decimals add up to the same score in any order, which keeps close calls repeatable.
     weight = F.log((seen + SMOOTHING) / (expected + SMOOTHING)).cast("decimal(8, 5)")
     return telling.select("term", "guess", weight.alias("weight"))

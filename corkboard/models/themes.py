@@ -1,89 +1,79 @@
 """Themes within each category, by spherical k-means on the pins' words and tags.
 
-All categories are clustered at once. A theme's centre is the short list of its heaviest terms, so
-the centres of a category fit in one small row that is joined to its pins. Only sums per theme and
-term are shuffled in each pass.
+All categories are clustered at once, and nothing is held in one place. A *feature* is a term within
+one category. A theme's centre is a short list of its heaviest features, and a pin finds its nearest
+centre by a join on the feature, so it meets only centres with which it has something in common.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.models.examples import one_row_per_pin, terms
 from corkboard.operators.joins import hot_keys, salted_join
-from corkboard.operators.parsing import with_computed
 from corkboard.operators.ranking import top_per_group
 from corkboard.scratch import RollingTable, materialize
 
 CENTRE_TERMS = 30
-# Term weights are whole millionths, so their sums don't depend on the order of addition.
+# Weights are whole millionths, so their sums don't depend on the order of addition.
 _UNIT = 1_000_000
+_THEME = ("subject", "theme_no")
 
 
-def _vectors(examples: DataFrame, pin_count: int) -> DataFrame:
-    """Each pin's ``vector``, a map of length 1 over the terms that recur in its ``subject``."""
-    uses = examples.select("unique_id", "category", "subject", F.explode_outer("terms").alias("term"))
-    counts = uses.groupBy("subject", "term").count()
-    overall = counts.groupBy("term").agg(F.log((pin_count + 1) / F.sum("count")).alias("weight"))
-    rarities = counts.where(F.col("count") > 1).join(overall, "term").drop("count")
-    entry = F.when(F.isnotnull("weight"), F.struct("term", "weight"))
-    pins = (
-        salted_join(uses, rarities, ["subject", "term"], "left")
-        .groupBy("unique_id", "category", "subject")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-    return _normalized(pins, "entries").withColumn("vector", F.map_from_entries("entries")).drop("entries")
+def _uses(examples: DataFrame) -> DataFrame:
+    uses = examples.select("pin_no", "unique_id", "subject", F.explode("terms").alias("term"))
+    return uses.withColumn("feature", F.xxhash64("subject", "term"))
+
 
+def _features(examples: DataFrame, pin_count: int) -> DataFrame:
+    """The terms that recur within a subject, each with its ``rarity`` among all pins."""
+    counts = materialize(_uses(examples).groupBy("feature", "term").count(), "features")
+    overall = counts.groupBy("term").agg(F.log((pin_count + 1) / F.sum("count")).alias("rarity"))
+    return counts.where(F.col("count") > 1).join(overall, "term").select("feature", "term", "rarity")
 
-def _normalized(rows: DataFrame, column: str) -> DataFrame:
-    """Scale an array of ``(term, weight)`` to length 1."""
-    squares = F.aggregate(column, F.lit(0.0), lambda total, entry: total + entry["weight"] ** 2)
 
-    def scaled(entry: Column) -> Column:
-        weight = (entry["weight"] / F.col("_length") * _UNIT).cast("bigint")
-        return F.struct(entry["term"].alias("term"), weight.alias("weight"))
+def _vectors(uses: DataFrame) -> DataFrame:
+    """One row per pin: its ``entries`` of feature and rarity, and the ``scale`` to unit length."""
+    rarity = (F.col("rarity") * 1000).cast("bigint") + 1
+    return uses.groupBy("pin_no", "subject", F.xxhash64("unique_id").alias("lot")).agg(
+        F.collect_list(F.struct("feature", rarity.alias("rarity"))).alias("entries"),
+        (_UNIT / F.sqrt(F.sum(rarity * rarity))).alias("scale"),
+    )
 
-    measured = with_computed(rows, "_length", F.sqrt(squares))
-    return measured.withColumn(column, F.transform(column, scaled)).drop("_length")
+
+def _weights(vectors: DataFrame, *keep: str) -> DataFrame:
+    entries = vectors.select(*keep, "scale", F.inline("entries"))
+    weight = (F.col("rarity") * F.col("scale")).cast("bigint")
+    return entries.select(*keep, "feature", weight.alias("weight"))
 
 
 def _seeds(vectors: DataFrame, max_themes: int) -> DataFrame:
-    """Pins to start the themes from: more for a larger subject, preferring those with some text."""
-    order = [F.least(F.size("vector"), F.lit(5)).desc(), F.xxhash64("unique_id"), "unique_id"]
+    """Pins to start from, drawn by lot: more for a larger subject, and with some text if any has."""
+    order = [F.least(F.size("entries"), F.lit(5)).desc(), "lot"]
     candidates = top_per_group(vectors, ["subject"], order, max_themes)
     wanted = vectors.groupBy("subject").agg(F.ceil(F.sqrt(F.count("*") / 2)).alias("wanted"))
     seeds = candidates.join(wanted, "subject").where(F.col("place") <= F.col("wanted"))
     return seeds.withColumnRenamed("place", "theme_no")
 
 
-def _centres(assigned: DataFrame) -> DataFrame:
-    """Per subject, ``centres``: each theme's number and its heaviest terms, heaviest first."""
-    sums = (
-        assigned.select("subject", "theme_no", F.explode("vector").alias("term", "weight"))
-        .groupBy("subject", "theme_no", "term")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    heaviest = top_per_group(sums, ["subject", "theme_no"], [F.desc("weight"), "term"], CENTRE_TERMS)
-    themes = heaviest.groupBy("subject", "theme_no").agg(
-        F.sort_array(F.collect_list(F.struct("place", "term", "weight"))).alias("entries")
-    )
-    centre = F.struct("theme_no", "entries")
-    return _normalized(themes, "entries").groupBy("subject").agg(F.collect_list(centre).alias("centres"))
+def _centres(members: DataFrame) -> DataFrame:
+    """Each theme's heaviest features, by ``place``, with a ``pull`` that makes it of unit length."""
+    sums = _weights(members, *_THEME).groupBy(*_THEME, "feature").agg(F.sum("weight").alias("sum"))
+    heaviest = top_per_group(sums, _THEME, [F.desc("sum"), "feature"], CENTRE_TERMS)
+    length = F.sqrt(F.sum(F.col("sum") ** 2).over(Window.partitionBy(*_THEME)))
+    return heaviest.withColumn("pull", (F.col("sum") / length * _UNIT).cast("bigint")).drop("sum")
 
 
-def _assigned(vectors: DataFrame, centres: DataFrame, hot_subjects: list[int]) -> DataFrame:
-    """Add the nearest centre's ``similarity`` and ``theme_no``, and all ``centres`` of the subject."""
+def _nearest(vectors: DataFrame, centres: DataFrame, max_themes: int, hot: list[int]) -> DataFrame:
+    """``theme_no`` and cosine ``similarity`` of each pin that shares a feature with a centre."""
 
-    def scored(centre: Column) -> Column:
-        product = F.aggregate(
-            centre["entries"],
-            F.lit(0).cast("bigint"),
-            lambda total, entry: total + F.zeroifnull(F.col("vector")[entry["term"]] * entry["weight"]),
-        )
-        return F.struct((product / _UNIT**2).alias("similarity"), centre["theme_no"].alias("theme_no"))
+    def candidate(number: int) -> Column:
+        product = F.when(F.col("theme_no") == number, F.col("weight") * F.col("pull"))
+        similarity = F.sum(product) / _UNIT**2
+        return F.struct(similarity.alias("similarity"), F.lit(number).alias("theme_no"))
 
-    joined = salted_join(vectors, centres, ["subject"], "left", hot_subjects)
-    nearest = with_computed(joined, "nearest", F.array_max(F.transform("centres", scored)))
-    return nearest.select("*", "nearest.*")
+    shared = salted_join(_weights(vectors, "pin_no"), centres, ["feature"], hot=hot)
+    best = F.array_max(F.array(*map(candidate, range(1, max_themes + 1))))
+    return shared.groupBy("pin_no").agg(best.alias("best")).select("pin_no", "best.*")
 
 
 def find_themes(
@@ -92,32 +82,42 @@ def find_themes(
     """Every pin with its theme, the theme's size and leading terms, and its cosine ``similarity``.
 
     A category has up to ``max_themes`` themes, named ``<category>/<number>``; categories that
-    differ only in case or padding count as one. Number 0 gathers the pins that share no term with
-    any theme of their category.
+    differ only in case or padding count as one subject. Number 0 gathers the pins that share no
+    term with any theme of their category.
     """
-    subject = F.lower(F.trim(F.ifnull("category", F.lit("")))).alias("subject")
-    examples = one_row_per_pin(pins).select("unique_id", "category", subject, terms().alias("terms"))
     stored, state = RollingTable("pins"), RollingTable("centres")
-    examples = stored.save(examples, rows=F.count("*"))
-    pin_count = stored.measured["rows"]
-    vectors = stored.save(_vectors(examples, pin_count))
-    hot_subjects = hot_keys(vectors, ["subject"], pin_count)
+    examples = one_row_per_pin(pins).select(
+        F.monotonically_increasing_id().alias("pin_no"),
+        "unique_id",
+        "category",
+        F.lower(F.trim(F.ifnull("category", F.lit("")))).alias("subject"),
+        terms().alias("terms"),
+    )
+    examples = stored.save(examples, pins=F.count("*"), uses=F.sum(F.size("terms")))
+    features = _features(examples, stored.measured["pins"])
+    hot = hot_keys(_uses(examples), ["feature"], stored.measured["uses"])
+    weighed = salted_join(_uses(examples), features.drop("term"), ["feature"], hot=hot)
+    vectors = materialize(_vectors(weighed), "vectors")
 
-    assigned = _seeds(vectors, max_themes)
+    members = _seeds(vectors, max_themes)
     for _ in range(passes):
-        assigned = _assigned(vectors, state.save(_centres(assigned)), hot_subjects)
-
-    theme_no = F.when(F.col("similarity") > 0, F.col("theme_no")).otherwise(0)
-    centre = F.get(F.filter("centres", lambda centre: centre["theme_no"] == theme_no), 0)
-    leading = F.concat_ws(", ", F.slice(centre["entries"]["term"], 1, described_by))
-    members = assigned.select(
+        centres = state.save(_centres(members))
+        nearest = _nearest(vectors, centres, max_themes, hot)
+        members = vectors.join(nearest, "pin_no")
+
+    assigned = examples.drop("terms").join(nearest, "pin_no", "left")
+    assigned = materialize(assigned.fillna({"theme_no": 0, "similarity": 0.0}), "themes")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    leading = centres.where(F.col("place") <= described_by).join(features, "feature")
+    descriptions = leading.groupBy(*_THEME).agg(in_order.alias("leading"))
+    sizes = assigned.groupBy(*_THEME).agg(F.count("*").alias("theme_size"))
+    themes = sizes.join(descriptions, list(_THEME), "left")
+    hot_themes = hot_keys(assigned, _THEME, stored.measured["pins"])
+    return salted_join(assigned, themes, _THEME, hot=hot_themes).select(
         "unique_id",
         "category",
-        F.concat_ws("/", "subject", theme_no).alias("theme_id"),
-        leading.alias("leading_terms"),
-        F.zeroifnull("similarity").alias("similarity"),
+        F.concat_ws("/", *_THEME).alias("theme_id"),
+        "theme_size",
+        F.concat_ws(", ", "leading").alias("leading_terms"),
+        "similarity",
     )
-    members = materialize(members, "themes")
-    sizes = members.groupBy("theme_id").agg(F.count("*").alias("theme_size"))
-    sized = salted_join(members, sizes, ["theme_id"], hot=hot_keys(members, ["theme_id"], pin_count))
-    return sized.select("unique_id", "category", "theme_id", "theme_size", "leading_terms", "similarity")

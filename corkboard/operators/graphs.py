@@ -1,11 +1,16 @@
 """Iterative algorithms on networks. State is saved to shared storage, and hubs are salted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.operators.baskets import Baskets
 from corkboard.operators.joins import hot_keys, salted_join
-from corkboard.scratch import RollingTable
+from corkboard.scratch import RollingTable, cached, materialize
+from corkboard.session import shuffle_width
+
+# This many rows of two or three numbers can be broadcast, or handled by a single task.
+SMALL_ROWS = 1_000_000
+_SAVE_EVERY = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,48 +45,61 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.toDF("node", "root")
 
 
+def _flows(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
+    """The items that have partners as numbered ``node``s, and each node's ``share`` in its pools.
+
+    A pool is a basket of several items. Each node also has a pool of its own with a negative
+    share, which cancels what would flow back to it from the others.
+    """
+    number = F.monotonically_increasing_id()
+    pools = materialize(baskets.sizes().where(F.col("size") > 1).withColumn("pool", number), "pools")
+    shared = materialize(baskets.join(pools, "basket").drop("basket"), "shared")
+    items = shared.groupBy("item").agg(
+        F.count("*").alias("pools"), F.sum(F.col("size") - 1).alias("outflow")
+    )
+    nodes = materialize(items.withColumn("node", number), "nodes")
+    real = salted_join(shared, nodes, ["item"], hot=hot_keys(shared, ["item"], baskets.row_count))
+    real = real.select("pool", "node", (1 / F.col("outflow")).alias("share"))
+    own = nodes.select(F.bitwise_not("node"), "node", -F.col("pools") / F.col("outflow"))
+    return nodes, materialize(real.union(own), "flows")
+
+
 def co_occurrence_rank(
-    baskets: Baskets, iterations: int = 20, damping: float = 0.85, save_every: int = 4
+    baskets: Baskets, iterations: int = 20, damping: float = 0.85, small: int = SMALL_ROWS
 ) -> DataFrame:
     """PageRank ``score`` of each ``item`` that has partners, linked by the baskets they share.
 
     The links are never built. An item's score flows into its baskets and from there to all their
-    items, which costs one row per membership rather than one per pair. What would flow back to the
-    item itself is cancelled by an extra basket of its own with a negative weight.
+    items, which costs one row per membership rather than one per pair. With no more than ``small``
+    items the scores are broadcast and every basket fits in a task, so the memberships stay where
+    they are. Beyond that, both steps are salted joins.
     """
-    shared = baskets.join(baskets.sizes().where(F.col("size") > 1), "basket")
-    item_table, member_table, state = (RollingTable(name) for name in ("items", "members", "scores"))
-    items = item_table.save(
-        shared.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("outflow")
-        ),
-        rows=F.count("*"),
-    )
-    count = max(item_table.measured["rows"], 1)
+    nodes, flows = _flows(baskets)
+    count = max(nodes.count(), 1)
+    inflow = F.sum(F.col("share") * F.col("score"))
+    if count <= small:
+        flows = flows.repartition(shuffle_width(flows.sparkSession), "pool").sortWithinPartitions("pool")
 
-    hot_items = hot_keys(baskets.members, ["item"], baskets.row_count)
-    real = salted_join(shared, items, ["item"], hot=hot_items).select(
-        "basket", F.lit(False).alias("own"), "item", "outflow", F.lit(1).alias("weight")
-    )
-    own = items.select(F.col("item").alias("basket"), F.lit(True), "item", "outflow", -F.col("baskets"))
-    members = member_table.save(real.union(own))
-    hot_baskets = hot_keys(members, ["basket", "own"], baskets.row_count)
-
-    scores = items.select("item", F.lit(1 / count).alias("score"))
-    for iteration in range(1, iterations + 1):
-        pooled = (
-            salted_join(members, scores, ["item"], hot=hot_items)
-            .groupBy("basket", "own")
-            .agg(F.sum(F.col("weight") * F.col("score") / F.col("outflow")).alias("pooled"))
-        )
-        scores = (
-            salted_join(members, pooled, ["basket", "own"], hot=hot_baskets)
-            .groupBy("item")
-            .agg(((1 - damping) / count + damping * F.sum("pooled")).alias("score"))
-        )
-        if iteration % save_every == 0:
-            scores = state.save(scores)
-    return scores
+        def pooled(scores: DataFrame) -> DataFrame:
+            scored = flows.join(F.broadcast(scores), "node")
+            return scored.withColumn("pooled", inflow.over(Window.partitionBy("pool")))
+    else:
+        hot_nodes, hot_pools = hot_keys(flows, ["node"]), hot_keys(flows, ["pool"])
+
+        def pooled(scores: DataFrame) -> DataFrame:
+            scored = salted_join(flows, scores, ["node"], hot=hot_nodes)
+            totals = scored.groupBy("pool").agg(inflow.alias("pooled"))
+            return salted_join(flows, totals, ["pool"], hot=hot_pools)
+
+    state = RollingTable("scores")
+    scores = nodes.select("node", F.lit(1 / count).alias("score"))
+    next_score = ((1 - damping) / count + damping * F.sum("pooled")).alias("score")
+    with cached(flows):
+        for remaining in reversed(range(iterations)):
+            scores = pooled(scores).groupBy("node").agg(next_score)
+            if remaining % _SAVE_EVERY == 0:
+                scores = state.save(scores)
+    return nodes.join(scores, "node").select("item", "score")
 
 
 def modularity_communities(links: DataFrame, passes: int = 8) -> DataFrame:

@@ -95,7 +95,7 @@ def with_backlog(probes: DataFrame, messages: DataFrame) -> DataFrame:
     )
     from_end = F.bitwise_not("msg_offset")
     merged = with_preceding(
-        probes.unionByName(totals, allowMissingColumns=True),
+        probes.unionByName(materialize(totals, "totals"), allowMissingColumns=True),
         group=["msg_partition"],
         order=[from_end, F.col("_is_probe").asc_nulls_first()],
         block=integer_block(from_end),

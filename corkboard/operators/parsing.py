@@ -9,15 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from corkboard.functions.json_text import (
-    STRING_MARK,
-    mark_strings,
-    opening,
-    parse_records,
-    parsed_records,
-    unmarked,
-)
-from corkboard.schema import record_schema
+from corkboard.functions.json_text import parse_records, parsed_records
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -34,15 +26,5 @@ def with_records(
     """
     records = parsed_records(F.col(name))
     if not nulls:
-        has_null = F.exists(records, F.isnull)
-        records = F.when(~has_null, records)
+        records = F.when(~F.exists(records, F.isnull), records)
     return with_computed(rows, name, parse_records(text, record)).withColumn(name, records)
-
-
-def with_string_field(rows: DataFrame, text: Column, key: str) -> DataFrame:
-    """Add the value under ``key``, where the text is a JSON object and that value is a string."""
-    marked_key = STRING_MARK + key
-    parsed = with_records(rows, key, mark_strings(text), record_schema([marked_key]))
-    value = F.get(key, 0)[marked_key]
-    is_string = (opening(text) == "{") & value.startswith(STRING_MARK)
-    return parsed.withColumn(key, F.when(is_string, unmarked(value)))

@@ -12,12 +12,10 @@ from pyspark.sql.types import LongType, StructType
 
 from corkboard.functions.json_text import (
     STRING_MARK,
-    ascii_json,
     is_json,
     is_nested,
     mark_strings,
     opening,
-    unmarked,
 )
 from corkboard.functions.numbers import to_bigint
 from corkboard.operators.parsing import with_computed, with_records
@@ -35,44 +33,51 @@ def _only_faults(errors: Column) -> Column:
 
 
 def _field_errors(names: Sequence[str]) -> Column:
-    """The errors of the object in ``body``, given its marked ``_texts`` and its ``record``."""
+    """The errors of the valid JSON object in ``body``, whose converted fields are ``record``."""
+    keys = [STRING_MARK + name for name in names]
     converted = F.array(*(F.isnotnull(f"record.{name}") for name in names))
 
-    def error(name: Column, number: Column) -> Column:
-        text = F.col("_texts")[number]
+    def errors(marked: Column) -> Column:
+        return _only_faults(F.transform(F.array(*(marked[key] for key in keys)), error))
+
+    def error(value: Column, number: Column) -> Column:
+        name = F.lit(list(names))[number]
         has_key = F.array_contains(F.json_object_keys("body"), name)
         reason = (
-            F.when(text.isNull(), F.when(has_key, "null_value").otherwise("missing"))
-            .when(is_nested(text), "nested")
+            F.when(value.isNull(), F.when(has_key, "null_value").otherwise("missing"))
+            .when(is_nested(value), "nested")
             .when(~converted[number], "not_integer")
         )
         return _error(name, reason)
 
-    faulty = F.array_contains(converted, False) | F.exists("_texts", is_nested)
-    return F.when(faulty, _only_faults(F.transform(F.lit(list(names)), error))).otherwise(F.array())
+    marked = F.from_json(mark_strings(F.col("body")), record_schema(keys))
+    return F.transform(F.array(marked), errors)[0]
 
 
 def check_bodies(requests: DataFrame, schema: StructType = WIRE_SCHEMA) -> DataFrame:
     """Check the JSON text in ``body``, on a batch or a stream.
 
     Text fields take any string, number or boolean. Integer fields take an integer, bare or quoted.
-    Unknown keys are dropped. An acceptable body is parsed only once.
+    Unknown keys are dropped. Most bodies are parsed once. Those with a field that is absent or
+    looks nested get a closer look, which tells an array from a title that starts with a bracket.
     """
     body = F.col("body")
-    keys = [STRING_MARK + name for name in schema.names]
-    parsed = with_records(requests, "_objects", mark_strings(body), record_schema(keys))
-    parsed = parsed.withColumn("_object", F.when(opening(body) == "{", F.get("_objects", 0)))
-
-    texts = [F.col("_object")[key] for key in keys]
-    values = [
-        (to_bigint(value) if field.dataType == LongType() else value).alias(field.name)
-        for field, value in zip(schema, map(unmarked, texts), strict=True)
-    ]
-    converted = parsed.withColumns({"_texts": F.array(*texts), "record": F.struct(*values)})
-
+    parsed = with_records(requests, "record", body, record_schema(schema.names))
+    parsed = parsed.withColumn("record", F.when(opening(body) == "{", F.get("record", 0)))
+    record = F.col("record")
+    for field in schema:
+        if field.dataType == LongType():
+            record = record.withField(field.name, to_bigint(F.col(f"record.{field.name}")))
+
+    texts = F.array(*(F.col(f"record.{name}").cast("string") for name in schema.names))
+    in_doubt = F.exists(texts, lambda text: text.isNull() | is_nested(text))
     unusable = _error(F.lit(WHOLE_BODY), F.when(is_json(body), "not_object").otherwise("not_json"))
-    errors = F.when(F.isnull("_object"), F.array(unusable)).otherwise(_field_errors(schema.names))
-    return with_computed(converted, "errors", errors).select(*requests.columns, "record", "errors")
+    errors = (
+        F.when(F.isnull("record"), F.array(unusable))
+        .when(in_doubt, _field_errors(schema.names))
+        .otherwise(F.array())
+    )
+    return with_computed(parsed.withColumn("record", record), "errors", errors)
 
 
 def check_rows(rows: DataFrame, schema: StructType = WIRE_SCHEMA) -> DataFrame:
@@ -86,23 +91,12 @@ def check_rows(rows: DataFrame, schema: StructType = WIRE_SCHEMA) -> DataFrame:
     return rows.withColumns({"record": record, "errors": _only_faults(F.array(*errors))})
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The checked rows without errors."""
-    return checked.where(F.size("errors") == 0).drop("errors")
-
-
-def rejected(checked: DataFrame) -> DataFrame:
-    """The checked rows with errors, as they came in."""
-    return checked.where(F.size("errors") > 0).drop("record")
-
-
-def as_messages(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """An ASCII JSON ``msg_value`` for each accepted row, beside the columns in ``keep``."""
-    payload = ascii_json(F.col("record")).cast("binary")
-    return accepted(checked).select(payload.alias("msg_value"), *keep)
+def is_accepted() -> Column:
+    """Whether a checked row is without errors."""
+    return F.size("errors") == 0
 
 
 def identified_requests(requests: DataFrame) -> DataFrame:
     """``request_id``, ``received_at`` and ``unique_id`` of accepted requests that name a pin."""
-    posts = accepted(check_bodies(requests)).select("request_id", "received_at", "record.unique_id")
-    return posts.where(F.col("unique_id") != "")
+    posts = check_bodies(requests).where(is_accepted() & (F.col("record.unique_id") != ""))
+    return posts.select("request_id", "received_at", "record.unique_id")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from corkboard.jobs.archiving import archive_topic, compact_archive, drain_topic, drained_messages
 from corkboard.operators.inference import infer_schema
-from corkboard.operators.parsing import with_string_field
 from corkboard.plans.staging import archive_folder, new_archive, table_copy
 from corkboard.schema import COMMIT_SCHEMA, PLACE
 from corkboard.scratch import scratch_path
@@ -21,8 +20,7 @@ def archive_topic_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the whole topic; return the stored documents, each with the pin that it names."""
     archive = new_archive(spark)
     archive_topic(Snapshot(spark, data_dir).topic, archive)
-    entries = with_string_field(archive.entries(), F.col("body"), "unique_id")
-    return entries.select("seq", "object_key", *PLACE, "unique_id", "body")
+    return archive.entries().select("seq", "object_key", *PLACE, "unique_id", "body")
 
 
 def archive_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,23 +11,23 @@ from corkboard.sources.snapshot import Snapshot
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind in each partition."""
     snapshot = Snapshot(spark, data_dir)
-    return monitoring.group_lag(snapshot.commits(), snapshot.messages())
+    return monitoring.group_lag(snapshot.commits(), snapshot.topic.scan())
 
 
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a consumer group stepped back, and how many messages it would read twice."""
     snapshot = Snapshot(spark, data_dir)
-    return monitoring.rewinds(snapshot.commits(), snapshot.messages())
+    return monitoring.rewinds(snapshot.commits(), snapshot.topic.scan())
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, offset gaps and late messages of each partition."""
-    return monitoring.partition_health(Snapshot(spark, data_dir).messages())
+    return monitoring.partition_health(Snapshot(spark, data_dir).topic.scan())
 
 
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's message count beside what is usual at that time of day: outages and rushes."""
-    return monitoring.volume_anomalies(Snapshot(spark, data_dir).messages())
+    return monitoring.volume_anomalies(Snapshot(spark, data_dir).topic.scan())
 
 
 def publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 They show, on real data, that saved progress and state carry a job from one run to the next.
 """
 
-import sys
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -54,7 +53,7 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     topic.mirror(messages.where(~in_second_half))
     try:
-        unlimited = FolderTopic(spark, topic.path, batch_bytes=sys.maxsize)
+        unlimited = FolderTopic(spark, topic.path, batch_bytes=None)
         clean_topic(unlimited, _Sitting(target, "sitting", 1, stop_after_write=True), runner)
     except StreamingQueryException as error:
         if _PLANNED_STOP not in str(error):

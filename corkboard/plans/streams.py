@@ -40,7 +40,7 @@ def stream_start_at_latest(
     """The streaming job, begun at the offsets that were latest at a time, on the existing table."""
     snapshot = Snapshot(spark, data_dir)
     target = table_copy(snapshot.appended(), "appended")
-    start = positions_at_time(snapshot.messages(), F.lit(started_at))
+    start = positions_at_time(snapshot.topic.scan(), F.lit(started_at))
     clean_topic(snapshot.topic, target, new_runner(spark), start)
     return target.read()
 

@@ -67,13 +67,14 @@ def rule_impact(raw: DataFrame, rules: Rules = PIN_RULES) -> DataFrame:
 
 def dedupe_stages(records: DataFrame) -> DataFrame:
     """Per category, the distinct rows before cleaning, at its deduplication and after it."""
-    raw = records.select(*FIELDS).withColumn("distinct_raw", fingerprint(FIELDS))
-    standard = standardize(raw).withColumn("after_dedupe", fingerprint(FIELDS))
-    cleaned = null_blanks(standard).withColumn("distinct_clean", fingerprint(FIELDS))
-    stages = ("distinct_raw", "after_dedupe", "distinct_clean")
+    raw = records.groupBy(*FIELDS).count()
+    standard = standardize(raw).withColumn("standard", fingerprint(FIELDS))
+    cleaned = null_blanks(standard).withColumn("clean", fingerprint(FIELDS))
     return cleaned.groupBy("category").agg(
-        F.count("*").alias("record_count"),
-        *(F.count_distinct(stage).alias(stage) for stage in stages),
+        F.sum("count").alias("record_count"),
+        F.count("*").alias("distinct_raw"),
+        F.count_distinct("standard").alias("after_dedupe"),
+        F.count_distinct("clean").alias("distinct_clean"),
     )
 
 

@@ -83,6 +83,7 @@ MANIFEST_SCHEMA = schema_of(
     object_key=StringType(),
     msg_partition=LongType(),
     msg_offset=LongType(),
+    unique_id=StringType(),
     checksum=BinaryType(),
 )
 

@@ -6,6 +6,8 @@ next step. Each session works in a folder of its own, which goes away when the s
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -49,6 +51,15 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, name))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while they feed several writes. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class RollingTable:
     """The state of an iterative job: each saved step takes the place of the one before."""
 

@@ -9,11 +9,11 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkboard import files
 from corkboard.functions.json_text import one_line
 from corkboard.operators.joins import salted_join
 from corkboard.schema import MANIFEST_SCHEMA, MESSAGE_SCHEMA
 from corkboard.sources.consumers import RunLog
-from corkboard.sources.topics import BYTES_PER_BATCH
 
 # An archived document is known as api_data/<n>.json.
 KEY_PREFIX = "api_data/"
@@ -47,6 +47,20 @@ def checksum(body: Column) -> Column:
     return F.unhex(F.sha2(body, 256))
 
 
+def read_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file under a folder: its ``object_key`` within it, ``written_at`` and ``body``.
+
+    Spark's file sources pass over files of no bytes.
+    """
+    (root,) = files.glob(spark, files.as_pattern(spark, folder))
+    objects = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    return objects.select(
+        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
+        F.col("modificationTime").alias("written_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def _as_documents(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
 
@@ -70,7 +84,7 @@ class JsonFolder:
 
     def stream(self) -> DataFrame:
         """The documents as a stream that picks up new files."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", files.BYTES_PER_BATCH)
         return _as_documents(reader.text(self.path, self.whole_files, recursiveFileLookup=True))
 
     def add(self, documents: DataFrame) -> None:
@@ -84,7 +98,7 @@ class Archive(RunLog):
     """What the archive job writes. Each run leaves three folders.
 
     ``documents`` holds the payloads as JSON Lines, uncleaned. ``manifest`` gives each its key, its
-    place in the topic and its checksum. ``rejects`` holds the messages that weren't JSON.
+    place in the topic, its pin and its checksum. ``rejects`` holds the messages that weren't JSON.
     """
 
     def read(self) -> DataFrame:

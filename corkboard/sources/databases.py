@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,18 @@ class JdbcTable:
         reader = self.spark.read.format("jdbc").options(**{**self._options, **options})
         return reader.load(url=self.url, dbtable=table)
 
+    def exists(self) -> bool:
+        """Whether the table has been created. Any other trouble with the database is raised."""
+        with self._transaction() as connection:
+            try:
+                _execute(connection, self._dialect.getTableExistsQuery(self.table))
+            except Py4JJavaError as error:
+                if not self._dialect.isObjectNotFoundException(error.java_exception):
+                    raise
+                connection.rollback()
+                return False
+        return True
+
     def read(self) -> DataFrame:
         """All rows, those with a null in ``split_by`` included."""
         if self.split_by is None:
@@ -148,6 +161,10 @@ class CassandraTable:
         self.spark = spark
         self._options = {**(options or {}), "keyspace": keyspace, "table": table}
 
+    def exists(self) -> bool:
+        """Always: a Cassandra table is created beforehand, with its primary key."""
+        return True
+
     def read(self) -> DataFrame:
         """All rows."""
         return self.spark.read.format(self.connector).load(**self._options)

@@ -17,7 +17,7 @@ from corkboard.schema import (
     WIRE_SCHEMA,
     record_schema,
 )
-from corkboard.sources.topics import BYTES_PER_BATCH, ExportedTopic
+from corkboard.sources.topics import ExportedTopic
 
 _STORED_TYPES = {"index": LongType(), "downloaded": IntegerType(), "follower_count": IntegerType()}
 
@@ -56,13 +56,13 @@ class Snapshot:
 
     def requests(self) -> DataFrame:
         """Posts as the ingest server received them."""
-        return self._read("pin_requests", REQUEST_SCHEMA)
+        posts = self._read("pin_requests", REQUEST_SCHEMA)
+        return files.spread_if_small(posts, self._path("pin_requests"), "request_id")
 
     def request_stream(self) -> DataFrame:
         """The same posts as a stream."""
-        reader = self.spark.readStream.schema(REQUEST_SCHEMA)
-        pattern = files.as_pattern(self._path("pin_requests"))
-        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+        pattern = files.as_pattern(self.spark, self._path("pin_requests"))
+        return files.stream_parquet(self.spark, pattern, REQUEST_SCHEMA)
 
     def messages(self) -> DataFrame:
         """The topic's retained messages."""
@@ -74,7 +74,8 @@ class Snapshot:
 
     def documents(self) -> DataFrame:
         """The raw archive, one row per file."""
-        return self._read("pin_archive", DOCUMENT_SCHEMA)
+        documents = self._read("pin_archive", DOCUMENT_SCHEMA)
+        return files.spread_if_small(documents, self._path("pin_archive"), "object_key")
 
     def serving(self) -> DataFrame:
         """The table that the batch path loads and analysts query."""

@@ -7,7 +7,7 @@ retention rules.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Protocol
 
@@ -24,6 +24,9 @@ _NUMBER_WIDTH = 10
 class Table(Protocol):
     """A store of rows."""
 
+    def exists(self) -> bool:
+        """Whether there is a table to read yet."""
+
     def read(self) -> DataFrame:
         """All rows."""
 
@@ -44,10 +47,17 @@ def next_number(spark: SparkSession, folder: str) -> str:
 class ParquetTable:
     """A table in a folder: the last finished replacement and the appends since. One writer."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        options: Mapping[str, str | int] | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.options = dict(options or {})
 
     def _finished(self, name: str, last: int | None = None) -> list[str]:
         markers = files.glob(self.spark, f"{self.path}/{name}/_SUCCESS", last)
@@ -98,7 +108,8 @@ class ParquetTable:
         return True
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
-        rows.write.parquet(f"{self.path}/{next_number(self.spark, self.path)}.{suffix}")
+        folder = f"{self.path}/{next_number(self.spark, self.path)}.{suffix}"
+        rows.write.options(**self.options).parquet(folder)
 
 
 class KeyedTable(ParquetTable):
@@ -115,6 +126,11 @@ class KeyedTable(ParquetTable):
         self.key = tuple(key)
         self.max_parts = max_parts
 
+    @staticmethod
+    def key_of(spark: SparkSession, path: str) -> list[str] | None:
+        """The key of the table in a folder, if it has one."""
+        return files.read_marker(spark, f"{path}/_key.json")
+
     def _read_parts(self, parts: Sequence[str]) -> DataFrame:
         rows = super()._read_parts(parts)
         if len(parts) <= 1:
@@ -125,6 +141,8 @@ class KeyedTable(ParquetTable):
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Insert or update ``rows``, unless ``label`` was added before."""
+        if self.key_of(self.spark, self.path) is None:
+            files.write_marker(self.spark, f"{self.path}/_key.json", self.key)
         added = super().append(rows, label)
         if len(self.parts()) > self.max_parts:
             self.replace(self.read())
@@ -138,6 +156,13 @@ class DailyTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _markers(self) -> list[str]:
+        return files.glob(self.spark, f"{self.path}/*/_load.json")
+
+    def exists(self) -> bool:
+        """Whether any load has finished."""
+        return bool(self._markers())
+
     def replace_dates(self, rows: DataFrame, dates: Sequence[date] | None = None) -> None:
         """Replace the given dates, or else all, by the ``rows`` of those dates."""
         load = f"{self.path}/{next_number(self.spark, self.path)}"
@@ -151,7 +176,7 @@ class DailyTable:
     def read(self) -> DataFrame:
         """For each date, the rows of the last finished load that replaced it."""
         table, settled = None, set()
-        for path in reversed(files.glob(self.spark, f"{self.path}/*/_load.json")):
+        for path in reversed(self._markers()):
             marker = files.read_marker(self.spark, path)
             if marker["dates"] is not None and table is not None and settled >= set(marker["dates"]):
                 continue

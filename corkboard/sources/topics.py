@@ -19,7 +19,6 @@ from corkboard.sources.tables import ParquetTable
 Start = Positions | Literal["latest"] | None
 
 # How much of a backlog one micro-batch takes on, so that a failure repeats only that much.
-BYTES_PER_BATCH = 64 * 2**30
 MESSAGES_PER_BATCH = 200_000_000
 
 
@@ -46,59 +45,73 @@ def _from(messages: DataFrame, start: Positions | None) -> DataFrame:
 
 
 class ExportedTopic:
-    """A topic's messages as Parquet files that are only read."""
+    """A topic's messages as a Parquet file, or a folder of them, that is only read."""
 
-    def __init__(self, spark: SparkSession, path: str, batch_bytes: int = BYTES_PER_BATCH) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, batch_bytes: int | None = files.BYTES_PER_BATCH
+    ) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = path
         self.batch_bytes = batch_bytes
 
-    def _messages(self) -> DataFrame:
+    def scan(self) -> DataFrame:
+        """All messages, divided as they are stored, for work that doesn't parse them."""
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def _pattern(self) -> str:
-        return files.as_pattern(self.path)
-
     def read(self, start: Positions | None = None) -> DataFrame:
-        """The messages that are there now, from ``start`` on."""
-        return _from(self._messages(), start)
+        """The messages from ``start`` on."""
+        return files.spread_if_small(_from(self.scan(), start), self.path, "msg_offset")
 
     def stream(self, start: Start = None) -> DataFrame:
         """The messages from ``start`` on, oldest files first."""
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
-        messages = reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self._pattern())
-        return _from(messages, self.latest() if start == "latest" else start)
+        pattern = files.as_pattern(self.spark, self.path)
+        messages = files.stream_parquet(self.spark, pattern, MESSAGE_SCHEMA, self.batch_bytes)
+        messages = _from(messages, self.latest() if start == "latest" else start)
+        return files.spread_if_small(messages, self.path, "msg_offset")
 
     def latest(self) -> Positions:
         """The positions behind the last message of each partition."""
-        return end_positions(self._messages())
+        return end_positions(self.scan())
 
     def publish(self, payloads: DataFrame, label: str | None = None) -> None:
         """An export takes no messages."""
         raise PermissionError(f"{self.path} is a read-only export")
 
 
-class FolderTopic(ExportedTopic):
+class FolderTopic:
     """A topic for places without a broker: a folder that grows by one subfolder per delivery."""
 
+    # Readers split a file between row groups, and parsing even a few megabytes keeps a task busy.
+    _ROW_GROUP_BYTES = 2 * 2**20
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         partitions: int = 64,
-        batch_bytes: int = BYTES_PER_BATCH,
+        batch_bytes: int | None = files.BYTES_PER_BATCH,
     ) -> None:
-        super().__init__(spark, path, batch_bytes)
+        self.spark = spark
+        self.path = path.rstrip("/")
         self.partitions = partitions
-        self._log = ParquetTable(spark, path)
+        self.batch_bytes = batch_bytes
+        self._log = ParquetTable(spark, path, options={"parquet.block.size": self._ROW_GROUP_BYTES})
+
+    def read(self, start: Positions | None = None) -> DataFrame:
+        """The messages that are there now, from ``start`` on."""
+        if not self._log.exists():
+            return ParquetTable(self.spark, self.path, MESSAGE_SCHEMA).read()
+        return _from(self._log.read(), start)
 
-    def _messages(self) -> DataFrame:
-        if self._log.exists():
-            return self._log.read()
-        return ParquetTable(self.spark, self.path, MESSAGE_SCHEMA).read()
+    def stream(self, start: Start = None) -> DataFrame:
+        """The messages from ``start`` on, oldest deliveries first."""
+        pattern = f"{self.path}/*.append"
+        messages = files.stream_parquet(self.spark, pattern, MESSAGE_SCHEMA, self.batch_bytes)
+        return _from(messages, self.latest() if start == "latest" else start)
 
-    def _pattern(self) -> str:
-        return f"{self.path}/*.append"
+    def latest(self) -> Positions:
+        """The positions behind the last message of each partition."""
+        return end_positions(self.read()) if self._log.exists() else {}
 
     def mirror(self, messages: DataFrame, label: str | None = None) -> None:
         """Add another topic's messages with their partitions, offsets and times."""
@@ -106,7 +119,7 @@ class FolderTopic(ExportedTopic):
 
     def publish(self, payloads: DataFrame, label: str | None = None) -> None:
         """Add messages behind all earlier ones, unless ``label`` was published before."""
-        first = max(self.latest().values(), default=0) if self._log.exists() else 0
+        first = max(self.latest().values(), default=0)
         messages = payloads.select(
             F.lit(None).cast("binary").alias("msg_key"),
             "msg_value",

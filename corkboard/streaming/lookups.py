@@ -73,7 +73,7 @@ def track_unpublished(
     seen = ParquetTable(topic.spark, f"{runner.checkpoint}/sightings")
     decoded = RollingTable("arriving")
 
-    def judge(batch: DataFrame, label: str) -> None:
+    def reconcile(batch: DataFrame, label: str) -> None:
         received = F.unix_micros("received_at")
         events = decoded.save(batch, first=F.min(received), last=F.max(received) + micros(deadline))
         first, last = (F.lit(decoded.measured[name]).cast("bigint") for name in ("first", "last"))
@@ -88,4 +88,4 @@ def track_unpublished(
         target.replace(listed)
 
     records = identified_records(topic.stream()).select("unique_id", "msg_ts")
-    runner.run(identified_requests(requests).unionByName(records, allowMissingColumns=True), judge)
+    runner.run(identified_requests(requests).unionByName(records, allowMissingColumns=True), reconcile)
