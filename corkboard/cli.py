@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from corkboard import files
 from corkboard.jobs import archiving, ingest, loading, maintenance, workflows
 from corkboard.plans.catalog import named_queries
-from corkboard.schema import COMMIT_SCHEMA, REQUEST_SCHEMA
+from corkboard.schema import REQUEST_SCHEMA
 from corkboard.session import build_session
 from corkboard.sources import addresses
 from corkboard.sources.addresses import Stores
@@ -83,7 +83,7 @@ def _runner(args: Namespace) -> Runner:
 def _group(stores: Stores, args: Namespace) -> ConsumerGroup | None:
     if not args.commits:
         return None
-    return ConsumerGroup(stores.spark, stores.table(args.commits, schema=COMMIT_SCHEMA), args.group)
+    return ConsumerGroup(stores.spark, stores.table(args.commits), args.group)
 
 
 def _request_stream(stores: Stores, args: Namespace) -> DataFrame:

@@ -62,22 +62,23 @@ def check_bodies(requests: DataFrame, schema: StructType = WIRE_SCHEMA) -> DataF
     looks nested get a closer look, which tells an array from a title that starts with a bracket.
     """
     body = F.col("body")
-    parsed = with_records(requests, "record", body, record_schema(schema.names))
-    parsed = parsed.withColumn("record", F.when(opening(body) == "{", F.get("record", 0)))
-    record = F.col("record")
+    parsed = with_records(requests, "_object", body, record_schema(schema.names))
+    parsed = parsed.withColumn("_object", F.when(opening(body) == "{", F.get("_object", 0)))
+    values = []
     for field in schema:
-        if field.dataType == LongType():
-            record = record.withField(field.name, to_bigint(F.col(f"record.{field.name}")))
+        text = F.col("_object")[field.name]
+        values.append((to_bigint(text) if field.dataType == LongType() else text).alias(field.name))
 
     texts = F.array(*(F.col(f"record.{name}").cast("string") for name in schema.names))
     in_doubt = F.exists(texts, lambda text: text.isNull() | is_nested(text))
     unusable = _error(F.lit(WHOLE_BODY), F.when(is_json(body), "not_object").otherwise("not_json"))
     errors = (
-        F.when(F.isnull("record"), F.array(unusable))
+        F.when(F.isnull("_object"), F.array(unusable))
         .when(in_doubt, _field_errors(schema.names))
         .otherwise(F.array())
     )
-    return with_computed(parsed.withColumn("record", record), "errors", errors)
+    converted = parsed.withColumn("record", F.struct(*values))
+    return with_computed(converted, "errors", errors).drop("_object")
 
 
 def check_rows(rows: DataFrame, schema: StructType = WIRE_SCHEMA) -> DataFrame:

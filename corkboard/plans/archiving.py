@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from corkboard.jobs.archiving import archive_topic, compact_archive, drain_topic, drained_messages
 from corkboard.operators.inference import infer_schema
-from corkboard.plans.staging import archive_folder, new_archive, table_copy
-from corkboard.schema import COMMIT_SCHEMA, PLACE
+from corkboard.plans.staging import archive_folder, new_archive, new_table, table_copy
+from corkboard.schema import PLACE
 from corkboard.scratch import scratch_path
 from corkboard.sources.archive import first_free_number
 from corkboard.sources.consumers import ConsumerGroup, RunLog
 from corkboard.sources.snapshot import Snapshot
-from corkboard.sources.tables import ParquetTable
 
 ARCHIVER = "archiver"
 
@@ -34,9 +33,9 @@ def archive_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_bounded_drain(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Drain the topic in bounded runs, each from the position that the one before saved."""
     topic, spool = Snapshot(spark, data_dir).topic, RunLog(spark, scratch_path(spark, "spool"))
-    commits = ParquetTable(spark, scratch_path(spark, "commits"), COMMIT_SCHEMA)
+    group = ConsumerGroup(spark, new_table(spark, "commits"), ARCHIVER)
     for _ in range(runs):
-        drain_topic(topic, spool, ConsumerGroup(spark, commits, ARCHIVER))
+        drain_topic(topic, spool, group)
     size = F.octet_length("msg_value").cast("bigint").alias("size_bytes")
     return drained_messages(spool).select("seq", "run_no", *PLACE, size)
 

@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from corkboard.sources.archive import Archive, Documents, JsonFolder, read_objects
 from corkboard.sources.databases import CassandraTable, JdbcTable
@@ -36,14 +35,14 @@ class Stores:
     spark: SparkSession
     options: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
 
-    def table(
-        self, address: str, key: Sequence[str] = (), schema: StructType | None = None
-    ) -> Table:
-        """A table to write to. ``key`` and ``schema`` tell a folder what a database would know."""
+    def table(self, address: str, key: Sequence[str] = ()) -> Table:
+        """A table to write to. ``key`` is the primary key for a table in a new folder."""
         if address.startswith("jdbc:"):
             url, _, target = address.rpartition("#")
             if not url:
                 raise ValueError("a JDBC address ends in #<table>")
+            if key:
+                raise ValueError("a JDBC table can't be updated by key")
             table, _, split_by = target.partition(":")
             return JdbcTable(self.spark, url, table, self.options.get("jdbc"), split_by or None)
         if address.startswith("cassandra://"):
@@ -58,7 +57,7 @@ class Stores:
             raise ValueError(f"{address} names an export, which can't be written to")
         if key := key or KeyedTable.key_of(self.spark, address):
             return KeyedTable(self.spark, address, key)
-        return ParquetTable(self.spark, address, schema)
+        return ParquetTable(self.spark, address)
 
     def rows(self, address: str) -> DataFrame:
         """The rows of a table or of an export, with the pin record's names."""

@@ -36,6 +36,8 @@ class ConsumerGroup:
 
     def bookmark(self) -> Bookmark:
         """Where the group stands."""
+        if not self.commits.exists():
+            return Bookmark()
         latest = latest_commits(self.commits.read().where(F.col("group_id") == self.group_id))
         commit = F.struct("next_offset", F.unix_micros("committed_at").alias("saved_at"))
         commits = collect_by_partition(latest.select("msg_partition", commit))

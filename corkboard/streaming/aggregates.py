@@ -23,7 +23,7 @@ from corkboard.operators.decoding import (
 from corkboard.operators.history import latest_records
 from corkboard.operators.ranking import top_per_group
 from corkboard.schema import APPENDED_LAYOUT
-from corkboard.sources.tables import ParquetTable, Table
+from corkboard.sources.tables import Table
 from corkboard.sources.topics import Topic
 from corkboard.streaming.dedupe import dedupe_forever
 from corkboard.streaming.runner import Runner
@@ -114,7 +114,7 @@ def bursts(activity: DataFrame, gap: timedelta = BURST_GAP, min_records: int = 2
     return spells.where(F.col("record_count") >= min_records).drop("burst_no")
 
 
-def track_top_tags(topic: Topic, target: ParquetTable, runner: Runner, count: int = 10) -> None:
+def track_top_tags(topic: Topic, target: Table, runner: Runner, count: int = 10) -> None:
     """Keep each UTC date's tags with the most distinct pins. ``target`` needs no key.
 
     Counts only rise, so the new leaders are among the old ones and the tags that a batch changed.

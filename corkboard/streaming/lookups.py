@@ -59,7 +59,7 @@ def mark_against_serving(topic: Topic, serving: DataFrame, target: Table, runner
 def track_unpublished(
     requests: DataFrame,
     topic: Topic,
-    target: ParquetTable,
+    target: Table,
     runner: Runner,
     deadline: timedelta = DEADLINE,
 ) -> None:

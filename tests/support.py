@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType, StructType
 
@@ -166,3 +167,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but computing any row raises an error in the task."""
+    return rows.where(F.assert_true(F.rand() < 0, "made to fail").isNull())
+
+
+def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, after: bool = False) -> None:
+    """Make the next call of a method raise, either in its place or after it has done its work."""
+    original = getattr(owner, name)
+
+    def fail(*args, **kwargs):
+        monkeypatch.setattr(owner, name, original)
+        if after:
+            original(*args, **kwargs)
+        raise OSError("made to fail")
+
+    monkeypatch.setattr(owner, name, fail)

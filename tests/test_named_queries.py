@@ -2,10 +2,61 @@
 
 import pytest
 
+from corkboard.operators.joins import HOT_ROWS_SETTING
 from corkboard.plans.catalog import named_queries
 from tests.expectations import check_query
+from tests.snapshots import awkward_tables, write_snapshot
+from tests.support import assert_matches_sql, session_settings
 
+# Nothing is broadcast, small keys are salted, and the clock is three quarters of an hour off.
+UNUSUAL_SESSION = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    HOT_ROWS_SETTING: "4",
+}
 
-@pytest.mark.parametrize("name", named_queries())
+each_query = pytest.mark.parametrize("name", named_queries())
+
+
+@pytest.fixture(scope="module")
+def awkward(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@each_query
 def test_on_a_realistic_snapshot(spark, data_root, name):
     check_query(spark, name, data_root / "sf0.01")
+
+
+@each_query
+def test_on_awkward_rows_in_an_unusual_session(spark, awkward, name):
+    with session_settings(spark, UNUSUAL_SESSION):
+        check_query(spark, name, awkward)
+
+
+@pytest.mark.thorough
+@each_query
+def test_on_other_awkward_rows(spark, tmp_path, name):
+    check_query(spark, name, write_snapshot(tmp_path, **awkward_tables(seed=1)))
+
+
+@pytest.mark.thorough
+@each_query
+def test_on_empty_tables(spark, tmp_path, name):
+    check_query(spark, name, write_snapshot(tmp_path))
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+@each_query
+def test_at_other_scales(spark, data_root, name, scale):
+    check_query(spark, name, data_root / scale)
+
+
+@pytest.mark.parametrize("other", ["SELECT 2 AS n", "SELECT 1 AS m", "SELECT unnest([1, 1]) AS n"])
+def test_the_comparison_notices_a_difference(spark, tmp_path, other):
+    assert_matches_sql(spark.sql("SELECT 1 AS n"), "SELECT 1 AS n", tmp_path)
+    with pytest.raises(AssertionError):
+        assert_matches_sql(spark.sql("SELECT 1 AS n"), other, tmp_path)
