@@ -11,15 +11,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from corkboard import files
+from corkboard.functions.times import HOUR
 from corkboard.jobs import archiving, ingest, loading, maintenance, workflows
 from corkboard.plans.catalog import named_queries
 from corkboard.schema import REQUEST_SCHEMA
 from corkboard.session import build_session
 from corkboard.sources import addresses
 from corkboard.sources.addresses import Stores
-from corkboard.sources.archive import Archive
+from corkboard.sources.archive import Archive, write_objects
 from corkboard.sources.consumers import ConsumerGroup, RunLog
-from corkboard.sources.tables import DailyTable, query_table
+from corkboard.sources.tables import DailyTable, ParquetTable, query_table
 from corkboard.streaming import aggregates, cleaning, lookups
 from corkboard.streaming.runner import Runner
 
@@ -47,9 +48,10 @@ _ARGUMENTS = {
     "--serving": {"required": True, "help": "the batch path's table"},
     "--appended": {"required": True, "help": "the streaming path's table"},
     "--quarantine": {"required": True, "help": "table for what is turned away"},
-    "--checkpoint": {"required": True, "help": "shared folder for this stream's progress and state"},
+    "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "--every": {"help": "keep running, such as every '30 seconds'; default: catch up and exit"},
     "--start": {"choices": ["earliest", "latest"], "default": "earliest"},
+    "--memory-hours": {"type": float, "default": 24, "help": "more than any message is late"},
     "--commits": {"help": "table of consumer positions; default: go on from the last run"},
     "--group": {"default": "archiver", "help": "consumer group within --commits"},
     "--limit": {"type": int, "help": "most messages in this run"},
@@ -138,6 +140,14 @@ def _compact(stores: Stores, args: Namespace) -> None:
     archiving.compact_archive(stores.objects(args.archive), args.target)
 
 
+@command("unpack", "--archive --target")
+def _unpack(stores: Stores, args: Namespace) -> None:
+    """Write each document of an archive, or of a packed one, to a file named by its key."""
+    archive = Archive(stores.spark, args.archive)
+    documents = archive.entries() if archive.last_run() else stores.objects(args.archive)
+    write_objects(documents, args.target)
+
+
 @command("dead-letters", "--topic --target")
 def _dead_letters(stores: Stores, args: Namespace) -> None:
     """Save the messages that give no record, with reasons."""
@@ -194,6 +204,13 @@ def _remove_repeats(stores: Stores, args: Namespace) -> None:
     maintenance.remove_repeats(stores.table(args.target))
 
 
+@command("superseded", "--target")
+def _superseded(stores: Stores, args: Namespace) -> None:
+    """List the subfolders of a table that can be removed to free up space."""
+    for folder in ParquetTable(stores.spark, args.target).superseded():
+        print(folder)
+
+
 @command("history", "--topic --target")
 def _history(stores: Stores, args: Namespace) -> None:
     """Write every version of every pin."""
@@ -207,11 +224,11 @@ def _stream(stores: Stores, args: Namespace) -> None:
     cleaning.clean_topic(stores.topic(args.topic), stores.table(args.target), _runner(args), start)
 
 
-@command("stream-expiring", "--topic --target --checkpoint --every")
+@command("stream-expiring", "--topic --target --checkpoint --every --memory-hours")
 def _stream_expiring(stores: Stores, args: Namespace) -> None:
-    """The streaming job with a memory of one day."""
+    """The streaming job with a memory that expires."""
     topic, target = stores.topic(args.topic), stores.table(args.target)
-    cleaning.clean_topic_with_expiry(topic, target, _runner(args))
+    cleaning.clean_topic_with_expiry(topic, target, _runner(args), args.memory_hours * HOUR)
 
 
 @command("stream-files", "--archive --target --checkpoint --every --whole-files")

@@ -1,6 +1,7 @@
 """Listing, streaming and marker files on whatever file system a path names."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 # How much of a backlog one micro-batch takes on, so that a failure repeats only that much.
 BYTES_PER_BATCH = 64 * 2**30
 
-# Spark gives a task at least this many bytes of a file. As compressed JSON they take seconds to parse.
+# Spark gives a task at least this much of a file, which as compressed JSON is seconds of parsing.
 _SMALLEST_SPLIT = 4 * 2**20
 _BYTES_WORTH_A_TASK = 128 * 2**10
 
@@ -20,18 +21,23 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def glob(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
-    """The paths that match ``pattern``, by name; with ``last``, only that many from the end."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def last_first(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob, in descending order of name."""
     file_system, location = locate(spark, pattern)
     found = file_system.globStatus(location) or []
-    count = len(found)
-    first = 0 if last is None else max(count - last, 0)
-    return [found[number].getPath().toString() for number in range(first, count)]
+    for number in reversed(range(len(found))):
+        yield found[number].getPath().toString()
 
 
 def as_pattern(spark: SparkSession, path: str) -> str:
-    """A glob for just this path, which must exist. Only so does a file stream take a single file."""
-    if not glob(spark, path, last=1):
+    """A glob for just this path, which must exist. A file stream needs one for a single file."""
+    if not exists(spark, path):
         raise FileNotFoundError(path)
     folder, slash, name = path.rstrip("/").rpartition("/")
     return f"{folder}{slash}{{{name}}}"
@@ -82,3 +88,43 @@ def write_marker(spark: SparkSession, path: str, value: Any) -> None:
         sink.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run")
+
+
+class Series:
+    """A folder of numbered subfolders, each of which counts once it holds a ``marker`` file.
+
+    This is how every store here survives a failed write: nothing is changed or removed, each
+    attempt gets a subfolder of its own, and readers pass over those that were never finished.
+    There must be one writer at a time.
+    """
+
+    _DIGITS = 10
+
+    def __init__(self, spark: SparkSession, path: str, marker: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.marker = marker
+
+    def attempted(self, suffix: str = "") -> Iterator[str]:
+        """The subfolders whose names end in ``suffix``, finished or not, newest first."""
+        return last_first(self.spark, f"{self.path}/{'[0-9]' * self._DIGITS}*{suffix}")
+
+    def finished(self, suffix: str = "") -> Iterator[str]:
+        """The finished subfolders whose names end in ``suffix``, newest first."""
+        for folder in self.attempted(suffix):
+            if exists(self.spark, f"{folder}/{self.marker}"):
+                yield folder
+
+    def unused(self, suffix: str = "") -> str:
+        """The subfolder for the next attempt."""
+        last = next(self.attempted(), None)
+        number = int(last.rpartition("/")[2][: self._DIGITS]) + 1 if last else 0
+        return f"{self.path}/{number:0{self._DIGITS}d}{suffix}"
+
+    def finish(self, folder: str, note: Any) -> None:
+        """Make a subfolder count, and leave ``note`` in its marker."""
+        write_marker(self.spark, f"{folder}/{self.marker}", note)
+
+    def note(self, folder: str) -> Any:
+        """What :meth:`finish` left in a subfolder's marker."""
+        return read_marker(self.spark, f"{folder}/{self.marker}")

@@ -30,16 +30,16 @@ class CompactionError(RuntimeError):
     """The packed archive doesn't hold exactly the original documents."""
 
 
-def _progress(taken: DataFrame, numbered: Column) -> tuple[dict[int, int], int]:
-    """The positions behind these messages, and how many of them take a number."""
+def _progress(taken: DataFrame, numbered: Column) -> tuple[dict[int, int], dict[int, int]]:
+    """Per partition, the position behind these messages and how many of them take a number."""
     summary = F.struct(F.max("msg_offset") + 1, F.count_if(numbered))
     partitions = collect_by_partition(taken.groupBy("msg_partition").agg(summary))
     ends = {partition: end for partition, (end, _) in partitions.items()}
-    return ends, sum(count for _, count in partitions.values())
+    return ends, {partition: count for partition, (_, count) in partitions.items()}
 
 
 def _examined(messages: DataFrame) -> DataFrame:
-    """Each message's place, with its document and the pin that this names, or else as ``reject``."""
+    """Each message's place, with its document and the pin that it names, or else a ``reject``."""
     text = F.try_validate_utf8(payload_text(F.col("msg_value")))
     schema = record_schema(["unique_id"], unique_id=VariantType())
     parsed = with_records(messages.withColumn("text", text), "records", F.col("text"), schema)
@@ -73,17 +73,17 @@ def archive_topic(
     unread = topic.read(attempt.bookmark.positions)
     taken = unread if limit is None else unread.orderBy(*PLACE).limit(limit)
     with cached(_examined(taken)) as examined:
-        ends, count = _progress(examined, F.col("kept"))
+        ends, counts = _progress(examined, F.col("kept"))
         if not ends:
             return None
         kept = examined.where("kept")
-        kept.select("body").write.text(f"{attempt.folder}/documents")
-        manifest = number_messages(kept, attempt.first_seq)
+        kept.select("body").write.options(**archive.options).text(f"{attempt.folder}/documents")
+        manifest = number_messages(kept, counts, attempt.first_seq)
         manifest = manifest.withColumn("object_key", object_key(F.col("seq")))
         manifest.select(*MANIFEST_SCHEMA.names).write.parquet(f"{attempt.folder}/manifest")
         rejects = examined.where(~F.col("kept")).select("reject.*")
         rejects.write.parquet(f"{attempt.folder}/rejects")
-    return attempt.finish(ends, count)
+    return attempt.finish(ends, sum(counts.values()))
 
 
 def drain_topic(
@@ -96,8 +96,8 @@ def drain_topic(
     numbered = taken.withColumns({"seq": seq, "run_no": F.lit(attempt.run_no)})
     folder = f"{attempt.folder}/messages"
     numbered.write.parquet(folder)
-    ends, count = _progress(spool.spark.read.schema(DRAINED_SCHEMA).parquet(folder), F.lit(True))
-    return attempt.finish(ends, count) if ends else None
+    ends, counts = _progress(spool.spark.read.schema(DRAINED_SCHEMA).parquet(folder), F.lit(True))
+    return attempt.finish(ends, sum(counts.values())) if ends else None
 
 
 def drained_messages(spool: RunLog) -> DataFrame:

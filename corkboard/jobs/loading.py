@@ -71,7 +71,9 @@ def load_source(source: DataFrame, target: Table) -> DataFrame:
     return target.read()
 
 
-def load_dates(documents: DataFrame, target: DailyTable, dates: Sequence[date] | None = None) -> None:
+def load_dates(
+    documents: DataFrame, target: DailyTable, dates: Sequence[date] | None = None
+) -> None:
     """Load the documents written on the given UTC dates, or on all, each date on its own."""
     if dates:
         first, end = start_of(min(dates)), start_of(max(dates) + DAY)

@@ -15,7 +15,9 @@ from corkboard.sources.tables import Table
 from corkboard.sources.topics import Topic
 
 
-def merge_latest(topic: Topic, serving: Table, quarantine: Table, mark_action: bool = False) -> None:
+def merge_latest(
+    topic: Topic, serving: Table, quarantine: Table, mark_action: bool = False
+) -> None:
     """Let each pin's latest record take the place of all its rows in ``serving``.
 
     Other stored rows stay as they are, and records without an id replace ``quarantine``. With
@@ -25,7 +27,8 @@ def merge_latest(topic: Topic, serving: Table, quarantine: Table, mark_action: b
     records = clean_each(decode_messages(topic.read()))
     # A record without an id is a key of its own, so one pass finds both winners and rejects.
     alone = records.withColumn("alone", F.when(F.isnull("unique_id"), F.struct(*RECENCY)))
-    latest = materialize(greatest_per_key(alone, ["unique_id", "alone"], RECENCY).drop("alone"), "latest")
+    latest = greatest_per_key(alone, ["unique_id", "alone"], RECENCY)
+    latest = materialize(latest.drop("alone"), "latest")
     quarantine.replace(latest.where(F.isnull("unique_id")))
 
     winners = latest.where(F.isnotnull("unique_id")).select(*SERVING_LAYOUT)

@@ -48,7 +48,9 @@ def stage(name: str) -> Iterator[None]:
     log.info("%s took %.1f s", name, time.monotonic() - started)
 
 
-def load_then_stream(archive: Documents, topic: Topic, targets: Targets, runner: Runner) -> DataFrame:
+def load_then_stream(
+    archive: Documents, topic: Topic, targets: Targets, runner: Runner
+) -> DataFrame:
     """Run the batch load, query its table, run the stream, and sum up both stores by category."""
     with stage("batch load"):
         serving = load_archive(archive, targets.serving, targets.unreadable)

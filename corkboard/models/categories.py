@@ -1,10 +1,10 @@
-"""A pin's category from its words and tags, by naive Bayes.
+"""A pin's category from its words and tags, by a sparse form of naive Bayes.
 
 The model is a table of weights per term rather than a matrix in memory, so neither the vocabulary
 nor the number of categories is limited.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.models.examples import Outcome, one_row_per_pin, reported, terms
@@ -21,7 +21,7 @@ SMOOTHING = 0.5
 
 
 def _evidence(training: DataFrame, sizes: DataFrame, pin_count: int) -> DataFrame:
-    """``term``, ``guess`` and ``weight``: the log of how much likelier the term is in a category."""
+    """``term``, ``guess`` and ``weight``: the log of how much likelier the term is there."""
     uses = training.select("guess", F.explode("terms").alias("term"))
     counts = materialize(uses.groupBy("term", "guess").count(), "term-counts")
     totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
@@ -30,16 +30,20 @@ def _evidence(training: DataFrame, sizes: DataFrame, pin_count: int) -> DataFram
     seen, share = F.col("count"), F.col("size") / pin_count
     expected = F.col("total") * share
     deviation = F.sqrt(expected * (1 - share))
-    telling = joined.where((seen > expected + MIN_DEVIATIONS * deviation) & (seen > MIN_LIFT * expected))
+    threshold = F.greatest(expected + MIN_DEVIATIONS * deviation, expected * MIN_LIFT)
     # Decimals add up to the same score in any order, which keeps close calls repeatable.
     weight = F.log((seen + SMOOTHING) / (expected + SMOOTHING)).cast("decimal(8, 5)")
-    return telling.select("term", "guess", weight.alias("weight"))
+    return joined.where(seen > threshold).select("term", "guess", weight.alias("weight"))
+
+
+def _accuracy(predicted: Column) -> Column:
+    return F.avg((F.col("category") == predicted).cast("int"))
 
 
 def impute_categories(pins: DataFrame) -> Outcome:
     """Predict every pin's category, and fill it in where it is null."""
-    examples = one_row_per_pin(pins).select("unique_id", "held_out", "category", terms().alias("terms"))
-    examples = materialize(examples, "examples")
+    columns = ("unique_id", "held_out", "category", terms().alias("terms"))
+    examples = materialize(one_row_per_pin(pins).select(*columns), "examples")
     labelled = F.isnotnull("category")
     training = examples.where(labelled & ~F.col("held_out")).withColumnRenamed("category", "guess")
     sizes = training.groupBy("guess").agg(F.count("*").alias("size"))
@@ -64,7 +68,7 @@ def impute_categories(pins: DataFrame) -> Outcome:
     predictions = materialize(predictions, "predictions")
     metrics = predictions.where(labelled & F.col("held_out")).agg(
         F.count("*").alias("pins"),
-        F.avg((F.col("category") == F.col("predicted_category")).cast("int")).alias("accuracy"),
-        F.avg((F.col("category") == F.lit(fallback)).cast("int")).alias("commonest_category_accuracy"),
+        _accuracy(F.col("predicted_category")).alias("accuracy"),
+        _accuracy(F.lit(fallback)).alias("commonest_category_accuracy"),
     )
     return reported("category model", predictions, metrics)

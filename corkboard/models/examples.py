@@ -41,5 +41,6 @@ def one_row_per_pin(pins: DataFrame) -> DataFrame:
 
 def terms() -> Column:
     """A pin's distinct words, and its tags behind ``#``. Empty rather than null without text."""
-    marked = F.transform(tags(F.ifnull("tag_list", F.lit(""))), lambda tag: F.concat(F.lit("#"), tag))
+    listed = tags(F.ifnull("tag_list", F.lit("")))
+    marked = F.transform(listed, lambda tag: F.concat(F.lit("#"), tag))
     return F.array_union(words(F.col("title"), F.col("description")), marked)

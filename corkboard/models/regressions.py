@@ -30,7 +30,9 @@ def _trait(name: str, value: Column) -> Column:
     return F.xxhash64(F.lit(name), F.lower(F.trim(value)))
 
 
-def _examples(pins: DataFrame, keep: Column, label: Column, extra: Sequence[Column] = ()) -> DataFrame:
+def _examples(
+    pins: DataFrame, keep: Column, label: Column, extra: Sequence[Column] = ()
+) -> DataFrame:
     traits = F.array(*(_trait(name, F.col(name)) for name in _TRAITS), *extra)
     examples = one_row_per_pin(pins).select(
         "unique_id", "held_out", keep, label.alias("label"), traits.alias("traits")
@@ -51,7 +53,11 @@ def _fitted(
     """
     hashing = HashingTF(numFeatures=FEATURE_COUNT, inputCol="traits", outputCol="features")
     solver = model(
-        weightCol="count", regParam=PRIOR_PINS / pin_count, standardization=False, maxIter=30, tol=1e-4
+        weightCol="count",
+        regParam=PRIOR_PINS / pin_count,
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
     )
     fit = solver.fit(hashing.transform(merged))
     effects = F.from_json(F.lit(json.dumps(fit.coefficients.toArray().tolist())), "array<double>")

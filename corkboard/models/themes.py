@@ -28,7 +28,7 @@ def _features(examples: DataFrame, pin_count: int) -> DataFrame:
     """The terms that recur within a subject, each with its ``rarity`` among all pins."""
     counts = materialize(_uses(examples).groupBy("feature", "term").count(), "features")
     overall = counts.groupBy("term").agg(F.log((pin_count + 1) / F.sum("count")).alias("rarity"))
-    return counts.where(F.col("count") > 1).join(overall, "term").select("feature", "term", "rarity")
+    return counts.where(F.col("count") > 1).join(overall, "term").drop("count")
 
 
 def _vectors(uses: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def _weights(vectors: DataFrame, *keep: str) -> DataFrame:
 
 
 def _seeds(vectors: DataFrame, max_themes: int) -> DataFrame:
-    """Pins to start from, drawn by lot: more for a larger subject, and with some text if any has."""
+    """Pins to start from, drawn by lot among those with some text; more for a larger subject."""
     order = [F.least(F.size("entries"), F.lit(5)).desc(), "lot"]
     candidates = top_per_group(vectors, ["subject"], order, max_themes)
     wanted = vectors.groupBy("subject").agg(F.ceil(F.sqrt(F.count("*") / 2)).alias("wanted"))
@@ -56,7 +56,7 @@ def _seeds(vectors: DataFrame, max_themes: int) -> DataFrame:
 
 
 def _centres(members: DataFrame) -> DataFrame:
-    """Each theme's heaviest features, by ``place``, with a ``pull`` that makes it of unit length."""
+    """Each theme's heaviest features, by ``place``, with their ``pull`` in a unit vector."""
     sums = _weights(members, *_THEME).groupBy(*_THEME, "feature").agg(F.sum("weight").alias("sum"))
     heaviest = top_per_group(sums, _THEME, [F.desc("sum"), "feature"], CENTRE_TERMS)
     length = F.sqrt(F.sum(F.col("sum") ** 2).over(Window.partitionBy(*_THEME)))

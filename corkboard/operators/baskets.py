@@ -1,11 +1,11 @@
 """Items that occur together, from a table of distinct ``(basket, item)`` rows.
 
 The pairs in a basket grow with the square of its size, and one basket may hold every item there
-is. So rare items are pruned first, equal baskets are counted once, and a basket is never gathered
-into one row unless its size is known to be small. All results are exact.
+is. So rare items are pruned first, equal baskets are counted once, the longest baskets are looked
+up instead of expanded, and other long ones are worked in tiles. All results are exact.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from math import lcm
 from typing import Self
@@ -17,17 +17,13 @@ from corkboard.functions.numbers import ceil_div
 from corkboard.operators.joins import hot_keys, salted_join
 from corkboard.scratch import RollingTable, materialize
 
+# A basket with more items than this is long, and is never gathered into one row to be paired.
 PIECE_SIZE = 256
 
 
-def _after(items: Column | str, place: Column) -> Column:
-    """The elements of an array behind the one at a zero-based place."""
-    return F.slice(items, place + 2, F.size(items))
-
-
 @dataclass(frozen=True)
 class Baskets:
-    """Materialized ``members``, and an upper bound on their number."""
+    """Stored ``members`` as ``basket`` and ``item``, and an upper bound on their number."""
 
     members: DataFrame
     row_count: int
@@ -36,9 +32,9 @@ class Baskets:
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str, piece_size: int = PIECE_SIZE) -> Self:
         """The baskets in two columns of ``rows``. Repeats don't matter."""
-        table = RollingTable("members")
-        members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
-        return cls(table.save(members, rows=F.count("*")), table.measured["rows"], piece_size)
+        distinct = rows.select(basket, item).distinct()
+        members = materialize(distinct.toDF("basket", "item"), "members")
+        return cls(members, members.count(), piece_size)
 
     def join(self, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """The members joined to a table of baskets or of items."""
@@ -46,147 +42,151 @@ class Baskets:
         return salted_join(self.members, lookup, [key], how, hot)
 
     def sizes(self) -> DataFrame:
-        """``basket`` and its ``size``."""
+        """Each ``basket`` and its ``size``."""
         return self.members.groupBy("basket").agg(F.count("*").alias("size"))
 
-    def item_counts(self) -> DataFrame:
-        """``item`` and the ``count`` of baskets that hold it."""
-        return self.members.groupBy("item").count()
-
-    def _narrowed(self, members: DataFrame) -> Self:
-        return type(self)(members.select("basket", "item"), self.row_count, self.piece_size)
-
-    def _split_off_longest(self, count: int) -> tuple[list, DataFrame | None]:
-        """Up to ``count`` of the baskets that exceed one piece, and the sizes of any others."""
-        long = self.sizes().where(F.col("size") > self.piece_size)
-        leading = long.orderBy(F.desc("size"), "basket").limit(count + 1).collect()
-        return [row.basket for row in leading[:count]], long if len(leading) > count else None
-
-    def _pairs(self, long: DataFrame | None) -> DataFrame:
-        """``a`` < ``b`` with their ``count``. A ``long`` basket is worked in tiles of two pieces."""
-        if long is None:
-            sized = self.members.withColumn("size", F.lit(1))
-        else:
-            sized = self.join(long, "basket", "left").fillna({"size": 1})
-        piece_count = ceil_div(F.col("size"), self.piece_size)
-        pieces = sized.groupBy(
-            "basket", piece_count.alias("pieces"), F.pmod(F.xxhash64("item"), piece_count).alias("piece")
-        ).agg(F.sort_array(F.collect_list("item")).alias("items"))
-
-        firsts = pieces.groupBy("items").count().select("*", F.posexplode("items").alias("place", "a"))
-        pairs = firsts.select("a", F.explode(_after("items", F.col("place"))).alias("b"), "count")
-        if long is not None:
-            pairs = pairs.union(_pairs_across_pieces(pieces.where(F.col("pieces") > 1)))
-        return pairs.groupBy("a", "b").agg(F.sum("count").alias("count"))
-
-    def frequent_pairs(self, min_count: int) -> DataFrame:
-        """``a`` < ``b`` that share ``count`` >= ``min_count`` baskets, with ``count_a``, ``count_b``.
-
-        Such a pair also occurs outside the ``min_count - 1`` longest baskets. Those are therefore
-        never expanded; they only add to the pairs that the other baskets put forward.
-        """
-        longest, long = self._split_off_longest(min_count - 1)
-        set_aside = F.col("basket").isin(longest)
-        items = self.members.groupBy("item").agg(
-            F.count("*").alias("count"), F.collect_set(F.when(set_aside, F.col("basket")))
-        )
-        items = materialize(items.toDF("item", "count", "aside").where(F.col("count") >= min_count), "items")
-        rest = self._narrowed(self.join(items, "item", "left_semi").where(~set_aside))
-        pairs = _with_item_columns(rest._pairs(long), items, self.row_count)
-        count = F.col("count") + F.size(F.array_intersect("aside_a", "aside_b"))
-        counted = pairs.select("a", "b", count.alias("count"), "count_a", "count_b")
-        return counted.where(F.col("count") >= min_count)
-
-    def partner_counts(self) -> DataFrame:
-        """Each ``item`` that shares a basket with others, and the number of these ``partners``.
-
-        The longest basket isn't expanded: its items all have one another as partners.
-        """
-        longest, long = self._split_off_longest(1)
-        set_aside = F.col("basket").isin(longest)
-        pairs = self._narrowed(self.members.where(~set_aside))._pairs(long)
-        inside = self.members.where(set_aside)
-        inside = inside.select("item", F.lit(inside.count() - 1 if longest else 0).alias("partners"))
-        if longest:
-            pairs = _with_item_columns(pairs, inside, self.row_count)
-            pairs = pairs.where(F.isnull("partners_a") | F.isnull("partners_b"))
-        ends = pairs.select(F.explode(F.array("a", "b")), F.lit(1))
-        return inside.union(ends).groupBy("item").agg(F.sum("partners").alias("partners"))
-
-    def frequent_sets(self, min_count: int, max_size: int) -> DataFrame:
-        """The sorted ``items`` of each set of 2 to ``max_size`` with ``count`` >= ``min_count``.
-
-        Sets grow by one item per pass. A row stands for the baskets that hold a frequent ``prefix``
-        and lists the later items that extend it to a frequent set, which are the only ones that can
-        extend it further. Unlike FP-growth this stops at ``max_size``, so a long list that several
-        baskets share isn't expanded into all its subsets. No list is longer than the number of
-        frequent items, which is at most ``row_count / min_count``.
-        """
-        frequent = self.item_counts().where(F.col("count") >= min_count)
-        # With the rarest item first, the commonest ones are never the prefix of a long list.
-        by_rarity = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-        lists = self.join(frequent, "item").groupBy("basket").agg(by_rarity.alias("later"))
-        lists = lists.groupBy("later").agg(F.count("*").alias("weight"))
-        lists = lists.withColumn("prefix", F.slice("later", 1, 0))
-
-        state, found = RollingTable("prefixes"), []
-        for size in range(2, max_size + 1):
-            grown = lists.select("*", F.posexplode("later").alias("place", "item")).select(
-                F.array_append("prefix", F.col("item")).alias("prefix"),
-                _after("later", F.col("place")).alias("later"),
-                "weight",
-            )
-            grown = state.save(grown.where(F.size("later") > 0), rows=F.count("*"))
-            counts = (
-                grown.select("prefix", F.explode("later").alias("item"), "weight")
-                .groupBy("prefix", "item")
-                .agg(F.sum("weight").alias("count"))
-            )
-            frequent = materialize(counts.where(F.col("count") >= min_count), "sets")
-            found.append(frequent)
-            if size < max_size:
-                extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
-                hot = hot_keys(grown, ["prefix"], state.measured["rows"])
-                lists = salted_join(grown, extensions.where(F.size("frequent") > 1), ["prefix"], hot=hot)
-                lists = lists.withColumn("later", F.array_intersect("later", "frequent"))
-        items = F.sort_array(F.array_append("prefix", F.col("item")))
-        return reduce(DataFrame.union, found).select(items.alias("items"), "count")
-
-    def links(self, hub: Column, max_direct: int = 16) -> DataFrame:
-        """A network, as ``a``, ``b`` and ``weight``, in which all memberships weigh the same.
-
-        The items of a basket of up to ``max_direct`` are linked directly. Those of a longer one
-        are each linked to a node that stands for the basket, whose name ``hub`` gives. Weights are
-        whole numbers, so their sums don't depend on the order of addition.
-        """
-        unit = lcm(*range(1, max_direct))
-        sized = self.join(self.sizes().where(F.col("size") > 1), "basket")
-        direct = F.col("size") <= max_direct
-        spokes = sized.where(~direct).select("item", hub, F.lit(unit))
-        lists = sized.where(direct).groupBy("basket").agg(F.collect_list("item").alias("items"))
-        lists = lists.groupBy(F.sort_array("items").alias("items")).count()
-        pairs = lists.select("*", F.posexplode("items").alias("place", "a")).select(
-            "a",
-            F.explode(_after("items", F.col("place"))).alias("b"),
-            (F.col("count") * (unit / (F.size("items") - 1)).cast("bigint")).alias("weight"),
-        )
-        return pairs.groupBy("a", "b").agg(F.sum("weight").alias("weight")).union(spokes)
-
-
-def _pairs_across_pieces(pieces: DataFrame) -> DataFrame:
-    sides = pieces.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    left = sides.where(F.col("piece") < F.col("other")).select("basket", "piece", "other", "items")
-    right = sides.where(F.col("piece") > F.col("other")).select("basket", "other", "piece", "items")
-    tile = ["basket", "row", "column"]
-    tiles = left.toDF(*tile, "left").join(right.toDF(*tile, "right").hint("merge"), tile)
-    ends = tiles.select(F.explode("left").alias("x"), "right").select("x", F.explode("right").alias("y"))
-    return ends.select(F.least("x", "y"), F.greatest("x", "y"), F.lit(1))
 
+def _with_each_item(lists: DataFrame) -> DataFrame:
+    """One row for each ``item`` of ``items``, in which ``items`` keeps only those behind it."""
+    each = lists.select("*", F.posexplode("items").alias("_place", "item"))
+    behind = F.slice("items", F.col("_place") + 2, F.size("items"))
+    return each.withColumn("items", behind).drop("_place")
+
+
+def _pairs_within(lists: DataFrame, weight: Column) -> DataFrame:
+    """``a``, ``b`` and ``weight`` from short sorted ``items``. Equal lists are expanded once."""
+    merged = lists.groupBy("items").agg(F.sum(weight).alias("weight"))
+    pairs = _with_each_item(merged).select("item", F.explode("items"), "weight")
+    return pairs.toDF("a", "b", "weight")
 
-def _with_item_columns(pairs: DataFrame, items: DataFrame, item_bound: int) -> DataFrame:
+
+def _pairs_across(pieces: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``weight`` from every tile of two pieces of one basket."""
+    piece, other = F.col("piece"), F.col("other")
+    sides = pieces.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    tile = ["basket", "row", "column"]
+    left = sides.where(piece < other).select("basket", piece, other, "items").toDF(*tile, "left")
+    right = sides.where(piece > other).select("basket", other, piece, "items").toDF(*tile, "right")
+    # A shuffle join is what deals the tiles of one basket out to different tasks.
+    tiles = left.join(right.hint("merge"), tile)
+    ends = tiles.withColumn("left", F.explode("left")).withColumn("right", F.explode("right"))
+    return ends.select(F.least("left", "right"), F.greatest("left", "right"), F.lit(1))
+
+
+def _pair_counts(baskets: Baskets, long: DataFrame | None) -> DataFrame:
+    """``a`` < ``b`` with their ``count``, given the sizes of the ``long`` baskets, if any."""
+    if long is None:
+        sized = baskets.members.withColumn("size", F.lit(1))
+    else:
+        sized = baskets.join(long, "basket", "left").fillna({"size": 1})
+    pieces = (
+        sized.withColumn("pieces", ceil_div(F.col("size"), baskets.piece_size))
+        .groupBy("basket", "pieces", F.pmod(F.xxhash64("item"), "pieces").alias("piece"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    pairs = _pairs_within(pieces, F.lit(1))
+    if long is not None:
+        pairs = pairs.union(_pairs_across(pieces))
+    return pairs.groupBy("a", "b").agg(F.sum("weight").alias("count"))
+
+
+def _longest(baskets: Baskets, count: int) -> tuple[list, DataFrame | None]:
+    """Up to ``count`` long baskets, longest first, and the sizes of all if there are more."""
+    long = baskets.sizes().where(F.col("size") > baskets.piece_size)
+    leading = long.orderBy(F.desc("size"), "basket").limit(count + 1).collect()
+    return [row.basket for row in leading[:count]], long if len(leading) > count else None
+
+
+def _with_item_columns(pairs: DataFrame, items: DataFrame, item_count: int) -> DataFrame:
     """Pairs with the other columns of ``items`` for both ends, as ``<name>_a`` and ``<name>_b``."""
     joined = pairs
     for end in ("a", "b"):
         renamed = items.toDF(end, *(f"{name}_{end}" for name in items.columns[1:]))
-        joined = salted_join(joined, renamed, [end], "left", hot_keys(pairs, [end], item_bound))
+        joined = salted_join(joined, renamed, [end], "left", hot_keys(pairs, [end], item_count))
     return joined
+
+
+def frequent_pairs(baskets: Baskets, min_count: int) -> DataFrame:
+    """``a`` < ``b`` that share ``count`` >= ``min_count`` baskets, with ``count_a``, ``count_b``.
+
+    Such a pair also occurs outside the ``min_count - 1`` longest baskets. Those are therefore
+    never expanded; they only add to the pairs that the other baskets put forward.
+    """
+    longest, long = _longest(baskets, min_count - 1)
+    set_aside = F.col("basket").isin(longest)
+    items = baskets.members.groupBy("item").agg(
+        F.count("*").alias("count"),
+        F.collect_set(F.when(set_aside, F.col("basket"))).alias("aside"),
+    )
+    items = materialize(items.where(F.col("count") >= min_count), "items")
+    rest = replace(baskets, members=baskets.join(items, "item", "left_semi").where(~set_aside))
+    pairs = _with_item_columns(_pair_counts(rest, long), items, items.count())
+    count = F.col("count") + F.size(F.array_intersect("aside_a", "aside_b"))
+    counted = pairs.select("a", "b", count.alias("count"), "count_a", "count_b")
+    return counted.where(F.col("count") >= min_count)
+
+
+def partner_counts(baskets: Baskets) -> DataFrame:
+    """Each ``item`` that shares a basket with others, and the number of these ``partners``.
+
+    The longest basket isn't expanded: its items all have one another as partners.
+    """
+    longest, long = _longest(baskets, 1)
+    set_aside = F.col("basket").isin(longest)
+    pairs = _pair_counts(replace(baskets, members=baskets.members.where(~set_aside)), long)
+    inside = baskets.members.where(set_aside).select("item")
+    inside = inside.withColumn("partners", F.lit(inside.count() - 1 if longest else 0))
+    if longest:
+        pairs = _with_item_columns(materialize(pairs, "pairs"), inside, baskets.row_count)
+        pairs = pairs.where(F.isnull("partners_a") | F.isnull("partners_b"))
+    ends = pairs.select(F.explode(F.array("a", "b")), F.lit(1))
+    return inside.union(ends).groupBy("item").agg(F.sum("partners").alias("partners"))
+
+
+def frequent_sets(baskets: Baskets, min_count: int, max_size: int) -> DataFrame:
+    """The sorted ``items`` of each set of 2 to ``max_size`` with ``count`` >= ``min_count``.
+
+    Sets grow by one item per pass. A row stands for the baskets that hold a frequent ``prefix``,
+    and lists the later ``items`` that extend it to a frequent set; no others can extend it further.
+    Unlike FP-growth this stops at ``max_size``, so a long list that several baskets share isn't
+    expanded into all its subsets. No list is longer than the number of frequent items, which is at
+    most ``row_count / min_count``.
+    """
+    is_frequent = F.col("count") >= min_count
+    singles = baskets.members.groupBy("item").count().where(is_frequent)
+    # With the rarest item first, the commonest ones are never the prefix of a long list.
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
+    lists = baskets.join(singles, "item").groupBy("basket").agg(by_rarity.alias("items"))
+    lists = lists.groupBy("items").count().withColumn("prefix", F.slice("items", 1, 0))
+
+    state, found = RollingTable("prefixes"), []
+    extended = F.array_append("prefix", F.col("item"))
+    for size in range(2, max_size + 1):
+        lists = _with_each_item(lists).select(extended.alias("prefix"), "items", "count")
+        lists = state.save(lists.where(F.size("items") > 0), rows=F.count("*"))
+        candidates = lists.select("prefix", F.explode("items").alias("item"), "count")
+        counts = candidates.groupBy("prefix", "item").agg(F.sum("count").alias("count"))
+        found.append(materialize(counts.where(is_frequent), "sets"))
+        if size < max_size:
+            allowed = found[-1].groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
+            hot = hot_keys(lists, ["prefix"], state.measured["rows"])
+            lists = salted_join(lists, allowed.where(F.size("allowed") > 1), ["prefix"], hot=hot)
+            lists = lists.withColumn("items", F.array_intersect("items", "allowed"))
+    return reduce(DataFrame.union, found).select(F.sort_array(extended).alias("items"), "count")
+
+
+def weighted_links(baskets: Baskets, hub: Column, max_direct: int = 16) -> DataFrame:
+    """A network, as ``a``, ``b`` and ``weight``, in which all memberships weigh the same.
+
+    The items of a basket of up to ``max_direct`` are linked directly. Those of a longer one are
+    each linked to a node that stands for the basket, whose name ``hub`` gives. Weights are whole
+    numbers, so their sums don't depend on the order of addition.
+    """
+    unit = F.lit(lcm(*range(1, max_direct)))
+    sized = baskets.join(baskets.sizes().where(F.col("size") > 1), "basket")
+    is_direct = F.col("size") <= max_direct
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    lists = sized.where(is_direct).groupBy("basket").agg(items)
+    direct = _pairs_within(lists, (unit / (F.size("items") - 1)).cast("bigint"))
+    spokes = sized.where(~is_direct).select("item", hub, unit)
+    return direct.groupBy("a", "b").agg(F.sum("weight").alias("weight")).union(spokes)

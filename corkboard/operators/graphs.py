@@ -10,6 +10,7 @@ from corkboard.session import shuffle_width
 
 # This many rows of two or three numbers can be broadcast, or handled by a single task.
 SMALL_ROWS = 1_000_000
+_ROWS_PER_TASK = 20_000
 _SAVE_EVERY = 5
 
 
@@ -29,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         size = state.measured["rows"]
         parents = edges.groupBy("node").agg(F.min(neighbour).alias("parent"))
-        gathered = salted_join(edges, parents, ["node"], hot=hot_keys(edges, ["node"], size)).select(
+        hot = hot_keys(edges, ["node"], size)
+        gathered = salted_join(edges, parents, ["node"], hot=hot).select(
             F.when(neighbour == parent, node).otherwise(neighbour).alias("node"),
             parent.alias("neighbour"),
             (neighbour != parent).alias("moved"),
@@ -52,7 +54,8 @@ def _flows(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
     share, which cancels what would flow back to it from the others.
     """
     number = F.monotonically_increasing_id()
-    pools = materialize(baskets.sizes().where(F.col("size") > 1).withColumn("pool", number), "pools")
+    pools = baskets.sizes().where(F.col("size") > 1)
+    pools = materialize(pools.withColumn("pool", number), "pools")
     shared = materialize(baskets.join(pools, "basket").drop("basket"), "shared")
     items = shared.groupBy("item").agg(
         F.count("*").alias("pools"), F.sum(F.col("size") - 1).alias("outflow")
@@ -78,7 +81,8 @@ def co_occurrence_rank(
     count = max(nodes.count(), 1)
     inflow = F.sum(F.col("share") * F.col("score"))
     if count <= small:
-        flows = flows.repartition(shuffle_width(flows.sparkSession), "pool").sortWithinPartitions("pool")
+        tasks = min(shuffle_width(flows.sparkSession), 1 + baskets.row_count // _ROWS_PER_TASK)
+        flows = flows.repartition(tasks, "pool").sortWithinPartitions("pool")
 
         def pooled(scores: DataFrame) -> DataFrame:
             scored = flows.join(F.broadcast(scores), "node")
@@ -114,34 +118,32 @@ def modularity_communities(links: DataFrame, passes: int = 8) -> DataFrame:
         F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
     )
-    directed = links.select(F.inline(ends), "weight")
-    link_table, arc_table, state = (RollingTable(name) for name in ("links", "arcs", "communities"))
-    directed = link_table.save(directed, rows=F.count("*"), weight=F.sum("weight"))
-    size, total = link_table.measured["rows"], float(link_table.measured["weight"] or 1)
+    directed = materialize(links.select(F.inline(ends), "weight"), "links")
+    size, total = directed.agg(F.count("*"), F.sum("weight").cast("double")).first()
 
-    node, community, degree = F.col("node"), F.col("community"), F.col("degree")
+    node, community, degree, own = map(F.col, ("node", "community", "degree", "own"))
     hubs = hot_keys(directed, ["node"], size)
-    nodes = directed.groupBy("node").agg(F.sum("weight").alias("degree"))
-    arcs = arc_table.save(salted_join(directed, nodes, ["node"], hot=hubs))
-    nodes = nodes.withColumn("community", node)
+    nodes = directed.groupBy(node).agg(F.sum("weight").alias("degree"))
+    arcs = materialize(salted_join(directed, nodes, ["node"], hot=hubs), "arcs")
+    state = RollingTable("communities")
+    nodes = state.save(nodes.withColumn("community", node))
 
     for number in range(passes):
-        labels = nodes.select(node.alias("neighbour"), "community")
-        offered = salted_join(arcs, labels, ["neighbour"], hot=hubs).where(
-            F.pmod(F.xxhash64(node, F.lit(number)), F.lit(4)) > 0
-        )
+        may_move = F.pmod(F.xxhash64(node, F.lit(number)), F.lit(4)) > 0
+        labels = nodes.select(node.alias("neighbour"), community)
+        offered = salted_join(arcs.where(may_move), labels, ["neighbour"], hot=hubs)
         ties = (
-            nodes.select("node", "degree", "community", F.lit(0).alias("weight"), F.lit(1).alias("own"))
-            .union(offered.select("node", "degree", "community", "weight", F.lit(0)))
-            .groupBy("node", "degree", "community")
-            .agg(F.sum("weight").alias("tie"), F.max("own").alias("own"))
+            offered.select(node, degree, community, "weight", F.lit(0).alias("own"))
+            .unionByName(nodes.withColumns({"weight": F.lit(0), "own": F.lit(1)}))
+            .groupBy(node, degree, community)
+            .agg(F.sum("weight").alias("tie"), F.max(own).alias("own"))
         )
-        volumes = nodes.groupBy("community").agg(F.sum(degree).alias("volume"))
-        gain = F.col("tie") - degree / total * (F.col("volume") - degree * F.col("own"))
+        volumes = nodes.groupBy(community).agg(F.sum(degree).alias("volume"))
+        gain = F.col("tie") - degree / total * (F.col("volume") - degree * own)
         best = (
             salted_join(ties, volumes, ["community"], hot=hot_keys(offered, ["community"], size))
-            .groupBy("node", "degree")
-            .agg(F.max(F.struct(gain, "own", community)).alias("best"))
+            .groupBy(node, degree)
+            .agg(F.max(F.struct(gain, own, community)).alias("best"))
         )
-        nodes = state.save(best.select("node", "degree", "best.community"))
-    return nodes.select("node", "community")
+        nodes = state.save(best.select(node, degree, "best.community"))
+    return nodes.select(node, community)

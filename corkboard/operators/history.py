@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corkboard.functions.text import fingerprint
 from corkboard.operators.decoding import identified_pins
 from corkboard.operators.ranking import greatest_per_key
-from corkboard.schema import ATTRIBUTES, FIELDS, PLACE, RECENCY, SERVING_LAYOUT
+from corkboard.schema import APPENDED_LAYOUT, ATTRIBUTES, PLACE, RECENCY, SERVING_LAYOUT
 from corkboard.scratch import materialize
 from corkboard.session import shuffle_width
 
@@ -14,7 +14,7 @@ from corkboard.session import shuffle_width
 def latest_records(pins: DataFrame) -> DataFrame:
     """Each pin's latest record, whole, with ``updated_at`` and ``record_count``."""
     latest = greatest_per_key(pins, ["unique_id"], RECENCY, count_as="record_count")
-    return latest.select(*FIELDS, F.col("msg_ts").alias("updated_at"), "record_count")
+    return latest.select(*APPENDED_LAYOUT, F.col("msg_ts").alias("updated_at"), "record_count")
 
 
 def best_known_records(pins: DataFrame) -> DataFrame:

@@ -99,9 +99,10 @@ def clean_inferred(documents: DataFrame) -> DataFrame:
     leaves one row of nulls. Only the records with unknown keys need a second look.
     """
     corrupt = F.isnull("records") & (opening(F.col("body")) != "")
+    found = F.when(corrupt, F.array(F.create_map())).otherwise(F.col("records"))
     records = _with_marked_records(documents).select(
         F.when(corrupt, fingerprint(["body"])).alias("corrupt"),
-        F.explode(F.when(corrupt, F.array(F.create_map())).otherwise(F.col("records"))).alias("raw"),
+        F.explode(found).alias("raw"),
     )
     record, known = F.col("record"), [STRING_MARK + name for name in FIELDS]
     unknown = F.map_filter(record, lambda key, value: ~key.isin(known) & value.isNotNull())

@@ -13,14 +13,14 @@ MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_OF_HOT_KEY = 100
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> list[int]:
     """Hashes of the largest keys among those with about ``spark.corkboard.hotKeyRows`` rows.
 
     The counts come from a sample. They only steer how a join is spread, never what it returns.
-    A caller that knows an upper bound on ``row_count`` may be spared the pass over the rows.
+    A caller who knows that a key has ``at_most`` so many rows may be spared the pass over them.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    if row_count is not None and row_count < hot_rows:
+    if at_most is not None and at_most < hot_rows:
         return []
     fraction = min(_SAMPLED_ROWS_OF_HOT_KEY / hot_rows, 1.0)
     sample = rows.select(*keys).sample(fraction, seed=0)

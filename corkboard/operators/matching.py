@@ -65,7 +65,9 @@ def sightings(records: DataFrame, deadline: timedelta = DEADLINE) -> DataFrame:
     return slots.select("unique_id", F.explode("ends").alias("msg_ts"))
 
 
-def unanswered(requests: DataFrame, records: DataFrame, deadline: timedelta = DEADLINE) -> DataFrame:
+def unanswered(
+    requests: DataFrame, records: DataFrame, deadline: timedelta = DEADLINE
+) -> DataFrame:
     """The requests that none of these records answers."""
     instant = F.unix_micros("msg_ts")
     in_own_slot = period_number(F.col("msg_ts"), deadline) == F.col("slot")

@@ -6,6 +6,7 @@ partition share an offset, which bounds the size of a block of offsets however h
 
 import json
 from collections.abc import Mapping
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -69,11 +70,22 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return grouped.select("group_id", "msg_partition", "latest.next_offset", "latest.committed_at")
 
 
-def number_messages(messages: DataFrame, first: int = 0) -> DataFrame:
-    """Add ``seq``, which rises by one from ``first`` in order of partition, then offset."""
-    block = F.struct("msg_partition", integer_block("msg_offset").alias("offsets"))
-    counted = with_preceding(messages, [], PLACE, block, earlier=Running.sum(F.lit(1)))
-    return counted.select((F.col("earlier") + first).alias("seq"), *messages.columns)
+def number_messages(messages: DataFrame, counts: Mapping[int, int], first: int = 0) -> DataFrame:
+    """Add ``seq``, which rises by one from ``first`` in order of partition, then offset.
+
+    ``counts`` is the number of these messages in each partition.
+    """
+    partitions = sorted(counts)
+    firsts = dict(zip(partitions, accumulate(map(counts.get, partitions), initial=first)))
+    counted = with_preceding(
+        messages,
+        group=["msg_partition"],
+        order=["msg_offset"],
+        block=integer_block("msg_offset"),
+        earlier=Running.sum(F.lit(1)),
+    )
+    seq = positions_map(firsts)[F.col("msg_partition")] + F.col("earlier")
+    return counted.select(seq.alias("seq"), *messages.columns)
 
 
 def with_backlog(probes: DataFrame, messages: DataFrame) -> DataFrame:

@@ -76,6 +76,7 @@ def with_preceding(
             total.over(all_blocks).alias(f"{name}_overall"),
         ]
         in_block = item.aggregate(item.value).over(earlier_rows)
-        results += [item.combine(F.col(f"_{name}_carried"), in_block).alias(name), f"{name}_overall"]
+        preceding = item.combine(F.col(f"_{name}_carried"), in_block)
+        results += [preceding.alias(name), f"{name}_overall"]
     joined = blocked.join(totals.select(*group, "_block", *carried), [*group, "_block"])
     return joined.select(*rows.columns, *results)

@@ -44,7 +44,7 @@ _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _BITS_PER_BLOCK = 64 * len(_WORDS)
 
 
-def _masks(value: Column) -> list[Column]:
+def _masks(value: Column) -> dict[str, Column]:
     """Two bits for each word of a block, chosen by six bits of the value's hash each."""
     digest = F.xxhash64(F.lit("bits"), value)
 
@@ -52,7 +52,7 @@ def _masks(value: Column) -> list[Column]:
         place = F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
-    return [bit(2 * word).bitwiseOR(bit(2 * word + 1)) for word in range(len(_WORDS))]
+    return {name: bit(2 * word).bitwiseOR(bit(2 * word + 1)) for word, name in enumerate(_WORDS)}
 
 
 def _block(value: Column, blocks: int) -> Column:
@@ -76,7 +76,7 @@ class BloomFilter:
         values = rows.where(value.isNotNull())
         (distinct,) = values.agg(F.approx_count_distinct(value)).first()
         blocks = max(ceil(distinct * bits_per_value / _BITS_PER_BLOCK), 1)
-        words = [F.bit_or(mask).alias(name) for name, mask in zip(_WORDS, _masks(value), strict=True)]
+        words = [F.bit_or(mask).alias(name) for name, mask in _masks(value).items()]
         return cls(values.groupBy(_block(value, blocks)).agg(*words, F.lit(blocks).alias("blocks")))
 
     def screen(self, rows: DataFrame, column: str, answer: str) -> DataFrame:
@@ -86,8 +86,6 @@ class BloomFilter:
             return rows.withColumn(answer, F.lit(False))
         value = F.col(column)
         joined = rows.select("*", _block(value, any_block.blocks)).join(self.table, "block", "left")
-        has_bits = [
-            F.col(name).bitwiseAND(mask).eqNullSafe(mask)
-            for name, mask in zip(_WORDS, _masks(value), strict=True)
-        ]
+        masks = _masks(value).items()
+        has_bits = [F.col(name).bitwiseAND(mask).eqNullSafe(mask) for name, mask in masks]
         return joined.select(*rows.columns, reduce(and_, has_bits).alias(answer))

@@ -44,7 +44,8 @@ FROM (FROM twos UNION ALL FROM threes UNION ALL FROM fours) GROUP BY items
 
 _RANK_STEPS = ", ".join(
     f"""scores_{step + 1} AS MATERIALIZED (
-        SELECT partner AS tag, 0.15 / (SELECT count(*) FROM tags) + 0.85 * sum(score * share) AS score
+        SELECT partner AS tag,
+            0.15 / (SELECT count(*) FROM tags) + 0.85 * sum(score * share) AS score
         FROM links JOIN scores_{step} USING (tag) GROUP BY partner)"""
     for step in range(20)
 )
@@ -68,6 +69,7 @@ links AS (SELECT a, b FROM stars UNION SELECT b, a FROM stars),
 reached AS (
     SELECT DISTINCT unique_id, unique_id AS origin FROM pin_source WHERE unique_id <> ''
     UNION SELECT b, origin FROM reached JOIN links ON unique_id = a WHERE origin < b)
-SELECT unique_id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
+SELECT unique_id, min(origin) AS cluster_id,
+    count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reached GROUP BY unique_id
 """

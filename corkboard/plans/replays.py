@@ -77,7 +77,9 @@ def stream_archive_files_clean(
     return target.read()
 
 
-def stream_dedupe_with_expiry(spark: SparkSession, data_dir: str, instalments: int = 3) -> DataFrame:
+def stream_dedupe_with_expiry(
+    spark: SparkSession, data_dir: str, instalments: int = 3
+) -> DataFrame:
     """Deduplicate the topic in time order with a memory of one day; count each row's ``copies``."""
     messages = Snapshot(spark, data_dir).messages()
     sent = F.unix_micros("msg_ts")

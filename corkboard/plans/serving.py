@@ -13,8 +13,15 @@ from corkboard.sources.tables import query_table
 SERVING_TABLE = "pin_serving"
 
 
-def _table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return query_table(with_export_names(Snapshot(spark, data_dir).serving()), SERVING_TABLE)
+def _table(spark: SparkSession, data_dir: str, sql: str | None = None) -> DataFrame:
+    return query_table(with_export_names(Snapshot(spark, data_dir).serving()), SERVING_TABLE, sql)
+
+
+def serving_table_query(
+    spark: SparkSession, data_dir: str, sql: str = f"SELECT * FROM {SERVING_TABLE}"
+) -> DataFrame:
+    """Run Spark SQL on the table, by default for all its rows and columns."""
+    return _table(spark, data_dir, sql)
 
 
 def serving_preview(spark: SparkSession, data_dir: str) -> DataFrame:

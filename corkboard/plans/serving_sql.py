@@ -6,6 +6,8 @@ _STRINGS = (
     "category, description, image_src, is_image_or_video, save_location, tag_list, title, unique_id"
 )
 
+SERVING_TABLE_QUERY = "SELECT * FROM pin_serving"
+
 SERVING_PREVIEW = f"""
 SELECT * REPLACE ({sql.each("if(length(@) > 20, substr(@, 1, 17) || '...', @) AS @", _STRINGS)})
 FROM (
@@ -17,7 +19,8 @@ WHERE row_no <= 20
 
 CATEGORY_MEDIA_TOTALS = """
 SELECT CASE grouping(category, is_image_or_video)
-        WHEN 0 THEN 'both' WHEN 1 THEN 'category' WHEN 2 THEN 'media' ELSE 'total' END AS grouped_by,
+        WHEN 0 THEN 'both' WHEN 1 THEN 'category' WHEN 2 THEN 'media' ELSE 'total'
+    END AS grouped_by,
     category, is_image_or_video, count(*) AS row_count, count(DISTINCT unique_id) AS pin_count,
     count(*) FILTER (downloaded = 1) AS downloaded_rows,
     sum(follower_count)::BIGINT AS follower_sum, avg(follower_count) AS follower_mean

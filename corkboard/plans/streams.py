@@ -21,9 +21,14 @@ def stream_validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, quarantine = new_topic(spark), new_table(spark, "quarantine")
     route_requests(Snapshot(spark, data_dir).request_stream(), topic, quarantine, new_runner(spark))
     published = published_records(topic, "request_id").select(
-        "request_id", F.lit("topic").alias("destination"), F.lit(0).alias("error_count"), "unique_id"
+        "request_id",
+        F.lit("topic").alias("destination"),
+        F.lit(0).alias("error_count"),
+        "unique_id",
+    )
+    held = quarantine.read().select(
+        "request_id", F.lit("quarantine"), F.size("errors"), F.lit(None)
     )
-    held = quarantine.read().select("request_id", F.lit("quarantine"), F.size("errors"), F.lit(None))
     return published.union(held)
 
 

@@ -118,11 +118,13 @@ def daily_publish_latency(
     requests: DataFrame, messages: DataFrame, deadline: timedelta = DEADLINE
 ) -> DataFrame:
     """Per UTC date, how many accepted posts reached the topic within the deadline, and how fast."""
-    latencies = answer_latencies(identified_requests(requests), identified_records(messages), deadline)
+    posts, records = identified_requests(requests), identified_records(messages)
+    latencies = answer_latencies(posts, records, deadline)
     request_date = utc_date(F.col("received_at")).alias("request_date")
     counts = latencies.groupBy(request_date, "latency_us").agg(F.sum("requests").alias("count"))
     percents = {"median_us": 50, "p99_us": 99, "max_us": 100}
-    days = exact_percentiles(materialize(counts, "latencies"), "request_date", "latency_us", percents)
+    counts = materialize(counts, "latencies")
+    days = exact_percentiles(counts, "request_date", "latency_us", percents)
     return days.select(
         "request_date",
         (F.col("known") + F.col("unknown")).alias("requests"),

@@ -5,11 +5,17 @@ A pin is a ``unique_id``, and its tags are those of all its rows.
 
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import tags
-from corkboard.operators.baskets import Baskets
+from corkboard.operators.baskets import (
+    Baskets,
+    frequent_pairs,
+    frequent_sets,
+    partner_counts,
+    weighted_links,
+)
 from corkboard.operators.graphs import (
     co_occurrence_rank,
     connected_components,
@@ -20,34 +26,43 @@ from corkboard.operators.ranking import commonest, top_per_group
 from corkboard.scratch import materialize
 
 
+def _tag_uses(pins: DataFrame, listed: Column | None = None) -> DataFrame:
+    """``unique_id``, ``category`` and ``tag`` for each of a row's tags, or each one ``listed``."""
+    tag = F.explode(tags(F.col("tag_list")) if listed is None else listed)
+    return pins.where(F.isnotnull("unique_id")).select("unique_id", "category", tag.alias("tag"))
+
+
 def tag_baskets(pins: DataFrame) -> Baskets:
     """Each pin as a basket of its tags."""
-    identified = pins.where(F.isnotnull("unique_id"))
-    uses = identified.select("unique_id", F.explode(tags(F.col("tag_list"))).alias("tag"))
-    return Baskets.of(uses, "unique_id", "tag")
+    return Baskets.of(_tag_uses(pins), "unique_id", "tag")
 
 
 def leading_tags(pins: DataFrame, count: int = 20) -> DataFrame:
     """Each category's tags with the most pins, and their share of the category's pins."""
-    # Every pin also gets a null tag. It leads each category, and its count is the category's size.
-    with_null = F.array_prepend(F.coalesce(tags(F.col("tag_list")), F.array()), F.lit(None).cast("string"))
-    uses = pins.where(F.isnotnull("unique_id")).withColumn("tag", F.explode(with_null))
+    # Every pin also gets an empty tag, which leads each category with the category's size.
+    listed = F.array_prepend(tags(F.ifnull("tag_list", F.lit(""))), "")
+    uses = _tag_uses(pins, listed)
     counts = uses.groupBy("category", "tag").agg(F.count_distinct("unique_id").alias("pin_count"))
     leaders = top_per_group(counts, ["category"], [F.desc("pin_count"), "tag"], count + 1)
-    share = F.col("pin_count") / F.max("pin_count").over(Window.partitionBy("category"))
+    category_size = F.max("pin_count").over(Window.partitionBy("category"))
     ranked = leaders.select(
-        "category", (F.col("place") - 1).alias("place"), "tag", "pin_count", share.alias("pin_share")
+        "category",
+        (F.col("place") - 1).alias("place"),
+        "tag",
+        "pin_count",
+        (F.col("pin_count") / category_size).alias("pin_share"),
     )
-    return ranked.where(F.isnotnull("tag"))
+    return ranked.where(F.col("place") > 0)
 
 
 def tag_affinities(pins: DataFrame, min_pins: int = 3) -> DataFrame:
     """The pairs of tags that ``min_pins`` pins share, with ``lift`` over what chance would give."""
     baskets = tag_baskets(pins)
     tagged_pins = float(baskets.sizes().count())
-    pairs = baskets.frequent_pairs(min_pins).toDF("tag_a", "tag_b", "both_pins", "pins_a", "pins_b")
+    pairs = frequent_pairs(baskets, min_pins)
+    named = pairs.toDF("tag_a", "tag_b", "both_pins", "pins_a", "pins_b")
     by_chance = F.col("pins_a").cast("double") * F.col("pins_b")
-    return pairs.withColumn("lift", F.col("both_pins") * tagged_pins / by_chance)
+    return named.withColumn("lift", F.col("both_pins") * tagged_pins / by_chance)
 
 
 def common_tag_sets(
@@ -56,7 +71,7 @@ def common_tag_sets(
     """The sets of tags on at least one in ``one_in`` tagged pins, and on at least ``min_pins``."""
     baskets = tag_baskets(pins)
     tagged_pins = baskets.sizes().count()
-    return baskets.frequent_sets(max(min_pins, ceil(tagged_pins / one_in)), max_size).select(
+    return frequent_sets(baskets, max(min_pins, ceil(tagged_pins / one_in)), max_size).select(
         F.array_join("items", ",").alias("tag_set"),
         F.size("items").alias("set_size"),
         F.col("count").alias("pin_count"),
@@ -67,7 +82,7 @@ def common_tag_sets(
 def central_tags(pins: DataFrame, iterations: int = 20) -> DataFrame:
     """Each tag that is used with others: how many ``partners`` it has, and its PageRank."""
     baskets = tag_baskets(pins)
-    ranked = baskets.partner_counts().join(co_occurrence_rank(baskets, iterations), "item")
+    ranked = partner_counts(baskets).join(co_occurrence_rank(baskets, iterations), "item")
     return ranked.withColumnRenamed("item", "tag")
 
 
@@ -78,15 +93,19 @@ def tag_groups(pins: DataFrame) -> DataFrame:
     ``category`` is the one in which they are used most. A tag that is always alone stays alone.
     """
     # No tag holds a comma, so these names can't be mistaken for tags.
-    links = tag_baskets(pins).links(hub=F.concat(F.lit(","), "basket"))
-    labels = modularity_communities(links).toDF("tag", "label")
-
-    uses = pins.where(F.isnotnull("unique_id")).withColumn("tag", F.explode(tags(F.col("tag_list"))))
-    counts = uses.groupingSets([["tag", "category"], ["tag"]], "tag", "category").agg(
-        F.count_distinct("unique_id").alias("pin_count"), (F.grouping("category") == 1).alias("overall")
+    links = weighted_links(tag_baskets(pins), hub=F.concat(F.lit(","), "basket"))
+    labels = modularity_communities(links.withColumns({end: F.xxhash64(end) for end in "ab"}))
+
+    groups = _tag_uses(pins).groupingSets([["tag", "category"], ["tag"]], "tag", "category")
+    counts = groups.agg(
+        F.count_distinct("unique_id").alias("pin_count"),
+        (F.grouping("category") == 1).alias("overall"),
+        F.xxhash64("tag").alias("node"),
     )
-    labelled = counts.join(labels, "tag", "left").withColumn("label", F.coalesce("label", "tag"))
+    label = F.coalesce("community", "node").alias("label")
+    labelled = counts.join(labels, "node", "left").select(*counts.columns, label)
     labelled = materialize(labelled, "labelled")
+
     members = labelled.where("overall").drop("category")
     names = members.groupBy("label").agg(
         commonest(F.col("tag"), F.col("pin_count")).alias("community"),

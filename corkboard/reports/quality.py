@@ -137,10 +137,10 @@ def key_candidates(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> Data
     keyed = rows.select(
         fingerprint(rows.columns).alias("row"), *(key.alias(name) for name, key in keys.items())
     )
-    groups = keyed.distinct().unpivot([], list(keys), "candidate", "key").groupBy("candidate", "key")
+    entries = keyed.distinct().unpivot([], list(keys), "candidate", "key")
     size = F.when(F.isnotnull("key"), F.col("count")).otherwise(0)
     return (
-        _with_zero_counts(groups.count(), "candidate", list(keys))
+        _with_zero_counts(entries.groupBy("candidate", "key").count(), "candidate", list(keys))
         .groupBy("candidate")
         .agg(
             _count_where(F.isnull("key")).alias("null_key_rows"),

@@ -83,8 +83,13 @@ def reload_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("differs"), "changed")
         .otherwise("unchanged")
     )
-    changed_fields = F.when(kind == "changed", F.col("fields")).alias("changed_fields")
-    return pins.select("unique_id", kind.alias("change_kind"), "old_rows", "new_rows", changed_fields)
+    return pins.select(
+        "unique_id",
+        kind.alias("change_kind"),
+        "old_rows",
+        "new_rows",
+        F.when(kind == "changed", F.col("fields")).alias("changed_fields"),
+    )
 
 
 def _topic_ids(messages: DataFrame) -> DataFrame:

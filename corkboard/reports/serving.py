@@ -35,7 +35,9 @@ def most_followed(pins: DataFrame, count: int = 10) -> DataFrame:
 
 def follower_spread(pins: DataFrame) -> DataFrame:
     """Per category, exact percentiles of the follower counts."""
-    percents = {"min_followers": 0, "p25": 25, "p50": 50, "p75": 75, "p99": 99, "max_followers": 100}
+    percents = {
+        "min_followers": 0, "p25": 25, "p50": 50, "p75": 75, "p99": 99, "max_followers": 100
+    }
     counts = pins.groupBy("category", "follower_count").count()
     spread = exact_percentiles(counts, "category", "follower_count", percents)
     return spread.withColumnsRenamed({"known": "known_rows", "unknown": "unknown_rows"})

@@ -1,7 +1,7 @@
 """Stores by address, as the command line names them.
 
 =========================================  ===============================================
-``jdbc:<url>#<table>[:<column>]``          a database table, read in ranges of the column
+``jdbc:<url>#<table>[:<column>]``          a database table, read in parallel by the column
 ``cassandra://<host>[:<port>]/<ks>/<t>``   a Cassandra table
 ``kafka://<servers>/<topic>[#<n>]``        a Kafka topic, with n partitions
 a path that ends in ``.parquet``           an export, which is only read
@@ -30,7 +30,7 @@ def _is_export(address: str) -> bool:
 
 @dataclass(frozen=True)
 class Stores:
-    """Opens stores. ``options`` has connector options under ``jdbc``, ``cassandra`` and ``kafka``."""
+    """Opens stores, with connector ``options`` under ``jdbc``, ``cassandra`` and ``kafka``."""
 
     spark: SparkSession
     options: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
@@ -61,9 +61,10 @@ class Stores:
 
     def rows(self, address: str) -> DataFrame:
         """The rows of a table or of an export, with the pin record's names."""
+        is_folder = not address.startswith(("jdbc:", "cassandra:"))
         if _is_export(address):
             rows = self.spark.read.parquet(address)
-        elif not address.startswith(("jdbc:", "cassandra:")) and DailyTable(self.spark, address).exists():
+        elif is_folder and DailyTable(self.spark, address).exists():
             rows = DailyTable(self.spark, address).read()
         else:
             rows = self.table(address).read()

@@ -4,9 +4,11 @@ Documents are read as text, one per row in ``body``. Applying the pin schema aft
 ``operators.decoding``, keeps the text of broken ones, which Spark's JSON source would half accept.
 """
 
+from collections.abc import Iterator, Mapping
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard import files
@@ -52,7 +54,7 @@ def read_objects(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark's file sources pass over files of no bytes.
     """
-    (root,) = files.glob(spark, files.as_pattern(spark, folder))
+    (root,) = files.last_first(spark, files.as_pattern(spark, folder))
     objects = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
     return objects.select(
         F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
@@ -61,6 +63,35 @@ def read_objects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def write_objects(documents: DataFrame, folder: str) -> None:
+    """Write each ``body`` to a file named by its ``object_key``, under a folder that must be new.
+
+    This is for readers that expect one file per document. Spark can't name its files, so the tasks
+    write them through Arrow, which needs its own access to the store. A retried task writes the
+    same files again.
+    """
+    spark = documents.sparkSession
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
+    file_system, location = files.locate(spark, folder)
+    uri = file_system.makeQualified(location).toUri().toASCIIString().replace("s3a:", "s3:", 1)
+
+    def write(rows: Iterator[Row]) -> None:
+        store, root = FileSystem.from_uri(uri)
+        made = set()
+        for key, body in rows:
+            if {"", ".", ".."} & set(key.split("/")):
+                raise ValueError(f"{key!r} doesn't name a file within the folder")
+            parent = f"{root}/{key}".rpartition("/")[0]
+            if parent not in made:
+                store.create_dir(parent)
+                made.add(parent)
+            with store.open_output_stream(f"{root}/{key}", compression=None) as file:
+                file.write(body)
+
+    documents.select("object_key", F.col("body").cast("binary")).foreachPartition(write)
+
+
 def _as_documents(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
 
@@ -99,8 +130,15 @@ class Archive(RunLog):
 
     ``documents`` holds the payloads as JSON Lines, uncleaned. ``manifest`` gives each its key, its
     place in the topic, its pin and its checksum. ``rejects`` holds the messages that weren't JSON.
+    ``options`` are for writing the documents, such as ``compression`` or ``maxRecordsPerFile``.
     """
 
+    def __init__(
+        self, spark: SparkSession, path: str, options: Mapping[str, str | int] | None = None
+    ) -> None:
+        super().__init__(spark, path)
+        self.options = dict(options or {})
+
     def read(self) -> DataFrame:
         """The documents of all finished runs."""
         return _as_documents(self.spark.read.text(self.outputs("documents")))
@@ -119,6 +157,6 @@ class Archive(RunLog):
 
     def entries(self) -> DataFrame:
         """The manifest with each entry's ``body``, which is null if it was lost or altered."""
-        bodies = self.read().select("body").distinct()
-        stored = bodies.withColumn("checksum", checksum(F.col("body")))
+        bodies = self.read().select("body", checksum(F.col("body")).alias("checksum"))
+        stored = bodies.dropDuplicates(["checksum"])
         return salted_join(self.manifest(), stored, ["checksum"], "left").drop("checksum")

@@ -15,7 +15,7 @@ from corkboard.operators.offsets import (
     positions_map,
 )
 from corkboard.schema import COMMIT_SCHEMA
-from corkboard.sources.tables import Table, next_number
+from corkboard.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ class Run:
 class Attempt:
     """A run in progress: where it reads from, where it writes to and how it numbers."""
 
-    spark: SparkSession
+    runs: files.Series
     folder: str
     group: ConsumerGroup | None
     bookmark: Bookmark
@@ -83,7 +83,7 @@ class Attempt:
         """Make the output count, and only then move the group on to ``ends``."""
         positions = {**self.bookmark.positions, **ends}
         run = Run(self.run_no, self.bookmark.saved_at, positions, self.first_seq + numbered)
-        files.write_marker(self.spark, f"{self.folder}/_run.json", asdict(run))
+        self.runs.finish(self.folder, asdict(run))
         if self.group:
             self.group.advance(self.bookmark, ends)
         return run
@@ -92,29 +92,27 @@ class Attempt:
 class RunLog:
     """A folder with one subfolder of output per run.
 
-    A run counts once its marker is written, and readers pass over the leftovers of failed ones.
-    The group's positions are saved after that. If a run dies in between, the next one saves them
-    on its behalf, so no message is lost or taken twice.
+    A run counts once its marker is written, and the group's positions are saved after that. If a
+    run dies in between, the next one saves them on its behalf, so nothing is lost or taken twice.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def _markers(self, last: int | None = None) -> list[str]:
-        return files.glob(self.spark, f"{self.path}/*/_run.json", last)
+        self._runs = files.Series(spark, path, "_run.json")
 
     def last_run(self) -> Run | None:
         """The newest finished run."""
-        for marker in self._markers(last=1):
-            stored = files.read_marker(self.spark, marker)
-            positions = {int(key): offset for key, offset in stored["positions"].items()}
-            return Run(**{**stored, "positions": positions})
-        return None
+        folder = next(self._runs.finished(".run"), None)
+        if folder is None:
+            return None
+        stored = self._runs.note(folder)
+        positions = {int(partition): offset for partition, offset in stored["positions"].items()}
+        return Run(**{**stored, "positions": positions})
 
     def outputs(self, name: str) -> list[str]:
         """The folder called ``name`` of every finished run."""
-        return [marker.removesuffix("_run.json") + name for marker in self._markers()]
+        return [f"{folder}/{name}" for folder in self._runs.finished(".run")]
 
     def table(self, name: str, schema: StructType) -> DataFrame:
         """The Parquet output called ``name`` of all finished runs."""
@@ -126,6 +124,5 @@ class RunLog:
         bookmark = group.bookmark() if group else Bookmark(last.positions)
         if group and bookmark.saved_at == last.began_at:
             bookmark = group.advance(bookmark, last.positions)
-        folder = f"{self.path}/{next_number(self.spark, self.path)}"
-        first_seq = max(first_seq, last.next_seq)
-        return Attempt(self.spark, folder, group, bookmark, last.run_no + 1, first_seq)
+        folder, first_seq = self._runs.unused(".run"), max(first_seq, last.next_seq)
+        return Attempt(self._runs, folder, group, bookmark, last.run_no + 1, first_seq)

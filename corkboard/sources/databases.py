@@ -16,7 +16,7 @@ class JdbcTable:
     """A table behind JDBC, such as one in PostgreSQL or MySQL.
 
     ``options`` are those of Spark's JDBC source: ``user``, ``password``, ``batchsize`` and so on.
-    With ``split_by``, an integer column, the table is read in ``connections`` ranges at once.
+    With ``split_by``, an integer column, the table is read over several ``connections`` at once.
 
     Tasks commit one by one, so writing straight to the table would leave a part of a failed load
     in it. They fill a staging table instead, and one transaction moves the rows over.
@@ -39,9 +39,8 @@ class JdbcTable:
         self._options = {"fetchsize": "10000", "batchsize": "10000", **(options or {})}
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
-    def _load(self, table: str, **options: Any) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**{**self._options, **options})
-        return reader.load(url=self.url, dbtable=table)
+    def _load(self, table: str, shares: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=self._options)
 
     def exists(self) -> bool:
         """Whether the table has been created. Any other trouble with the database is raised."""
@@ -56,19 +55,13 @@ class JdbcTable:
         return True
 
     def read(self) -> DataFrame:
-        """All rows, those with a null in ``split_by`` included."""
+        """All rows. Remainders divide them evenly where one outlier would spoil ranges."""
         if self.split_by is None:
             return self._load(self.table)
         column = self._dialect.quoteIdentifier(self.split_by)
-        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.table}) bounds"
-        low, high = self._load(bounds).first()
-        return self._load(
-            self.table,
-            partitionColumn=self.split_by,
-            lowerBound=low or 0,
-            upperBound=high or 0,
-            numPartitions=self.connections,
-        )
+        remainder = f"ABS(MOD(COALESCE({column}, 0), {self.connections}))"
+        shares = [f"{remainder} = {number}" for number in range(self.connections)]
+        return self._load(self.table, shares)
 
     def replace(self, rows: DataFrame) -> None:
         """Exchange the table's rows in one transaction, creating the table if need be."""
@@ -118,11 +111,10 @@ class JdbcTable:
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self._options.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        jvm = self.spark._jvm
+        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JDBCOptions(self.url, self.table, jvm.PythonUtils.toScalaMap(self._options))
+        connection = self._dialect.createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection

@@ -1,14 +1,13 @@
 """Tables as jobs see them, and tables kept as Parquet files.
 
 Spark's overwrite mode empties a folder before it writes, so a failed load would lose the table.
-The tables here never change or remove a file. Each write goes to a new numbered subfolder and
-counts once Spark has marked it ``_SUCCESS``. Superseded subfolders are left for the store's
-retention rules.
+The tables here write each delivery to a new subfolder instead, and never change or remove a file.
 """
 
 import re
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,6 @@ from pyspark.sql.types import StructType
 from corkboard import files
 from corkboard.operators.ranking import greatest_per_key
 
-_NUMBER_WIDTH = 10
-
 
 class Table(Protocol):
     """A store of rows."""
@@ -37,79 +34,67 @@ class Table(Protocol):
         """Add ``rows``, or return False if a delivery with this ``label`` was added before."""
 
 
-def next_number(spark: SparkSession, folder: str) -> str:
-    """A name that sorts behind those of all numbered entries in ``folder``, finished or not."""
-    taken = files.glob(spark, f"{folder}/[0-9]*", last=1)
-    number = int(taken[0].rpartition("/")[2][:_NUMBER_WIDTH]) + 1 if taken else 0
-    return f"{number:0{_NUMBER_WIDTH}d}"
-
-
 class ParquetTable:
-    """A table in a folder: the last finished replacement and the appends since. One writer."""
+    """A table in a folder: the last finished replacement and the appends since then."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | None = None,
-        options: Mapping[str, str | int] | None = None,
+        self, spark: SparkSession, path: str, options: Mapping[str, str | int] | None = None
     ) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.options = dict(options or {})
-
-    def _finished(self, name: str, last: int | None = None) -> list[str]:
-        markers = files.glob(self.spark, f"{self.path}/{name}/_SUCCESS", last)
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
-
-    def parts(self) -> list[str]:
-        """The subfolders that make up the table now, oldest first."""
-        base = self._finished("*.replace", last=1)
-        return base + [part for part in self._finished("*.append") if [part] > base]
+        self.path = path
+        self.options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, **(options or {})}
+        self._writes = files.Series(spark, path, "_SUCCESS")
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished("*", last=1))
+        return any(self._writes.finished())
 
-    def has(self, label: str) -> bool:
-        """Whether a delivery with this label has been appended."""
-        return bool(self._finished(f"*.{label}.append", last=1))
+    def parts(self) -> list[str]:
+        """The subfolders that make up the table now, newest first."""
+        parts = []
+        for part in self._writes.finished():
+            parts.append(part)
+            if part.endswith(".replace"):
+                break
+        return parts
+
+    def superseded(self) -> list[str]:
+        """The subfolders that no new reader needs, for whoever frees up space."""
+        oldest = min(self.parts(), default="")
+        return [folder for folder in self._writes.attempted() if folder < oldest]
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the returned frame."""
-        return self._read_parts(self.parts())
-
-    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*parts)
-        if not parts:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self.spark.read.parquet(*parts)
+        return self._read(self.parts())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's contents. They may be computed from the table itself."""
-        self._write(rows, "replace")
-        self.schema = rows.schema
+        self._write(rows, ".replace")
+        self._schema = rows.schema
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add ``rows``, cast to the table's column types, unless ``label`` was added before."""
+        suffix = f".{label}.append" if label else ".append"
         if label and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        if label and self.has(label):
+        if label and any(self._writes.finished(suffix)):
             return False
-        if self.schema is None:
-            self.schema = self.read().schema if self.exists() else rows.schema
-        if set(rows.columns) != set(self.schema.names):
-            raise ValueError(f"{self.path} has columns {self.schema.names}, not {rows.columns}")
-        if rows.schema != self.schema:
-            rows = rows.to(self.schema.toNullable())
-        self._write(rows, f"{label}.append" if label else "append")
+        if self._schema is None:
+            self._schema = self.read().schema if self.exists() else rows.schema
+        if set(rows.columns) != set(self._schema.names):
+            raise ValueError(f"{self.path} has columns {self._schema.names}, not {rows.columns}")
+        self._write(rows.to(self._schema.toNullable()), suffix)
         return True
 
+    def _read(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*parts)
+
     def _write(self, rows: DataFrame, suffix: str) -> None:
-        folder = f"{self.path}/{next_number(self.spark, self.path)}.{suffix}"
-        rows.write.options(**self.options).parquet(folder)
+        rows.write.options(**self.options).parquet(self._writes.unused(suffix))
 
 
 class KeyedTable(ParquetTable):
@@ -131,14 +116,6 @@ class KeyedTable(ParquetTable):
         """The key of the table in a folder, if it has one."""
         return files.read_marker(spark, f"{path}/_key.json")
 
-    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
-        rows = super()._read_parts(parts)
-        if len(parts) <= 1:
-            return rows
-        part = F.regexp_extract("_metadata.file_path", r"/([0-9]+)\.[^/]+/[^/]+\z", 1)
-        versions = rows.withColumn("_part", part)
-        return greatest_per_key(versions, self.key, ["_part"]).drop("_part")
-
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Insert or update ``rows``, unless ``label`` was added before."""
         if self.key_of(self.spark, self.path) is None:
@@ -148,49 +125,52 @@ class KeyedTable(ParquetTable):
             self.replace(self.read())
         return added
 
+    def _read(self, parts: Sequence[str]) -> DataFrame:
+        rows = super()._read(parts)
+        if len(parts) == 1:
+            return rows
+        part = F.regexp_extract("_metadata.file_path", r"/([0-9]+)\.[^/]+/[^/]+\z", 1)
+        return greatest_per_key(rows.withColumn("_part", part), self.key, ["_part"]).drop("_part")
+
 
 class DailyTable:
     """A table partitioned by ``load_date``, in which each date can be replaced on its own."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _markers(self) -> list[str]:
-        return files.glob(self.spark, f"{self.path}/*/_load.json")
+        self.path = path
+        self._loads = files.Series(spark, path, "_load.json")
 
     def exists(self) -> bool:
         """Whether any load has finished."""
-        return bool(self._markers())
+        return any(self._loads.finished(".load"))
 
     def replace_dates(self, rows: DataFrame, dates: Sequence[date] | None = None) -> None:
         """Replace the given dates, or else all, by the ``rows`` of those dates."""
-        load = f"{self.path}/{next_number(self.spark, self.path)}"
-        if dates is not None:
+        if dates is None:
+            # Otherwise every task would write a small file for every date.
+            rows = rows.hint("rebalance", "load_date")
+        else:
             rows = rows.where(F.col("load_date").isin(list(dates)))
-        rows.write.partitionBy("load_date").parquet(load)
+        folder = self._loads.unused(".load")
+        rows.write.partitionBy("load_date").parquet(folder)
         replaced = None if dates is None else [day.isoformat() for day in dates]
-        marker = {"dates": replaced, "schema": rows.schema.jsonValue()}
-        files.write_marker(self.spark, f"{load}/_load.json", marker)
+        self._loads.finish(folder, {"dates": replaced, "schema": rows.schema.jsonValue()})
 
     def read(self) -> DataFrame:
         """For each date, the rows of the last finished load that replaced it."""
-        table, settled = None, set()
-        for path in reversed(self._markers()):
-            marker = files.read_marker(self.spark, path)
-            if marker["dates"] is not None and table is not None and settled >= set(marker["dates"]):
-                continue
-            schema = StructType.fromJson(marker["schema"])
-            load = self.spark.read.schema(schema).parquet(path.removesuffix("/_load.json"))
-            superseded = F.col("load_date").isin([date.fromisoformat(day) for day in settled])
-            current = load.where(~superseded).select(*schema.names)
-            table = current if table is None else table.unionByName(current)
-            if marker["dates"] is None:
+        current, settled = [], set()
+        for folder in self._loads.finished(".load"):
+            load = self._loads.note(folder)
+            schema = StructType.fromJson(load["schema"])
+            rows = self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+            current.append(rows.where(~F.col("load_date").isin(settled)))
+            if load["dates"] is None:
                 break
-            settled.update(marker["dates"])
-        if table is None:
+            settled.update(map(date.fromisoformat, load["dates"]))
+        if not current:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return table
+        return reduce(DataFrame.unionByName, current)
 
 
 def query_table(rows: DataFrame, name: str, sql: str | None = None) -> DataFrame:

@@ -100,7 +100,7 @@ class FolderTopic:
     def read(self, start: Positions | None = None) -> DataFrame:
         """The messages that are there now, from ``start`` on."""
         if not self._log.exists():
-            return ParquetTable(self.spark, self.path, MESSAGE_SCHEMA).read()
+            return self.spark.createDataFrame([], MESSAGE_SCHEMA)
         return _from(self._log.read(), start)
 
     def stream(self, start: Start = None) -> DataFrame:
@@ -194,13 +194,9 @@ class KafkaTopic:
 
     def publish(self, payloads: DataFrame, label: str | None = None) -> None:
         """Send each payload at least once, with the other columns as headers."""
-        headers = [
-            F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-            for name in payloads.columns
-            if name != "msg_value"
-        ]
         columns = [F.col("msg_value").alias("value")]
-        if headers:
-            columns.append(F.array(*headers).alias("headers"))
+        if beside := payloads.drop("msg_value").columns:
+            values = F.array(*(F.col(name).cast("string").cast("binary") for name in beside))
+            columns.append(F.map_entries(F.map_from_arrays(F.lit(beside), values)).alias("headers"))
         writer = payloads.select(*columns).write.format(self.connector)
         writer.save(mode="append", topic=self.name, **self._options)

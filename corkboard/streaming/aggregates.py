@@ -22,7 +22,6 @@ from corkboard.operators.decoding import (
 )
 from corkboard.operators.history import latest_records
 from corkboard.operators.ranking import top_per_group
-from corkboard.schema import APPENDED_LAYOUT
 from corkboard.sources.tables import Table
 from corkboard.sources.topics import Topic
 from corkboard.streaming.dedupe import dedupe_forever
@@ -38,8 +37,7 @@ BURST_GAP = timedelta(minutes=10)
 
 def track_latest_pins(topic: Topic, target: Table, runner: Runner) -> None:
     """Keep each pin's latest record. One that is older but comes later replaces nothing."""
-    latest = latest_records(identified_pins(topic.stream()))
-    runner.run(latest.select(*APPENDED_LAYOUT, "updated_at", "record_count"), target.append, "update")
+    runner.run(latest_records(identified_pins(topic.stream())), target.append, "update")
 
 
 def track_hourly_counts(topic: Topic, target: Table, runner: Runner) -> None:
@@ -130,7 +128,8 @@ def track_top_tags(topic: Topic, target: Table, runner: Runner, count: int = 10)
     def rerank(changed: DataFrame, label: str) -> None:
         if target.exists():
             contenders = changed.unionByName(target.read().drop("place"))
-            changed = contenders.groupBy("post_date", "tag").agg(F.max("pin_count").alias("pin_count"))
+            newest = F.max("pin_count").alias("pin_count")
+            changed = contenders.groupBy("post_date", "tag").agg(newest)
         leaders = top_per_group(changed, ["post_date"], [F.desc("pin_count"), "tag"], count)
         target.replace(leaders.select("post_date", "place", "tag", "pin_count"))
 

@@ -16,6 +16,10 @@ from corkboard.streaming.dedupe import dedupe_forever, dedupe_within
 from corkboard.streaming.runner import Runner
 
 
+class LateRowsDropped(RuntimeError):
+    """The target may lack rows that came too late; ``maintenance.append_missing`` adds them."""
+
+
 def route_requests(requests: DataFrame, topic: Topic, quarantine: Table, runner: Runner) -> None:
     """Send each post of a stream either to the topic or to the quarantine, once."""
     runner.run(requests, lambda batch, label: ingest_requests(batch, topic, quarantine, label))
@@ -32,10 +36,14 @@ def clean_topic_with_expiry(
 ) -> None:
     """As :func:`clean_topic` with bounded state: a copy older than ``memory`` may come through.
 
-    This is for topics that deliver in order of ``msg_ts``, or less than ``memory`` out of it.
+    This is for topics that deliver in order of ``msg_ts``, or less than ``memory`` out of it. Spark
+    drops rows that are later still, which the job reports as an error when it ends.
     """
     records = clean_each(decode_messages(topic.stream()).select(*APPENDED_LAYOUT, "msg_ts"))
-    runner.run(dedupe_within(records, "msg_ts", memory).drop("msg_ts"), target.append)
+    query = runner.run(dedupe_within(records, "msg_ts", memory).drop("msg_ts"), target.append)
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if any(state.numRowsDroppedByWatermark for state in states):
+        raise LateRowsDropped(f"some rows came more than {memory} late")
 
 
 def clean_new_files(archive: Documents, target: Table, runner: Runner) -> None:

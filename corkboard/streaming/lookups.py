@@ -88,4 +88,5 @@ def track_unpublished(
         target.replace(listed)
 
     records = identified_records(topic.stream()).select("unique_id", "msg_ts")
-    runner.run(identified_requests(requests).unionByName(records, allowMissingColumns=True), reconcile)
+    both = identified_requests(requests).unionByName(records, allowMissingColumns=True)
+    runner.run(both, reconcile)

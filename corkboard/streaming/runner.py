@@ -73,7 +73,7 @@ class Runner:
         return query
 
     def subscribe(self, topic: Topic, start: Start = None) -> DataFrame:
-        """The topic as a stream. ``"latest"`` is settled at the first start, not at each restart."""
+        """The topic as a stream. ``"latest"`` is settled at the first start, not at restarts."""
         if start != "latest":
             return topic.stream(start)
         marker = f"{self.checkpoint}/_start.json"

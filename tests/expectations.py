@@ -105,7 +105,9 @@ def _categories(result: DataFrame, snapshot: Path) -> None:
 def _followers(result: DataFrame, snapshot: Path) -> None:
     rows = rows_of(result)
     assert_rows([row[:3] for row in rows], _pins(snapshot, "follower_count"))
-    trained = any(not held_out and count is not None and count >= 0 for _, held_out, count, _ in rows)
+    trained = any(
+        not held_out and count is not None and count >= 0 for _, held_out, count, _ in rows
+    )
     assert all(0 <= row[3] < math.inf if trained else row[3] is None for row in rows)
 
 

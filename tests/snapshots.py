@@ -89,7 +89,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         return rng.choice([0, 65_500, 2**40]) + rng.randrange(80)
 
     places = sorted({(rng.choice([0, 0, 0, 1, 5]), offset()) for _ in range(400)})
-    payloads = [rng.choice([None, b"\xff\xfe"]) if rng.random() < 0.03 else _body(rng) for _ in places]
+    payloads = [
+        rng.choice([None, b"\xff\xfe"]) if rng.random() < 0.03 else _body(rng) for _ in places
+    ]
     commits = [
         (rng.choice(["archiver", "audit"]), rng.choice([0, 5, 9]), offset(), time())
         for _ in range(40)
@@ -105,7 +107,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             message(payload, place[1], place[0], time()) for place, payload in zip(places, payloads)
         ],
         "offset_commits": [dict(zip(schema.COMMIT_SCHEMA.names, row)) for row in commits * 2],
-        "pin_archive": [{"object_key": key, "written_at": time(), "body": _body(rng)} for key in keys],
+        "pin_archive": [
+            {"object_key": key, "written_at": time(), "body": _body(rng)} for key in keys
+        ],
         "pin_serving": [_stored_pin(rng) for _ in range(45)],
         "pin_appended": [_stored_pin(rng) for _ in range(60)] + [{}, {}],
     }

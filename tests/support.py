@@ -84,7 +84,9 @@ def messages(spark: SparkSession, payloads: Iterable, first_offset: int = 0) ->
 
 def requests(spark: SparkSession, bodies: Iterable) -> DataFrame:
     """Posts numbered from 0."""
-    return frame(spark, [(n, START, as_text(body)) for n, body in enumerate(bodies)], REQUEST_SCHEMA)
+    return frame(
+        spark, [(n, START, as_text(body)) for n, body in enumerate(bodies)], REQUEST_SCHEMA
+    )
 
 
 def documents(spark: SparkSession, bodies: Iterable) -> DataFrame:
@@ -129,7 +131,8 @@ def assert_rows(result: DataFrame | list[tuple], expected: Iterable[tuple]) -> N
     expected = _in_order(expected)
     for found, wanted in zip(actual, expected):
         assert found == tuple(
-            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted
+            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+            for value in wanted
         )
     assert len(actual) == len(expected)
 
@@ -139,7 +142,9 @@ def run_sql(statement: str, snapshot: Path) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for path in snapshot.glob("*.parquet"):
-            database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
+            database.read_parquet(
+                f"{path}/*.parquet" if path.is_dir() else str(path)
+            ).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
@@ -174,7 +179,9 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.rand() < 0, "made to fail").isNull())
 
 
-def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, after: bool = False) -> None:
+def fail_once(
+    monkeypatch: pytest.MonkeyPatch, owner: object, name: str, after: bool = False
+) -> None:
     """Make the next call of a method raise, either in its place or after it has done its work."""
     original = getattr(owner, name)
 

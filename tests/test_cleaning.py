@@ -16,7 +16,11 @@ from corkboard.schema import WIRE_SCHEMA
 from tests.support import assert_rows, frame, pin, rows_of, session_settings
 
 SPELLINGS = [
-    *("".join(chars) for size in range(5) for chars in itertools.product("07.-+ \nkMe", repeat=size)),
+    *(
+        "".join(chars)
+        for size in range(5)
+        for chars in itertools.product("07.-+ \nkMe", repeat=size)
+    ),
     *("2147483647.9", "2147483648", "-2147483648", "0" * 30 + "5", "１２", "1." + "9" * 50 + "M"),
     *("9223372036854775807", "9223372036854775.808k"),
 ]
@@ -62,7 +66,9 @@ def test_integers_are_read_as_the_lenient_cast_reads_them(spark):
 def test_meant_counts_are_exact(spark, either_mode):
     def meant(text: str) -> int | None:
         match = re.fullmatch(r" *([0-9]+(?:\.[0-9]+)?)([kKmM]?) *", text)
-        value = match and int(Fraction(match[1]) * {"": 1, "k": 10**3, "m": 10**6}[match[2].lower()])
+        value = match and int(
+            Fraction(match[1]) * {"": 1, "k": 10**3, "m": 10**6}[match[2].lower()]
+        )
         return value if match and value < 2**63 else None
 
     assert_maps(spark, meant_count, {text: meant(text) for text in SPELLINGS})
@@ -79,12 +85,16 @@ def test_the_order_of_steps_shows_in_which_rows_collapse(spark, either_mode):
     records = frame(spark, raw, WIRE_SCHEMA)
     rows = {"respelled": 1, "placeholder": 1, "blank": 2, "edited": 2, "too wide": 1}
     assert_rows(clean(records).groupBy("unique_id").count(), rows.items())
-    assert_rows(clean_corrected(records).groupBy("unique_id").count(), (rows | {"blank": 1}).items())
+    assert_rows(
+        clean_corrected(records).groupBy("unique_id").count(), (rows | {"blank": 1}).items()
+    )
 
 
 def test_other_records_can_bring_their_own_rules(spark):
     rules = Rules({"name": "?"}, {"name": "Mr "}, abbreviated=("views",), integers=("views",))
-    records = frame(spark, [("Mr X", "2k"), ("X", "2000"), ("?", "many")], "name string, views string")
+    records = frame(
+        spark, [("Mr X", "2k"), ("X", "2000"), ("?", "many")], "name string, views string"
+    )
     assert_rows(clean(records, rules), [("X", 2000), (None, None)])
 
 
@@ -93,7 +103,9 @@ def test_text_functions(spark):
     assert_maps(spark, words, {"Easy-2 é_X": ["easy", "2", "é", "x"], "…": [], None: []})
     assert_maps(spark, lambda text: shorten(text, 5), {"🌿" * 5: "🌿" * 5, "🌿" * 6: "🌿🌿..."})
     hosts = {"https://A.example:8/x": "a.example", "http://b?q": "b", "http://c#": "c"}
-    assert_maps(spark, url_host, hosts | dict.fromkeys(["HTTP://a", "http:///a", " http://a", None]))
+    assert_maps(
+        spark, url_host, hosts | dict.fromkeys(["HTTP://a", "http:///a", " http://a", None])
+    )
 
 
 def test_dates_are_utc_also_before_1970(spark):

@@ -47,7 +47,8 @@ def test_the_other_commands(spark, run, tmp_path):
     for line in [
         f"ingest-requests {posts} --topic ~/posted --quarantine ~/rejected",
         f"stream-requests {posts} --topic ~/streamed --quarantine ~/held --checkpoint ~/c1",
-        "ingest-source --source DATA/pin_source.parquet --topic ~/drawn --quarantine ~/q --sample 9",
+        "ingest-source --source DATA/pin_source.parquet --topic ~/drawn"
+        " --quarantine ~/incomplete --sample 9",
         f"drain {topic} --target ~/spool --limit 5",
         f"dead-letters {topic} --target ~/dead",
         f"history {topic} --target ~/history",
@@ -57,11 +58,15 @@ def test_the_other_commands(spark, run, tmp_path):
         "load --archive ~/archive --target ~/keyed --quarantine ~/unreadable --key unique_id",
         "load-inferred --archive ~/archive --target ~/inferred",
         "compact --archive DATA/pin_archive.parquet --target ~/packed.parquet",
+        "unpack --archive ~/archive --target ~/objects",
+        "load --archive '~/objects/api_data/*.json' --target ~/loose --quarantine ~/unreadable",
+        "compact --archive ~/objects --target ~/repacked.parquet",
         "load-dates --archive ~/packed.parquet --target ~/daily",
         "load-dates --archive ~/packed.parquet --target ~/daily --dates 2024-03-08",
         f"merge {topic} --target ~/serving --quarantine ~/keyless",
         f"catch-up {topic} --target ~/appended",
         "remove-repeats --target ~/appended",
+        "superseded --target ~/appended",
         f"stream-expiring {topic} --target ~/expiring --checkpoint ~/c3",
         f"track latest-pins {topic} --target ~/latest --checkpoint ~/c4",
         f"track-unpublished {posts} {topic} --target ~/unpublished --checkpoint ~/c5",
@@ -69,7 +74,7 @@ def test_the_other_commands(spark, run, tmp_path):
         "query serving_preview DATA --output ~/preview.parquet",
     ]:
         assert run(line) == 0, line
-    for name in "posted streamed drawn history keyed daily expiring marked preview.parquet".split():
+    for name in "posted streamed drawn history keyed loose daily expiring marked".split():
         assert Stores(spark).rows(f"{tmp_path}/{name}").count() > 0, name
 
 
@@ -80,4 +85,6 @@ def test_a_failure_is_logged_and_shows_in_the_exit_status(run, caplog):
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+    assert [
+        line.split()[0] for line in capsys.readouterr().out.splitlines()
+    ] == list(named_queries())

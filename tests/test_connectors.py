@@ -39,7 +39,7 @@ def url(spark, tmp_path_factory):
     return f"jdbc:derby:memory:{uuid4().hex};create=true"
 
 
-def test_a_source_table_is_read_in_ranges_and_loaded_into_another(spark, url):
+def test_a_source_table_is_read_in_parallel_and_loaded_into_another(spark, url):
     rows = [pin(f"p{n}", index=n) for n in range(20)] + [pin("no index", index=None)]
     JdbcTable(spark, url, "source").replace(frame(spark, rows * 2, WIRE_SCHEMA))
     source = Stores(spark).rows(f"{url}#source:index")
@@ -97,7 +97,9 @@ def echo(spark):
 
         def write(self, rows):
             self.seen["rows"] = [row.asDict(recursive=True) for row in rows]
-            Path(self.seen["report"]).write_text(json.dumps(self.seen, default=lambda b: b.decode()))
+            Path(self.seen["report"]).write_text(
+                json.dumps(self.seen, default=lambda b: b.decode())
+            )
             return WriterCommitMessage()
 
     class Echo(DataSource):

@@ -47,16 +47,22 @@ def folder_of(spark, path, bodies) -> JsonFolder:
     return folder
 
 
-def test_incomplete_rows_are_quarantined_and_a_labelled_run_repeats_nothing(spark, topic, quarantine):
+def test_incomplete_rows_are_quarantined_and_a_labelled_run_repeats_nothing(
+    spark, topic, quarantine
+):
     source = frame(spark, [pin(), pin(), pin("bad", title=None, index=None)], WIRE_SCHEMA)
     for _ in range(2):
         ingest.ingest_rows(source, topic, quarantine, label="monday")
     assert [json.loads(value) for (value,) in rows_of(topic.read(), "msg_value")] == [pin(), pin()]
-    assert_rows(quarantine.read().select("unique_id", "errors.field_name"), [("bad", ["index", "title"])])
+    assert_rows(
+        quarantine.read().select("unique_id", "errors.field_name"), [("bad", ["index", "title"])]
+    )
 
 
 def test_rejected_requests_keep_their_bodies(spark, topic, quarantine):
-    ingest.ingest_requests(requests(spark, [pin(index="1", extra=0), "[]", None]), topic, quarantine)
+    ingest.ingest_requests(
+        requests(spark, [pin(index="1", extra=0), "[]", None]), topic, quarantine
+    )
     ((request_id, value),) = rows_of(topic.read(), "request_id", "msg_value")
     assert (request_id, json.loads(value)) == (0, pin())
     assert_rows(
@@ -105,7 +111,9 @@ def test_a_failed_archive_run_loses_and_repeats_nothing(spark, topic, group, mon
     assert_rows(archive.read().select("body"), [("0",), ("1",), ("2",)])
 
 
-def test_a_group_that_is_set_back_reads_again_even_if_the_clock_is_ahead(spark, topic, group, tmp_path):
+def test_a_group_that_is_set_back_reads_again_even_if_the_clock_is_ahead(
+    spark, topic, group, tmp_path
+):
     spool = RunLog(spark, f"{tmp_path}/spool")
     topic.mirror(messages(spark, ["a", "b"]))
     archiving.drain_topic(topic, spool, group)
@@ -137,7 +145,9 @@ def test_compaction_keeps_every_byte_and_notices_a_loss(spark, tmp_path, monkeyp
 def test_a_load_replaces_the_table_and_shows_it(spark, tmp_path, quarantine, capsys):
     target = table_copy(served(spark, [{"unique_id": "old"}]), "serving")
     folder = folder_of(spark, tmp_path, [pin("a"), [pin("a"), pin("b")], "[]", "[null]", "{"])
-    assert_rows(loading.load_archive(folder, target, quarantine).select("unique_id"), [("a",), ("b",)])
+    assert_rows(
+        loading.load_archive(folder, target, quarantine).select("unique_id"), [("a",), ("b",)]
+    )
     assert_rows(quarantine.read().select("body"), [("[null]",), ("{",)])
     shown = capsys.readouterr().err
     assert "follower_count: integer" in shown and "/data/art" in shown
@@ -147,7 +157,9 @@ def test_a_keyed_load_never_mixes_rows_and_quarantines_the_keyless(spark, tmp_pa
     bodies = [pin(index=10, title=""), pin(index=9, title="z"), [pin(""), pin("b")], "{"]
     folder, target = folder_of(spark, tmp_path, bodies), new_table(spark, "serving")
     loaded = loading.load_archive_by_key(folder, target, quarantine)
-    assert_rows(loaded.select("unique_id", "index", "title"), [("p1", 10, None), ("b", 1, "A title")])
+    assert_rows(
+        loaded.select("unique_id", "index", "title"), [("p1", 10, None), ("b", 1, "A title")]
+    )
     held = dict(rows_of(quarantine.read(), "reason", "body"))
     assert held["unreadable"] == "{" and json.loads(held["no_key"])["unique_id"] == ""
 
@@ -157,7 +169,9 @@ def test_merging_again_changes_nothing(spark, topic, quarantine):
     topic.mirror(messages(spark, [pin("a", title="old"), pin("a", title="new"), pin(""), pin("")]))
     for _ in range(2):
         maintenance.merge_latest(topic, serving, quarantine)
-        assert_rows(serving.read().select("unique_id", "title"), [("a", "new")] + [(None, None)] * 2)
+        assert_rows(
+            serving.read().select("unique_id", "title"), [("a", "new")] + [(None, None)] * 2
+        )
         assert_rows(quarantine.read().select("msg_offset"), [(2,), (3,)])
 
 

@@ -35,7 +35,22 @@ TRICKY = [
     GOOD.replace("title", "\\u{:04x}itle".format(ord("t"))),
 ]
 VALUES = [
-    *("", "7", "+7", "-07", " 7", "7\n", "７", "[a]", "{b}", "true", 'q" \\', "é🌿", "a\\", str(2**63)),
+    *(
+        "",
+        "7",
+        "+7",
+        "-07",
+        " 7",
+        "7\n",
+        "７",
+        "[a]",
+        "{b}",
+        "true",
+        'q" \\',
+        "é🌿",
+        "a\\",
+        str(2**63),
+    ),
     *(7, -7, 2**31, 2**63 - 1, 2**63, 7.5, True, None, [], {}, ['x" y', 1], {"k": {"title": " z"}}),
 ]
 
@@ -114,7 +129,9 @@ def test_every_other_message_is_a_dead_letter(spark):
         value = parse(text)
         if value is BROKEN:
             return "not_json" if text.strip(" \t\r\n") else "blank"
-        return "scalar" if not isinstance(value, list) else "bad_element" if value else "empty_array"
+        return "scalar" if not isinstance(
+            value, list
+        ) else "bad_element" if value else "empty_array"
 
     expected = [
         (offset, reason(text))
@@ -134,7 +151,9 @@ def test_bad_bytes_and_repeated_nested_keys_still_give_a_record(spark):
 def test_documents_decode_as_in_python_or_are_unreadable(spark):
     records = [record for text in TEXTS for record in elements(text, (dict,)) or []]
     files = documents(spark, TEXTS)
-    assert_rows(decode_documents(files), [tuple(as_field(r.get(f)) for f in FIELDS) for r in records])
+    assert_rows(
+        decode_documents(files), [tuple(as_field(r.get(f)) for f in FIELDS) for r in records]
+    )
     unreadable = [(text,) for text in TEXTS if elements(text, (dict,)) is None]
     assert_rows(unloadable_documents(files).select("body"), unreadable)
 
@@ -150,7 +169,9 @@ def _fault(record: dict, name: str) -> str | None:
 
 
 def test_validation_agrees_with_python(spark):
-    for text, record, errors in rows_of(check_bodies(requests(spark, TEXTS)), "body", "record", "errors"):
+    for text, record, errors in rows_of(
+        check_bodies(requests(spark, TEXTS)), "body", "record", "errors"
+    ):
         value = parse(text)
         if isinstance(value, dict):
             expected = {name: fault for name in FIELDS if (fault := _fault(value, name))}
@@ -179,7 +200,9 @@ def test_encoding_is_ascii_and_keeps_nulls_and_order(spark):
 
 
 def test_inference_counts_every_key_as_python_does(spark):
-    entries = [e for text in TEXTS for record in elements(text, (dict,)) or [] for e in record.items()]
+    entries = [
+        e for text in TEXTS for record in elements(text, (dict,)) or [] for e in record.items()
+    ]
     present = Counter(key for key, _ in entries)
     nulls = Counter(key for key, value in entries if value is None)
     inferred = infer_schema(documents(spark, TEXTS)).select("field_name", "present", "null_values")

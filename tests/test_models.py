@@ -32,13 +32,17 @@ def test_categories_are_mostly_right(serving):
     held_out = outcome.predictions.where("held_out AND category IS NOT NULL")
     right = [a == b for a, b in rows_of(held_out, "category", "predicted_category")]
     assert outcome.metrics["accuracy"] == pytest.approx(sum(right) / len(right))
-    assert outcome.metrics["accuracy"] > 0.75 > 0.15 > outcome.metrics["commonest_category_accuracy"]
+    assert outcome.metrics["accuracy"] > 0.75 > 0.15 > outcome.metrics[
+        "commonest_category_accuracy"
+    ]
 
 
 def test_follower_estimates_beat_the_mean(serving):
     outcome = impute_followers(serving)
     held_out = outcome.predictions.where("held_out AND follower_count >= 0")
-    errors = [math.log10(1 + n) - log for n, log in rows_of(held_out, "follower_count", "predicted_log")]
+    errors = [
+        math.log10(1 + n) - log for n, log in rows_of(held_out, "follower_count", "predicted_log")
+    ]
     assert outcome.metrics["rmse"] == pytest.approx(math.hypot(*errors) / math.sqrt(len(errors)))
     assert outcome.metrics["rmse"] < 0.95 * outcome.metrics["training_mean_rmse"]
 
@@ -81,7 +85,9 @@ def planted(spark):
                 "unique_id": f"{group}-{number}",
                 "category": ("art", "food")[group // 3],
                 "title": " ".join(["nice", *(f"w{group}x{n}" for n in rng.sample(range(8), 4))]),
-                "tag_list": ",".join(["common", *(f"{group}-{n}" for n in rng.sample(range(8), 3))]),
+                "tag_list": ",".join(
+                    ["common", *(f"{group}-{n}" for n in rng.sample(range(8), 3))]
+                ),
             }
         )
     return served(spark, [*pins, {"unique_id": "bare"}, {"unique_id": "one", "tag_list": "alone"}])
@@ -89,7 +95,9 @@ def planted(spark):
 
 def test_themes_recover_planted_groups_within_categories(planted):
     themes, descriptions = defaultdict(Counter), {}
-    for unique_id, theme, terms in rows_of(find_themes(planted), "unique_id", "theme_id", "leading_terms"):
+    for unique_id, theme, terms in rows_of(
+        find_themes(planted), "unique_id", "theme_id", "leading_terms"
+    ):
         themes[theme][unique_id[0]] += 1
         descriptions[theme] = terms
     assert themes.pop("/0").total() == 2
@@ -99,7 +107,9 @@ def test_themes_recover_planted_groups_within_categories(planted):
 
 
 def test_communities_recover_planted_groups_despite_a_tag_on_every_pin(planted):
-    found = {tag: rest for tag, *rest in rows_of(tag_groups(planted), "tag", "community", "category")}
+    found = {
+        tag: rest for tag, *rest in rows_of(tag_groups(planted), "tag", "community", "category")
+    }
     assert found.pop("alone") == ["alone", None]
     del found["common"]
     assert len({(tag[0], community) for tag, (community, _) in found.items()}) == 6

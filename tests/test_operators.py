@@ -8,7 +8,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from corkboard.operators.baskets import Baskets
+from corkboard.operators.baskets import Baskets, frequent_pairs, frequent_sets, partner_counts
 from corkboard.operators.graphs import co_occurrence_rank, connected_components
 from corkboard.operators.joins import hot_keys, salted_join
 from corkboard.operators.ranking import exact_percentiles
@@ -17,7 +17,9 @@ from corkboard.operators.selection import number_rows
 from corkboard.operators.sketches import BloomFilter, frequent_values
 from tests.support import assert_rows, frame, rows_of, session_settings
 
-PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+PLAIN_SHUFFLES = {
+    "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"
+}
 
 
 def skewed(spark, count: int = 6000):
@@ -117,8 +119,8 @@ def test_pairs_are_exact_when_long_baskets_are_set_aside_or_tiled(spark, salting
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     table = as_baskets(spark, baskets)
     frequent = [(a, b, n, items[a], items[b]) for (a, b), n in pairs.items() if n >= 3]
-    assert_rows(table.frequent_pairs(3), frequent)
-    assert_rows(table.partner_counts(), Counter(item for pair in pairs for item in pair).items())
+    assert_rows(frequent_pairs(table, 3), frequent)
+    assert_rows(partner_counts(table), Counter(item for pair in pairs for item in pair).items())
 
 
 def test_a_basket_with_every_item_is_never_expanded(spark):
@@ -126,15 +128,17 @@ def test_a_basket_with_every_item_is_never_expanded(spark):
     twos = [items.select(F.floor(F.col("item") / 2) * 2 + copy, "item") for copy in (0, 1)]
     members = items.select(F.lit(-1).alias("basket"), "item").union(twos[0]).union(twos[1])
     baskets = Baskets.of(members, "basket", "item")
-    assert_rows(baskets.frequent_pairs(3).groupBy("count").agg(F.count("*")), [(3, 30_000)])
-    assert_rows(baskets.partner_counts().groupBy("partners").count(), [(59_999, 60_000)])
+    assert_rows(frequent_pairs(baskets, 3).groupBy("count").agg(F.count("*")), [(3, 30_000)])
+    assert_rows(partner_counts(baskets).groupBy("partners").count(), [(59_999, 60_000)])
 
 
 def test_frequent_sets_are_exact(spark, salting):
     baskets = made_up_baskets(long_ones=3)
-    sets = Counter(s for basket in baskets for size in (2, 3, 4) for s in combinations(basket, size))
+    sets = Counter(
+        s for basket in baskets for size in (2, 3, 4) for s in combinations(basket, size)
+    )
     expected = [(list(items), count) for items, count in sets.items() if count >= 3]
-    assert_rows(as_baskets(spark, baskets).frequent_sets(3, 4), expected)
+    assert_rows(frequent_sets(as_baskets(spark, baskets), 3, 4), expected)
 
 
 @pytest.mark.parametrize("small", [1000, 0], ids=["broadcast", "joined"])

@@ -47,7 +47,9 @@ def test_decoding_reads_and_parses_only_what_is_asked_for(snapshot):
 
 
 def test_no_filter_parses_json_again(snapshot):
-    conditions = re.findall(r"^Condition : .*", plan_of(identified_requests(snapshot.requests())), re.M)
+    conditions = re.findall(
+        r"^Condition : .*", plan_of(identified_requests(snapshot.requests())), re.M
+    )
     assert conditions and not any("from_json" in condition for condition in conditions)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corkboard import files, scratch
-from corkboard.sources.archive import JsonFolder, read_objects
+from corkboard.sources.archive import JsonFolder, read_objects, write_objects
 from corkboard.sources.tables import DailyTable, KeyedTable, ParquetTable, query_table
 from corkboard.sources.topics import ExportedTopic, FolderTopic
 from tests.support import assert_rows, failing, frame, rows_of
@@ -28,6 +28,7 @@ def test_a_replacement_supersedes_everything_before_it(spark, tmp_path):
     assert_rows(query_table(reopened, "numbers", "SELECT * FROM numbers"), [(2,), (3,), (4,)])
     table.replace(numbers(spark))
     assert table.read().count() == 0 and reopened.count() == 3
+    assert (len(table.parts()), len(table.superseded())) == (1, 3)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -96,12 +97,18 @@ def test_a_folder_topic_puts_each_delivery_behind_the_last(spark, tmp_path):
 
 def test_files_of_one_document_each(spark, tmp_path):
     bodies = {"api_data/0.json": '{"a": 1}', "api_data/1 é.json": '{\n"a": 2\n}'}
-    (tmp_path / "api_data").mkdir()
-    for key, body in bodies.items():
-        (tmp_path / key).write_text(body)
-    folder = JsonFolder(spark, f"{tmp_path}/api_data/*.json", whole_files=True)
+    schema, root = "object_key string, body string", tmp_path / "raw files"
+    write_objects(frame(spark, bodies.items(), schema), str(root))
+    assert {key: (root / key).read_text() for key in bodies} == bodies
+    folder = JsonFolder(spark, f"{root}/api_data/*.json", whole_files=True)
     assert sorted(body for (body,) in rows_of(folder.read(), "body")) == sorted(bodies.values())
-    assert_rows(read_objects(spark, str(tmp_path)).select("object_key", "body"), bodies.items())
+    assert_rows(read_objects(spark, str(root)).select("object_key", "body"), bodies.items())
+
+    escaping = frame(spark, [("../outside.json", "{}")], schema)
+    with pytest.raises(FileExistsError):
+        write_objects(escaping, str(root))
+    with pytest.raises(Exception, match="within the folder"):
+        write_objects(escaping, f"{tmp_path}/other")
 
 
 def test_a_marker_is_written_only_once(spark, tmp_path):

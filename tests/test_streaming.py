@@ -45,7 +45,7 @@ JOBS = {
 
 
 class RoughRide:
-    """Delivers the tables in three shuffled parts, and crashes the job just after its second write."""
+    """Delivers the tables in three shuffled parts; the job crashes just after its second write."""
 
     def __init__(self, spark, folder, monkeypatch):
         self.spark, self.monkeypatch = spark, monkeypatch
@@ -136,7 +136,9 @@ def test_latest_is_settled_at_the_first_start(spark):
 
 
 def test_a_run_without_new_files_appends_nothing(spark, tmp_path):
-    folder, target, runner = JsonFolder(spark, str(tmp_path)), new_table(spark, "t"), new_runner(spark)
+    folder, target, runner = JsonFolder(
+        spark, str(tmp_path)
+    ), new_table(spark, "t"), new_runner(spark)
     folder.add(documents(spark, [pin()]))
     for _ in range(2):
         cleaning.clean_new_files(folder, target, runner)
@@ -150,6 +152,10 @@ def test_rows_are_remembered_for_a_day_and_then_forgotten(spark):
         cleaning.clean_topic_with_expiry(topic, target, runner)
     assert_rows(target.read().groupBy("unique_id").count(), [("a", 2), ("b", 1)])
 
+    topic.mirror(topic_rows(spark, [message(pin("late"), 102, time=at(hours=1))]))
+    with pytest.raises(cleaning.LateRowsDropped):
+        cleaning.clean_topic_with_expiry(topic, target, runner)
+
 
 def test_copies_of_a_hot_row_are_merged_before_the_state_store(spark, tmp_path):
     spark.range(0, 40_000, 1, 2).selectExpr("'hot' AS value").write.parquet(f"{tmp_path}/rows")
