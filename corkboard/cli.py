@@ -18,7 +18,7 @@ from corkboard.schema import REQUEST_SCHEMA
 from corkboard.session import build_session
 from corkboard.sources import addresses
 from corkboard.sources.addresses import Stores
-from corkboard.sources.archive import Archive, write_objects
+from corkboard.sources.archive import Archive, first_free_number, write_objects
 from corkboard.sources.consumers import ConsumerGroup, RunLog
 from corkboard.sources.tables import DailyTable, ParquetTable, query_table
 from corkboard.streaming import aggregates, cleaning, lookups
@@ -55,7 +55,7 @@ _ARGUMENTS = {
     "--commits": {"help": "table of consumer positions; default: go on from the last run"},
     "--group": {"default": "archiver", "help": "consumer group within --commits"},
     "--limit": {"type": int, "help": "most messages in this run"},
-    "--first-seq": {"type": int, "default": 0, "help": "lowest number that a document may get"},
+    "--continues": {"help": "folder or export of an older archive, whose numbering goes on"},
     "--sample": {"type": int, "metavar": "DRAWS", "help": "publish a sample with replacement"},
     "--seed": {"type": int, "default": 100},
     "--whole-files": {"action": "store_true", "help": "one document per file, not per line"},
@@ -117,11 +117,12 @@ def _ingest_requests(stores: Stores, args: Namespace) -> None:
     ingest.ingest_requests(requests, stores.topic(args.topic), stores.table(args.quarantine))
 
 
-@command("archive", "--topic --archive --commits --group --limit --first-seq")
+@command("archive", "--topic --archive --commits --group --limit --continues")
 def _archive(stores: Stores, args: Namespace) -> None:
     """Add the topic's unread messages to the raw archive."""
     topic, archive = stores.topic(args.topic), Archive(stores.spark, args.archive)
-    run = archiving.archive_topic(topic, archive, _group(stores, args), args.limit, args.first_seq)
+    first_seq = first_free_number(stores.objects(args.continues)) if args.continues else 0
+    run = archiving.archive_topic(topic, archive, _group(stores, args), args.limit, first_seq)
     log.info("%s", run or "no unread messages")
 
 

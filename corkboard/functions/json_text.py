@@ -6,6 +6,7 @@ a wrapper, ``{"values": [<text>, <seal>]}``. It is one whole JSON value exactly
 reports no error and finds the seal in second and last place.
 """
 
+import json
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
@@ -158,6 +159,11 @@ def one_line(text: Column) -> Column:
     return _replace_rare(text, {"\t": "\t\t", "\n": "\t  ", "\r": "\t \t"})
 
 
+def constant(value: list, kind: str) -> Column:
+    """A long list as a literal. ``lit`` would take a call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def ascii_json(record: Column) -> Column:
     """A struct as a JSON object in field order, with characters outside ASCII escaped."""
     options = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}

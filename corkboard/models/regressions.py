@@ -4,7 +4,6 @@ Both are linear models over hashed traits, so their size is fixed however many v
 Pins with the same traits are merged into one weighted example before the solver iterates.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corkboard.functions.json_text import constant
 from corkboard.functions.text import url_host
 from corkboard.models.examples import Outcome, one_row_per_pin, reported
 from corkboard.scratch import materialize
@@ -60,7 +60,7 @@ def _fitted(
         tol=1e-4,
     )
     fit = solver.fit(hashing.transform(merged))
-    effects = F.from_json(F.lit(json.dumps(fit.coefficients.toArray().tolist())), "array<double>")
+    effects = constant(fit.coefficients.toArray().tolist(), "array<double>")
     # HashingTF and hash() are the same MurmurHash3.
     return F.aggregate(
         "traits",

@@ -45,6 +45,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join can't be salted")
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"both sides must have the same types in {list(keys)}, to hash alike")
     if hot is None:
         hot = hot_keys(rows, keys)
     if not hot:

@@ -4,7 +4,6 @@ Offsets start anywhere and have gaps, so every count here is of real messages. N
 partition share an offset, which bounds the size of a block of offsets however hot the partition.
 """
 
-import json
 from collections.abc import Mapping
 from itertools import accumulate
 from typing import Any
@@ -12,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corkboard.functions.json_text import constant
 from corkboard.operators.ranking import exact_percentiles
 from corkboard.operators.running import BLOCK_BITS, Running, integer_block, with_preceding
 from corkboard.schema import PLACE
@@ -33,9 +33,8 @@ def collect_by_partition(per_partition: DataFrame) -> dict[int, Any]:
 
 def positions_map(positions: Positions) -> Column:
     """Positions as a constant map from partition to offset."""
-    entries = json.dumps([{"partition": key, "offset": value} for key, value in positions.items()])
-    schema = "array<struct<partition: bigint, offset: bigint>>"
-    return F.map_from_entries(F.from_json(F.lit(entries), schema))
+    entries = [{"key": partition, "value": offset} for partition, offset in positions.items()]
+    return F.map_from_entries(constant(entries, "array<struct<key: bigint, value: bigint>>"))
 
 
 def is_unread(positions: Positions) -> Column:

@@ -1,11 +1,14 @@
 """Rows by position: numbering, lookup, sampling and preview."""
 
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corkboard.functions.json_text import constant
 from corkboard.functions.text import shorten
 from corkboard.scratch import materialize
 from corkboard.session import shuffle_width
@@ -14,16 +17,41 @@ from corkboard.session import shuffle_width
 _ROW_BITS = 33
 
 
+def _range_no() -> Column:
+    return F.shiftright("_place", _ROW_BITS).cast("int")
+
+
 @dataclass(frozen=True)
 class NumberedRows:
-    """A table's rows behind ``row_position``, which runs from 0 to ``count - 1``."""
+    """A table stored in sorted ranges. ``starts`` has their first positions, then the count."""
+
+    stored: DataFrame
+    starts: Sequence[int]
+
+    @property
+    def count(self) -> int:
+        """The number of rows."""
+        return self.starts[-1]
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows behind ``row_position``, which runs from 0 to ``count - 1``."""
+        return self._numbered(self.stored)
+
+    def _shift(self, range_no: int) -> int:
+        """What turns a place in this range into a position."""
+        return self.starts[range_no] - (range_no << _ROW_BITS)
 
-    rows: DataFrame
-    count: int
+    def _numbered(self, stored: DataFrame) -> DataFrame:
+        shifts = constant([self._shift(n) for n in range(len(self.starts))], "array<bigint>")
+        position = F.col("_place") + shifts[_range_no()]
+        return stored.select(position.alias("row_position"), "*").drop("_place")
 
     def at(self, positions: Iterable[int]) -> DataFrame:
-        """The rows at the given positions. A position outside the table gives none."""
-        return self.rows.where(F.col("row_position").isin(list(positions)))
+        """The rows at these positions, by a filter that reaches the scan. Others give no row."""
+        inside = [position for position in positions if 0 <= position < self.count]
+        places = [at - self._shift(bisect_right(self.starts, at) - 1) for at in inside]
+        return self._numbered(self.stored.where(F.col("_place").isin(places)))
 
     def sample(self, draws: int | None = None, seed: int = 100) -> DataFrame:
         """A uniform sample with replacement, by default as large as the table.
@@ -36,7 +64,8 @@ class NumberedRows:
         digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("draw_no").cast("string")))
         uniform = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
         drawn = numbers.withColumn("row_position", uniform % max(self.count, 1))
-        return drawn.join(self.rows, "row_position").select("draw_no", *self.rows.columns)
+        rows = self.rows
+        return drawn.join(rows, "row_position").select("draw_no", *rows.columns)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> NumberedRows:
@@ -54,15 +83,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> NumberedRows:
         .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
     )
     stored = materialize(in_ranges, "numbered")
-    range_no = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(range_no).count().collect())
-
-    shifts, count = [], 0
-    for number in range(ranges):
-        shifts.append(count - (number << _ROW_BITS))
-        count += sizes.get(number, 0)
-    position = F.col("_place") + F.lit(shifts)[range_no]
-    return NumberedRows(stored.select(position.alias("row_position"), *rows.columns), count)
+    sizes = dict(stored.groupBy(_range_no()).count().collect())
+    return NumberedRows(stored, [0, *accumulate(sizes.get(n, 0) for n in range(ranges))])
 
 
 def preview(rows: DataFrame, count: int = 20, width: int | None = 20) -> DataFrame:

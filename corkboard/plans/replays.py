@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.numbers import floor_div
 from corkboard.operators.offsets import is_unread, middle_positions
-from corkboard.plans.staging import new_runner, new_table, new_topic
+from corkboard.plans.staging import new_runner, new_table
 from corkboard.schema import APPENDED_LAYOUT
 from corkboard.scratch import scratch_path
 from corkboard.sources.archive import JsonFolder
@@ -41,20 +41,24 @@ class _Sitting:
         return added
 
 
+def _topic(spark: SparkSession) -> FolderTopic:
+    """An empty topic that hands each instalment to a stream as one batch, however large."""
+    return FolderTopic(spark, scratch_path(spark, "topic"), batch_bytes=None)
+
+
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the streaming job half way at the worst moment, then restart it.
 
     The first sitting writes its batch but never records it as done, so the second delivers it
     again. The result is the streaming job's table, with the ``sitting`` that wrote each row.
     """
-    messages = Snapshot(spark, data_dir).messages()
-    in_second_half = is_unread(middle_positions(messages))
-    topic, target, runner = new_topic(spark), new_table(spark, "appended"), new_runner(spark)
+    export = Snapshot(spark, data_dir).topic
+    messages, in_second_half = export.read(), is_unread(middle_positions(export.scan()))
+    topic, target, runner = _topic(spark), new_table(spark, "appended"), new_runner(spark)
 
     topic.mirror(messages.where(~in_second_half))
     try:
-        unlimited = FolderTopic(spark, topic.path, batch_bytes=None)
-        clean_topic(unlimited, _Sitting(target, "sitting", 1, stop_after_write=True), runner)
+        clean_topic(topic, _Sitting(target, "sitting", 1, stop_after_write=True), runner)
     except StreamingQueryException as error:
         if _PLANNED_STOP not in str(error):
             raise
@@ -81,13 +85,12 @@ def stream_dedupe_with_expiry(
     spark: SparkSession, data_dir: str, instalments: int = 3
 ) -> DataFrame:
     """Deduplicate the topic in time order with a memory of one day; count each row's ``copies``."""
-    messages = Snapshot(spark, data_dir).messages()
-    sent = F.unix_micros("msg_ts")
-    first, last = messages.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
+    export, sent = Snapshot(spark, data_dir).topic, F.unix_micros("msg_ts")
+    first, last = export.scan().agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
     instalment = floor_div(sent - first, (last - first) // instalments + 1)
 
-    topic, target, runner = new_topic(spark), new_table(spark, "appended"), new_runner(spark)
+    topic, target, runner = _topic(spark), new_table(spark, "appended"), new_runner(spark)
     for number in range(instalments):
-        topic.mirror(messages.where(instalment == number))
+        topic.mirror(export.read().where(instalment == number))
         clean_topic_with_expiry(topic, target, runner)
     return target.read().groupBy(*APPENDED_LAYOUT).agg(F.count("*").alias("copies"))

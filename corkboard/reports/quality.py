@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from corkboard.functions.numbers import meant_count
 from corkboard.functions.text import blank_to_null, fingerprint, loosen
 from corkboard.operators.cleaning import PIN_RULES, Rules, null_blanks, standardize
+from corkboard.operators.joins import salted_join
 from corkboard.operators.ranking import commonest
 from corkboard.operators.validation import check_bodies
 from corkboard.schema import ATTRIBUTES, FIELDS
+from corkboard.scratch import materialize
 
 OUTCOMES = ("already_null", "placeholder", "blank", "bad_number", "kept")
 
@@ -153,10 +155,16 @@ def key_candidates(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> Data
 
 
 def field_conflicts(pins: DataFrame) -> DataFrame:
-    """The fields in which records of one pin disagree, with the value that most of them have."""
+    """The fields in which records of one pin disagree, with the value that most of them have.
+
+    Most pins are only ever resent unchanged, so only the others are taken apart into fields.
+    """
     value, count = F.col("value"), F.col("count")
-    cells = _cells(pins, ATTRIBUTES, keep=["unique_id"]).where(value.isNotNull())
-    counts = cells.groupBy("unique_id", "field_name", "value").count()
+    variants = materialize(pins.groupBy(*FIELDS).count(), "variants")
+    edited = variants.groupBy("unique_id").count().where(count > 1).drop("count")
+    contested = salted_join(variants, edited, ["unique_id"], "left_semi")
+    cells = _cells(contested, ATTRIBUTES, keep=["unique_id", "count"]).where(value.isNotNull())
+    counts = cells.groupBy("unique_id", "field_name", "value").agg(F.sum(count).alias("count"))
     fields = counts.groupBy("unique_id", "field_name").agg(
         F.count("*").alias("distinct_values"),
         F.sum(count).alias("value_records"),

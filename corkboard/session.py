@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings, so any other session works as well.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +32,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions into which the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to use where adaptive execution can't merge them afterwards.
+
+    That is the session's setting if it has one. Spark's default of 200 is too many for one machine
+    and too few for a large cluster.
+    """
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

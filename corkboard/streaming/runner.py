@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from corkboard import files
+from corkboard.session import SHUFFLE_PARTITIONS, shuffle_width
 from corkboard.sources.topics import Start, Topic
 
 # Takes one micro-batch and a label that is the same whenever that batch is delivered.
@@ -26,9 +27,10 @@ STATE_SETTINGS = {
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open, while a query starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

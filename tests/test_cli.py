@@ -52,7 +52,7 @@ def test_the_other_commands(spark, run, tmp_path):
         f"drain {topic} --target ~/spool --limit 5",
         f"dead-letters {topic} --target ~/dead",
         f"history {topic} --target ~/history",
-        f"archive {topic} --archive ~/archive",
+        f"archive {topic} --archive ~/archive --continues DATA/pin_archive.parquet",
         f"run {topic} --archive ~/archive --serving ~/serving --appended ~/appended"
         " --quarantine ~/unreadable --checkpoint ~/c2",
         "load --archive ~/archive --target ~/keyed --quarantine ~/unreadable --key unique_id",

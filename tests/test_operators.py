@@ -40,6 +40,11 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, salting, how):
     assert_rows(salted_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError):
+        salted_join(skewed(spark), frame(spark, [(0,)], "key int"), ["key"])
+
+
 def test_a_salted_join_spreads_a_hot_key(spark, salting):
     rows = skewed(spark)
     lookup = rows.groupBy("key").count()

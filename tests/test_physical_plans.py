@@ -63,6 +63,11 @@ def test_leaders_are_picked_within_tasks_before_a_category_is_gathered(plan, nam
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
 
 
+def test_a_lookup_by_position_reaches_the_scan(plan):
+    text = plan("source_rows_at_positions")
+    assert "PushedFilters: [In(_place" in text and "from_json" not in text
+
+
 def test_the_preview_never_sorts_the_table(plan):
     steps = nodes(plan("serving_preview"))
     assert "TakeOrderedAndProject" in steps and "Exchange" not in steps
