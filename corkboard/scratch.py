@@ -11,10 +11,11 @@ from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from corkboard import files
-from corkboard.session import is_local
+from corkboard.session import defaults, is_local
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -54,11 +55,15 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while they feed several writes. Lost parts are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    """Keep ``rows`` on the executors' disks while they feed several writes.
+
+    Lost parts are recomputed. The cache's encodings cost time and gain nothing on payloads.
+    """
+    with defaults(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        try:
+            yield rows.persist(StorageLevel.DISK_ONLY)
+        finally:
+            rows.unpersist()
 
 
 class RollingTable:

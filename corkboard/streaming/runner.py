@@ -1,14 +1,13 @@
 """Running a stream so that it can be stopped, or die, at any point."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from corkboard import files
-from corkboard.session import SHUFFLE_PARTITIONS, shuffle_width
+from corkboard.session import SHUFFLE_PARTITIONS, defaults, shuffle_width
 from corkboard.sources.topics import Start, Topic
 
 # Takes one micro-batch and a label that is the same whenever that batch is delivered.
@@ -24,20 +23,6 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open, while a query starts."""
-    settings = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 @dataclass(frozen=True)
 class Runner:
     """Where one stream keeps its progress and state, and for how long it runs.
@@ -66,7 +51,8 @@ class Runner:
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        with _state_settings(stream.sparkSession):
+        spark = stream.sparkSession
+        with defaults(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
             query = writer.start()
         try:
             query.awaitTermination()
