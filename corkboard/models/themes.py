@@ -85,7 +85,6 @@ def find_themes(
     differ only in case or padding count as one subject. Number 0 gathers the pins that share no
     term with any theme of their category.
     """
-    stored, state = RollingTable("pins"), RollingTable("centres")
     examples = one_row_per_pin(pins).select(
         F.monotonically_increasing_id().alias("pin_no"),
         "unique_id",
@@ -93,13 +92,14 @@ def find_themes(
         F.lower(F.trim(F.ifnull("category", F.lit("")))).alias("subject"),
         terms().alias("terms"),
     )
-    examples = stored.save(examples, pins=F.count("*"), uses=F.sum(F.size("terms")))
-    features = _features(examples, stored.measured["pins"])
-    hot = hot_keys(_uses(examples), ["feature"], stored.measured["uses"])
+    examples = materialize(examples, "examples")
+    pin_count = examples.count()
+    features = _features(examples, pin_count)
+    hot = hot_keys(_uses(examples), ["feature"], pin_count)
     weighed = salted_join(_uses(examples), features.drop("term"), ["feature"], hot=hot)
     vectors = materialize(_vectors(weighed), "vectors")
 
-    members = _seeds(vectors, max_themes)
+    members, state = _seeds(vectors, max_themes), RollingTable("centres")
     for _ in range(passes):
         centres = state.save(_centres(members))
         nearest = _nearest(vectors, centres, max_themes, hot)
@@ -112,7 +112,7 @@ def find_themes(
     descriptions = leading.groupBy(*_THEME).agg(in_order.alias("leading"))
     sizes = assigned.groupBy(*_THEME).agg(F.count("*").alias("theme_size"))
     themes = sizes.join(descriptions, list(_THEME), "left")
-    hot_themes = hot_keys(assigned, _THEME, stored.measured["pins"])
+    hot_themes = hot_keys(assigned, _THEME, pin_count)
     return salted_join(assigned, themes, _THEME, hot=hot_themes).select(
         "unique_id",
         "category",

@@ -97,12 +97,12 @@ def _longest(baskets: Baskets, count: int) -> tuple[list, DataFrame | None]:
     return [row.basket for row in leading[:count]], long if len(leading) > count else None
 
 
-def _with_item_columns(pairs: DataFrame, items: DataFrame, item_count: int) -> DataFrame:
+def _with_item_columns(pairs: DataFrame, items: DataFrame, at_most: int) -> DataFrame:
     """Pairs with the other columns of ``items`` for both ends, as ``<name>_a`` and ``<name>_b``."""
-    joined = pairs
+    joined = pairs = materialize(pairs, "pairs")
     for end in ("a", "b"):
         renamed = items.toDF(end, *(f"{name}_{end}" for name in items.columns[1:]))
-        joined = salted_join(joined, renamed, [end], "left", hot_keys(pairs, [end], item_count))
+        joined = salted_join(joined, renamed, [end], "left", hot_keys(pairs, [end], at_most))
     return joined
 
 
@@ -120,7 +120,8 @@ def frequent_pairs(baskets: Baskets, min_count: int) -> DataFrame:
     )
     items = materialize(items.where(F.col("count") >= min_count), "items")
     rest = replace(baskets, members=baskets.join(items, "item", "left_semi").where(~set_aside))
-    pairs = _with_item_columns(_pair_counts(rest, long), items, items.count())
+    within_reach = _pair_counts(rest, long).where(F.col("count") + len(longest) >= min_count)
+    pairs = _with_item_columns(within_reach, items, baskets.row_count)
     count = F.col("count") + F.size(F.array_intersect("aside_a", "aside_b"))
     counted = pairs.select("a", "b", count.alias("count"), "count_a", "count_b")
     return counted.where(F.col("count") >= min_count)
@@ -137,7 +138,7 @@ def partner_counts(baskets: Baskets) -> DataFrame:
     inside = baskets.members.where(set_aside).select("item")
     inside = inside.withColumn("partners", F.lit(inside.count() - 1 if longest else 0))
     if longest:
-        pairs = _with_item_columns(materialize(pairs, "pairs"), inside, baskets.row_count)
+        pairs = _with_item_columns(pairs, inside, baskets.row_count)
         pairs = pairs.where(F.isnull("partners_a") | F.isnull("partners_b"))
     ends = pairs.select(F.explode(F.array("a", "b")), F.lit(1))
     return inside.union(ends).groupBy("item").agg(F.sum("partners").alias("partners"))
@@ -163,13 +164,13 @@ def frequent_sets(baskets: Baskets, min_count: int, max_size: int) -> DataFrame:
     extended = F.array_append("prefix", F.col("item"))
     for size in range(2, max_size + 1):
         lists = _with_each_item(lists).select(extended.alias("prefix"), "items", "count")
-        lists = state.save(lists.where(F.size("items") > 0), rows=F.count("*"))
+        lists = state.save(lists.where(F.size("items") > 0))
         candidates = lists.select("prefix", F.explode("items").alias("item"), "count")
         counts = candidates.groupBy("prefix", "item").agg(F.sum("count").alias("count"))
         found.append(materialize(counts.where(is_frequent), "sets"))
         if size < max_size:
             allowed = found[-1].groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
-            hot = hot_keys(lists, ["prefix"], state.measured["rows"])
+            hot = hot_keys(lists, ["prefix"], baskets.row_count)
             lists = salted_join(lists, allowed.where(F.size("allowed") > 1), ["prefix"], hot=hot)
             lists = lists.withColumn("items", F.array_intersect("items", "allowed"))
     return reduce(DataFrame.union, found).select(F.sort_array(extended).alias("items"), "count")

@@ -26,9 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, neighbour, parent = F.col("node"), F.col("neighbour"), F.col("parent")
     downhill = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     state = RollingTable("components")
-    edges = state.save(downhill.where(node != neighbour).distinct(), rows=F.count("*"))
-    while True:
-        size = state.measured["rows"]
+    edges = state.save(downhill.where(node != neighbour).distinct())
+    size = moved = edges.count()
+    while moved:
         parents = edges.groupBy("node").agg(F.min(neighbour).alias("parent"))
         hot = hot_keys(edges, ["node"], size)
         gathered = salted_join(edges, parents, ["node"], hot=hot).select(
@@ -42,9 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node", F.coalesce(parent, neighbour).alias("neighbour"))
             .agg(F.bool_or(F.col("moved") | parent.isNotNull()).alias("moved"))
         )
-        edges = state.save(skipped, rows=F.count("*"), moved=F.count_if("moved")).drop("moved")
-        if not state.measured["moved"]:
-            return edges.toDF("node", "root")
+        edges = state.save(skipped)
+        size, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
+    return edges.select(node, neighbour.alias("root"))
 
 
 def _flows(baskets: Baskets) -> tuple[DataFrame, DataFrame]:

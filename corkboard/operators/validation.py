@@ -10,13 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from corkboard.functions.json_text import (
-    STRING_MARK,
-    is_json,
-    is_nested,
-    mark_strings,
-    opening,
-)
+from corkboard.functions.json_text import STRING_MARK, is_json, is_nested, mark_strings, opening
 from corkboard.functions.numbers import to_bigint
 from corkboard.operators.parsing import with_computed, with_records
 from corkboard.schema import WIRE_SCHEMA, record_schema

@@ -95,12 +95,14 @@ def partition_health(messages: DataFrame, late: timedelta = timedelta(minutes=10
 def volume_anomalies(messages: DataFrame, factor: float = 2.0) -> DataFrame:
     """Each hour of every date with traffic, judged against the median for that time of day."""
     hour = F.col("hour")
-    counts = messages.groupBy(period_number(F.col("msg_ts"), HOUR).alias("hour")).count()
-    midnights = counts.select((hour - F.pmod(hour, F.lit(_HOURS_PER_DAY))).alias("hour")).distinct()
-    calendar = midnights.select(
-        F.explode(F.sequence(hour, hour + (_HOURS_PER_DAY - 1))).alias("hour"), F.lit(0)
+    counts = messages.groupBy(period_number(F.col("msg_ts"), HOUR).alias("sent_in")).count()
+    # Each count also adds a zero to the other hours of its date, so that silent hours get a row.
+    midnight = F.col("sent_in") - F.pmod("sent_in", F.lit(_HOURS_PER_DAY))
+    hours = (
+        counts.withColumn("hour", F.explode(F.sequence(midnight, midnight + _HOURS_PER_DAY - 1)))
+        .groupBy(hour)
+        .agg(F.sum(F.when(hour == F.col("sent_in"), F.col("count")).otherwise(0)).alias("messages"))
     )
-    hours = counts.union(calendar).groupBy("hour").agg(F.sum("count").alias("messages"))
 
     same_time_of_day = Window.partitionBy(F.pmod(hour, F.lit(_HOURS_PER_DAY)))
     compared = hours.withColumn("usual", F.median("messages").over(same_time_of_day))

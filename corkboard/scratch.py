@@ -12,7 +12,7 @@ from functools import cache
 from uuid import uuid4
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from corkboard import files
 from corkboard.session import defaults, is_local
@@ -67,27 +67,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class RollingTable:
-    """The state of an iterative job: each saved step takes the place of the one before."""
+    """The state of a loop or a stream, of which each saved step takes the place of the last."""
 
     def __init__(self, name: str) -> None:
         self._name = name
         self._path: str | None = None
-        self.measured: dict[str, object] = {}
-
-    def save(self, rows: DataFrame, /, **measures: Column) -> DataFrame:
-        """Materialize ``rows``, after which the previous step can no longer be read.
-
-        The aggregates in ``measures`` are computed during the write and left in ``measured``.
-        """
-        spark = rows.sparkSession
-        observation = Observation()
-        if measures:
-            rows = rows.observe(observation, *(v.alias(k) for k, v in measures.items()))
-        path = scratch_path(spark, self._name)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, and remove the folder that this table made for the step before."""
+        path = scratch_path(rows.sparkSession, self._name)
         saved = _write_and_read(rows, path)
-        self.measured = observation.get if measures else {}
         if self._path:
-            file_system, previous = files.locate(spark, self._path)
+            file_system, previous = files.locate(rows.sparkSession, self._path)
             file_system.delete(previous, True)
         self._path = path
         return saved

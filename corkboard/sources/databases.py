@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.scratch import materialize
+from corkboard.scratch import RollingTable
 
 
 class JdbcTable:
@@ -38,6 +38,7 @@ class JdbcTable:
         self.connections = connections
         self._options = {"fetchsize": "10000", "batchsize": "10000", **(options or {})}
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        self._computed = RollingTable("jdbc")
 
     def _load(self, table: str, shares: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, predicates=shares, properties=self._options)
@@ -91,18 +92,27 @@ class JdbcTable:
         writer = rows.write.format("jdbc").options(**{**self._options, **options})
         writer.save(mode=mode, url=self.url, dbtable=table, numPartitions=self.connections)
 
+    def _fill(self, staging: str, rows: DataFrame, attempts: int = 3) -> None:
+        """A task that is lost just after its commit writes twice, so count and if need be redo."""
+        expected = rows.count()
+        for _ in range(attempts):
+            self._save(rows, staging, "append")
+            (staged,) = self._load(f"(SELECT COUNT(*) AS total FROM {staging}) staged").first()
+            if staged == expected:
+                return
+            with self._transaction() as connection:
+                _execute(connection, f"DELETE FROM {staging}")
+        raise RuntimeError(f"staged {staged} rows instead of {expected}; {self.table} is unchanged")
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Put ``rows`` in a new table and give the statement that copies them to the target."""
-        rows = materialize(rows, "jdbc")
+        rows = self._computed.save(rows)
         staging = f"{self.table}_{uuid4().hex[:12]}"
         self._save(rows.limit(0), self.table, "ignore")
         self._save(rows.limit(0), staging, "errorifexists")
         try:
-            self._save(rows, staging, "append")
-            (staged,) = self._load(f"(SELECT COUNT(*) AS total FROM {staging}) staged").first()
-            if staged != rows.count():
-                raise RuntimeError(f"a retried task wrote twice; {self.table} was left unchanged")
+            self._fill(staging, rows)
             columns = ", ".join(self._dialect.quoteIdentifier(name) for name in rows.columns)
             yield f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staging}"
         finally:
@@ -152,6 +162,7 @@ class CassandraTable:
     ) -> None:
         self.spark = spark
         self._options = {**(options or {}), "keyspace": keyspace, "table": table}
+        self._computed = RollingTable("cassandra")
 
     def exists(self) -> bool:
         """Always: a Cassandra table is created beforehand, with its primary key."""
@@ -167,7 +178,7 @@ class CassandraTable:
         The rows are computed first, so bad input leaves the old contents in place. Cassandra can't
         exchange them atomically, though: an outage during the load leaves a part of the new rows.
         """
-        writer = materialize(rows, "cassandra").write.format(self.connector)
+        writer = self._computed.save(rows).write.format(self.connector)
         writer.option("confirm.truncate", "true").save(mode="overwrite", **self._options)
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:

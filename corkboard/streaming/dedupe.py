@@ -2,7 +2,8 @@
 
 from datetime import timedelta
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +19,12 @@ def _thinned(stream: DataFrame, compared: list[str]) -> DataFrame:
     Only the fingerprints go to Python.
     """
 
-    @F.pandas_udf("boolean")
-    def is_repeat(fingerprints: pd.Series) -> pd.Series:
-        return fingerprints.duplicated()
+    @F.arrow_udf("boolean")
+    def is_first(values: pa.Array) -> pa.Array:
+        return pc.equal(pc.rank(values, tiebreaker="first"), pc.rank(values, tiebreaker="min"))
 
     keyed = stream.withColumn("_fingerprint", fingerprint(compared))
-    return keyed.where(~is_repeat.asNondeterministic()("_fingerprint"))
+    return keyed.where(is_first.asNondeterministic()("_fingerprint"))
 
 
 def dedupe_forever(stream: DataFrame) -> DataFrame:

@@ -74,14 +74,14 @@ def track_unpublished(
     decoded = RollingTable("arriving")
 
     def reconcile(batch: DataFrame, label: str) -> None:
-        received = F.unix_micros("received_at")
-        events = decoded.save(batch, first=F.min(received), last=F.max(received) + micros(deadline))
-        first, last = (F.lit(decoded.measured[name]).cast("bigint") for name in ("first", "last"))
+        events = decoded.save(batch)
         records = events.where(F.isnull("request_id"))
         posts = events.where(F.isnotnull("request_id")).drop("msg_ts")
-
         seen.append(sightings(records, deadline), label)
-        in_span = F.col("msg_ts").between(F.timestamp_micros(first), F.timestamp_micros(last))
+
+        received = F.unix_micros("received_at")
+        span = posts.agg(F.min(received), F.max(received) + micros(deadline)).first()
+        in_span = F.col("msg_ts").between(*(F.timestamp_micros(F.lit(end)) for end in span))
         listed = unanswered(posts, seen.read().where(in_span), deadline)
         if target.exists():
             listed = listed.union(unanswered(target.read(), records, deadline)).distinct()

@@ -61,6 +61,21 @@ def test_a_replacement_is_all_or_nothing(spark, url):
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_rows_that_a_retried_task_wrote_twice_never_reach_the_table(spark, url, monkeypatch):
+    table = JdbcTable(spark, url, "retried")
+    save = table._save
+
+    def save_twice(rows, name, mode):
+        if mode == "append":
+            monkeypatch.undo()
+            save(rows.limit(1), name, mode)
+        save(rows, name, mode)
+
+    monkeypatch.setattr(table, "_save", save_twice)
+    table.append(spark.range(3))
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+
+
 def test_a_stream_appends_to_a_database_once_despite_a_crash(spark, url, tmp_path, monkeypatch):
     topic, table = FolderTopic(spark, f"{tmp_path}/topic"), JdbcTable(spark, url, "appended")
     runner = Runner(f"{tmp_path}/checkpoint")

@@ -136,5 +136,5 @@ def test_a_rolling_table_keeps_only_its_last_step(spark):
     state = scratch.RollingTable("test")
     first = state.save(spark.range(3))
     folder = Path(first.inputFiles()[0].removeprefix("file:")).parent
-    second = state.save(first.select(F.col("id") + 1).toDF("id"), total=F.sum("id"))
-    assert state.measured == {"total": 6} and second.count() == 3 and not folder.exists()
+    second = state.save(first.select(F.col("id") + 1).toDF("id"))
+    assert rows_of(second) == [(1,), (2,), (3,)] and not folder.exists()
