@@ -8,16 +8,19 @@ import sys
 from collections.abc import Sequence
 from contextlib import redirect_stdout
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.times import DAY, start_of, utc_date
 from corkboard.operators.cleaning import clean, clean_each
-from corkboard.operators.decoding import decode_documents, unloadable_documents
+from corkboard.operators.decoding import decode_documents, sift_documents
 from corkboard.operators.inference import clean_inferred
 from corkboard.operators.ranking import greatest_per_key
 from corkboard.schema import SERVING_LAYOUT
+from corkboard.scratch import cached
 from corkboard.sources.archive import Documents
 from corkboard.sources.tables import DailyTable, Table
 
@@ -30,14 +33,23 @@ def show(rows: DataFrame, count: int = 20) -> None:
             rows.show(count)
 
 
+def _replace_both(rows: DataFrame, target: Table, quarantine: Table) -> None:
+    """Send the rows with a ``reject`` to the quarantine and the others to the target.
+
+    They are kept in between, so that the archive is listed, read and parsed only once.
+    """
+    with cached(rows):
+        quarantine.replace(rows.where(F.isnotnull("reject")).select("reject.*"))
+        target.replace(rows.where(F.isnull("reject")).select(*SERVING_LAYOUT))
+
+
 def load_archive(archive: Documents, target: Table, quarantine: Table) -> DataFrame:
     """Replace ``target`` by the archive's cleaned pins, then show and return what it holds.
 
-    ``quarantine`` is replaced by the documents that couldn't be read.
+    ``quarantine`` is replaced by ``file`` and ``body`` of the documents that couldn't be read.
     """
-    documents = archive.read()
-    quarantine.replace(unloadable_documents(documents))
-    target.replace(clean(decode_documents(documents, SERVING_LAYOUT)))
+    records = sift_documents(archive.read()).withColumnRenamed("unreadable", "reject")
+    _replace_both(clean(records), target, quarantine)
     loaded = target.read()
     show(loaded)
     return loaded
@@ -50,12 +62,12 @@ def load_archive_by_key(
 
     A keyed store would keep whichever row of a key happened to come last. Here the greatest row
     wins, so every load gives the same table, and that makes a separate deduplication needless.
-    Records without a key join the unreadable documents in ``quarantine``.
+    ``quarantine`` gets each distinct row without a key, and each ``unreadable`` document.
     """
-    documents = archive.read()
-    quarantine.replace(unloadable_documents(documents, key))
-    pins = clean_each(decode_documents(documents, SERVING_LAYOUT))
-    target.replace(greatest_per_key(pins.dropna(subset=list(key)), key))
+    pins = clean_each(sift_documents(archive.read(), SERVING_LAYOUT))
+    reject = F.when(reduce(or_, map(F.isnull, key)), F.struct(*pins.columns)).alias("reject")
+    winners = greatest_per_key(pins.select(*SERVING_LAYOUT, reject), [*key, "reject"])
+    _replace_both(winners, target, quarantine)
     return target.read()
 
 

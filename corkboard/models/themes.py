@@ -14,6 +14,7 @@ from corkboard.operators.ranking import top_per_group
 from corkboard.scratch import RollingTable, materialize
 
 CENTRE_TERMS = 30
+STOP_SHARE = 0.02
 # Weights are whole millionths, so their sums don't depend on the order of addition.
 _UNIT = 1_000_000
 _THEME = ("subject", "theme_no")
@@ -25,10 +26,19 @@ def _uses(examples: DataFrame) -> DataFrame:
 
 
 def _features(examples: DataFrame, pin_count: int) -> DataFrame:
-    """The terms that recur within a subject, each with its ``rarity`` among all pins."""
-    counts = materialize(_uses(examples).groupBy("feature", "term").count(), "features")
-    overall = counts.groupBy("term").agg(F.log((pin_count + 1) / F.sum("count")).alias("rarity"))
-    return counts.where(F.col("count") > 1).join(overall, "term").drop("count")
+    """The terms that recur within a subject, each with its ``rarity`` among all pins.
+
+    Left out are the stop words, which are common among the pins of the other subjects too.
+    """
+    counts = _uses(examples).groupBy("feature", "subject", "term").count()
+    counts = materialize(counts, "features")
+    sizes = examples.groupBy("subject").agg(F.count("*").alias("size"))
+    totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
+    recurring = salted_join(counts.where(F.col("count") > 1), sizes, ["subject"])
+    is_stop_word = F.col("total") - F.col("count") > STOP_SHARE * (pin_count - F.col("size"))
+    rarity = F.log((pin_count + 1) / F.col("total")).alias("rarity")
+    telling = recurring.join(totals, "term").where(~is_stop_word)
+    return materialize(telling.select("feature", "term", rarity), "features")
 
 
 def _vectors(uses: DataFrame) -> DataFrame:

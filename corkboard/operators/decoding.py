@@ -5,15 +5,13 @@ fields that they need, and the parser skips the others.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from corkboard.functions.json_text import is_json, opening, payload_text
-from corkboard.operators.cleaning import PIN_RULES, clean_each
+from corkboard.operators.cleaning import clean_each
 from corkboard.operators.parsing import with_records
 from corkboard.schema import FIELDS, PLACE, record_schema
 
@@ -73,31 +71,18 @@ def decode_documents(
 ) -> DataFrame:
     """One uncleaned row of text per record in each ``body``, behind the columns in ``keep``.
 
-    A body is an object or an array of objects; :func:`unloadable_documents` lists the others.
+    A body is an object or an array of objects; :func:`sift_documents` also lists the others.
     """
     parsed = with_records(documents, "records", F.col("body"), record_schema(fields), nulls=False)
     return parsed.select(*keep, F.inline("records")).select(*keep, *fields)
 
 
-def unloadable_documents(documents: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """What a load leaves out, each with a ``reason``.
+def sift_documents(documents: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """As :func:`decode_documents`, plus a row of nulls for each document that it passes over.
 
-    ``unreadable`` is a document whose ``body`` is neither an object nor an array of objects.
-    ``no_key`` is a single record, as JSON in ``body``, that has a null in ``key`` once cleaned.
+    In those rows alone, ``unreadable`` is a struct of the document's columns.
     """
-    schema = record_schema(FIELDS) if key else _NO_FIELDS
-    parsed = with_records(documents, "records", F.col("body"), schema, nulls=False)
-
-    def problem(body: Column, reason: str) -> Column:
-        return F.struct(body.alias("body"), F.lit(reason).alias("reason"))
-
-    def lacks_key(record: Column) -> Column:
-        return reduce(or_, (PIN_RULES.cleaned(name, record[name]).isNull() for name in key))
-
-    problems = F.when(F.isnull("records"), F.array(problem(F.col("body"), "unreadable")))
-    if key:
-        keyless = F.filter("records", lacks_key)
-        problems = problems.otherwise(
-            F.transform(keyless, lambda record: problem(F.to_json(record), "no_key"))
-        )
-    return parsed.select(*documents.drop("body").columns, F.inline(problems))
+    parsed = with_records(documents, "records", F.col("body"), record_schema(fields), nulls=False)
+    unreadable = F.when(F.isnull("records"), F.struct(*documents.columns)).alias("unreadable")
+    records = F.coalesce("records", F.array(F.lit(None)))
+    return parsed.select(unreadable, F.inline(records)).select(*fields, "unreadable")

@@ -17,6 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from corkboard import files
 from corkboard.session import defaults, is_local
 
+_CACHE_SETTINGS = {
+    # The cache's encodings cost time and gain nothing on payloads.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -55,11 +61,8 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors' disks while they feed several writes.
-
-    Lost parts are recomputed. The cache's encodings cost time and gain nothing on payloads.
-    """
-    with defaults(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    """Keep ``rows`` on the executors' disks for a while. Lost parts are recomputed."""
+    with defaults(rows.sparkSession, _CACHE_SETTINGS):
         try:
             yield rows.persist(StorageLevel.DISK_ONLY)
         finally:

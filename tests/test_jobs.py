@@ -160,8 +160,8 @@ def test_a_keyed_load_never_mixes_rows_and_quarantines_the_keyless(spark, tmp_pa
     assert_rows(
         loaded.select("unique_id", "index", "title"), [("p1", 10, None), ("b", 1, "A title")]
     )
-    held = dict(rows_of(quarantine.read(), "reason", "body"))
-    assert held["unreadable"] == "{" and json.loads(held["no_key"])["unique_id"] == ""
+    held = quarantine.read().select("unique_id", "title", "unreadable.body")
+    assert_rows(held, [(None, "A title", None), (None, None, "{")])
 
 
 def test_merging_again_changes_nothing(spark, topic, quarantine):

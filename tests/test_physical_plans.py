@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from corkboard.operators.cleaning import clean
-from corkboard.operators.decoding import decode_documents, identified_records
+from corkboard.operators.decoding import identified_records, sift_documents
 from corkboard.operators.validation import identified_requests
 from corkboard.plans.catalog import named_queries
 from corkboard.sources.snapshot import Snapshot
@@ -35,7 +35,7 @@ def plan(snapshot):
 
 
 def test_the_batch_clean_parses_once_and_merges_copies_before_its_only_shuffle(snapshot):
-    plan = plan_of(clean(decode_documents(snapshot.documents())))
+    plan = plan_of(clean(sift_documents(snapshot.documents())))
     steps = nodes(plan)
     assert plan.count("from_json(") == 1 and steps.count("Exchange") == 1
     assert steps[steps.index("Exchange") - 1] == "HashAggregate" and "Python" not in plan
