@@ -13,7 +13,7 @@ from corkboard.operators.joins import hot_keys, salted_join
 from corkboard.operators.ranking import top_per_group
 from corkboard.scratch import RollingTable, materialize
 
-CENTRE_TERMS = 30
+CENTRE_TERMS = 100
 STOP_SHARE = 0.02
 # Weights are whole millionths, so their sums don't depend on the order of addition.
 _UNIT = 1_000_000
@@ -21,7 +21,7 @@ _THEME = ("subject", "theme_no")
 
 
 def _uses(examples: DataFrame) -> DataFrame:
-    uses = examples.select("pin_no", "unique_id", "subject", F.explode("terms").alias("term"))
+    uses = examples.select("pin_no", "subject", F.explode("terms").alias("term"))
     return uses.withColumn("feature", F.xxhash64("subject", "term"))
 
 
@@ -29,6 +29,7 @@ def _features(examples: DataFrame, pin_count: int) -> DataFrame:
     """The terms that recur within a subject, each with its ``rarity`` among all pins.
 
     Left out are the stop words, which are common among the pins of the other subjects too.
+    ``split`` is the number of the subject's pins that a term sets apart from the rest.
     """
     counts = _uses(examples).groupBy("feature", "subject", "term").count()
     counts = materialize(counts, "features")
@@ -38,15 +39,17 @@ def _features(examples: DataFrame, pin_count: int) -> DataFrame:
     is_stop_word = F.col("total") - F.col("count") > STOP_SHARE * (pin_count - F.col("size"))
     rarity = F.log((pin_count + 1) / F.col("total")).alias("rarity")
     telling = recurring.join(totals, "term").where(~is_stop_word)
-    return materialize(telling.select("feature", "term", rarity), "features")
+    split = F.least("count", F.col("size") - F.col("count")).alias("split")
+    return materialize(telling.select("feature", "term", rarity, split), "features")
 
 
 def _vectors(uses: DataFrame) -> DataFrame:
-    """One row per pin: its ``entries`` of feature and rarity, and the ``scale`` to unit length."""
+    """Per pin, its ``entries``, their ``scale`` to unit length, and its ``vote`` for a feature."""
     rarity = (F.col("rarity") * 1000).cast("bigint") + 1
-    return uses.groupBy("pin_no", "subject", F.xxhash64("unique_id").alias("lot")).agg(
+    return uses.groupBy("pin_no", "subject").agg(
         F.collect_list(F.struct("feature", rarity.alias("rarity"))).alias("entries"),
         (_UNIT / F.sqrt(F.sum(rarity * rarity))).alias("scale"),
+        F.max(F.struct("split", "feature"))["feature"].alias("vote"),
     )
 
 
@@ -56,13 +59,16 @@ def _weights(vectors: DataFrame, *keep: str) -> DataFrame:
     return entries.select(*keep, "feature", weight.alias("weight"))
 
 
-def _seeds(vectors: DataFrame, max_themes: int) -> DataFrame:
-    """Pins to start from, drawn by lot among those with some text; more for a larger subject."""
-    order = [F.least(F.size("entries"), F.lit(5)).desc(), "lot"]
-    candidates = top_per_group(vectors, ["subject"], order, max_themes)
-    wanted = vectors.groupBy("subject").agg(F.ceil(F.sqrt(F.count("*") / 2)).alias("wanted"))
-    seeds = candidates.join(wanted, "subject").where(F.col("place") <= F.col("wanted"))
-    return seeds.withColumnRenamed("place", "theme_no")
+def _seeds(vectors: DataFrame, max_themes: int, hot: list[int]) -> DataFrame:
+    """The first members of the themes: the voters for each subject's most voted features.
+
+    A pin votes once, for its feature with the greatest split. Features that occur together thus
+    compete for the same votes, and the winners stand for different themes.
+    """
+    votes = vectors.groupBy("subject", "vote").count().where(F.col("count") > 1)
+    winners = top_per_group(votes, ["subject"], [F.desc("count"), "vote"], max_themes)
+    themes = winners.select("vote", F.col("place").alias("theme_no"))
+    return salted_join(vectors, themes, ["vote"], hot=hot)
 
 
 def _centres(members: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def _nearest(vectors: DataFrame, centres: DataFrame, max_themes: int, hot: list[
 
 
 def find_themes(
-    pins: DataFrame, max_themes: int = 6, passes: int = 5, described_by: int = 8
+    pins: DataFrame, max_themes: int = 6, passes: int = 3, described_by: int = 8
 ) -> DataFrame:
     """Every pin with its theme, the theme's size and leading terms, and its cosine ``similarity``.
 
@@ -109,7 +115,7 @@ def find_themes(
     weighed = salted_join(_uses(examples), features.drop("term"), ["feature"], hot=hot)
     vectors = materialize(_vectors(weighed), "vectors")
 
-    members, state = _seeds(vectors, max_themes), RollingTable("centres")
+    members, state = _seeds(vectors, max_themes, hot), RollingTable("centres")
     for _ in range(passes):
         centres = state.save(_centres(members))
         nearest = _nearest(vectors, centres, max_themes, hot)

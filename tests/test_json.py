@@ -13,7 +13,7 @@ from corkboard.operators.decoding import (
     dead_letters,
     decode_documents,
     decode_messages,
-    unloadable_documents,
+    sift_documents,
 )
 from corkboard.operators.inference import clean_inferred, infer_schema
 from corkboard.operators.validation import check_bodies, check_rows
@@ -155,7 +155,7 @@ def test_documents_decode_as_in_python_or_are_unreadable(spark):
         decode_documents(files), [tuple(as_field(r.get(f)) for f in FIELDS) for r in records]
     )
     unreadable = [(text,) for text in TEXTS if elements(text, (dict,)) is None]
-    assert_rows(unloadable_documents(files).select("body"), unreadable)
+    assert_rows(sift_documents(files).select("unreadable.body").dropna(), unreadable)
 
 
 def _fault(record: dict, name: str) -> str | None:
