@@ -7,7 +7,7 @@ from pyspark.sql.types import VariantType
 from corkboard.functions.json_text import is_json, one_line, opening, payload_text
 from corkboard.functions.times import utc_date
 from corkboard.operators.decoding import dead_letters
-from corkboard.operators.offsets import collect_by_partition, number_messages
+from corkboard.operators.offsets import collect_by_partition, first_messages, number_messages
 from corkboard.operators.parsing import with_computed, with_records
 from corkboard.schema import (
     DOCUMENT_SCHEMA,
@@ -71,7 +71,7 @@ def archive_topic(
     """
     attempt = archive.begin(group, first_seq)
     unread = topic.read(attempt.bookmark.positions)
-    taken = unread if limit is None else unread.orderBy(*PLACE).limit(limit)
+    taken = unread if limit is None else first_messages(unread, limit)
     with cached(_examined(taken)) as examined:
         ends, counts = _progress(examined, F.col("kept"))
         if not ends:
@@ -91,7 +91,7 @@ def drain_topic(
 ) -> Run | None:
     """Copy the next ``limit`` unread messages as they are, without waiting for more to come."""
     attempt = spool.begin(group)
-    taken = topic.read(attempt.bookmark.positions).orderBy(*PLACE).limit(limit)
+    taken = first_messages(topic.read(attempt.bookmark.positions), limit)
     seq = F.row_number().over(Window.orderBy(*PLACE)).cast("bigint") + (attempt.first_seq - 1)
     numbered = taken.withColumns({"seq": seq, "run_no": F.lit(attempt.run_no)})
     folder = f"{attempt.folder}/messages"

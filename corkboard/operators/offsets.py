@@ -69,6 +69,24 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return grouped.select("group_id", "msg_partition", "latest.next_offset", "latest.committed_at")
 
 
+def first_messages(messages: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` messages in order of partition, then offset.
+
+    Counts per block of offsets show where they end. Payloads beyond that block are then filtered
+    out at the scan, rather than every task putting forward ``limit`` of its own.
+    """
+    blocks = messages.groupBy("msg_partition", integer_block("msg_offset").alias("block")).count()
+    covered = 0
+    for partition, block, count in blocks.orderBy("msg_partition", "block").limit(limit).collect():
+        covered += count
+        if covered >= limit:
+            last_offset = ((block + 1) << BLOCK_BITS) - 1
+            in_last = (F.col("msg_partition") == partition) & (F.col("msg_offset") <= last_offset)
+            messages = messages.where((F.col("msg_partition") < partition) | in_last)
+            break
+    return messages.orderBy(*PLACE).limit(limit)
+
+
 def number_messages(messages: DataFrame, counts: Mapping[int, int], first: int = 0) -> DataFrame:
     """Add ``seq``, which rises by one from ``first`` in order of partition, then offset.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from corkboard.operators.baskets import Baskets, frequent_pairs, frequent_sets, partner_counts
 from corkboard.operators.graphs import co_occurrence_rank, connected_components
 from corkboard.operators.joins import hot_keys, salted_join
+from corkboard.operators.offsets import first_messages
 from corkboard.operators.ranking import exact_percentiles
 from corkboard.operators.running import Running, with_preceding
 from corkboard.operators.selection import number_rows
@@ -104,6 +105,13 @@ def test_sampling_is_seeded_and_independent_of_partitioning(spark):
     assert number_rows(spark.range(0), ["id"]).sample(5).count() == 0
 
 
+@pytest.mark.parametrize("limit", [1, 2, 3, 5, 9])
+def test_first_messages_end_within_blocks_at_their_edges_or_in_a_later_partition(spark, limit):
+    places = [(partition, offset) for partition in (0, 3) for offset in (7, 65_535, 65_536, 2**40)]
+    topic = frame(spark, reversed(places), "msg_partition bigint, msg_offset bigint")
+    assert_rows(first_messages(topic, limit), places[:limit])
+
+
 def made_up_baskets(long_ones: int) -> list[list[str]]:
     rng = random.Random(long_ones)
     items = [f"t{n:02}" for n in range(24)]
