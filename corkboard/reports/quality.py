@@ -22,7 +22,7 @@ OUTCOMES = ("already_null", "placeholder", "blank", "bad_number", "kept")
 PICTURE_FOLDER = "/data/"
 
 
-def _cells(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def cells(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and field, with ``field_name`` and the ``value`` as text."""
     as_text = rows.select(*keep, *(F.col(name).cast("string") for name in fields))
     return as_text.unpivot(list(keep), list(fields), "field_name", "value")
@@ -59,7 +59,7 @@ def rule_impact(raw: DataFrame, rules: Rules = PIN_RULES) -> DataFrame:
 
     as_text = raw.select(*(F.col(name).cast("string") for name in raw.columns))
     outcomes = as_text.select(*(outcome(name).alias(name) for name in raw.columns))
-    counts = _cells(outcomes, raw.columns).groupBy("field_name", "value").count()
+    counts = cells(outcomes, raw.columns).groupBy("field_name", "value").count()
     return (
         _with_zero_counts(counts, "field_name", raw.columns)
         .groupBy("field_name")
@@ -102,7 +102,7 @@ def near_placeholders(raw: DataFrame, rules: Rules = PIN_RULES) -> DataFrame:
     strings = [name for name, kind in raw.dtypes if kind == "string"]
     # Comparing lengths first spares nearly every value the change of case.
     lengths = [len(phrase.strip(" .")) for phrase in phrases]
-    candidates = _cells(raw, strings).where(F.length(F.btrim(value, F.lit(" ."))).isin(lengths))
+    candidates = cells(raw, strings).where(F.length(F.btrim(value, F.lit(" ."))).isin(lengths))
     missed = candidates.where(~value.eqNullSafe(own_phrase)).select(
         "field_name",
         value.alias("raw_value"),
@@ -114,7 +114,7 @@ def near_placeholders(raw: DataFrame, rules: Rules = PIN_RULES) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, its nulls, distinct values, lengths and commonest value, all exact."""
     value, count = F.col("value"), F.col("count")
-    counts = _cells(rows, rows.columns).groupBy("field_name", "value").count()
+    counts = cells(rows, rows.columns).groupBy("field_name", "value").count()
     return (
         _with_zero_counts(counts, "field_name", rows.columns)
         .groupBy("field_name")
@@ -163,8 +163,8 @@ def field_conflicts(pins: DataFrame) -> DataFrame:
     variants = materialize(pins.groupBy(*FIELDS).count(), "variants")
     edited = variants.groupBy("unique_id").count().where(count > 1).drop("count")
     contested = salted_join(variants, edited, ["unique_id"], "left_semi")
-    cells = _cells(contested, ATTRIBUTES, keep=["unique_id", "count"]).where(value.isNotNull())
-    counts = cells.groupBy("unique_id", "field_name", "value").agg(F.sum(count).alias("count"))
+    known = cells(contested, ATTRIBUTES, keep=["unique_id", "count"]).where(value.isNotNull())
+    counts = known.groupBy("unique_id", "field_name", "value").agg(F.sum(count).alias("count"))
     fields = counts.groupBy("unique_id", "field_name").agg(
         F.count("*").alias("distinct_values"),
         F.sum(count).alias("value_records"),

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.text import blank_to_null, fingerprint
 from corkboard.operators.decoding import decode_documents, decode_messages
+from corkboard.operators.joins import salted_join
+from corkboard.reports.quality import cells
 from corkboard.schema import ATTRIBUTES, SERVING_LAYOUT
+from corkboard.scratch import materialize
 
 
 def count_by_side(**sides: DataFrame) -> DataFrame:
@@ -55,41 +58,33 @@ def compare_stores(serving: DataFrame, appended: DataFrame) -> DataFrame:
 def reload_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per pin, whether replacing ``old`` by ``new`` would add, remove or change it, and where.
 
-    A pin is unchanged if both sides have the same set of rows for it. A field has changed if its
-    sets of values differ. The whole row is compared as if it were one more field.
+    A pin is unchanged if both sides have the same set of rows for it. Only the changed pins are
+    taken apart, to name the fields whose sets of values differ.
     """
-    values = [F.col(name).cast("string").cast("binary") for name in ATTRIBUTES]
-    cells = F.posexplode(F.array(*values, fingerprint(ATTRIBUTES))).alias("field_no", "value")
-    old_cells, new_cells = (
-        rows.where(F.isnotnull("unique_id")).select("unique_id", cells) for rows in (old, new)
-    )
-    field_name = F.get(F.lit(list(ATTRIBUTES)), F.col("field_no"))
-    whole_row = field_name.isNull()
+    rows = count_by_side(old=old.select(*SERVING_LAYOUT), new=new).where(F.isnotnull("unique_id"))
+    rows = materialize(rows, "both-sides")
     one_sided = F.least("old", "new") == 0
-    pins = (
-        count_by_side(old=old_cells, new=new_cells)
-        .where(whole_row | one_sided)
-        .groupBy("unique_id")
-        .agg(
-            F.sum(F.when(whole_row, F.col("old"))).alias("old_rows"),
-            F.sum(F.when(whole_row, F.col("new"))).alias("new_rows"),
-            F.bool_or(one_sided).alias("differs"),
-            F.array_join(F.sort_array(F.collect_set(field_name)), ",").alias("fields"),
-        )
-    )
     kind = (
-        F.when(F.col("old_rows") == 0, "added")
-        .when(F.col("new_rows") == 0, "removed")
-        .when(F.col("differs"), "changed")
+        F.when(F.sum("old") == 0, "added")
+        .when(F.sum("new") == 0, "removed")
+        .when(F.bool_or(one_sided), "changed")
         .otherwise("unchanged")
     )
-    return pins.select(
-        "unique_id",
-        kind.alias("change_kind"),
-        "old_rows",
-        "new_rows",
-        F.when(kind == "changed", F.col("fields")).alias("changed_fields"),
+    pins = rows.groupBy("unique_id").agg(
+        kind.alias("change_kind"), F.sum("old").alias("old_rows"), F.sum("new").alias("new_rows")
+    )
+
+    changed = pins.where(F.col("change_kind") == "changed")
+    changed_rows = salted_join(rows, changed, ["unique_id"], "left_semi")
+    differing = F.sort_array(F.collect_set(F.when(one_sided, F.col("field_name"))))
+    fields = (
+        cells(changed_rows, ATTRIBUTES, keep=["unique_id", "old", "new"])
+        .groupBy("unique_id", "field_name", "value")
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        .groupBy("unique_id")
+        .agg(F.array_join(differing, ",").alias("changed_fields"))
     )
+    return pins.join(fields, "unique_id", "left")
 
 
 def _topic_ids(messages: DataFrame) -> DataFrame:
