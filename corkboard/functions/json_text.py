@@ -10,6 +10,7 @@ import json
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ from corkboard.functions.numbers import to_bigint
 WHITESPACE = " \t\r\n"
 STRING_MARK = " "
 
-_SEAL = "corkboard_end_of_text"
+# Drawn afresh in each process, so that no sender can put it into a message.
+_SEAL = f"seal_{token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",

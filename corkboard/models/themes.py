@@ -14,6 +14,7 @@ from corkboard.operators.ranking import top_per_group
 from corkboard.scratch import RollingTable, materialize
 
 CENTRE_TERMS = 100
+# A term on more than this share of the pins outside a category says nothing about its themes.
 STOP_SHARE = 0.02
 # Weights are whole millionths, so their sums don't depend on the order of addition.
 _UNIT = 1_000_000

@@ -104,7 +104,10 @@ class FolderTopic:
         return _from(self._log.read(), start)
 
     def stream(self, start: Start = None) -> DataFrame:
-        """The messages from ``start`` on, oldest deliveries first."""
+        """The messages from ``start`` on, oldest deliveries first.
+
+        As with a broker, some may come twice if their publisher died while committing them.
+        """
         pattern = f"{self.path}/*.append"
         messages = files.stream_parquet(self.spark, pattern, MESSAGE_SCHEMA, self.batch_bytes)
         return _from(messages, self.latest() if start == "latest" else start)

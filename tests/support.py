@@ -142,9 +142,8 @@ def run_sql(statement: str, snapshot: Path) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for path in snapshot.glob("*.parquet"):
-            database.read_parquet(
-                f"{path}/*.parquet" if path.is_dir() else str(path)
-            ).create_view(path.stem)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(pattern)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
