@@ -10,7 +10,6 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 750_000
@@ -21,12 +20,17 @@ _WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 _SPACED_WORD = re.compile(f"[{_SPACE}]++.", re.DOTALL)
 
 
+def default_tokenizer() -> str:
+    """The path of the byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def tokenizer_definition(path: str | None = None) -> str:
-    """The content of a tokenizer's file, by default the byte-level one in ``$TOKENIZER_DIR``.
+    """The content of a tokenizer's file, or of the default one.
 
     Tasks get this text rather than the path, so only the submitting machine needs the file.
     """
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+    return Path(path or default_tokenizer()).read_text("utf-8")
 
 
 def _splits_at_spaces(definition: dict) -> bool:
