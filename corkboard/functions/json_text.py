@@ -7,7 +7,7 @@ reports no error and finds the seal in second and last place.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 from secrets import token_hex
@@ -36,6 +36,11 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+# Text up to the next value that is a number with a fraction or an exponent, and that number.
+_NEXT_FRACTION = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
 
 
 def _wrapper(value_type: DataType) -> StructType:
@@ -54,6 +59,53 @@ def _replace_rare(text: Column, replacements: Mapping[str, str]) -> Column:
     return F.when(reduce(or_, map(text.contains, replacements)), changed).otherwise(text)
 
 
+def _may_be_respelled(value: Column) -> Column:
+    """Whether a parsed value can hold a number that Spark's parser has put through a double."""
+    first = F.ascii(value)
+    is_bare = first.between(ord("0"), ord("9")) | first.isin(*b'-"[{')
+    return is_bare & (value.contains(".") | value.contains("Infinity"))
+
+
+def _quote_fractions(text: Column) -> Column:
+    """Each fraction as a sealed string, which the parser leaves alone. Broken text stays broken."""
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_SEAL}$2"')
+
+
+def _unquote_fractions(value: Column) -> Column:
+    return F.regexp_replace(value, f'^{_SEAL}|"{_SEAL}([^"]++)"', "$1")
+
+
+def _with_numbers_as_written(
+    parse: Callable[[Column], Column], wrapped: Column, record: StructType
+) -> Column:
+    """Parse, and do so again with fractions quoted for the few texts that may have had one."""
+    text_fields = [field.name for field in record if field.dataType == StringType()]
+
+    def texts(one: Column) -> Column:
+        return F.array(*(one[name] for name in text_fields))
+
+    def restored(one: Column) -> Column:
+        fields = [
+            _unquote_fractions(one[name]) if name in text_fields else one[name]
+            for name in record.names
+        ]
+        return F.when(one.isNotNull(), F.struct(*fields).cast(record))
+
+    def second_look(parsed: Column) -> Column:
+        records, seal = (F.get(parsed["values"], place) for place in (0, 1))
+        in_doubt = F.exists(records, lambda one: F.exists(texts(one), _may_be_respelled))
+        exact = F.transform(F.get(parse(_quote_fractions(wrapped))["values"], 0), restored)
+        corrected = F.struct(F.array(exact, seal).alias("values"), parsed["broken"].alias("broken"))
+        return F.when(_is_whole(parsed) & in_doubt, corrected).otherwise(parsed)
+
+    return F.transform(F.array(parse(wrapped)), second_look)[0]
+
+
+def array_elements(text: Column) -> Column:
+    """The objects in a valid JSON array, each as compact JSON with its numbers as written."""
+    return F.transform(F.from_json(_quote_fractions(text), "array<string>"), _unquote_fractions)
+
+
 def payload_text(payload: Column) -> Column:
     """A message's bytes as text. The parser reads bytes that aren't UTF-8 as U+FFFD."""
     return payload.cast("string")
@@ -79,30 +131,36 @@ def parse_records(text: Column, record: StructType | MapType) -> Column:
     """The costly half of reading records; :func:`parsed_records` is the cheap half.
 
     String fields take other values as compact JSON, and variant fields keep their kind. A struct
-    holds the last value of a repeated key, a map holds them all.
+    holds the last value of a repeated key, and its numbers as they were written. A map holds all
+    values, and is meant for the text that :func:`mark_strings` gives.
     """
     one = F.concat(F.lit('{"values":[['), text, F.lit(f'],[{{"{_SEAL}":"one"}}]]}}'))
     many = F.concat(F.lit('{"values":['), text, F.lit(f',[{{"{_SEAL}":"many"}}]]}}'))
     first = opening(text)
     wrapped = F.when(first == "{", one).when(first == "[", many)
     if isinstance(record, MapType):
-        return F.from_json(wrapped, _wrapper(ArrayType(record)), _STRICT)
+        return F.from_json(_quote_fractions(wrapped), _wrapper(ArrayType(record)), _STRICT)
 
-    def wrapper_of(fields: list[StructField]) -> StructType:
-        return _wrapper(ArrayType(StructType([*fields, StructField(_SEAL, StringType())])))
-
-    wrapper = wrapper_of(record.fields)
-    parsed = F.from_json(wrapped, wrapper, _STRICT)
-    if all(field.dataType != VariantType() for field in record):
-        return parsed
+    sealed = StructType([*record, StructField(_SEAL, StringType())])
+    wrapper, kinds = _wrapper(ArrayType(sealed)), {field.dataType for field in record}
     # A variant refuses an object with a repeated key. That is valid JSON, so text that fails is
     # read again with the variant fields under names that no key has, which leaves them null.
     hidden = [
         StructField(_SEAL + field.name, VariantType()) if field.dataType == VariantType() else field
-        for field in record
+        for field in sealed
     ]
-    intact = F.get(F.filter(F.array(parsed), lambda result: result["broken"].isNull()), 0)
-    return F.coalesce(intact, F.from_json(wrapped, wrapper_of(hidden), _STRICT).cast(wrapper))
+
+    def parse(source: Column) -> Column:
+        parsed = F.from_json(source, wrapper, _STRICT)
+        if VariantType() not in kinds:
+            return parsed
+        intact = F.get(F.filter(F.array(parsed), lambda result: result["broken"].isNull()), 0)
+        without_variants = F.from_json(source, _wrapper(ArrayType(StructType(hidden))), _STRICT)
+        return F.coalesce(intact, without_variants.cast(wrapper))
+
+    if StringType() not in kinds:
+        return parse(wrapped)
+    return _with_numbers_as_written(parse, wrapped, sealed)
 
 
 def parsed_records(parsed: Column) -> Column:
@@ -127,11 +185,8 @@ def mark_strings(text: Column) -> Column:
 def unmarked(value: Column) -> Column:
     """A key or value parsed from marked text, as it would have come from the original."""
     nested = F.regexp_replace(value, rf'"{STRING_MARK}((?:[^"\\]++|\\.)*+")', '"$1')
-    return (
-        F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(2)))
-        .when(is_nested(value), nested)
-        .otherwise(value)
-    )
+    other = _unquote_fractions(F.when(is_nested(value), nested).otherwise(value))
+    return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(2))).otherwise(other)
 
 
 def is_nested(value: Column) -> Column:

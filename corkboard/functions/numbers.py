@@ -17,11 +17,11 @@ def expand_suffix(count: Column) -> Column:
 def to_int(text: Column) -> Column:
     """A decimal number's whole part as a 32-bit integer; null for other text and on overflow.
 
-    A sign and outer whitespace are allowed, and either side of the point may be empty.
+    A sign and outer whitespace are allowed, and one or both sides of the point may be empty.
     """
     whole_part = F.substring_index(text, ".", 1).try_cast("int")
     has_whole_part = text.rlike(r"\A\s*+[+-]?[0-9]++(\.[0-9]*+)?\s*+\z")
-    only_fraction = text.rlike(r"\A\s*+[+-]?\.[0-9]++\s*+\z")
+    only_fraction = text.rlike(r"\A\s*+[+-]?\.[0-9]*+\s*+\z")
     return F.when(has_whole_part, whole_part).when(only_fraction, 0)
 
 

@@ -76,13 +76,10 @@ def infer_schema(documents: DataFrame) -> DataFrame:
 def _distinct_by_unknown_keys(rows: DataFrame) -> DataFrame:
     """The pin fields of the rows that still differ once ``unknown`` is read in its keys' types."""
     entries = rows.select(*FIELDS, "unknown", F.inline("unknown"))
-    value, as_type = F.col("value"), F.col("inferred_type")
-    types = entries.groupBy("key").agg(_common_type(kind_of(value)).alias("inferred_type"))
-    comparable = (
-        F.when(as_type == "double", (value.try_cast("double") + 0.0).cast("string"))
-        .when(as_type.isin("array", "struct"), F.to_json(F.try_parse_json(value)))
-        .otherwise(unmarked(value))
-    )
+    value, as_type = unmarked(F.col("value")), F.col("inferred_type")
+    types = entries.groupBy("key").agg(_common_type(kind_of(F.col("value"))).alias("inferred_type"))
+    number = F.when(as_type == "double", (value.try_cast("double") + 0.0).cast("string"))
+    comparable = number.when(as_type.isin("array", "struct"), F.to_json(F.try_parse_json(value)))
     typed_entry = F.struct("key", F.coalesce(comparable, value))
     typed = (
         salted_join(entries, types, ["key"])

@@ -35,7 +35,7 @@ def utc_date(instant: str) -> str:
 def to_int(value: str) -> str:
     """Cleaning's cast to 32 bits."""
     return rf"""
-        CASE WHEN regexp_full_match({value}, '\s*[+-]?(\d+\.?\d*|\.\d+)\s*')
+        CASE WHEN regexp_full_match({value}, '\s*[+-]?(\d+\.?\d*|\.\d*)\s*')
         THEN TRY_CAST(regexp_replace({value}, '^\s*([+-]?)(\d*)\.?\d*\s*$', '\10\2') AS INT) END"""
 
 

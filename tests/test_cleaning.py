@@ -39,7 +39,7 @@ def assert_maps(spark, function, expected: dict, kind: str = "string"):
 
 def test_follower_counts(spark, either_mode):
     stored = {"25": 25, "7k": 7000, "2M": 2_000_000, "1.5k": 1, "1kk": 1_000_000, "k": 0, ".5k": 0}
-    stored |= {"12.": 12, " -3 ": -3, "2147M": 2_147_000_000}
+    stored |= {"12.": 12, ".": 0, "-.": 0, " -3 ": -3, "2147M": 2_147_000_000}
     lost = dict.fromkeys(["5K", "5m", "1,200", "3000M", "1e3", "User Info Error", "", None])
     assert_maps(spark, lambda raw: PIN_RULES.cleaned("follower_count", raw), stored | lost)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corkboard.functions.json_text import ascii_json, is_json, one_line
+from corkboard.operators.cleaning import clean
 from corkboard.operators.decoding import (
     dead_letters,
     decode_documents,
@@ -30,6 +31,7 @@ TRICKY = [
     *('{"index": "7"}', '{"index": 7.0}', '{"index": -0}', '{"index": 2147483648}'),
     *('{"index": 1, "index": "x"}', '{"index": "x", "index": 1}', '{"Index": 1, "TITLE": "a"}'),
     *('{"title": "a", "title": null}', '{"title": {"b": [1, "é"], "a": null}}', chr(0xFEFF) + "{}"),
+    *("{1.5: 2}", '{"a": 01.5}', '{"a": 1.5.2}', '{"a": 1.}', '{"a": -.5}', '{"a": 1e}'),
     GOOD[:-1] + ', "title": [1]}',
     '{"title": [1], ' + GOOD[1:],
     GOOD.replace("title", "\\u{:04x}itle".format(ord("t"))),
@@ -148,6 +150,24 @@ def test_bad_bytes_and_repeated_nested_keys_still_give_a_record(spark):
     assert_rows(decoded, [(None, "a\N{REPLACEMENT CHARACTER}b"), (None, "t")])
 
 
+def test_numbers_keep_the_text_in_which_they_were_written(spark):
+    stored = {"1.50": 1, "25000000.0": 25_000_000, "12345678.5": 12_345_678, "0.0001": 0}
+    stored |= {"0.12345678901234567890": 0, "-0.0": 0, "1e400": None, "-2E+3": None, "1e-400": None}
+    bodies = [GOOD.replace('"7k"', number) for number in stored]
+    checked = check_bodies(requests(spark, bodies)).select("record.follower_count", "errors")
+    assert_rows(checked, [(number, []) for number in stored])
+    decoded = decode_messages(messages(spark, bodies)).select("follower_count", "index")
+    assert_rows(decoded, [(number, 1) for number in stored])
+    files = documents(spark, bodies)
+    for cleaned in clean(decode_documents(files)), clean_inferred(files):
+        assert_rows(cleaned.select("follower_count"), [(count,) for count in set(stored.values())])
+
+    nested = r'[1.50,{"a 2.0":1e400},"\"3.10,"]'
+    mixed = f'[null, {{"index": 7.0, "title": {nested}, "category": "4.50]"}}]'
+    decoded = decode_messages(messages(spark, [mixed])).select("index", "title", "category")
+    assert_rows(decoded, [(None, None, None), (None, nested, "4.50]")])
+
+
 def test_documents_decode_as_in_python_or_are_unreadable(spark):
     records = [record for text in TEXTS for record in elements(text, (dict,)) or []]
     files = documents(spark, TEXTS)
