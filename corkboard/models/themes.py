@@ -1,11 +1,11 @@
 """Themes within each category, by spherical k-means on the pins' words and tags.
 
 All categories are clustered at once, and nothing is held in one place. A *feature* is a term within
-one category. A theme's centre is a short list of its heaviest features, and a pin finds its nearest
+one category. The centres are a table with a row per theme and feature, and a pin finds its nearest
 centre by a join on the feature, so it meets only centres with which it has something in common.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.models.examples import one_row_per_pin, terms
@@ -13,7 +13,6 @@ from corkboard.operators.joins import hot_keys, salted_join
 from corkboard.operators.ranking import top_per_group
 from corkboard.scratch import RollingTable, materialize
 
-CENTRE_TERMS = 100
 # A term on more than this share of the pins outside a category says nothing about its themes.
 STOP_SHARE = 0.02
 # Weights are whole millionths, so their sums don't depend on the order of addition.
@@ -60,47 +59,56 @@ def _weights(vectors: DataFrame, *keep: str) -> DataFrame:
     return entries.select(*keep, "feature", weight.alias("weight"))
 
 
-def _seeds(vectors: DataFrame, max_themes: int, hot: list[int]) -> DataFrame:
-    """The first members of the themes: the voters for each subject's most voted features.
+def _seeds(vectors: DataFrame, hot: list[int], pin_count: int) -> DataFrame:
+    """The first members of the themes: the voters for each subject's well-supported features.
 
     A pin votes once, for its feature with the greatest split. Features that occur together thus
-    compete for the same votes, and the winners stand for different themes.
+    compete for the same votes, and the winners stand for different themes. A feature wins with the
+    most votes or with half the square root of all, so larger subjects can have more themes.
     """
-    votes = vectors.groupBy("subject", "vote").count().where(F.col("count") > 1)
-    winners = top_per_group(votes, ["subject"], [F.desc("count"), "vote"], max_themes)
-    themes = winners.select("vote", F.col("place").alias("theme_no"))
+    count = F.col("count")
+    votes = materialize(vectors.groupBy("subject", "vote").count(), "votes")
+    quorum = F.least(F.max(count), F.sqrt(F.sum(count)) / 2).alias("quorum")
+    large = hot_keys(votes, ["subject"], pin_count)
+    judged = salted_join(votes, votes.groupBy("subject").agg(quorum), ["subject"], hot=large)
+    by_support = Window.partitionBy("subject").orderBy(count.desc(), "vote")
+    winners = judged.where((count > 1) & (count >= F.col("quorum")))
+    themes = winners.select("vote", F.row_number().over(by_support).alias("theme_no"))
     return salted_join(vectors, themes, ["vote"], hot=hot)
 
 
 def _centres(members: DataFrame) -> DataFrame:
-    """Each theme's heaviest features, by ``place``, with their ``pull`` in a unit vector."""
-    sums = _weights(members, *_THEME).groupBy(*_THEME, "feature").agg(F.sum("weight").alias("sum"))
-    heaviest = top_per_group(sums, _THEME, [F.desc("sum"), "feature"], CENTRE_TERMS)
-    length = F.sqrt(F.sum(F.col("sum") ** 2).over(Window.partitionBy(*_THEME)))
-    return heaviest.withColumn("pull", (F.col("sum") / length * _UNIT).cast("bigint")).drop("sum")
+    """The ``sum`` of each theme's members in every feature that any of them has."""
+    return _weights(members, *_THEME).groupBy(*_THEME, "feature").agg(F.sum("weight").alias("sum"))
 
 
-def _nearest(vectors: DataFrame, centres: DataFrame, max_themes: int, hot: list[int]) -> DataFrame:
-    """``theme_no`` and cosine ``similarity`` of each pin that shares a feature with a centre."""
+def _lengths(centres: DataFrame) -> DataFrame:
+    """Each centre's ``length``, which is also the total similarity of its members to it."""
+    total = F.col("sum").cast("decimal(18)")
+    return centres.groupBy(*_THEME).agg(F.sqrt(F.sum(total * total)).alias("length"))
 
-    def candidate(number: int) -> Column:
-        product = F.when(F.col("theme_no") == number, F.col("weight") * F.col("pull"))
-        similarity = F.sum(product) / _UNIT**2
-        return F.struct(similarity.alias("similarity"), F.lit(number).alias("theme_no"))
 
-    shared = salted_join(_weights(vectors, "pin_no"), centres, ["feature"], hot=hot)
-    best = F.array_max(F.array(*map(candidate, range(1, max_themes + 1))))
-    return shared.groupBy("pin_no").agg(best.alias("best")).select("pin_no", "best.*")
+def _nearest(vectors: DataFrame, centres: DataFrame, hot: list[int]) -> DataFrame:
+    """``theme_no`` and cosine ``similarity`` of each pin that shares a feature with a centre."""
+    pull = F.greatest((F.col("sum") / F.col("length") * _UNIT).cast("bigint"), F.lit(1))
+    pulls = centres.join(_lengths(centres), list(_THEME)).withColumn("pull", pull)
+    similarity = (F.sum(F.col("weight") * F.col("pull")) / _UNIT**2).alias("similarity")
+    return (
+        salted_join(_weights(vectors, "pin_no"), pulls, ["feature"], hot=hot)
+        .groupBy("pin_no", "theme_no")
+        .agg(similarity)
+        .groupBy("pin_no")
+        .agg(F.max(F.struct("similarity", "theme_no")).alias("best"))
+        .select("pin_no", "best.*")
+    )
 
 
-def find_themes(
-    pins: DataFrame, max_themes: int = 6, passes: int = 3, described_by: int = 8
-) -> DataFrame:
+def find_themes(pins: DataFrame, described_by: int = 8, tolerance: float = 1e-4) -> DataFrame:
     """Every pin with its theme, the theme's size and leading terms, and its cosine ``similarity``.
 
-    A category has up to ``max_themes`` themes, named ``<category>/<number>``; categories that
-    differ only in case or padding count as one subject. Number 0 gathers the pins that share no
-    term with any theme of their category.
+    Themes are named ``<category>/<number>``; categories that differ only in case or padding count
+    as one subject. Number 0 gathers the pins that share no term with any theme of their category.
+    The passes end once one of them adds less than the share ``tolerance`` to the total similarity.
     """
     examples = one_row_per_pin(pins).select(
         F.monotonically_increasing_id().alias("pin_no"),
@@ -116,17 +124,21 @@ def find_themes(
     weighed = salted_join(_uses(examples), features.drop("term"), ["feature"], hot=hot)
     vectors = materialize(_vectors(weighed), "vectors")
 
-    members, state = _seeds(vectors, max_themes, hot), RollingTable("centres")
-    for _ in range(passes):
+    state, fit = RollingTable("centres"), 0.0
+    members = _seeds(vectors, hot, pin_count)
+    while True:
         centres = state.save(_centres(members))
-        nearest = _nearest(vectors, centres, max_themes, hot)
+        nearest = _nearest(vectors, centres, hot)
+        before, (fit,) = fit, _lengths(centres).agg(F.zeroifnull(F.sum("length"))).first()
+        if fit <= before * (1 + tolerance):
+            break
         members = vectors.join(nearest, "pin_no")
 
     assigned = examples.drop("terms").join(nearest, "pin_no", "left")
     assigned = materialize(assigned.fillna({"theme_no": 0, "similarity": 0.0}), "themes")
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    leading = centres.where(F.col("place") <= described_by).join(features, "feature")
-    descriptions = leading.groupBy(*_THEME).agg(in_order.alias("leading"))
+    leading = top_per_group(centres, _THEME, [F.desc("sum"), "feature"], described_by)
+    descriptions = leading.join(features, "feature").groupBy(*_THEME).agg(in_order.alias("leading"))
     sizes = assigned.groupBy(*_THEME).agg(F.count("*").alias("theme_size"))
     themes = sizes.join(descriptions, list(_THEME), "left")
     hot_themes = hot_keys(assigned, _THEME, pin_count)
