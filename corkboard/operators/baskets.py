@@ -7,7 +7,6 @@ up instead of expanded, and other long ones are worked in tiles. All results are
 
 from dataclasses import dataclass, replace
 from functools import reduce
-from math import lcm
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +15,12 @@ from pyspark.sql import functions as F
 from corkboard.functions.numbers import ceil_div
 from corkboard.operators.joins import hot_keys, salted_join
 from corkboard.scratch import RollingTable, materialize
+from corkboard.session import shuffle_width
 
 # A basket with more items than this is long, and is never gathered into one row to be paired.
 PIECE_SIZE = 256
+# So many long baskets are named on the submitting machine. Any others are paired in tiles.
+MAX_SET_ASIDE = 1000
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,9 @@ class Baskets:
         return self.members.groupBy("basket").agg(F.count("*").alias("size"))
 
 
-def _with_each_item(lists: DataFrame) -> DataFrame:
-    """One row for each ``item`` of ``items``, in which ``items`` keeps only those behind it."""
-    each = lists.select("*", F.posexplode("items").alias("_place", "item"))
+def _with_each_item(lists: DataFrame, leading: Column | str = "items") -> DataFrame:
+    """One row for each ``leading`` ``item``, in which ``items`` keeps only those behind it."""
+    each = lists.select("*", F.posexplode(leading).alias("_place", "item"))
     behind = F.slice("items", F.col("_place") + 2, F.size("items"))
     return each.withColumn("items", behind).drop("_place")
 
@@ -127,21 +129,51 @@ def frequent_pairs(baskets: Baskets, min_count: int) -> DataFrame:
     return counted.where(F.col("count") >= min_count)
 
 
+def _partners_by_kind(inside: DataFrame, baskets: Baskets) -> DataFrame:
+    """For each ``kind``, the ``partners`` that one of its items has through those baskets."""
+    kinds = inside.groupBy("kind").count().withColumn("number", F.monotonically_increasing_id())
+    kinds = materialize(kinds, "kinds")
+    members = kinds.select(F.explode("kind").alias("basket"), F.col("number").alias("item"))
+    of_kinds = replace(baskets, members=members)
+    overlapping = _pair_counts(of_kinds, of_kinds.sizes()).drop("count")
+    sized = _with_item_columns(overlapping, kinds.select("number", "count"), baskets.row_count)
+    others = sized.select(F.stack(F.lit(2), "a", "count_b", "b", "count_a"))
+    reached = kinds.select("number", "count").union(others).groupBy("number")
+    partners = reached.agg((F.sum("count") - 1).alias("partners"))
+    return kinds.join(partners, "number").select("kind", "partners")
+
+
 def partner_counts(baskets: Baskets) -> DataFrame:
     """Each ``item`` that shares a basket with others, and the number of these ``partners``.
 
-    The longest basket isn't expanded: its items all have one another as partners.
+    The longest baskets aren't expanded. Items that are in just the same ones of them are of one
+    ``kind``, and have all items of the overlapping kinds as partners. So only kinds are paired.
     """
-    longest, long = _longest(baskets, 1)
+    longest, long = _longest(baskets, MAX_SET_ASIDE)
     set_aside = F.col("basket").isin(longest)
     pairs = _pair_counts(replace(baskets, members=baskets.members.where(~set_aside)), long)
-    inside = baskets.members.where(set_aside).select("item")
-    inside = inside.withColumn("partners", F.lit(inside.count() - 1 if longest else 0))
-    if longest:
-        pairs = _with_item_columns(pairs, inside, baskets.row_count)
-        pairs = pairs.where(F.isnull("partners_a") | F.isnull("partners_b"))
-    ends = pairs.select(F.explode(F.array("a", "b")), F.lit(1))
-    return inside.union(ends).groupBy("item").agg(F.sum("partners").alias("partners"))
+    item = F.explode(F.array("a", "b")).alias("item")
+    if not longest:
+        return pairs.select(item).groupBy("item").agg(F.count("*").alias("partners"))
+
+    kind = F.sort_array(F.collect_list(F.array_position(F.lit(longest), F.col("basket"))))
+    inside = baskets.members.where(set_aside).groupBy("item").agg(kind.alias("kind"))
+    inside = materialize(inside, "inside")
+    hot = hot_keys(inside, ["kind"], baskets.row_count)
+    through_long = salted_join(inside, _partners_by_kind(inside, baskets), ["kind"], hot=hot)
+    pairs = _with_item_columns(pairs, inside, baskets.row_count)
+    elsewhere = pairs.where(~F.arrays_overlap("kind_a", "kind_b").eqNullSafe(True))
+    ends = through_long.select("item", "partners").union(elsewhere.select(item, F.lit(1)))
+    return ends.groupBy("item").agg(F.sum("partners").alias("partners"))
+
+
+def _with_each_item_spread(lists: DataFrame, piece_size: int) -> DataFrame:
+    """As :func:`_with_each_item`, with every ``piece_size`` items of a list in a task of their own."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("items"), F.lit(1)), F.lit(piece_size))
+    tails = lists.withColumn("_start", F.explode(starts))
+    tails = tails.withColumn("items", F.slice("items", "_start", F.size("items"))).drop("_start")
+    spread = tails.repartition(shuffle_width(lists.sparkSession), "prefix", "items")
+    return _with_each_item(spread, F.slice("items", 1, piece_size))
 
 
 def frequent_sets(baskets: Baskets, min_count: int, max_size: int) -> DataFrame:
@@ -163,7 +195,8 @@ def frequent_sets(baskets: Baskets, min_count: int, max_size: int) -> DataFrame:
     state, found = RollingTable("prefixes"), []
     extended = F.array_append("prefix", F.col("item"))
     for size in range(2, max_size + 1):
-        lists = _with_each_item(lists).select(extended.alias("prefix"), "items", "count")
+        lists = _with_each_item_spread(lists, baskets.piece_size)
+        lists = lists.select(extended.alias("prefix"), "items", "count")
         lists = state.save(lists.where(F.size("items") > 0))
         candidates = lists.select("prefix", F.explode("items").alias("item"), "count")
         counts = candidates.groupBy("prefix", "item").agg(F.sum("count").alias("count"))
@@ -172,22 +205,5 @@ def frequent_sets(baskets: Baskets, min_count: int, max_size: int) -> DataFrame:
             allowed = found[-1].groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
             hot = hot_keys(lists, ["prefix"], baskets.row_count)
             lists = salted_join(lists, allowed.where(F.size("allowed") > 1), ["prefix"], hot=hot)
-            lists = lists.withColumn("items", F.array_intersect("items", "allowed"))
+            lists = lists.withColumn("items", F.array_intersect("items", "allowed")).drop("allowed")
     return reduce(DataFrame.union, found).select(F.sort_array(extended).alias("items"), "count")
-
-
-def weighted_links(baskets: Baskets, hub: Column, max_direct: int = 16) -> DataFrame:
-    """A network, as ``a``, ``b`` and ``weight``, in which all memberships weigh the same.
-
-    The items of a basket of up to ``max_direct`` are linked directly. Those of a longer one are
-    each linked to a node that stands for the basket, whose name ``hub`` gives. Weights are whole
-    numbers, so their sums don't depend on the order of addition.
-    """
-    unit = F.lit(lcm(*range(1, max_direct)))
-    sized = baskets.join(baskets.sizes().where(F.col("size") > 1), "basket")
-    is_direct = F.col("size") <= max_direct
-    items = F.sort_array(F.collect_list("item")).alias("items")
-    lists = sized.where(is_direct).groupBy("basket").agg(items)
-    direct = _pairs_within(lists, (unit / (F.size("items") - 1)).cast("bigint"))
-    spokes = sized.where(~is_direct).select("item", hub, unit)
-    return direct.groupBy("a", "b").agg(F.sum("weight").alias("weight")).union(spokes)

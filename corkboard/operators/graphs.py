@@ -1,5 +1,8 @@
 """Iterative algorithms on networks. State is saved to shared storage, and hubs are salted."""
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from corkboard.session import shuffle_width
 SMALL_ROWS = 1_000_000
 _ROWS_PER_TASK = 20_000
 _SAVE_EVERY = 5
+# What a membership weighs. Sums of whole numbers don't depend on the order of addition.
+_MEMBERSHIP = 2**24
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -106,44 +111,53 @@ def co_occurrence_rank(
     return nodes.join(scores, "node").select("item", "score")
 
 
-def modularity_communities(links: DataFrame, passes: int = 8) -> DataFrame:
-    """``node`` and its ``community``, for undirected ``links`` with ``a``, ``b`` and ``weight``.
+def modularity_communities(baskets: Baskets, tolerance: float = 1e-4) -> DataFrame:
+    """Each ``item`` that has partners, and its ``community`` of items that share baskets.
 
-    In each pass a node joins the neighbouring community to which it is tied most strongly beyond
-    what chance would give, as in the first phase of the Louvain method. Unlike plain label
-    propagation this keeps hubs from swallowing everything. A changing quarter of the nodes sits
-    out each pass, so that neighbours don't swap places for ever.
-    """
-    ends = F.array(
-        F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
-    )
-    directed = materialize(links.select(F.inline(ends), "weight"), "links")
-    size, total = directed.agg(F.count("*"), F.sum("weight").cast("double")).first()
+    Two items of a basket of n are linked with weight 1 / (n - 1), so all memberships weigh the same.
+    The links are never built: an item's tie to a community is the sum, over its baskets, of their
+    other items in that community times that weight.
 
-    node, community, degree, own = map(F.col, ("node", "community", "degree", "own"))
-    hubs = hot_keys(directed, ["node"], size)
-    nodes = directed.groupBy(node).agg(F.sum("weight").alias("degree"))
-    arcs = materialize(salted_join(directed, nodes, ["node"], hot=hubs), "arcs")
+    In each pass an item joins the community to which it is tied most strongly beyond what chance
+    would give, as in the first phase of the Louvain method. A changing quarter of the items sits
+    out, so that neighbours don't swap places for ever. The passes end once one of them raises the
+    modularity by less than ``tolerance``.
+    """
+    shared = baskets.join(baskets.sizes().where(F.col("size") > 1), "basket")
+    weight = F.floor(_MEMBERSHIP / (F.col("size") - 1)).alias("weight")
+    members = materialize(shared.select("basket", "item", weight), "memberships")
+    total = members.count()
+    hubs, crowds = (hot_keys(members, [key], total) for key in ("item", "basket"))
+
+    item, community, degree, own = map(F.col, ("item", "community", "degree", "own"))
+    is_own = (community == own).cast("int")
     state = RollingTable("communities")
-    nodes = state.save(nodes.withColumn("community", node))
-
-    for number in range(passes):
-        may_move = F.pmod(F.xxhash64(node, F.lit(number)), F.lit(4)) > 0
-        labels = nodes.select(node.alias("neighbour"), community)
-        offered = salted_join(arcs.where(may_move), labels, ["neighbour"], hot=hubs)
+    # Items begin in the community of their shortest basket, so that a long one holds few of them.
+    home = F.xxhash64(F.max(F.struct("weight", "basket")))
+    items = members.groupBy(item).agg(F.count("*").alias("degree"), home.alias("next"))
+    items, modularity = state.save(items), -math.inf
+
+    for number in itertools.count():
+        labels = items.select(item, degree, F.col("next").alias("own"))
+        labelled = salted_join(members, labels, ["item"], hot=hubs)
+        present = labelled.groupBy("basket", own.alias("community")).count()
         ties = (
-            offered.select(node, degree, community, "weight", F.lit(0).alias("own"))
-            .unionByName(nodes.withColumns({"weight": F.lit(0), "own": F.lit(1)}))
-            .groupBy(node, degree, community)
-            .agg(F.sum("weight").alias("tie"), F.max(own).alias("own"))
+            salted_join(labelled, present, ["basket"], hot=crowds)
+            .groupBy(item, degree, own, community)
+            .agg((F.sum((F.col("count") - is_own) * F.col("weight")) / _MEMBERSHIP).alias("tie"))
         )
-        volumes = nodes.groupBy(community).agg(F.sum(degree).alias("volume"))
-        gain = F.col("tie") - degree / total * (F.col("volume") - degree * own)
-        best = (
-            salted_join(ties, volumes, ["community"], hot=hot_keys(offered, ["community"], size))
-            .groupBy(node, degree)
-            .agg(F.max(F.struct(gain, own, community)).alias("best"))
+        volumes = labels.groupBy(own.alias("community")).agg(F.sum(degree).alias("volume"))
+        gain = F.col("tie") - degree / total * (F.col("volume") - degree * is_own)
+        may_move = F.pmod(F.xxhash64(item, F.lit(number)), F.lit(4)) > 0
+        best = F.max(F.struct(gain, is_own, community))["community"]
+        items = state.save(
+            salted_join(ties, volumes, ["community"], hot=hot_keys(present, ["community"], total))
+            .groupBy(item, degree, own)
+            .agg(
+                F.when(may_move, best).otherwise(own).alias("next"),
+                F.sum(gain * is_own / total).alias("share"),
+            )
         )
-        nodes = state.save(best.select(node, degree, "best.community"))
-    return nodes.select(node, community)
+        before, (modularity,) = modularity, items.agg(F.zeroifnull(F.sum("share"))).first()
+        if modularity - before < tolerance:
+            return items.select(item, own.alias("community"))

@@ -9,13 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import tags
-from corkboard.operators.baskets import (
-    Baskets,
-    frequent_pairs,
-    frequent_sets,
-    partner_counts,
-    weighted_links,
-)
+from corkboard.operators.baskets import Baskets, frequent_pairs, frequent_sets, partner_counts
 from corkboard.operators.graphs import (
     co_occurrence_rank,
     connected_components,
@@ -92,18 +86,14 @@ def tag_groups(pins: DataFrame) -> DataFrame:
     A community is named after its most used tag. ``community_size`` counts its tags, and
     ``category`` is the one in which they are used most. A tag that is always alone stays alone.
     """
-    # No tag holds a comma, so these names can't be mistaken for tags.
-    links = weighted_links(tag_baskets(pins), hub=F.concat(F.lit(","), "basket"))
-    labels = modularity_communities(links.withColumns({end: F.xxhash64(end) for end in "ab"}))
-
+    labels = modularity_communities(tag_baskets(pins)).withColumnRenamed("item", "tag")
     groups = _tag_uses(pins).groupingSets([["tag", "category"], ["tag"]], "tag", "category")
     counts = groups.agg(
         F.count_distinct("unique_id").alias("pin_count"),
         (F.grouping("category") == 1).alias("overall"),
-        F.xxhash64("tag").alias("node"),
     )
-    label = F.coalesce("community", "node").alias("label")
-    labelled = counts.join(labels, "node", "left").select(*counts.columns, label)
+    label = F.coalesce("community", F.xxhash64("tag")).alias("label")
+    labelled = counts.join(labels, "tag", "left").select(*counts.columns, label)
     labelled = materialize(labelled, "labelled")
 
     members = labelled.where("overall").drop("category")

@@ -11,7 +11,7 @@ from corkboard.models.categories import impute_categories
 from corkboard.models.examples import one_row_per_pin
 from corkboard.models.regressions import impute_followers, predict_download_failures
 from corkboard.models.themes import find_themes
-from corkboard.reports.networks import tag_groups
+from corkboard.reports.networks import tag_baskets, tag_groups
 from corkboard.sources.snapshot import Snapshot
 from tests.support import rows_of, served
 
@@ -114,3 +114,33 @@ def test_communities_recover_planted_groups_despite_a_tag_on_every_pin(planted):
     del found["common"]
     assert len({(tag[0], community) for tag, (community, _) in found.items()}) == 6
     assert len({community for community, _ in found.values()}) == 6
+
+
+def test_every_term_of_a_wide_theme_counts_and_a_category_may_have_many(spark):
+    shared = " ".join(f"wide{n}" for n in range(150))
+    titles = [f"{shared} faint", *[shared] * 29, "faint"] + [f"own{n % 9}" for n in range(180)]
+    pins = [{"unique_id": f"{n:03}", "category": "art", "title": t} for n, t in enumerate(titles)]
+    found = rows_of(find_themes(served(spark, pins)), "unique_id", "theme_id", "similarity")
+    assert len({theme for _, theme, _ in found}) == 10
+    assert found[30][1] == found[1][1] and found[1][2] > 0.9
+
+
+def test_pins_of_any_length_bind_their_tags_alike(spark):
+    lists = [[f"{size}-{n}" for n in range(size)] for size in (16, 17, 150)] * 2 + [["16-0", "17-0"]]
+    pins = [{"unique_id": str(n), "tag_list": ",".join(tags)} for n, tags in enumerate(lists)]
+    found = rows_of(tag_groups(served(spark, pins)), "tag", "community_size")
+    assert all(tag.startswith(f"{size}-") for tag, size in found)
+
+
+def test_communities_are_more_modular_than_the_categories(serving):
+    community = dict(rows_of(tag_groups(serving), "tag", "community"))
+    pins, volumes, inside = defaultdict(Counter), Counter(), 0.0
+    for pin, tag in rows_of(tag_baskets(serving).members):
+        pins[pin][community[tag]] += 1
+    for counts in pins.values():
+        if counts.total() > 1:
+            volumes.update(counts)
+            inside += sum(count * (count - 1) for count in counts.values()) / (counts.total() - 1)
+    total = volumes.total()
+    # Labelling each tag by its commonest category gives 0.31.
+    assert inside / total - sum((volume / total) ** 2 for volume in volumes.values()) > 0.44
