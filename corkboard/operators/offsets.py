@@ -6,6 +6,7 @@ partition share an offset, which bounds the size of a block of offsets however h
 
 from collections.abc import Mapping
 from itertools import accumulate
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from corkboard.scratch import materialize
 Positions = Mapping[int, int]
 
 MAX_PARTITIONS = 200_000
+_MAX_COMPARISONS = 64
 
 
 def collect_by_partition(per_partition: DataFrame) -> dict[int, Any]:
@@ -38,9 +40,22 @@ def positions_map(positions: Positions) -> Column:
 
 
 def is_unread(positions: Positions) -> Column:
-    """Whether a message is at or past its partition's position, or the partition has none."""
-    position = F.try_element_at(positions_map(positions), F.col("msg_partition"))
-    return F.coalesce(F.col("msg_offset") >= position, F.lit(True))
+    """Whether a message is at or past its partition's position, or the partition has none.
+
+    Plain comparisons let a scan skip row groups. Where there are too many partitions for one each,
+    those with similar positions share a comparison, and a lookup settles what gets through.
+    """
+    ordered = sorted(positions, key=positions.get)
+    size = max(1, ceil(len(ordered) / _MAX_COMPARISONS))
+    unread = F.lit(True)
+    for start in range(0, len(ordered), size):
+        listed = ", ".join(map(str, ordered[start : start + size]))
+        least = positions[ordered[start]]
+        unread &= F.expr(f"msg_partition NOT IN ({listed})") | (F.col("msg_offset") >= least)
+    if size > 1:
+        position = F.try_element_at(positions_map(positions), F.col("msg_partition"))
+        unread &= F.coalesce(F.col("msg_offset") >= position, F.lit(True))
+    return unread
 
 
 def end_positions(messages: DataFrame) -> dict[int, int]:
@@ -72,19 +87,22 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 def first_messages(messages: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` messages in order of partition, then offset.
 
-    Counts per block of offsets show where they end. Payloads beyond that block are then filtered
-    out at the scan, rather than every task putting forward ``limit`` of its own.
+    Counts per block of offsets, and the offsets in the last block, show where they end. The result
+    is a filter that reaches the scan, so the payloads are neither sorted nor brought together.
     """
-    blocks = messages.groupBy("msg_partition", integer_block("msg_offset").alias("block")).count()
-    covered = 0
-    for partition, block, count in blocks.orderBy("msg_partition", "block").limit(limit).collect():
-        covered += count
-        if covered >= limit:
-            last_offset = ((block + 1) << BLOCK_BITS) - 1
-            in_last = (F.col("msg_partition") == partition) & (F.col("msg_offset") <= last_offset)
-            messages = messages.where((F.col("msg_partition") < partition) | in_last)
+    partition, block = F.col("msg_partition"), integer_block("msg_offset")
+    blocks = messages.groupBy(partition, block.alias("block"))
+    blocks = blocks.agg(F.count("*"), F.max("msg_offset")).orderBy(partition, "block")
+    ends, wanted = {}, limit
+    for number, block_no, count, last in blocks.limit(limit).collect():
+        if count > wanted:
+            within = messages.where((partition == number) & (block == block_no))
+            first = within.select("msg_offset").orderBy("msg_offset").limit(wanted)
+            (last,) = first.agg(F.max("msg_offset")).first()
+        ends[number], wanted = last + 1, wanted - count
+        if wanted <= 0:
             break
-    return messages.orderBy(*PLACE).limit(limit)
+    return messages.where(~is_unread(ends))
 
 
 def number_messages(messages: DataFrame, counts: Mapping[int, int], first: int = 0) -> DataFrame:

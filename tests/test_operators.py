@@ -3,15 +3,17 @@
 import hashlib
 import random
 from collections import Counter, defaultdict
+from functools import reduce
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.baskets import Baskets, frequent_pairs, frequent_sets, partner_counts
 from corkboard.operators.graphs import co_occurrence_rank, connected_components
 from corkboard.operators.joins import hot_keys, salted_join
-from corkboard.operators.offsets import first_messages
+from corkboard.operators.offsets import first_messages, is_unread
 from corkboard.operators.ranking import exact_percentiles
 from corkboard.operators.running import Running, with_preceding
 from corkboard.operators.selection import number_rows
@@ -145,6 +147,21 @@ def test_a_basket_with_every_item_is_never_expanded(spark):
     assert_rows(partner_counts(baskets).groupBy("partners").count(), [(59_999, 60_000)])
 
 
+def test_partners_are_counted_without_expanding_any_of_several_huge_baskets(spark):
+    spans = {0: (0, 60_000), 1: (0, 60_000), 2: (50_000, 90_000), 3: (89_999, 90_001)}
+    parts = [spark.range(*span).withColumn("basket", F.lit(name)) for name, span in spans.items()]
+    baskets = Baskets.of(reduce(DataFrame.union, parts), "basket", "id")
+    expected = [(59_999, 50_000), (89_999, 10_000), (39_999, 29_999), (40_000, 1), (1, 1)]
+    assert_rows(partner_counts(baskets).groupBy("partners").count(), expected)
+
+
+def test_positions_are_exact_for_more_partitions_than_comparisons(spark):
+    places = [(partition, offset) for partition in range(130) for offset in range(0, 140, 7)]
+    topic = frame(spark, places, "msg_partition bigint, msg_offset bigint")
+    unread = topic.where(is_unread({partition: partition for partition in range(129)}))
+    assert_rows(unread, [(at, offset) for at, offset in places if offset >= at or at == 129])
+
+
 def test_frequent_sets_are_exact(spark, salting):
     baskets = made_up_baskets(long_ones=3)
     sets = Counter(
