@@ -10,6 +10,8 @@ from corkboard.schema import APPENDED_LAYOUT, ATTRIBUTES, PLACE, RECENCY, SERVIN
 from corkboard.scratch import materialize
 from corkboard.session import shuffle_width
 
+_RECORD = (*PLACE, "element")
+
 
 def latest_records(pins: DataFrame) -> DataFrame:
     """Each pin's latest record, whole, with ``updated_at`` and ``record_count``."""
@@ -29,15 +31,15 @@ def best_known_records(pins: DataFrame) -> DataFrame:
     return best.select(*SERVING_LAYOUT, "first_seen", "last_seen", "record_count")
 
 
-def _runs_within_slices(messages: DataFrame) -> DataFrame:
-    """Each pin's runs of equal records, within equally full slices of the topic's timeline."""
-    slices = shuffle_width(messages.sparkSession)
-    in_slices = messages.repartitionByRange(slices, "msg_ts", *PLACE)
-    pins = identified_pins(in_slices).withColumn("slice", F.spark_partition_id())
+def _runs_within_slices(records: DataFrame) -> DataFrame:
+    """Each pin's runs of one ``state``, within equally full slices of the topic's timeline."""
+    slices = shuffle_width(records.sparkSession)
+    in_slices = records.select("unique_id", *RECENCY, "state").repartitionByRange(slices, *RECENCY)
+    pins = in_slices.withColumn("slice", F.spark_partition_id())
 
     stretch = Window.partitionBy("unique_id", "slice").orderBy(*RECENCY)
     whole_stretch = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    state = F.struct(*ATTRIBUTES)
+    state = F.col("state")
     numbered = pins.withColumns(
         {
             "is_repeat": state.eqNullSafe(F.lag(state).over(stretch)),
@@ -53,21 +55,18 @@ def _runs_within_slices(messages: DataFrame) -> DataFrame:
         F.col("msg_ts").alias("valid_from"),
         F.lead("msg_ts").over(stretch).alias("valid_to"),
         (next_position - F.col("position")).alias("record_count"),
-        *ATTRIBUTES,
+        state,
+        F.struct(*_RECORD).alias("first_record"),
     )
 
 
 def _seams(runs: DataFrame) -> DataFrame:
     """Per pin and slice, what to add to a run's number and when the next slice's records begin."""
-    stretches = (
-        runs.withColumn("state", fingerprint(ATTRIBUTES))
-        .groupBy("unique_id", "slice")
-        .agg(
-            F.count("*").alias("runs"),
-            F.min("valid_from").alias("begins"),
-            F.min_by("state", "run_no").alias("first_state"),
-            F.max_by("state", "run_no").alias("last_state"),
-        )
+    stretches = runs.groupBy("unique_id", "slice").agg(
+        F.count("*").alias("runs"),
+        F.min("valid_from").alias("begins"),
+        F.min_by("state", "run_no").alias("first_state"),
+        F.max_by("state", "run_no").alias("last_state"),
     )
     timeline = Window.partitionBy("unique_id").orderBy("slice")
     goes_on = F.col("first_state").eqNullSafe(F.lag("last_state").over(timeline))
@@ -85,16 +84,23 @@ def version_history(messages: DataFrame) -> DataFrame:
 
     A version lasts until a record differs from the one before. One pin may have a third of all
     messages, so no window runs over a whole pin: versions are found within slices of the timeline
-    and then joined up across the seams, of which a pin has at most one per slice.
+    and then joined up across the seams, of which a pin has at most one per slice. All that works on
+    fingerprints; the fields cross one shuffle, to meet the version that their record begins.
     """
-    runs = materialize(_runs_within_slices(messages), "runs")
+    records = identified_pins(messages).withColumn("state", fingerprint(ATTRIBUTES))
+    records = materialize(records, "records")
+    runs = materialize(_runs_within_slices(records), "runs")
     pieces = runs.join(_seams(runs), ["unique_id", "slice"])
     version_no = (F.col("run_no") + F.col("shift")).alias("version_no")
-    versions = pieces.groupBy("unique_id", version_no, *ATTRIBUTES).agg(
+    versions = pieces.groupBy("unique_id", version_no).agg(
         F.min("valid_from").alias("valid_from"),
         F.max_by(F.coalesce("valid_to", "next_begins"), "slice").alias("valid_to"),
         F.sum("record_count").alias("record_count"),
+        F.min_by("first_record", "slice").alias("first_record"),
     )
-    return versions.select(
-        "unique_id", "version_no", "valid_from", "valid_to", "record_count", *ATTRIBUTES
+    fields = records.select(*_RECORD, *ATTRIBUTES)
+    return (
+        versions.select("*", "first_record.*")
+        .join(fields, list(_RECORD))
+        .select("unique_id", "version_no", "valid_from", "valid_to", "record_count", *ATTRIBUTES)
     )
