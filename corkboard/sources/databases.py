@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import pairwise
+from operator import itemgetter
 from typing import Any
 from uuid import uuid4
 
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 from corkboard.scratch import RollingTable
 
+DEFAULT_CONNECTIONS = 16
+
 
 class JdbcTable:
     """A table behind JDBC, such as one in PostgreSQL or MySQL.
@@ -19,7 +23,8 @@ class JdbcTable:
     With ``split_by``, an integer column, the table is read over several ``connections`` at once.
 
     Tasks commit one by one, so writing straight to the table would leave a part of a failed load
-    in it. They fill a staging table instead, and one transaction moves the rows over.
+    in it. They fill a staging table instead, and one transaction moves the rows over. With
+    ``direct``, appends skip that: each row is written once, but a retry may repeat it.
     """
 
     def __init__(
@@ -29,13 +34,15 @@ class JdbcTable:
         table: str,
         options: Mapping[str, str] | None = None,
         split_by: str | None = None,
-        connections: int = 16,
+        connections: int = DEFAULT_CONNECTIONS,
+        direct: bool = False,
     ) -> None:
         self.spark = spark
         self.url = url
         self.table = table
         self.split_by = split_by
         self.connections = connections
+        self.direct = direct
         self._options = {"fetchsize": "10000", "batchsize": "10000", **(options or {})}
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
         self._computed = RollingTable("jdbc")
@@ -56,13 +63,42 @@ class JdbcTable:
         return True
 
     def read(self) -> DataFrame:
-        """All rows. Remainders divide them evenly where one outlier would spoil ranges."""
+        """All rows, divided into ranges that an index on ``split_by`` can serve."""
         if self.split_by is None:
             return self._load(self.table)
         column = self._dialect.quoteIdentifier(self.split_by)
-        remainder = f"ABS(MOD(COALESCE({column}, 0), {self.connections}))"
-        shares = [f"{remainder} = {number}" for number in range(self.connections)]
-        return self._load(self.table, shares)
+        if not (cuts := self._cuts(column)):
+            return self._load(self.table)
+        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        outer = [f"{column} IS NULL", f"{column} < {cuts[0]}", f"{column} >= {cuts[-1]}"]
+        return self._load(self.table, inner + outer)
+
+    def _cuts(self, column: str) -> list[int]:
+        """Values that divide the rows about evenly, even if a few of them lie far out.
+
+        The fullest range is halved again and again, and each half shrinks to the values it holds.
+        """
+        summary = f"SELECT COUNT({column}), MIN({column}), MAX({column}) FROM {self.table}"
+        with self._transaction() as connection:
+
+            def measure(condition: str) -> tuple[int, ...]:
+                result = _execute(connection, f"{summary} WHERE {column} {condition}").getResultSet()
+                result.next()
+                return tuple(result.getLong(place) for place in (1, 2, 3))
+
+            ranges = [measure("IS NOT NULL")]
+            share = ranges[0][0] / self.connections
+            while crowded := [one for one in ranges if one[0] > share and one[1] < one[2]]:
+                _, low, high = fullest = max(crowded)
+                ranges.remove(fullest)
+                halves = (low, (low + high) // 2), ((low + high) // 2 + 1, high)
+                ranges += [measure(f"BETWEEN {first} AND {last}") for first, last in halves]
+        cuts, before = [], 0
+        for count, low, _ in sorted(ranges, key=itemgetter(1)):
+            if before and before + count / 2 > share * (len(cuts) + 1):
+                cuts.append(low)
+            before += count
+        return cuts
 
     def replace(self, rows: DataFrame) -> None:
         """Exchange the table's rows in one transaction, creating the table if need be."""
@@ -72,6 +108,9 @@ class JdbcTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add ``rows`` in one transaction, which also notes ``label`` in ``<table>_labels``."""
+        if self.direct:
+            self._save(rows, self.table, "append")
+            return True
         if label and self._has(label):
             return False
         with self._staged(rows) as copy, self._transaction() as connection:
