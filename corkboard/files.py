@@ -4,16 +4,13 @@ import json
 from collections.abc import Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # How much of a backlog one micro-batch takes on, so that a failure repeats only that much.
 BYTES_PER_BATCH = 64 * 2**30
 
-# Spark gives a task at least this much of a file, which as compressed JSON is seconds of parsing.
-_SMALLEST_SPLIT = 4 * 2**20
-_BYTES_WORTH_A_TASK = 128 * 2**10
-
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
@@ -53,30 +50,45 @@ def stream_parquet(
     return reader.parquet(pattern)
 
 
-def spread_if_small(rows: DataFrame, path: str, by: str) -> DataFrame:
-    """Deal the rows of ``path`` out to more tasks if it is too small for the scan to use the cores.
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of no bytes under a folder or glob, as URL-encoded ``file`` and ``written_at``.
 
-    Anything larger than a few megabytes per core is returned as it is.
+    Spark's scans list such files but give no row for them. Tasks take the difference, without
+    opening a file, and only the empty ones are then asked for their times.
     """
-    file_system, location = locate(rows.sparkSession, path)
-    size = file_system.getContentSummary(location).getLength()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, by) if tasks > 2 * (1 + size // _SMALLEST_SPLIT) else rows
-
-
-def read_marker(spark: SparkSession, path: str) -> Any:
-    """The value in a marker file, or None if there is no such file."""
+    scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    jvm = spark._jvm
+    # As one string, the listing takes one call to the JVM rather than one for each file.
+    listing = jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles())
+    paths = pa.array(filter(None, listing.replace(":///", ":/").split(" ")), pa.string())
+    listed = spark.createDataFrame(pa.table({"file": paths}))
+    names, times = [], []
+    for (name,) in listed.exceptAll(scan.select("_metadata.file_path")).toLocalIterator():
+        location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location)
+        if status.getLen():
+            raise OSError(f"{name} changed while its folder was being read")
+        names.append(name)
+        times.append(status.getModificationTime() * 1000)
+    columns = pa.array(names, pa.string()), pa.array(times, pa.timestamp("us", "UTC"))
+    return spark.createDataFrame(pa.table(columns, ["file", "written_at"]))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return None
     source = file_system.open(location)
     try:
-        return json.loads(bytes(source.readAllBytes()))
+        return bytes(source.readAllBytes())
     finally:
         source.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> Any:
+    """The value in a marker file, or None if there is no such file."""
+    return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+
+
 def write_marker(spark: SparkSession, path: str, value: Any) -> None:
     """Store ``value`` as JSON in a new file that appears either whole or not at all."""
     file_system, location = locate(spark, path)
@@ -96,30 +108,67 @@ class Series:
     This is how every store here survives a failed write: nothing is changed or removed, each
     attempt gets a subfolder of its own, and readers pass over those that were never finished.
     There must be one writer at a time.
+
+    Each attempt first claims its number in ``_claimed``. One look at the next claim thus tells
+    whether the last listing still holds, and a running stream never lists the folder again.
     """
 
     _DIGITS = 10
 
     def __init__(self, spark: SparkSession, path: str, marker: str) -> None:
+        file_system, location = locate(spark, path)
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = file_system.makeQualified(location).toString()
         self.marker = marker
+        self._next: int | None = None
+        self._folders: list[str] = []
+        self._by_suffix: dict[str, list[str]] = {}
+        self._finished: set[str] = set()
+
+    @classmethod
+    def number_of(cls, folder: str) -> int:
+        """The number of a subfolder."""
+        return int(folder.rpartition("/")[2][: cls._DIGITS])
+
+    def _claim(self) -> str:
+        return f"{self.path}/_claimed/{self._next}"
+
+    def _remember(self, folder: str) -> None:
+        self._folders.append(folder)
+        self._by_suffix.setdefault(folder.rpartition("/")[2][self._DIGITS :], []).append(folder)
+        self._next = self.number_of(folder) + 1
+
+    def _catch_up(self) -> None:
+        if self._next is not None and not exists(self.spark, self._claim()):
+            return
+        self._next, self._folders, self._by_suffix = 0, [], {}
+        for folder in sorted(last_first(self.spark, f"{self.path}/{'[0-9]' * self._DIGITS}*")):
+            self._remember(folder)
+        while exists(self.spark, self._claim()):
+            self._next += 1
 
     def attempted(self, suffix: str = "") -> Iterator[str]:
-        """The subfolders whose names end in ``suffix``, finished or not, newest first."""
-        return last_first(self.spark, f"{self.path}/{'[0-9]' * self._DIGITS}*{suffix}")
+        """All subfolders, or those with ``suffix`` behind their number, newest first."""
+        self._catch_up()
+        return reversed(self._by_suffix.get(suffix, []) if suffix else self._folders)
+
+    def is_finished(self, folder: str) -> bool:
+        """Whether a subfolder counts."""
+        if folder not in self._finished and exists(self.spark, f"{folder}/{self.marker}"):
+            self._finished.add(folder)
+        return folder in self._finished
 
     def finished(self, suffix: str = "") -> Iterator[str]:
-        """The finished subfolders whose names end in ``suffix``, newest first."""
-        for folder in self.attempted(suffix):
-            if exists(self.spark, f"{folder}/{self.marker}"):
-                yield folder
+        """Those of the :meth:`attempted` subfolders that count."""
+        return filter(self.is_finished, self.attempted(suffix))
 
     def unused(self, suffix: str = "") -> str:
-        """The subfolder for the next attempt."""
-        last = next(self.attempted(), None)
-        number = int(last.rpartition("/")[2][: self._DIGITS]) + 1 if last else 0
-        return f"{self.path}/{number:0{self._DIGITS}d}{suffix}"
+        """Claim the subfolder for the next attempt."""
+        self._catch_up()
+        file_system, claim = locate(self.spark, self._claim())
+        file_system.create(claim, False).close()
+        self._remember(f"{self.path}/{self._next:0{self._DIGITS}d}{suffix}")
+        return self._folders[-1]
 
     def finish(self, folder: str, note: Any) -> None:
         """Make a subfolder count, and leave ``note`` in its marker."""

@@ -7,16 +7,14 @@ from pyspark.sql.types import VariantType
 from corkboard.functions.json_text import is_json, one_line, opening, payload_text
 from corkboard.functions.times import utc_date
 from corkboard.operators.decoding import dead_letters
-from corkboard.operators.offsets import collect_by_partition, first_messages, number_messages
-from corkboard.operators.parsing import with_computed, with_records
-from corkboard.schema import (
-    DOCUMENT_SCHEMA,
-    DRAINED_SCHEMA,
-    MANIFEST_SCHEMA,
-    MESSAGE_SCHEMA,
-    PLACE,
-    record_schema,
+from corkboard.operators.offsets import (
+    collect_by_partition,
+    first_messages,
+    is_unread,
+    number_messages,
 )
+from corkboard.operators.parsing import with_computed, with_records
+from corkboard.schema import DOCUMENT_SCHEMA, DRAINED_SCHEMA, MESSAGE_SCHEMA, PLACE, record_schema
 from corkboard.scratch import cached
 from corkboard.sources.archive import Archive, checksum, object_key
 from corkboard.sources.consumers import ConsumerGroup, Run, RunLog
@@ -46,14 +44,13 @@ def _examined(messages: DataFrame) -> DataFrame:
     parsed = with_computed(parsed, "kept", F.isnotnull("records") | is_json(F.col("text")))
     unique_id = F.get("records", 0)["unique_id"]
     names_pin = (opening(F.col("text")) == "{") & (F.schema_of_variant(unique_id) == "STRING")
-    examined = parsed.select(
+    return parsed.select(
         *PLACE,
         "kept",
         F.when(names_pin, unique_id.cast("string")).alias("unique_id"),
         F.when(F.col("kept"), one_line(F.col("text"))).alias("body"),
         F.when(~F.col("kept"), F.struct(*MESSAGE_SCHEMA.names)).alias("reject"),
     )
-    return examined.withColumn("checksum", checksum(F.col("body")))
 
 
 def archive_topic(
@@ -67,7 +64,7 @@ def archive_topic(
 
     A payload that is one JSON value in UTF-8 becomes a document; the rest go to the archive's
     rejects. Numbers go on from the archive's last run, and are at least ``first_seq``. The topic
-    is read and parsed once, and only the narrow manifest is shuffled to be numbered.
+    is read and parsed once, and one shuffle by blocks of offsets puts the documents in order.
     """
     attempt = archive.begin(group, first_seq)
     unread = topic.read(attempt.bookmark.positions)
@@ -76,12 +73,14 @@ def archive_topic(
         ends, counts = _progress(examined, F.col("kept"))
         if not ends:
             return None
-        kept = examined.where("kept")
-        kept.select("body").write.options(**archive.options).text(f"{attempt.folder}/documents")
-        manifest = number_messages(kept, counts, attempt.first_seq)
-        manifest = manifest.withColumn("object_key", object_key(F.col("seq")))
-        manifest.select(*MANIFEST_SCHEMA.names).write.parquet(f"{attempt.folder}/manifest")
-        rejects = examined.where(~F.col("kept")).select("reject.*")
+        # A lost block of the cache is read again, by when a live topic may have grown.
+        settled = examined.where(~is_unread(ends))
+        kept = settled.where("kept").drop("reject")
+        entries = number_messages(kept, counts, attempt.first_seq).withColumns(
+            {"object_key": object_key(F.col("seq")), "checksum": checksum(F.col("body"))}
+        )
+        archive.store(entries, attempt.folder)
+        rejects = settled.where(~F.col("kept")).select("reject.*")
         rejects.write.parquet(f"{attempt.folder}/rejects")
     return attempt.finish(ends, sum(counts.values()))
 

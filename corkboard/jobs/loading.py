@@ -26,11 +26,11 @@ from corkboard.sources.tables import DailyTable, Table
 
 
 def show(rows: DataFrame, count: int = 20) -> None:
-    """Print the schema and the first rows to standard error, where a job's log goes."""
+    """Print the schema and the first rows, uncut, to standard error, where a job's log goes."""
     with redirect_stdout(sys.stderr):
         rows.printSchema()
         if count:
-            rows.show(count)
+            rows.show(count, truncate=False, vertical=True)
 
 
 def _replace_both(rows: DataFrame, target: Table, quarantine: Table) -> None:

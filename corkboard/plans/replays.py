@@ -4,18 +4,19 @@ They show, on real data, that saved progress and state carry a job from one run
 """
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.functions.numbers import floor_div
+from corkboard import files
+from corkboard.functions.times import DAY, period_number
 from corkboard.operators.offsets import is_unread, middle_positions
 from corkboard.plans.staging import new_runner, new_table
 from corkboard.schema import APPENDED_LAYOUT
 from corkboard.scratch import scratch_path
-from corkboard.sources.archive import JsonFolder
+from corkboard.sources.archive import JsonLinesFolder
 from corkboard.sources.snapshot import Snapshot
 from corkboard.sources.tables import Table
 from corkboard.sources.topics import FolderTopic
@@ -52,8 +53,8 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     The first sitting writes its batch but never records it as done, so the second delivers it
     again. The result is the streaming job's table, with the ``sitting`` that wrote each row.
     """
-    export = Snapshot(spark, data_dir).topic
-    messages, in_second_half = export.read(), is_unread(middle_positions(export.scan()))
+    messages = Snapshot(spark, data_dir).messages()
+    in_second_half = is_unread(middle_positions(messages))
     topic, target, runner = _topic(spark), new_table(spark, "appended"), new_runner(spark)
 
     topic.mirror(messages.where(~in_second_half))
@@ -72,7 +73,7 @@ def stream_archive_files_clean(
 ) -> DataFrame:
     """Clean a growing archive folder in two scheduled runs; ``run_no`` says which added a row."""
     documents = Snapshot(spark, data_dir).documents()
-    folder = JsonFolder(spark, scratch_path(spark, "documents"))
+    folder = JsonLinesFolder(spark, scratch_path(spark, "documents"))
     target, runner = new_table(spark, "appended"), new_runner(spark)
     is_early = F.col("written_at") < first_run_at
     for run_no, is_new in enumerate((is_early, ~is_early), start=1):
@@ -81,16 +82,24 @@ def stream_archive_files_clean(
     return target.read()
 
 
-def stream_dedupe_with_expiry(
-    spark: SparkSession, data_dir: str, instalments: int = 3
-) -> DataFrame:
-    """Deduplicate the topic in time order with a memory of one day; count each row's ``copies``."""
-    export, sent = Snapshot(spark, data_dir).topic, F.unix_micros("msg_ts")
-    first, last = export.scan().agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
-    instalment = floor_div(sent - first, (last - first) // instalments + 1)
+def in_time_order(messages: DataFrame, span: timedelta) -> FolderTopic:
+    """A topic that delivers the messages in slices of ``span``, about one slice to a batch."""
+    spark, path = messages.sparkSession, scratch_path(messages.sparkSession, "slices")
+    sliced = messages.withColumn("slice", period_number(F.col("msg_ts"), span))
+    sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(path)
+    folders = list(files.last_first(spark, f"{path}/slice=*"))
+    file_system, location = files.locate(spark, path)
+    mean_bytes = file_system.getContentSummary(location).getLength() // max(len(folders), 1)
 
-    topic, target, runner = _topic(spark), new_table(spark, "appended"), new_runner(spark)
-    for number in range(instalments):
-        topic.mirror(export.read().where(instalment == number))
-        clean_topic_with_expiry(topic, target, runner)
+    topic = FolderTopic(spark, scratch_path(spark, "topic"), batch_bytes=mean_bytes)
+    for folder in sorted(folders, key=lambda name: int(name.rpartition("=")[2])) or [path]:
+        topic.mirror(spark.read.schema(messages.schema).parquet(folder))
+    return topic
+
+
+def stream_dedupe_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate the topic in time order with a memory of one day; count each row's ``copies``."""
+    topic = in_time_order(Snapshot(spark, data_dir).messages(), DAY)
+    target = new_table(spark, "appended")
+    clean_topic_with_expiry(topic, target, new_runner(spark), DAY)
     return target.read().groupBy(*APPENDED_LAYOUT).agg(F.count("*").alias("copies"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from corkboard.scratch import scratch_path
-from corkboard.sources.archive import Archive, JsonFolder
+from corkboard.sources.archive import Archive, JsonLinesFolder
 from corkboard.sources.snapshot import Snapshot
 from corkboard.sources.tables import KeyedTable, ParquetTable
 from corkboard.sources.topics import FolderTopic
@@ -44,8 +44,8 @@ def new_runner(spark: SparkSession) -> Runner:
     return Runner(scratch_path(spark, "checkpoint"))
 
 
-def archive_folder(snapshot: Snapshot) -> JsonFolder:
-    """The exported archive, restored to a folder of JSON files."""
-    folder = JsonFolder(snapshot.spark, scratch_path(snapshot.spark, "documents"))
+def archive_folder(snapshot: Snapshot) -> JsonLinesFolder:
+    """The exported archive, restored to a folder of JSON Lines files."""
+    folder = JsonLinesFolder(snapshot.spark, scratch_path(snapshot.spark, "documents"))
     folder.add(snapshot.documents())
     return folder

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from corkboard.operators.offsets import positions_at_time
 from corkboard.plans.ingest import published_records
 from corkboard.plans.staging import new_keyed_table, new_runner, new_table, new_topic, table_copy
+from corkboard.scratch import scratch_path
 from corkboard.sources.snapshot import Snapshot
+from corkboard.sources.tables import DailyTable
 from corkboard.streaming import aggregates
 from corkboard.streaming.cleaning import clean_topic, route_requests
 from corkboard.streaming.lookups import mark_against_serving, track_unpublished
@@ -45,7 +47,7 @@ def stream_start_at_latest(
     """The streaming job, begun at the offsets that were latest at a time, on the existing table."""
     snapshot = Snapshot(spark, data_dir)
     target = table_copy(snapshot.appended(), "appended")
-    start = positions_at_time(snapshot.topic.scan(), F.lit(started_at))
+    start = positions_at_time(snapshot.messages(), F.lit(started_at))
     clean_topic(snapshot.topic, target, new_runner(spark), start)
     return target.read()
 
@@ -94,6 +96,7 @@ def stream_match_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unpublished_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted posts whose pin didn't appear on the topic within a minute."""
-    snapshot, target = Snapshot(spark, data_dir), new_table(spark, "unpublished")
+    snapshot = Snapshot(spark, data_dir)
+    target = DailyTable(spark, scratch_path(spark, "unpublished"))
     track_unpublished(snapshot.request_stream(), snapshot.topic, target, new_runner(spark))
-    return target.read()
+    return target.read().drop("load_date")

@@ -8,7 +8,9 @@ a path that ends in ``.parquet``           an export, which is only read
 any other path                             a folder that this library writes
 =========================================  ===============================================
 
-Credentials don't belong in an address. They come with the ``options`` for each kind of store.
+Credentials don't belong in an address. They come with the ``options`` for each kind of store:
+``jdbc``, ``cassandra``, ``kafka`` and, for file systems and object stores, ``hadoop``. Besides
+Spark's own, ``jdbc`` takes ``connections`` and ``direct``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,8 +19,9 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corkboard.sources.archive import Archive, Documents, JsonFolder, read_objects
-from corkboard.sources.databases import CassandraTable, JdbcTable
+from corkboard.schema import DOCUMENT_SCHEMA
+from corkboard.sources.archive import Archive, Documents, JsonFolder, JsonLinesFolder, read_objects
+from corkboard.sources.databases import DEFAULT_CONNECTIONS, CassandraTable, JdbcTable
 from corkboard.sources.snapshot import export_name
 from corkboard.sources.tables import DailyTable, KeyedTable, ParquetTable, Table
 from corkboard.sources.topics import ExportedTopic, FolderTopic, KafkaTopic, Topic
@@ -30,11 +33,15 @@ def _is_export(address: str) -> bool:
 
 @dataclass(frozen=True)
 class Stores:
-    """Opens stores, with connector ``options`` under ``jdbc``, ``cassandra`` and ``kafka``."""
+    """Opens stores with their ``options``. Those for ``hadoop`` then hold for the whole session."""
 
     spark: SparkSession
     options: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        for name, value in self.options.get("hadoop", {}).items():
+            self.spark._jsc.hadoopConfiguration().set(name, str(value))
+
     def table(self, address: str, key: Sequence[str] = ()) -> Table:
         """A table to write to. ``key`` is the primary key for a table in a new folder."""
         if address.startswith("jdbc:"):
@@ -44,7 +51,10 @@ class Stores:
             if key:
                 raise ValueError("a JDBC table can't be updated by key")
             table, _, split_by = target.partition(":")
-            return JdbcTable(self.spark, url, table, self.options.get("jdbc"), split_by or None)
+            options = {name: str(value) for name, value in self.options.get("jdbc", {}).items()}
+            connections = int(options.pop("connections", DEFAULT_CONNECTIONS))
+            direct = options.pop("direct", "false").lower() == "true"
+            return JdbcTable(self.spark, url, table, options, split_by or None, connections, direct)
         if address.startswith("cassandra://"):
             parts = urlsplit(address)
             keyspace, table = parts.path.strip("/").split("/")
@@ -80,10 +90,15 @@ class Stores:
         return (ExportedTopic if _is_export(address) else FolderTopic)(self.spark, address)
 
     def objects(self, address: str) -> DataFrame:
-        """One-document files with their keys and times, from their folder or from an export."""
-        return self.rows(address) if _is_export(address) else read_objects(self.spark, address)
+        """Documents with their keys and times: from an archive, an export, or one file each."""
+        if _is_export(address):
+            return self.rows(address)
+        if (archive := Archive(self.spark, address)).last_run():
+            return archive.entries().select(*DOCUMENT_SCHEMA.names)
+        return read_objects(self.spark, address)
 
-    def documents(self, address: str, whole_files: bool = False) -> Documents:
+    def documents(self, address: str, lines: bool = False) -> Documents:
         """An archive that the archive job wrote, or else any folder or glob of JSON files."""
-        archive = Archive(self.spark, address)
-        return archive if archive.last_run() else JsonFolder(self.spark, address, whole_files)
+        if (archive := Archive(self.spark, address)).last_run():
+            return archive
+        return (JsonLinesFolder if lines else JsonFolder)(self.spark, address)

@@ -5,22 +5,37 @@ Documents are read as text, one per row in ``body``. Applying the pin schema aft
 """
 
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem, S3FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard import files
 from corkboard.functions.json_text import one_line
-from corkboard.operators.joins import salted_join
 from corkboard.schema import MANIFEST_SCHEMA, MESSAGE_SCHEMA
+from corkboard.session import is_local
 from corkboard.sources.consumers import RunLog
 
 # An archived document is known as api_data/<n>.json.
 KEY_PREFIX = "api_data/"
 KEY_SUFFIX = ".json"
 
+# Quotes within JSON strings are escaped, so this first occurs in a line where its payload begins.
+_DOCUMENT_KEY = ',"document":'
+_WRITES_IN_FLIGHT = 16
+
+# Arrow's options for S3, and the Hadoop settings that mean the same.
+_S3_SETTINGS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
+
 
 class Documents(Protocol):
     """A store of JSON documents, which it hands out as ``file`` and ``body``."""
@@ -45,51 +60,82 @@ def first_free_number(inventory: DataFrame) -> int:
 
 
 def checksum(body: Column) -> Column:
-    """The SHA-256 by which a manifest names a document."""
+    """The SHA-256 by which an altered document is noticed."""
     return F.unhex(F.sha2(body, 256))
 
 
 def read_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under a folder: its ``object_key`` within it, ``written_at`` and ``body``.
-
-    Spark's file sources pass over files of no bytes.
-    """
+    """Every file under a folder, empty ones too: its ``object_key``, ``written_at`` and ``body``."""
     (root,) = files.last_first(spark, files.as_pattern(spark, folder))
-    objects = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    return objects.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
+    filled = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    objects = filled.select(
+        F.col("_metadata.file_path").alias("file"),
         F.col("modificationTime").alias("written_at"),
         F.col("content").cast("string").alias("body"),
-    )
+    ).union(files.empty_files(spark, root).withColumn("body", F.lit("")))
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    key = F.substr(path, F.lit(len(root) + 2))
+    return objects.select(key.alias("object_key"), "written_at", "body")
+
+
+def arrow_location(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
+    """A folder as Arrow addresses it, with the session's credentials if it is in S3."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    if folder.startswith("s3a://"):
+        options = {name: hadoop.get(setting) for name, setting in _S3_SETTINGS.items()}
+        return S3FileSystem(**options), folder.removeprefix("s3a://").rstrip("/")
+    file_system, location = files.locate(spark, folder)
+    uri = file_system.makeQualified(location).toUri().toASCIIString()
+    if uri.startswith("file:") and not is_local(spark):
+        raise ValueError(f"{folder} would be a different folder on each executor")
+    return FileSystem.from_uri(uri)
 
 
 def write_objects(documents: DataFrame, folder: str) -> None:
     """Write each ``body`` to a file named by its ``object_key``, under a folder that must be new.
 
     This is for readers that expect one file per document. Spark can't name its files, so the tasks
-    write them through Arrow, which needs its own access to the store. A retried task writes the
-    same files again.
+    write them through Arrow, several at a time. A retried task writes the same files again.
     """
     spark = documents.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    file_system, location = files.locate(spark, folder)
-    uri = file_system.makeQualified(location).toUri().toASCIIString().replace("s3a:", "s3:", 1)
+    store, root = arrow_location(spark, folder)
+    store.create_dir(root)
 
-    def write(rows: Iterator[Row]) -> None:
-        store, root = FileSystem.from_uri(uri)
-        made = set()
-        for key, body in rows:
-            if {"", ".", ".."} & set(key.split("/")):
-                raise ValueError(f"{key!r} doesn't name a file within the folder")
-            parent = f"{root}/{key}".rpartition("/")[0]
-            if parent not in made:
-                store.create_dir(parent)
-                made.add(parent)
-            with store.open_output_stream(f"{root}/{key}", compression=None) as file:
-                file.write(body)
+    def put(key: str, body: bytes) -> None:
+        with store.open_output_stream(f"{root}/{key}", compression=None) as file:
+            file.write(body)
 
-    documents.select("object_key", F.col("body").cast("binary")).foreachPartition(write)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(_WRITES_IN_FLIGHT) as pool:
+            for batch in batches:
+                keys, bodies = (column.to_pylist() for column in batch.columns)
+                if stray := [key for key in keys if {"", ".", ".."} & set(key.split("/"))]:
+                    raise ValueError(f"{stray[0]!r} doesn't name a file within the folder")
+                for parent in {f"{root}/{key}".rpartition("/")[0] for key in keys}:
+                    store.create_dir(parent)
+                yield pa.record_batch({"files": [len(list(pool.map(put, keys, bodies)))]})
+
+    encoded = documents.select("object_key", F.col("body").cast("binary"))
+    encoded.mapInArrow(write, "files long").write.format("noop").mode("append").save()
+
+
+class ObjectCopy:
+    """Documents whose replacement is written to a new ``folder``, one file each."""
+
+    def __init__(self, documents: DataFrame, folder: str) -> None:
+        self._documents = documents
+        self.folder = folder
+
+    def read(self) -> DataFrame:
+        """The given documents, or the folder's once they are replaced."""
+        return self._documents
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write the new folder. The old files stay, for whoever retires them."""
+        write_objects(rows, self.folder)
+        self._documents = read_objects(rows.sparkSession, self.folder)
 
 
 def _as_documents(text: DataFrame) -> DataFrame:
@@ -97,40 +143,53 @@ def _as_documents(text: DataFrame) -> DataFrame:
 
 
 class JsonFolder:
-    """JSON files under a folder or glob, with one document per line.
+    """JSON files under a folder or glob. Each is one document, however many lines it has."""
 
-    A file with a single one-line document is such a file too. With ``whole_files``, each file is
-    one document however many lines it has.
-    """
+    _WHOLE_FILES = True
 
-    def __init__(self, spark: SparkSession, path: str, whole_files: bool = False) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.whole_files = whole_files
 
     def read(self) -> DataFrame:
         """The documents that are there now."""
-        text = self.spark.read.text(self.path, self.whole_files, recursiveFileLookup=True)
-        return _as_documents(text)
+        text = self.spark.read.text(self.path, self._WHOLE_FILES, recursiveFileLookup=True)
+        if not self._WHOLE_FILES:
+            return _as_documents(text)
+        empty = files.empty_files(self.spark, self.path)
+        return _as_documents(text).union(empty.select("file", F.lit("")))
 
     def stream(self) -> DataFrame:
-        """The documents as a stream that picks up new files."""
+        """The documents as a stream that picks up new files, other than empty ones."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", files.BYTES_PER_BATCH)
-        return _as_documents(reader.text(self.path, self.whole_files, recursiveFileLookup=True))
+        return _as_documents(reader.text(self.path, self._WHOLE_FILES, recursiveFileLookup=True))
+
+
+class JsonLinesFolder(JsonFolder):
+    """Files under a folder or glob that hold one document per line."""
+
+    _WHOLE_FILES = False
 
     def add(self, documents: DataFrame) -> None:
         """Write each ``body``, broken or not, as a line of a new file."""
-        if self.whole_files:
-            raise ValueError("documents are written many to a file")
         documents.select(one_line(F.col("body"))).write.mode("append").text(self.path)
 
 
+def _opened(lines: DataFrame) -> DataFrame:
+    """Part each archived line in ``body`` into the JSON of its ``entry`` and the payload."""
+    head = F.substring_index("body", _DOCUMENT_KEY, 1)
+    data, start = F.col("body").cast("binary"), F.octet_length(head) + len(_DOCUMENT_KEY) + 1
+    body = F.substr(data, start, F.length(data) - start).cast("string")
+    return lines.withColumns({"entry": F.concat(head, F.lit("}")), "body": body})
+
+
 class Archive(RunLog):
     """What the archive job writes. Each run leaves three folders.
 
-    ``documents`` holds the payloads as JSON Lines, uncleaned. ``manifest`` gives each its key, its
-    place in the topic, its pin and its checksum. ``rejects`` holds the messages that weren't JSON.
-    ``options`` are for writing the documents, such as ``compression`` or ``maxRecordsPerFile``.
+    ``documents`` holds JSON Lines: each message's key, place in the topic, pin and checksum, and
+    under ``document`` its payload, uncleaned. ``manifest`` is the same without the payloads, as
+    Parquet. ``rejects`` holds the messages that weren't JSON. ``options`` are for writing the
+    documents, such as ``compression`` or ``maxRecordsPerFile``.
     """
 
     def __init__(
@@ -139,13 +198,29 @@ class Archive(RunLog):
         super().__init__(spark, path)
         self.options = dict(options or {})
 
+    def store(self, entries: DataFrame, run_folder: str) -> None:
+        """Write a run's documents, and its manifest from what those files then hold."""
+        entry = F.to_json(F.struct(*MANIFEST_SCHEMA.names))
+        head = F.left(entry, F.length(entry) - 1)
+        lines = entries.select(F.concat(head, F.lit(_DOCUMENT_KEY), "body", F.lit("}")))
+        lines.write.options(**self.options).text(f"{run_folder}/documents")
+        written = self._entries([f"{run_folder}/documents"])
+        written.drop("body").write.parquet(f"{run_folder}/manifest")
+
+    def _entries(self, folders: list[str]) -> DataFrame:
+        written_at = F.col("_metadata.file_modification_time").alias("written_at")
+        lines = self.spark.read.text(folders).select(written_at, F.col("value").alias("body"))
+        entry = F.inline(F.array(F.from_json("entry", MANIFEST_SCHEMA)))
+        return _opened(lines).select(entry, "written_at", "body")
+
     def read(self) -> DataFrame:
         """The documents of all finished runs."""
-        return _as_documents(self.spark.read.text(self.outputs("documents")))
+        return _opened(_as_documents(self.spark.read.text(self.outputs("documents")))).drop("entry")
 
     def stream(self) -> DataFrame:
         """The documents as they are written. Those of a failed run come again with its retry."""
-        return JsonFolder(self.spark, f"{self.path}/*/documents").stream()
+        lines = JsonLinesFolder(self.spark, f"{self.path}/*/documents").stream()
+        return _opened(lines).drop("entry")
 
     def manifest(self) -> DataFrame:
         """One row for each archived message."""
@@ -156,7 +231,7 @@ class Archive(RunLog):
         return self.table("rejects", MESSAGE_SCHEMA)
 
     def entries(self) -> DataFrame:
-        """The manifest with each entry's ``body``, which is null if it was lost or altered."""
-        bodies = self.read().select("body", checksum(F.col("body")).alias("checksum"))
-        stored = bodies.dropDuplicates(["checksum"])
-        return salted_join(self.manifest(), stored, ["checksum"], "left").drop("checksum")
+        """The manifest's columns with each ``body``, which is null if it was altered. One scan."""
+        body = F.col("body")
+        intact = F.when(checksum(body) == F.col("checksum"), body)
+        return self._entries(self.outputs("documents")).withColumn("body", intact).drop("checksum")

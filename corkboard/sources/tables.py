@@ -4,10 +4,11 @@ Spark's overwrite mode empties a folder before it writes, so a failed load would
 The tables here write each delivery to a new subfolder instead, and never change or remove a file.
 """
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
+from itertools import islice
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,31 +18,59 @@ from pyspark.sql.types import StructType
 from corkboard import files
 from corkboard.operators.ranking import greatest_per_key
 
+_ROLLUP = re.compile(r"\.(?P<first>[0-9]+)-(?P<level>[0-9]+)\.rollup$")
 
-class Table(Protocol):
-    """A store of rows."""
 
-    def exists(self) -> bool:
-        """Whether there is a table to read yet."""
+class Contents(Protocol):
+    """Rows that can be read and exchanged."""
 
     def read(self) -> DataFrame:
         """All rows."""
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's contents. If that fails, the old contents stay readable."""
+        """Make ``rows`` the contents. If that fails, the old contents stay readable."""
+
+
+class Table(Contents, Protocol):
+    """A store of rows."""
+
+    def exists(self) -> bool:
+        """Whether there is a table to read yet."""
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add ``rows``, or return False if a delivery with this ``label`` was added before."""
 
 
+def _first_number(part: str) -> int:
+    """The number of the first write whose rows a part holds."""
+    rollup = _ROLLUP.search(part)
+    return int(rollup["first"]) if rollup else files.Series.number_of(part)
+
+
+def _level(part: str) -> int | None:
+    """How often a part's appends were rolled up; None for a replacement."""
+    if rollup := _ROLLUP.search(part):
+        return int(rollup["level"])
+    return 0 if part.endswith(".append") else None
+
+
 class ParquetTable:
-    """A table in a folder: the last finished replacement and the appends since then."""
+    """A table in a folder: the last finished replacement and the appends since then.
+
+    Every ``fan_in`` appends are rolled up into one part, as are so many of those parts in turn. The
+    parts to read, and the times that a row is copied, thus grow with the logarithm of the appends.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, options: Mapping[str, str | int] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        options: Mapping[str, str | int] | None = None,
+        fan_in: int = 64,
     ) -> None:
         self.spark = spark
         self.path = path
+        self.fan_in = fan_in
         self.options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, **(options or {})}
         self._writes = files.Series(spark, path, "_SUCCESS")
         self._schema: StructType | None = None
@@ -52,17 +81,20 @@ class ParquetTable:
 
     def parts(self) -> list[str]:
         """The subfolders that make up the table now, newest first."""
-        parts = []
-        for part in self._writes.finished():
-            parts.append(part)
-            if part.endswith(".replace"):
-                break
+        parts, rolled_up = [], math.inf
+        for part in self._writes.attempted():
+            if files.Series.number_of(part) < rolled_up and self._writes.is_finished(part):
+                parts.append(part)
+                rolled_up = _first_number(part)
+                if part.endswith(".replace") or not rolled_up:
+                    break
         return parts
 
     def superseded(self) -> list[str]:
         """The subfolders that no new reader needs, for whoever frees up space."""
-        oldest = min(self.parts(), default="")
-        return [folder for folder in self._writes.attempted() if folder < oldest]
+        parts = self.parts()
+        older = (folder for folder in self._writes.attempted() if parts and folder < parts[0])
+        return [folder for folder in older if folder not in parts]
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the returned frame."""
@@ -84,9 +116,19 @@ class ParquetTable:
             self._schema = self.read().schema if self.exists() else rows.schema
         if set(rows.columns) != set(self._schema.names):
             raise ValueError(f"{self.path} has columns {self._schema.names}, not {rows.columns}")
+        self._roll_up()
         self._write(rows.to(self._schema.toNullable()), suffix)
         return True
 
+    def _roll_up(self) -> None:
+        """This comes before an append, so that the newest label always has a folder of its own."""
+        parts, level = list(islice(self._writes.finished(), self.fan_in)), 0
+        while len(parts) == self.fan_in and all(_level(part) == level for part in parts):
+            level += 1
+            suffix = f".{_first_number(parts[-1])}-{level}.rollup"
+            self._write(self._read(parts).hint("rebalance"), suffix)
+            parts = self.parts()[: self.fan_in]
+
     def _read(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"no table has been written at {self.path}")
@@ -134,7 +176,10 @@ class KeyedTable(ParquetTable):
 
 
 class DailyTable:
-    """A table partitioned by ``load_date``, in which each date can be replaced on its own."""
+    """A table divided by ``load_date``, in which each date can be replaced on its own.
+
+    Every load notes where each date's rows now lie, so a read doesn't depend on how many there were.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -145,32 +190,36 @@ class DailyTable:
         """Whether any load has finished."""
         return any(self._loads.finished(".load"))
 
+    def _last_load(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return self._loads.note(next(self._loads.finished(".load")))
+
     def replace_dates(self, rows: DataFrame, dates: Sequence[date] | None = None) -> None:
         """Replace the given dates, or else all, by the ``rows`` of those dates."""
-        if dates is None:
-            # Otherwise every task would write a small file for every date.
-            rows = rows.hint("rebalance", "load_date")
-        else:
+        folders = {}
+        if dates is not None:
             rows = rows.where(F.col("load_date").isin(list(dates)))
-        folder = self._loads.unused(".load")
-        rows.write.partitionBy("load_date").parquet(folder)
-        replaced = None if dates is None else [day.isoformat() for day in dates]
-        self._loads.finish(folder, {"dates": replaced, "schema": rows.schema.jsonValue()})
-
-    def read(self) -> DataFrame:
-        """For each date, the rows of the last finished load that replaced it."""
-        current, settled = [], set()
-        for folder in self._loads.finished(".load"):
-            load = self._loads.note(folder)
-            schema = StructType.fromJson(load["schema"])
-            rows = self.spark.read.schema(schema).parquet(folder).select(*schema.names)
-            current.append(rows.where(~F.col("load_date").isin(settled)))
-            if load["dates"] is None:
-                break
-            settled.update(map(date.fromisoformat, load["dates"]))
-        if not current:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        return reduce(DataFrame.unionByName, current)
+            folders = self._last_load()["folders"] if self.exists() else {}
+            for day in dates:
+                folders.pop(day.isoformat(), None)
+        self._write(rows, folders)
+
+    def _write(self, rows: DataFrame, folders: dict[str, str]) -> None:
+        load = self._loads.unused(".load")
+        # Without the hint, every task would write a small file for every date.
+        divided = rows.hint("rebalance", "load_date").withColumn("day", F.col("load_date"))
+        divided.write.partitionBy("day").parquet(load)
+        for folder in files.last_first(self.spark, f"{load}/day=*"):
+            folders[folder.rpartition("=")[2]] = "/".join(folder.split("/")[-2:])
+        self._loads.finish(load, {"folders": folders, "schema": rows.schema.jsonValue()})
+
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """The rows of the given dates, or else of all."""
+        load = self._last_load()
+        days = load["folders"] if dates is None else {day.isoformat() for day in dates}
+        paths = [f"{self.path}/{folder}" for day, folder in load["folders"].items() if day in days]
+        return self.spark.read.schema(StructType.fromJson(load["schema"])).parquet(*paths)
 
 
 def query_table(rows: DataFrame, name: str, sql: str | None = None) -> DataFrame:

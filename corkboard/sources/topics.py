@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from corkboard import files
 from corkboard.operators.offsets import Positions, end_positions, is_unread
 from corkboard.schema import MESSAGE_SCHEMA
+from corkboard.session import shuffle_width
 from corkboard.sources.tables import ParquetTable
 
 # Where reading begins. None is the earliest retained message.
@@ -54,24 +55,19 @@ class ExportedTopic:
         self.path = path
         self.batch_bytes = batch_bytes
 
-    def scan(self) -> DataFrame:
-        """All messages, divided as they are stored, for work that doesn't parse them."""
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
-
     def read(self, start: Positions | None = None) -> DataFrame:
         """The messages from ``start`` on."""
-        return files.spread_if_small(_from(self.scan(), start), self.path, "msg_offset")
+        return _from(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), start)
 
     def stream(self, start: Start = None) -> DataFrame:
         """The messages from ``start`` on, oldest files first."""
         pattern = files.as_pattern(self.spark, self.path)
         messages = files.stream_parquet(self.spark, pattern, MESSAGE_SCHEMA, self.batch_bytes)
-        messages = _from(messages, self.latest() if start == "latest" else start)
-        return files.spread_if_small(messages, self.path, "msg_offset")
+        return _from(messages, self.latest() if start == "latest" else start)
 
     def latest(self) -> Positions:
         """The positions behind the last message of each partition."""
-        return end_positions(self.scan())
+        return end_positions(self.read())
 
     def publish(self, payloads: DataFrame, label: str | None = None) -> None:
         """An export takes no messages."""
@@ -83,6 +79,7 @@ class FolderTopic:
 
     # Readers split a file between row groups, and parsing even a few megabytes keeps a task busy.
     _ROW_GROUP_BYTES = 2 * 2**20
+    _FIRST_OFFSET = "_first_offset.json"
 
     def __init__(
         self,
@@ -122,7 +119,7 @@ class FolderTopic:
 
     def publish(self, payloads: DataFrame, label: str | None = None) -> None:
         """Add messages behind all earlier ones, unless ``label`` was published before."""
-        first = max(self.latest().values(), default=0)
+        first = self._free_offset()
         messages = payloads.select(
             F.lit(None).cast("binary").alias("msg_key"),
             "msg_value",
@@ -133,15 +130,26 @@ class FolderTopic:
             F.lit(0).alias("ts_type"),
             *(name for name in payloads.columns if name != "msg_value"),
         )
-        self.mirror(messages, label)
+        if self._log.append(messages, label):
+            files.write_marker(self.spark, f"{self._log.parts()[0]}/{self._FIRST_OFFSET}", first)
+
+    def _free_offset(self) -> int:
+        """An offset behind all messages. After a publish, only that delivery has to be read."""
+        if not self._log.exists():
+            return 0
+        newest = self._log.parts()[0]
+        first = files.read_marker(self.spark, f"{newest}/{self._FIRST_OFFSET}")
+        reader = self.spark.read.schema(MESSAGE_SCHEMA)
+        messages = self.read() if first is None else reader.parquet(newest)
+        return max([first or 0, *end_positions(messages).values()])
 
 
 class KafkaTopic:
     """A Kafka topic, reached through Spark's connector, which must be on the class path.
 
     ``options`` are the connector's, such as ``kafka.sasl.jaas.config``. The connector can seek only
-    if it is told an offset for every partition, so give the number of ``partitions``; without it a
-    positioned read starts at the beginning and skips what lies before the positions.
+    if it is told an offset for every partition. Their number is taken from the positions, so give
+    ``partitions`` if the last ones have none yet; the connector refuses a read that misses some.
     """
 
     connector = "kafka"
@@ -163,12 +171,15 @@ class KafkaTopic:
     def _read_options(self, start: Start) -> dict[str, str]:
         if start == "latest":
             offsets = "latest"
-        elif start and self.partitions:
-            seek = {number: start.get(number, self._EARLIEST) for number in range(self.partitions)}
+        elif start:
+            numbers = range(self.partitions or max(start) + 1)
+            seek = {number: start.get(number, self._EARLIEST) for number in numbers}
             offsets = json.dumps({self.name: seek})
         else:
             offsets = "earliest"
-        return {**self._options, "subscribe": self.name, "startingOffsets": offsets}
+        # The connector cuts partitions by their share of the messages, so a hot one is many tasks.
+        tasks = {"minPartitions": str(shuffle_width(self.spark))}
+        return {**tasks, **self._options, "subscribe": self.name, "startingOffsets": offsets}
 
     @staticmethod
     def _as_messages(records: DataFrame) -> DataFrame:

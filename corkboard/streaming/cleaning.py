@@ -3,6 +3,8 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.functions.times import DAY
 from corkboard.jobs.ingest import ingest_requests
@@ -16,10 +18,6 @@ from corkboard.streaming.dedupe import dedupe_forever, dedupe_within
 from corkboard.streaming.runner import Runner
 
 
-class LateRowsDropped(RuntimeError):
-    """The target may lack rows that came too late; ``maintenance.append_missing`` adds them."""
-
-
 def route_requests(requests: DataFrame, topic: Topic, quarantine: Table, runner: Runner) -> None:
     """Send each post of a stream either to the topic or to the quarantine, once."""
     runner.run(requests, lambda batch, label: ingest_requests(batch, topic, quarantine, label))
@@ -33,17 +31,22 @@ def clean_topic(topic: Topic, target: Table, runner: Runner, start: Start = None
 
 def clean_topic_with_expiry(
     topic: Topic, target: Table, runner: Runner, memory: timedelta = DAY
-) -> None:
+) -> StreamingQuery:
     """As :func:`clean_topic` with bounded state: a copy older than ``memory`` may come through.
 
-    This is for topics that deliver in order of ``msg_ts``, or less than ``memory`` out of it. Spark
-    drops rows that are later still, which the job reports as an error when it ends.
+    The state holds the distinct rows of about twice that span of ``msg_ts``. It can't judge a row
+    that comes more than ``memory`` late, and Spark would drop it. So the records also bypass the
+    state, at the price of a second reading, and the late ones among those are appended unchecked.
     """
     records = clean_each(decode_messages(topic.stream()).select(*APPENDED_LAYOUT, "msg_ts"))
-    query = runner.run(dedupe_within(records, "msg_ts", memory).drop("msg_ts"), target.append)
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise LateRowsDropped(f"some rows came more than {memory} late")
+    checked = dedupe_within(records, "msg_ts", memory).drop("msg_ts")
+
+    def append(batch: DataFrame, label: str) -> bool:
+        is_late = F.col("msg_ts") <= runner.watermark(topic.spark, label)
+        rows = batch.where(F.isnull("msg_ts") | is_late).drop("msg_ts")
+        return target.append(rows.distinct(), label)
+
+    return runner.run(checked.unionByName(records, allowMissingColumns=True), append)
 
 
 def clean_new_files(archive: Documents, target: Table, runner: Runner) -> None:

@@ -6,18 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import fingerprint
-from corkboard.functions.times import micros
+from corkboard.functions.times import micros, utc_date
 from corkboard.operators.cleaning import clean_each
 from corkboard.operators.decoding import decode_messages, identified_records
 from corkboard.operators.joins import hot_keys, salted_join
 from corkboard.operators.matching import DEADLINE, sightings, unanswered
 from corkboard.operators.validation import identified_requests
 from corkboard.schema import FIELDS, PLACE
-from corkboard.scratch import RollingTable, materialize
-from corkboard.sources.tables import ParquetTable, Table
+from corkboard.scratch import RollingTable, scratch_path
+from corkboard.sources.tables import DailyTable, ParquetTable, Table
 from corkboard.sources.topics import Topic
 from corkboard.streaming.runner import Runner
 
+_MAX_BUCKETS = 20_000
+# The ids of a batch of up to so many records are broadcast, as eight-byte hashes.
+_BROADCAST_RECORDS = 2_000_000
+
+
+class ServedPins:
+    """A summary of the serving table, computed once and stored in buckets of ``unique_id``.
+
+    It has a row for each ``fingerprint`` of a pin's stored rows, and one without a fingerprint that
+    holds the pin's greatest count as ``stored_followers``.
+    """
+
+    def __init__(self, serving: DataFrame, bucket_rows: int = 100_000) -> None:
+        spark, path = serving.sparkSession, scratch_path(serving.sparkSession, "served-pins")
+        buckets = min(1 + serving.count() // bucket_rows, _MAX_BUCKETS)
+        self._bucket = F.pmod(F.xxhash64("unique_id"), buckets).alias("bucket")
+        keys = ["unique_id", "fingerprint"]
+        summary = (
+            serving.where(F.isnotnull("unique_id"))
+            .withColumn("fingerprint", fingerprint(FIELDS))
+            .groupingSets([keys, keys[:1]], *keys)
+            .agg(F.max("follower_count").alias("stored_followers"))
+            .select("*", self._bucket)
+        )
+        summary.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        self._stored = spark.read.schema(summary.schema).parquet(path)
+
+    def around(self, records: DataFrame) -> DataFrame:
+        """The rows of the pins in ``records``, and maybe some more. Other buckets aren't read."""
+        counts = dict(records.groupBy(self._bucket).count().collect())
+        touched = self._stored.where(f"bucket IN ({', '.join(map(str, [-1, *counts]))})")
+        if sum(counts.values()) > _BROADCAST_RECORDS:
+            return touched
+        wanted = F.broadcast(records.select(F.xxhash64("unique_id").alias("wanted")))
+        return touched.join(wanted, F.xxhash64("unique_id") == F.col("wanted"), "left_semi")
+
 
 def mark_against_serving(topic: Topic, serving: DataFrame, target: Table, runner: Runner) -> None:
     """Append each record's ``status`` against the serving table as it is when the job starts.
@@ -26,12 +62,7 @@ def mark_against_serving(topic: Topic, serving: DataFrame, target: Table, runner
     per id and one per distinct content, so a record never meets more than one stored row.
     """
     identity = ("unique_id", "follower_count", fingerprint(FIELDS).alias("fingerprint"))
-    stored = serving.where(F.isnotnull("unique_id")).select(*identity)
-    stored = materialize(stored.distinct(), "served-rows")
-    known_rows = stored.select("fingerprint", F.lit(True).alias("is_same"))
-    known_pins = stored.groupBy("unique_id").agg(
-        F.max("follower_count").alias("stored_followers"), F.lit(True).alias("is_known")
-    )
+    served = ServedPins(serving)
     status = (
         F.when(F.isnull("unique_id"), "no_id")
         .when(F.col("is_same"), "same")
@@ -43,6 +74,11 @@ def mark_against_serving(topic: Topic, serving: DataFrame, target: Table, runner
 
     def mark(batch: DataFrame, label: str) -> None:
         records = decoded.save(batch)
+        stored = served.around(records)
+        known_pins = stored.where(F.isnull("fingerprint")).select(
+            "unique_id", "stored_followers", F.lit(True).alias("is_known")
+        )
+        known_rows = stored.select("fingerprint", F.lit(True).alias("is_same"))
         hot_pins = hot_keys(records, ["unique_id"])
         hot_rows = hot_keys(records, ["fingerprint"]) if hot_pins else []
         joined = salted_join(records, known_pins, ["unique_id"], "left", hot_pins)
@@ -59,19 +95,20 @@ def mark_against_serving(topic: Topic, serving: DataFrame, target: Table, runner
 def track_unpublished(
     requests: DataFrame,
     topic: Topic,
-    target: Table,
+    target: DailyTable,
     runner: Runner,
     deadline: timedelta = DEADLINE,
 ) -> None:
     """Keep in ``target`` the accepted requests of a stream that no record has answered in time.
 
     A stream-stream outer join would need a watermark and so lose late rows. Here a request stays
-    listed until an answer turns up, however late. Each batch checks the listed requests against
-    its own records, and its new requests against the sightings, kept beside the checkpoint, of all
-    records in their span of time.
+    listed until an answer turns up, however late. ``target`` is divided by the date of receipt.
+    Each batch checks the listed requests of just its own dates against its records, and its new
+    requests against the sightings, kept beside the checkpoint, of the records in their span of time.
     """
     seen = ParquetTable(topic.spark, f"{runner.checkpoint}/sightings")
     decoded = RollingTable("arriving")
+    earliest_request = F.timestamp_micros(F.unix_micros("msg_ts") - micros(deadline))
 
     def reconcile(batch: DataFrame, label: str) -> None:
         events = decoded.save(batch)
@@ -83,9 +120,13 @@ def track_unpublished(
         span = posts.agg(F.min(received), F.max(received) + micros(deadline)).first()
         in_span = F.col("msg_ts").between(*(F.timestamp_micros(F.lit(end)) for end in span))
         listed = unanswered(posts, seen.read().where(in_span), deadline)
+        instants = F.array("received_at", "msg_ts", earliest_request)
+        days = events.select(F.explode(F.transform(F.array_compact(instants), utc_date)))
+        dates = [day for (day,) in days.distinct().collect()]
         if target.exists():
-            listed = listed.union(unanswered(target.read(), records, deadline)).distinct()
-        target.replace(listed)
+            waiting = target.read(dates).drop("load_date")
+            listed = listed.union(unanswered(waiting, records, deadline)).distinct()
+        target.replace_dates(listed.withColumn("load_date", utc_date(F.col("received_at"))), dates)
 
     records = identified_records(topic.stream()).select("unique_id", "msg_ts")
     both = identified_requests(requests).unionByName(records, allowMissingColumns=True)

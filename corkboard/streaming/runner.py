@@ -1,9 +1,11 @@
 """Running a stream so that it can be stopped, or die, at any point."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corkboard import files
@@ -60,6 +62,11 @@ class Runner:
             query.stop()
         return query
 
+    def watermark(self, spark: SparkSession, label: str) -> Column:
+        """The watermark of the batch with this label. Stateful steps drop no row that is later."""
+        planned = files.read_bytes(spark, f"{self.checkpoint}/offsets/{label.rpartition('-')[2]}")
+        return F.timestamp_millis(F.lit(json.loads(planned.splitlines()[1])["batchWatermarkMs"]))
+
     def subscribe(self, topic: Topic, start: Start = None) -> DataFrame:
         """The topic as a stream. ``"latest"`` is settled at the first start, not at restarts."""
         if start != "latest":

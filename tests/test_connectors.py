@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     DataSourceWriter,
+    InputPartition,
     WriterCommitMessage,
 )
 
@@ -29,7 +31,7 @@ from corkboard.sources.databases import CassandraTable, JdbcTable
 from corkboard.sources.topics import FolderTopic, KafkaTopic
 from corkboard.streaming.cleaning import clean_topic
 from corkboard.streaming.runner import Runner
-from tests.support import START, assert_rows, fail_once, failing, frame, messages, pin
+from tests.support import START, assert_rows, fail_once, failing, frame, messages, pin, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,16 @@ def test_a_source_table_is_read_in_parallel_and_loaded_into_another(spark, url):
     assert_rows(loaded.select("index", "follower_count"), [(row["index"], 7000) for row in rows])
 
 
+def test_ranges_are_even_despite_outliers_and_a_direct_append_stages_nothing(spark, url, monkeypatch):
+    values = [*range(400), -(2**63), 2**63 - 1, 2**40, None]
+    table = Stores(spark, {"jdbc": {"connections": 4, "direct": True}}).table(f"{url}#spread:n")
+    monkeypatch.delattr(JdbcTable, "_staged")
+    table.append(frame(spark, [(value,) for value in values], "n bigint"), "batch-0")
+    assert_rows(table.read(), [(value,) for value in values])
+    shares = rows_of(table.read().groupBy(F.spark_partition_id()).count(), "count")
+    assert len(shares) <= 5 and max(shares)[0] < 150
+
+
 def test_a_replacement_is_all_or_nothing(spark, url):
     table = JdbcTable(spark, url, "numbers")
     assert not table.exists()
@@ -106,6 +118,16 @@ def echo(spark):
         def read(self, partition):
             yield from ((None, self.text, "pins", 0, offset, START, 0) for offset in (4, 5))
 
+    class StreamReader(Reader, DataSourceStreamReader):
+        def initialOffset(self):
+            return {"batch": 0}
+
+        def latestOffset(self):
+            return {"batch": 1}
+
+        def partitions(self, start, end):
+            return [InputPartition(0)]
+
     class Writer(DataSourceWriter):
         def __init__(self, options, overwrite):
             self.seen = {**options, "overwrite": overwrite}
@@ -127,6 +149,9 @@ def echo(spark):
         def reader(self, schema):
             return Reader(self.options)
 
+        def streamReader(self, schema):
+            return StreamReader(self.options)
+
         def writer(self, schema, overwrite):
             return Writer(self.options, overwrite)
 
@@ -149,6 +174,19 @@ def test_kafka_is_asked_to_seek_in_every_partition(spark, echo):
     assert (asked["subscribe"], asked["kafka.client.id"]) == ("pins", "test")
 
 
+@pytest.mark.parametrize(
+    "start, seek, offsets",
+    [("latest", "latest", [4, 5]), ({0: 5, 2: 1}, '{"pins": {"0": 5, "1": -2, "2": 1}}', [5])],
+)
+def test_a_kafka_subscription_starts_where_it_is_told(spark, echo, tmp_path, start, seek, offsets):
+    topic, runner, rows = KafkaTopic(spark, "a.example:1", "pins"), Runner(str(tmp_path)), []
+    runner.run(runner.subscribe(topic, start), lambda batch, _: rows.extend(batch.collect()))
+    asked = json.loads(rows[0].msg_value)
+    assert [row.msg_offset for row in rows] == offsets
+    assert (asked["subscribe"], asked["startingoffsets"]) == ("pins", seek)
+    assert int(asked["minpartitions"]) == 8 and int(asked["maxoffsetspertrigger"]) > 0
+
+
 def test_kafka_gets_keyless_values_with_other_columns_as_headers(spark, echo, tmp_path):
     topic = KafkaTopic(spark, "a.example:1", "pins", {"report": f"{tmp_path}/report"})
     topic.publish(frame(spark, [(b"{}", 7)], "msg_value binary, request_id bigint"))

@@ -8,9 +8,12 @@ import pytest
 
 from corkboard.operators.cleaning import clean
 from corkboard.operators.decoding import identified_records, sift_documents
+from corkboard.operators.history import version_history
+from corkboard.operators.offsets import first_messages
 from corkboard.operators.validation import identified_requests
 from corkboard.plans.catalog import named_queries
 from corkboard.sources.snapshot import Snapshot
+from tests.support import session_settings
 
 
 def plan_of(rows) -> str:
@@ -26,7 +29,7 @@ def nodes(plan: str) -> list[str]:
 
 @pytest.fixture
 def snapshot(spark, data_root):
-    return Snapshot(spark, data_root / "sf0.001")
+    return Snapshot(spark, data_root / "sf0.1")
 
 
 @pytest.fixture
@@ -37,7 +40,9 @@ def plan(snapshot):
 def test_the_batch_clean_parses_once_and_merges_copies_before_its_only_shuffle(snapshot):
     plan = plan_of(clean(sift_documents(snapshot.documents())))
     steps = nodes(plan)
-    assert plan.count("from_json(") == 1 and steps.count("Exchange") == 1
+    first_look, second_look = plan.split("from_json(")[1:]
+    assert "exists(" in first_look and second_look.count("regexp_replace(") > 0
+    assert steps.count("Exchange") == 1
     assert steps[steps.index("Exchange") - 1] == "HashAggregate" and "Python" not in plan
 
 
@@ -78,3 +83,26 @@ def test_the_preview_never_sorts_the_table(plan):
 )
 def test_a_hot_pin_meets_neither_a_join_nor_a_window(plan, name):
     assert not [step for step in nodes(plan(name)) if "Join" in step or step == "Window"]
+
+
+@pytest.mark.parametrize("partitions", [3, 1000])
+def test_positions_reach_the_scan(snapshot, partitions):
+    unread = snapshot.topic.read({number: 5000 + number for number in range(partitions)})
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,5000\)", plan_of(unread))
+
+
+def test_a_bounded_run_filters_at_the_scan_and_gathers_no_payloads(snapshot):
+    plan = plan_of(first_messages(snapshot.messages(), 202))
+    assert re.search(r"PushedFilters: .*LessThan\(msg_offset", plan)
+    assert set(nodes(plan)) <= {"Scan", "ColumnarToRow", "Filter"}
+
+
+def test_reading_the_archive_back_is_a_scan(plan):
+    assert set(nodes(plan("archive_topic_to_files"))) <= {"Scan", "Project", "Generate"}
+
+
+def test_the_fields_of_a_version_cross_one_shuffle(snapshot):
+    with session_settings(snapshot.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(version_history(snapshot.messages()))
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(Input.*)", plan, re.MULTILINE)
+    assert sum("description" in columns for columns in shuffled) == 1

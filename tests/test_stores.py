@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from corkboard import files, scratch
+from corkboard.sources import archive
+from corkboard.sources.addresses import Stores
 from corkboard.sources.archive import JsonFolder, read_objects, write_objects
 from corkboard.sources.tables import DailyTable, KeyedTable, ParquetTable, query_table
 from corkboard.sources.topics import ExportedTopic, FolderTopic
@@ -51,6 +53,22 @@ def test_a_label_is_appended_once_even_across_a_rewrite(spark, tmp_path):
     assert_rows(table.read(), [(1,), (2,)])
 
 
+def test_appends_are_rolled_up_and_never_list_the_folder_again(spark, tmp_path, monkeypatch):
+    table = ParquetTable(spark, str(tmp_path), fan_in=3)
+    table.append(numbers(spark, 0), "batch-0")
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "last_first")
+        for number in range(1, 11):
+            assert table.append(numbers(spark, number), f"batch-{number}")
+            assert len(table.parts()) <= 5
+    reopened = ParquetTable(spark, str(tmp_path))
+    assert (len(reopened.parts()), len(reopened.superseded())) == (3, 12)
+    assert not reopened.append(numbers(spark, 4), "batch-4")
+    assert reopened.append(numbers(spark, 11), "batch-11")
+    assert not table.append(numbers(spark, 11), "batch-11")
+    assert_rows(table.read(), [(number,) for number in range(12)])
+
+
 def test_mistakes_are_refused(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -80,6 +98,7 @@ def test_a_daily_table_replaces_only_the_named_dates(spark, tmp_path):
     for value in (10, 20):
         table.replace_dates(frame(spark, [(first, 0), (second, value)], schema), [second, third])
     assert_rows(table.read(), [(first, 1), (second, 20)])
+    assert_rows(table.read([second, third]), [(second, 20)])
     assert all(path.stat().st_mtime_ns == time for path, time in untouched.items())
 
 
@@ -95,12 +114,37 @@ def test_a_folder_topic_puts_each_delivery_behind_the_last(spark, tmp_path):
     assert_rows(topic.read(middle).select("msg_key", "msg_value"), [(None, b"{}")] * 3)
 
 
+def test_a_publish_reads_only_the_delivery_before_it(spark, tmp_path, monkeypatch):
+    payloads = spark.range(0, 3, 1, 1).select(F.lit(b"{}").alias("msg_value"))
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderTopic, "read")
+        for count in (3, 0, 2):
+            FolderTopic(spark, str(tmp_path), partitions=1).publish(payloads.limit(count))
+    offsets = FolderTopic(spark, str(tmp_path)).read().select("msg_offset")
+    assert_rows(offsets, [(number,) for number in range(5)])
+
+
+def test_object_store_credentials_reach_hadoop_and_arrow(spark, monkeypatch, tmp_path):
+    # These credentials are made up.
+    settings = {"fs.s3a.access.key": "made-up", "fs.s3a.secret.key": "also-made-up"}
+    Stores(spark, {"hadoop": settings})
+    assert {name: spark._jsc.hadoopConfiguration().get(name) for name in settings} == settings
+    monkeypatch.setattr(archive, "S3FileSystem", dict)
+    options, root = archive.arrow_location(spark, "s3a://lake/raw/")
+    assert (options["access_key"], options["secret_key"], root) == (*settings.values(), "lake/raw")
+
+    monkeypatch.setattr(archive, "is_local", lambda _: False)
+    with pytest.raises(ValueError, match="each executor"):
+        archive.arrow_location(spark, str(tmp_path))
+
+
 def test_files_of_one_document_each(spark, tmp_path):
     bodies = {"api_data/0.json": '{"a": 1}', "api_data/1 é.json": '{\n"a": 2\n}'}
+    bodies["api_data/2 + 50%.json"] = ""
     schema, root = "object_key string, body string", tmp_path / "raw files"
     write_objects(frame(spark, bodies.items(), schema), str(root))
     assert {key: (root / key).read_text() for key in bodies} == bodies
-    folder = JsonFolder(spark, f"{root}/api_data/*.json", whole_files=True)
+    folder = JsonFolder(spark, f"{root}/api_data/*.json")
     assert sorted(body for (body,) in rows_of(folder.read(), "body")) == sorted(bodies.values())
     assert_rows(read_objects(spark, str(root)).select("object_key", "body"), bodies.items())
 

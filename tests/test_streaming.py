@@ -1,17 +1,22 @@
 """Streaming jobs end with the same tables however their input is cut, ordered and interrupted."""
 
+import json
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from corkboard.functions.times import DAY
 from corkboard.plans import streams_sql
+from corkboard.plans.replays import in_time_order
 from corkboard.plans.staging import new_keyed_table, new_runner, new_table, new_topic
 from corkboard.schema import REQUEST_SCHEMA
-from corkboard.sources.archive import JsonFolder
+from corkboard.sources.archive import JsonLinesFolder
 from corkboard.sources.snapshot import Snapshot
+from corkboard.sources.tables import DailyTable
 from corkboard.streaming import aggregates, cleaning, lookups
 from corkboard.streaming.dedupe import dedupe_forever
 from corkboard.streaming.runner import STATE_SETTINGS, Runner
@@ -27,6 +32,8 @@ from tests.support import (
     messages,
     pin,
     rows_of,
+    served,
+    session_settings,
     topic_rows,
 )
 
@@ -103,7 +110,7 @@ def test_requests_are_answered_by_earlier_and_later_batches(spark, ride):
     def job(topic, target, runner):
         lookups.track_unpublished(ride.requests, topic, target, runner)
 
-    listed = ride.run(job, new_table(spark, "unpublished"))
+    listed = ride.run(job, DailyTable(spark, f"{ride.snapshot}/unpublished")).drop("load_date")
     assert_matches_sql(listed, streams_sql.STREAM_UNPUBLISHED_REQUESTS, ride.snapshot)
 
 
@@ -136,9 +143,8 @@ def test_latest_is_settled_at_the_first_start(spark):
 
 
 def test_a_run_without_new_files_appends_nothing(spark, tmp_path):
-    folder, target, runner = JsonFolder(
-        spark, str(tmp_path)
-    ), new_table(spark, "t"), new_runner(spark)
+    folder = JsonLinesFolder(spark, str(tmp_path))
+    target, runner = new_table(spark, "appended"), new_runner(spark)
     folder.add(documents(spark, [pin()]))
     for _ in range(2):
         cleaning.clean_new_files(folder, target, runner)
@@ -152,9 +158,38 @@ def test_rows_are_remembered_for_a_day_and_then_forgotten(spark):
         cleaning.clean_topic_with_expiry(topic, target, runner)
     assert_rows(target.read().groupBy("unique_id").count(), [("a", 2), ("b", 1)])
 
-    topic.mirror(topic_rows(spark, [message(pin("late"), 102, time=at(hours=1))]))
-    with pytest.raises(cleaning.LateRowsDropped):
-        cleaning.clean_topic_with_expiry(topic, target, runner)
+    topic.mirror(topic_rows(spark, [message(pin("late"), n, time=at(hours=1)) for n in (102, 103)]))
+    cleaning.clean_topic_with_expiry(topic, target, runner)
+    assert_rows(target.read().groupBy("unique_id").count(), [("a", 2), ("b", 1), ("late", 1)])
+
+
+@pytest.mark.parametrize("days", [4, 14, pytest.param(56, marks=pytest.mark.thorough)])
+def test_the_state_holds_a_few_days_however_old_the_stream_is(spark, days):
+    hourly = [message(pin(str(hour)), -hour, time=at(hours=hour)) for hour in range(24 * days)]
+    topic, target = in_time_order(topic_rows(spark, hourly), DAY), new_table(spark, "appended")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        query = cleaning.clean_topic_with_expiry(topic, target, new_runner(spark))
+    peak = max(progress.stateOperators[0].numRowsTotal for progress in query.recentProgress)
+    assert 3 * 24 <= peak <= 4 * 24 and target.read().count() == len(hourly)
+
+
+def test_a_batch_reads_only_its_own_buckets_of_the_serving_table(spark):
+    serving = served(spark, [{"unique_id": f"p{n}"} for n in range(200)])
+    nearby = lookups.ServedPins(serving, bucket_rows=10).around(serving.where("unique_id = 'p7'"))
+    assert_rows(nearby.select("unique_id"), [("p7",)] * 2)
+    plan = nearby._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket\S* IN \(-1,\d+\)", plan)
+
+
+def test_a_batch_rewrites_only_its_own_dates_of_unpublished_requests(spark, ride):
+    target, written = DailyTable(spark, f"{ride.snapshot}/unpublished"), []
+    posts = [(day, at(days=day, seconds=-1), json.dumps(pin())) for day in (1, 3)]
+    frame(spark, posts, REQUEST_SCHEMA).write.parquet(str(ride.inbox), mode="append")
+    for offset, day in enumerate((9, 3)):
+        ride.topic.mirror(topic_rows(spark, [message(pin(), offset, time=at(days=day))]))
+        lookups.track_unpublished(ride.requests, ride.topic, target, ride.runner)
+        written.append(set(target.read().inputFiles()))
+    assert written[1] < written[0] and rows_of(target.read(), "request_id") == [(1,)]
 
 
 def test_copies_of_a_hot_row_are_merged_before_the_state_store(spark, tmp_path):
