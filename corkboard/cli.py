@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 
 from corkboard import files
 from corkboard.functions.times import HOUR
-from corkboard.jobs import archiving, ingest, loading, maintenance, workflows
+from corkboard.jobs import archiving, ingest, loading, maintenance, purging, workflows
 from corkboard.plans.catalog import named_queries
 from corkboard.schema import REQUEST_SCHEMA
 from corkboard.session import build_session
 from corkboard.sources import addresses
 from corkboard.sources.addresses import Stores
-from corkboard.sources.archive import Archive, first_free_number, write_objects
+from corkboard.sources.archive import Archive, ObjectCopy, first_free_number, write_objects
 from corkboard.sources.consumers import ConsumerGroup, RunLog
 from corkboard.sources.tables import DailyTable, ParquetTable, query_table
 from corkboard.streaming import aggregates, cleaning, lookups
@@ -51,14 +51,15 @@ _ARGUMENTS = {
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "--every": {"help": "keep running, such as every '30 seconds'; default: catch up and exit"},
     "--start": {"choices": ["earliest", "latest"], "default": "earliest"},
-    "--memory-hours": {"type": float, "default": 24, "help": "more than any message is late"},
+    "--memory-hours": {"type": float, "default": 24, "help": "how long a row is remembered"},
     "--commits": {"help": "table of consumer positions; default: go on from the last run"},
     "--group": {"default": "archiver", "help": "consumer group within --commits"},
     "--limit": {"type": int, "help": "most messages in this run"},
     "--continues": {"help": "folder or export of an older archive, whose numbering goes on"},
     "--sample": {"type": int, "metavar": "DRAWS", "help": "publish a sample with replacement"},
     "--seed": {"type": int, "default": 100},
-    "--whole-files": {"action": "store_true", "help": "one document per file, not per line"},
+    "--lines": {"action": "store_true", "help": "files hold one document per line"},
+    "--purged-archive": {"required": True, "help": "new folder for the documents that stay"},
     "--key": {"nargs": "+", "metavar": "COLUMN", "help": "primary key of the target"},
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "default: all dates"},
     "--statement": {"help": "SQL over the table 'pins'; default: all of it"},
@@ -144,9 +145,7 @@ def _compact(stores: Stores, args: Namespace) -> None:
 @command("unpack", "--archive --target")
 def _unpack(stores: Stores, args: Namespace) -> None:
     """Write each document of an archive, or of a packed one, to a file named by its key."""
-    archive = Archive(stores.spark, args.archive)
-    documents = archive.entries() if archive.last_run() else stores.objects(args.archive)
-    write_objects(documents, args.target)
+    write_objects(stores.objects(args.archive), args.target)
 
 
 @command("dead-letters", "--topic --target")
@@ -155,10 +154,10 @@ def _dead_letters(stores: Stores, args: Namespace) -> None:
     archiving.save_dead_letters(stores.topic(args.topic), stores.table(args.target))
 
 
-@command("load", "--archive --target --quarantine --key --whole-files")
+@command("load", "--archive --target --quarantine --key --lines")
 def _load(stores: Stores, args: Namespace) -> None:
     """The batch job: clean the archive and replace the serving table."""
-    archive = stores.documents(args.archive, args.whole_files)
+    archive = stores.documents(args.archive, args.lines)
     tables = stores.table(args.target), stores.table(args.quarantine)
     if args.key:
         loading.load_archive_by_key(archive, *tables, args.key)
@@ -166,10 +165,10 @@ def _load(stores: Stores, args: Namespace) -> None:
         loading.load_archive(archive, *tables)
 
 
-@command("load-inferred", "--archive --target --whole-files")
+@command("load-inferred", "--archive --target --lines")
 def _load_inferred(stores: Stores, args: Namespace) -> None:
     """The batch job without a declared schema."""
-    archive = stores.documents(args.archive, args.whole_files)
+    archive = stores.documents(args.archive, args.lines)
     loading.load_archive_inferred(archive, stores.table(args.target))
 
 
@@ -205,6 +204,15 @@ def _remove_repeats(stores: Stores, args: Namespace) -> None:
     maintenance.remove_repeats(stores.table(args.target))
 
 
+@command("purge", "--source --topic --archive --purged-archive --serving --appended --output")
+def _purge(stores: Stores, args: Namespace) -> None:
+    """Remove the pins that neither source nor topic holds from the archive and both tables."""
+    upstream = stores.rows(args.source), stores.topic(args.topic)
+    archive = ObjectCopy(stores.objects(args.archive), args.purged_archive)
+    tables = stores.table(args.serving), stores.table(args.appended)
+    _deliver(purging.purge_deleted(*upstream, archive, *tables), args)
+
+
 @command("superseded", "--target")
 def _superseded(stores: Stores, args: Namespace) -> None:
     """List the subfolders of a table that can be removed to free up space."""
@@ -232,10 +240,10 @@ def _stream_expiring(stores: Stores, args: Namespace) -> None:
     cleaning.clean_topic_with_expiry(topic, target, _runner(args), args.memory_hours * HOUR)
 
 
-@command("stream-files", "--archive --target --checkpoint --every --whole-files")
+@command("stream-files", "--archive --target --checkpoint --every --lines")
 def _stream_files(stores: Stores, args: Namespace) -> None:
     """Clean the archive's new files and append their unseen pins."""
-    archive = stores.documents(args.archive, args.whole_files)
+    archive = stores.documents(args.archive, args.lines)
     cleaning.clean_new_files(archive, stores.table(args.target), _runner(args))
 
 
@@ -255,8 +263,8 @@ def _track(stores: Stores, args: Namespace) -> None:
 
 @command("track-unpublished", "--requests --topic --target --checkpoint --every")
 def _track_unpublished(stores: Stores, args: Namespace) -> None:
-    """Keep a table of the accepted posts that didn't reach the topic in time."""
-    topic, target = stores.topic(args.topic), stores.table(args.target)
+    """Keep a folder, divided by day, of the accepted posts that didn't reach the topic in time."""
+    topic, target = stores.topic(args.topic), DailyTable(stores.spark, args.target)
     lookups.track_unpublished(_request_stream(stores, args), topic, target, _runner(args))
 
 

@@ -17,6 +17,7 @@ from corkboard.jobs.maintenance import (
     remove_repeats,
     save_version_history,
 )
+from corkboard.jobs.purging import purge_deleted
 from corkboard.jobs.workflows import Targets, load_then_stream, run_both_paths
 from corkboard.operators.cleaning import clean_corrected
 from corkboard.operators.decoding import identified_pins
@@ -98,6 +99,18 @@ def append_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_missing(snapshot.topic, table_copy(snapshot.appended(), "appended"))
 
 
+def purge_deleted_pins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove pins that neither source nor topic holds; count each id's records before and after."""
+    snapshot = Snapshot(spark, data_dir)
+    return purge_deleted(
+        snapshot.source(),
+        snapshot.topic,
+        archive=table_copy(snapshot.documents(), "archive"),
+        serving=table_copy(snapshot.serving(), "serving"),
+        appended=table_copy(snapshot.appended(), "appended"),
+    )
+
+
 def pin_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each pin's versions, with the time span in which each was current."""
     history = new_table(spark, "history")

@@ -92,3 +92,15 @@ END_TO_END_BOTH_PATHS = f"""
 SELECT *, count(*) AS batch_copies, count(*) AS stream_copies
 FROM {sql.cleaned(sql.ACCEPTED_REQUESTS)} GROUP BY ALL
 """
+
+PURGE_DELETED_PINS = f"""
+    SELECT store, id AS unique_id, count(*) AS records_before,
+        count(*) FILTER (id IS NULL OR id IN (
+            SELECT unique_id FROM pin_source UNION SELECT unique_id FROM {sql.TOPIC_RECORDS})
+        ) AS records_after
+    FROM (
+        SELECT store, nullif(unique_id, '') AS id FROM (
+            SELECT 'serving' AS store, unique_id FROM pin_serving
+            UNION ALL SELECT 'appended', unique_id FROM pin_appended
+            UNION ALL SELECT 'archive', unique_id FROM {sql.ARCHIVE_RECORDS}))
+    GROUP BY store, id"""

@@ -1,5 +1,6 @@
 """The command line, with each command reading what the ones before it wrote."""
 
+import json
 import shlex
 
 import pytest
@@ -8,7 +9,8 @@ from corkboard.cli import main
 from corkboard.plans.catalog import named_queries
 from corkboard.schema import SERVING_LAYOUT
 from corkboard.sources.addresses import Stores
-from tests.support import assert_rows, rows_of
+from tests.snapshots import write_snapshot
+from tests.support import assert_rows, message, pin, rows_of
 
 
 @pytest.fixture
@@ -41,7 +43,32 @@ def test_both_paths_and_the_backfill_agree(spark, run, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/count"), [(len(table("serving")),)])
 
 
-@pytest.mark.thorough
+def test_a_folder_of_one_document_per_file_is_read_in_full(spark, run, tmp_path):
+    bodies = [json.dumps(pin("a")), json.dumps([pin("b"), pin("c")], indent=2), "", "{\nbroken"]
+    (tmp_path / "raw").mkdir()
+    for number, body in enumerate(bodies):
+        (tmp_path / "raw" / f"{number}.json").write_text(body)
+    write_snapshot(tmp_path, pin_topic=[message(pin("c"), 0)])
+    stores = "--archive ~/raw --topic ~/pin_topic.parquet --serving ~/both --appended ~/appended"
+    for line in [
+        "load --archive ~/raw --target ~/serving --quarantine ~/unreadable",
+        "compact --archive ~/raw --target ~/packed.parquet",
+        f"run {stores} --quarantine ~/held --checkpoint ~/progress",
+        f"purge {stores} --source ~/pin_source.parquet --purged-archive ~/purged --output ~/r.parquet",
+    ]:
+        assert run(line) == 0, line
+
+    def column(table: str, name: str) -> list:
+        return sorted(value for (value,) in rows_of(Stores(spark).rows(f"{tmp_path}/{table}"), name))
+
+    assert column("serving", "unique_id") == ["a", "b", "c"] and column("both", "unique_id") == ["c"]
+    assert column("unreadable", "body") == column("held", "body") == bodies[2:]
+    assert column("packed.parquet", "body") == sorted(bodies)
+    assert column("r.parquet", "records_after") == [0, 0, 0, 0, 1, 1, 1]
+    shortened, *others = (path.read_text() for path in sorted((tmp_path / "purged").iterdir()))
+    assert json.loads(shortened) == [pin("c")] and others == bodies[2:]
+
+
 def test_the_other_commands(spark, run, tmp_path):
     topic, posts = "--topic DATA/pin_topic.parquet", "--requests DATA/pin_requests.parquet"
     for line in [

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from corkboard import files
-from corkboard.jobs import archiving, ingest, loading, maintenance, workflows
+from corkboard.jobs import archiving, ingest, loading, maintenance, purging, workflows
 from corkboard.plans.staging import new_archive, new_runner, new_table, new_topic, table_copy
 from corkboard.schema import WIRE_SCHEMA
 from corkboard.sources.archive import JsonFolder
@@ -18,11 +18,13 @@ from tests.support import (
     documents,
     fail_once,
     frame,
+    message,
     messages,
     pin,
     requests,
     rows_of,
     served,
+    topic_rows,
 )
 
 
@@ -42,9 +44,10 @@ def group(spark):
 
 
 def folder_of(spark, path, bodies) -> JsonFolder:
-    folder = JsonFolder(spark, str(path))
-    folder.add(documents(spark, bodies))
-    return folder
+    for number, body in enumerate(bodies):
+        text = body if isinstance(body, str) else json.dumps(body, indent=1)
+        (path / f"{number}.json").write_text(text)
+    return JsonFolder(spark, str(path))
 
 
 def test_incomplete_rows_are_quarantined_and_a_labelled_run_repeats_nothing(
@@ -111,6 +114,39 @@ def test_a_failed_archive_run_loses_and_repeats_nothing(spark, topic, group, mon
     assert_rows(archive.read().select("body"), [("0",), ("1",), ("2",)])
 
 
+def test_a_topic_that_grows_during_a_run_repeats_nothing(spark, topic, monkeypatch):
+    topic.mirror(topic_rows(spark, [message(n, n % 3, partition=n // 3) for n in range(6)]))
+    archive, progress = new_archive(spark), archiving._progress
+
+    def before_the_last_arrive(taken, numbered):
+        monkeypatch.undo()
+        return progress(taken.where("msg_offset < 2"), numbered)
+
+    monkeypatch.setattr(archiving, "_progress", before_the_last_arrive)
+    for _ in range(2):
+        archiving.archive_topic(topic, archive)
+    assert_rows(archive.entries().select("seq", "body"), enumerate("013425"))
+
+
+def test_a_purge_takes_only_the_records_of_deleted_pins(spark, topic):
+    stays = '{"unique_id":"sent","x":[1.50,1e400,"2.0"],"y":{"z":null}}'
+    untouched = ['[ {"unique_id": "listed"},\n{} ]', '{"unique_id": "gone"', "", [pin("gone"), None]]
+    bodies = [*untouched, f'[{{"unique_id": "gone"}}, {stays}, {{"unique_id": ""}}]', [pin("SENT")]]
+    archive = table_copy(documents(spark, bodies), "archive")
+    names = ["gone", "gone", "sent", "sent", "", None]
+    tables = [table_copy(served(spark, [{"unique_id": name} for name in names]), "t") for _ in "ab"]
+    topic.mirror(messages(spark, [pin("sent")]))
+    source = frame(spark, [pin("listed"), pin(None)], WIRE_SCHEMA)
+
+    removed = [("serving", "gone", 2, 0), ("appended", "gone", 2, 0)]
+    for expected in [*removed, ("archive", "gone", 1, 0), ("archive", "SENT", 1, 0)], []:
+        report = purging.purge_deleted(source, topic, archive, *tables)
+        assert_rows(report.where("records_before != records_after"), expected)
+        kept = documents(spark, [*untouched, f'[{stays},{{"unique_id":""}}]'])
+        assert_rows(archive.read(), rows_of(kept))
+        assert_rows(tables[1].read().select("unique_id"), [(name,) for name in names[2:]])
+
+
 def test_a_group_that_is_set_back_reads_again_even_if_the_clock_is_ahead(
     spark, topic, group, tmp_path
 ):
@@ -144,13 +180,13 @@ def test_compaction_keeps_every_byte_and_notices_a_loss(spark, tmp_path, monkeyp
 
 def test_a_load_replaces_the_table_and_shows_it(spark, tmp_path, quarantine, capsys):
     target = table_copy(served(spark, [{"unique_id": "old"}]), "serving")
-    folder = folder_of(spark, tmp_path, [pin("a"), [pin("a"), pin("b")], "[]", "[null]", "{"])
+    folder = folder_of(spark, tmp_path, [pin("a"), [pin("a"), pin("b")], "[]", "[null]", "{", ""])
     assert_rows(
         loading.load_archive(folder, target, quarantine).select("unique_id"), [("a",), ("b",)]
     )
-    assert_rows(quarantine.read().select("body"), [("[null]",), ("{",)])
+    assert_rows(quarantine.read().select("body"), [("[null]",), ("{",), ("",)])
     shown = capsys.readouterr().err
-    assert "follower_count: integer" in shown and "/data/art" in shown
+    assert "follower_count: integer" in shown and pin()["image_src"] in shown
 
 
 def test_a_keyed_load_never_mixes_rows_and_quarantines_the_keyless(spark, tmp_path, quarantine):
