@@ -27,7 +27,8 @@ def awkward(tmp_path_factory):
 
 @each_query
 def test_on_a_realistic_snapshot(spark, data_root, name):
-    check_query(spark, name, data_root / "sf0.01")
+    """Where there is one, this takes the copy ``odd``, with added nulls and repeated rows."""
+    check_query(spark, name, data_root / ("odd" if (data_root / "odd").is_dir() else "sf0.01"))
 
 
 @each_query
@@ -49,7 +50,7 @@ def test_on_empty_tables(spark, tmp_path, name):
 
 
 @pytest.mark.thorough
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 @each_query
 def test_at_other_scales(spark, data_root, name, scale):
     check_query(spark, name, data_root / scale)
