@@ -130,8 +130,10 @@ def repeated_places(
         repeated["value"] = 0
         return _deal(repeated, mix(repeated["row"]), buckets)
 
+    # A task that is run again must settle the same copies, in whatever order its rows arrive.
     return (
-        rows.mapInArrow(send, _PARCELS)
+        rows.sortWithinPartitions("row")
+        .mapInArrow(send, _PARCELS)
         .groupBy("bucket")
         .applyInArrow(count, _PARCELS)
         .groupBy("bucket")
