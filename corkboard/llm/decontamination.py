@@ -26,8 +26,8 @@ UNITS = """
     cent dollar euro yen usd eur gbp percent degree
 """.split()
 
-# A benchmark of up to this many windows, at some 400 bytes each, is broadcast.
-BROADCAST_WINDOWS = 100_000
+# The eight-byte keys of up to so many benchmark windows are broadcast, and only hits are shuffled.
+BROADCAST_WINDOWS = 10_000_000
 
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _SIGN = r"[\p{Sc}%°]"
@@ -168,8 +168,9 @@ def find_contamination(
         items = work.save(_item_windows(benchmark, window, min_words), "items")
         count, widths = items.agg(F.count("*"), F.collect_set(F.size("item.shape"))).first()
         windows = _windows(corpus.texts, F.lit(sorted(widths)).cast("array<int>"))
-        hits = windows.join(F.broadcast(items) if count <= broadcast_windows else items, "key")
-        aligned = _alignments(hits.repartition("row"))
+        if count <= broadcast_windows:
+            windows = windows.join(F.broadcast(items.select("key")), "key", "left_semi")
+        aligned = _alignments(windows.join(items, "key").repartition("row"))
         consistent = aligned.where(F.col("consistency") >= min_consistency)
         leaks = keep(_leaks(consistent, min_tokens), "leaks")
     return corpus.attach(
