@@ -82,7 +82,8 @@ class Corpus:
     ) -> DataFrame:
         """The caller's rows with the columns that ``results`` derives from their ``facts``.
 
-        ``facts`` has at most one record per ``row``. It reaches ``results`` as a struct, or as null.
+        ``facts`` has at most one record per ``row``. It reaches ``results`` as a struct, or as
+        null.
         """
         name = unused_name(self.rows, "facts")
         packed = facts.select(F.col("row").alias(self.key), F.struct("*").alias(name))

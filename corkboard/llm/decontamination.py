@@ -1,7 +1,7 @@
 """Find benchmark items in documents, also where their numbers, names or units were changed.
 
-Items and documents are reduced to *templates*, in which those are typed placeholders. Windows of the
-templates are joined by hash. A match counts if it fills the slots consistently: where the item
+Items and documents are reduced to *templates*, in which those are typed placeholders. Windows of
+the templates are joined by hash. A match counts if it fills the slots consistently: where the item
 repeats a value, the document repeats its own. Everything here is built-in expressions.
 """
 
@@ -65,7 +65,7 @@ def _is_slot(token: Column) -> Column:
 
 
 def _windows(texts: DataFrame, widths: Column) -> DataFrame:
-    """Every window of the given ``widths``: its ``place``, ``shape`` and ``values``, and a ``key``."""
+    """Every window of the given ``widths``: its ``place``, ``key``, ``shape`` and ``values``."""
     carried = [name for name in texts.columns if name != "text"]
     size, width, place = F.col("n_tokens"), F.col("width"), F.col("place")
     places = F.when(size >= width, F.sequence(F.lit(1), size - width + 1))
@@ -150,16 +150,17 @@ def find_contamination(
 
     Templates are compared in windows of ``window`` tokens, or whole if an item is shorter. A window
     with fewer than ``min_words`` fixed words says too little and is ignored. Matches at one offset
-    count if their consistency is ``min_consistency`` or more: the number of different slot values on
-    the side that has fewer, over the number of different pairings. An item has leaked if such
+    count if their consistency is ``min_consistency`` or more: the number of different slot values
+    on the side that has fewer, over the number of different pairings. An item has leaked if such
     matches cover ``min_tokens`` of its tokens, or four fifths of them. The result adds:
 
     - ``leaks``, by ``item_id``, each with the ``matched_tokens`` and whether any slot was
       ``reparameterised``;
     - ``contaminated``, if there are any.
 
-    Null and empty texts match nothing, on either side. Repeated items count once, and an item without
-    an id is reported under null. :mod:`corkboard.llm.corpus` has the rules for other odd input.
+    Null and empty texts match nothing, on either side. Repeated items count once, and an item
+    without an id is reported under null. :mod:`corkboard.llm.corpus` has the rules for other odd
+    input.
     """
     if not 1 <= min_words <= window:
         raise ValueError("min_words must be between 1 and the size of a window")

@@ -83,7 +83,8 @@ def sort_suffixes(text: np.ndarray, room: np.ndarray, depth: int) -> tuple[np.nd
     """The suffix array by the first ``depth`` bytes, and a rank for each entry's prefix.
 
     ``room`` has, for each offset, the bytes that remain of the string it lies in; suffixes with
-    fewer than ``depth`` are left out. Two entries have the same rank just if their prefixes are equal.
+    fewer than ``depth`` are left out. Two entries have the same rank just if their prefixes are
+    equal.
     """
     suffixes, ranks = _ranks(text, np.arange(len(text), dtype=np.int32), room, 1, depth)
     entries = np.sort(ranks << 32 | suffixes)

@@ -1,8 +1,8 @@
 """Find the fingerprints that occur more than once in a corpus.
 
 There may be one for every word, which is too many for a Spark row each. They cross the shuffle in
-parcels, one per task and bucket, at about eleven bytes apiece. A task first settles the copies among
-its own fingerprints, so even the commonest one reaches its bucket only once per million.
+parcels, one per task and bucket, at about eleven bytes apiece. A task first settles the copies
+among its own fingerprints, so even the commonest one reaches its bucket only once per million.
 """
 
 from collections.abc import Callable, Iterable, Iterator

@@ -18,6 +18,7 @@ from corkboard.llm.workspace import Workspace, keep
 REMOVED = "[REDACTED]"
 STEM_LENGTH = 3
 
+_SPAN_FIELDS = ("kind", "start", "end", "replacement")
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}++"
 
@@ -43,7 +44,7 @@ def _is_card_number(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Identifier:
-    """A ``kind`` of entity: matches of ``pattern`` that are ``valid``, compared as ``canonical``."""
+    """A ``kind`` of entity: the ``valid`` matches of ``pattern``, compared as ``canonical``."""
 
     kind: str
     pattern: str
@@ -72,7 +73,7 @@ IDENTIFIERS = (
 def _named_entities(names: Sequence[str]) -> Identifier:
     quoted = (
         "".join(rf"\x{{{ord(character):x}}}" for character in name)
-        for name in sorted(names, key=len, reverse=True)
+        for name in sorted(filter(None, names), key=len, reverse=True)
     )
     pattern = f"(?<!{_TERM_CHARACTER})(?iu:{'|'.join(quoted)})(?!{_TERM_CHARACTER})"
     return Identifier("name", pattern)
@@ -103,7 +104,7 @@ def _matches(texts: DataFrame, patterns: Sequence[str]) -> DataFrame:
 
 
 def _mentions(texts: DataFrame, identifiers: Sequence[Identifier]) -> DataFrame:
-    """The valid matches, with their ``kind``, their ``entity`` and the ``version`` of their text."""
+    """The valid matches, with their ``kind``, ``entity`` and the ``version`` of their text."""
     value = F.col("value")
     entity = F.when(F.lit(False), None)
     for rank, identifier in enumerate(identifiers):
@@ -131,8 +132,8 @@ def _vocabulary(text: Column) -> Column:
 def _subjects(work: Workspace, mentions: DataFrame, min_texts: int, documents: int) -> DataFrame:
     """Which ``version``s of text mention each ``subject``, which is in ``n_subject`` documents.
 
-    Entities that are mentioned by just the same texts have the same statistics and form one subject.
-    A directory of thousands is thus paired with its terms once.
+    Entities that are mentioned by just the same texts have the same statistics and form one
+    subject. A directory of thousands is thus paired with its terms once.
     """
     mentioned = mentions.select("entity", "version", "row").distinct()
     mentioned = mentioned.groupBy("entity", "version").agg(F.count("*").alias("copies"))
@@ -222,7 +223,8 @@ def _edited(text: Column, edits: Column) -> Column:
         def part(edit: Column) -> Column:
             untouched = F.greatest(edit["start"] - edit["resume"], F.lit(0))
             before = F.slice(characters, edit["resume"] + 1, untouched)
-            return F.concat_ws("", before, F.when(edit["end"] > edit["resume"], edit["replacement"]))
+            is_visible = edit["end"] > edit["resume"]
+            return F.concat_ws("", before, F.when(is_visible, edit["replacement"]))
 
         rest = F.substr(text, F.array_max(edits["end"]) + 1)
         return F.concat_ws("", F.transform(edits, part), rest)
@@ -235,20 +237,20 @@ def sanitise(
 ) -> DataFrame:
     """Mask e-mail and IP addresses, card and phone numbers, and the ``protected`` names.
 
-    In a document that mentions such an entity, a term that discloses more than ``max_disclosure`` of
-    it is generalised to its first letters, or removed if those disclose too much as well. It must
-    occur with the entity in ``min_texts`` different texts, as one text and its copies are no
+    In a document that mentions such an entity, a term that discloses more than ``max_disclosure``
+    of it is generalised to its first letters, or removed if those disclose too much as well. It
+    must occur with the entity in ``min_texts`` different texts, as one text and its copies are no
     evidence. An entity that every document has carries no information. The result adds:
 
-    - ``spans``, each with ``kind``, ``start``, ``end`` and ``replacement``, by start and then in the
-      order of ``IDENTIFIERS``. Offsets count code points, and ``end`` is exclusive. Identifiers of
-      different kinds may overlap; a span of kind ``term`` overlaps nothing.
+    - ``spans``, each with ``kind``, ``start``, ``end`` and ``replacement``, by start and then in
+      the order of ``IDENTIFIERS``. Offsets count code points, and ``end`` is exclusive. Identifiers
+      of different kinds may overlap; a span of kind ``term`` overlaps nothing.
     - ``sanitised_text``, with the spans replaced.
 
     Null and empty texts have no spans and stay as they are. Repeated rows get the same result.
     :mod:`corkboard.llm.corpus` has the rules for other odd input.
     """
-    names = [_named_entities(names)] if (names := list(filter(None, protected))) else []
+    names = [_named_entities(protected)] if any(protected) else []
     corpus = Corpus.of(docs)
     clues = "|".join(["[0-9@]", *(name.pattern for name in names)])
     suspects = corpus.texts.where(F.col("text").rlike(clues))
@@ -258,7 +260,7 @@ def sanitise(
         edits = keep(_edits(mentions, terms), "edits")
 
     def span(edit: Column) -> Column:
-        return F.struct(*(edit[name].alias(name) for name in ("kind", "start", "end", "replacement")))
+        return F.struct(*(edit[name].alias(name) for name in _SPAN_FIELDS))
 
     return corpus.attach(
         edits,

@@ -118,7 +118,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's bytes lie in repeated strings of 200, and a digest of the rest."""
+    """How many of a document's bytes lie in repeated strings of 200, and a digest of the rest."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=200).select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),

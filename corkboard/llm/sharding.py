@@ -1,7 +1,7 @@
 """Divide documents into shards of equal bytes and like metadata, by a k-d tree.
 
-Each level of the tree cuts every node at the weighted median of its widest dimension. The medians are
-exact. They are found by histograms that narrow in on them, so no task sorts or holds a node.
+Each level of the tree cuts every node at the weighted median of its widest dimension. The medians
+are exact. They are found by histograms that narrow in on them, so no task sorts or holds a node.
 """
 
 import os
@@ -114,16 +114,17 @@ def _first_guesses(points: DataFrame, leaves: dict[int, int], dimensions: int) -
 def _weighted_medians(points: DataFrame, searches: Sequence[_Cut]) -> list[_Cut]:
     """Narrow the searches until ``high`` is the last coordinate below each cut."""
     finished, searching = [], {cut.node: cut for cut in searches}
+    bin_no = F.expr(f"(x - low) DIV ((high - low) DIV {_BINS} + 1)")
     while searching:
         bins = (
             _along_cuts(points, list(searching.values()), "inner")
             .where("x BETWEEN low AND high")
-            .groupBy("node", "wanted", F.expr(f"(x - low) DIV ((high - low) DIV {_BINS} + 1) AS bin"))
+            .groupBy("node", "wanted", bin_no.alias("bin"))
             .agg(F.sum("size").alias("size"), F.min("x").alias("low"), F.max("x").alias("high"))
         )
         before = F.sum("size").over(Window.partitionBy("node").orderBy("bin")) - F.col("size")
-        holding = bins.select("node", "low", "high", "size", (F.col("wanted") - before).alias("rest"))
-        for node, low, high, size, rest in holding.where("rest >= 0 AND rest < size").collect():
+        bins = bins.select("node", "low", "high", "size", (F.col("wanted") - before).alias("rest"))
+        for node, low, high, size, rest in bins.where("rest >= 0 AND rest < size").collect():
             cut = searching.pop(node)
             if low < high:
                 searching[node] = replace(cut, low=low, high=high, wanted=rest)
@@ -149,9 +150,9 @@ def assign_shards(
 ) -> DataFrame:
     """Split documents along the columns ``dimensions`` until each leaf has about ``target_bytes``.
 
-    With ``shards``, the target is that fraction of the total. A node that is to have an odd number of
-    leaves is cut in their proportion. A dimension's width is measured against its range in the whole
-    table. Equal texts go to the same shard unless they would unbalance it. The result adds:
+    With ``shards``, the target is that fraction of the total. A node that is to have an odd number
+    of leaves is cut in their proportion. A dimension's width is measured against its range in the
+    whole table. Equal texts go to the same shard unless they would unbalance it. The result adds:
 
     - ``size``, the UTF-8 bytes of the text plus 1 for a separator, so 1 for a null or empty one;
     - ``shard``, from 0. A document larger than the target is never cut, and may leave shards empty.

@@ -14,7 +14,8 @@ _WORDS_PER_STEP = 2**19
 def could_link(threshold: Fraction, overlap, left_sizes, right_sizes):
     """Whether sets from two ranges of sizes can reach the threshold with at most this ``overlap``.
 
-    The values may be arrays or Spark columns. For single sizes and a true overlap the test is exact.
+    The values may be arrays or Spark columns. For single sizes and a true overlap the test is
+    exact.
     """
     part, whole = threshold.numerator, threshold.denominator
     (left_least, left_most), (right_least, right_most) = left_sizes, right_sizes
@@ -47,7 +48,7 @@ class _Level(NamedTuple):
 
 
 class SignatureTree:
-    """A binary tree over ``members`` by size. A node holds the OR of its sets and their size range."""
+    """A binary tree over ``members`` by size. A node holds its sets' OR and their size range."""
 
     def __init__(
         self, members: np.ndarray, bitmaps: np.ndarray, sizes: np.ndarray, height: int
@@ -73,8 +74,8 @@ def similar_sets(
 ) -> Iterator[tuple[int, int]]:
     """The members of two equally high trees, or of one, whose Jaccard similarity is high enough.
 
-    A pair of nodes is dropped if their common bits are too few for their sizes, or if all their sets
-    are in the same one of ``classes``. The caller may merge classes while it iterates.
+    A pair of nodes is dropped if their common bits are too few for their sizes, or if all their
+    sets are in the same one of ``classes``. The caller may merge classes while it iterates.
     """
     step = max(1, min(_PAIRS_PER_STEP, _WORDS_PER_STEP // left.levels[0].bitmaps.shape[1]))
     pending = [(len(left.levels) - 1, np.zeros(1, int), np.zeros(1, int))]

@@ -39,7 +39,7 @@ _SPANS = "row long, start long, end long"
 
 
 class _Stretches(NamedTuple):
-    """Stretch ``number`` of a block's text ``document``; ``periodic`` if its anchor recurs in it."""
+    """Stretch ``number`` of a block's ``document``, ``periodic`` if its anchor recurs in it."""
 
     document: np.ndarray
     number: np.ndarray
@@ -218,9 +218,10 @@ def remove_repeated_bytes(
     - ``removed``, the maximal runs of byte offsets, from ``start`` up to but without ``end``;
     - ``kept_bytes``, what remains. A cut may fall inside a character, so this is binary.
 
-    ``crowded_bytes`` bounds the text that one anchor brings to a task, and doesn't affect the result.
-    Null, empty and shorter texts lose nothing; a null one gives empty ``kept_bytes``. Repeated rows
-    are copies of each other. :mod:`corkboard.llm.corpus` has the rules for other odd input.
+    ``crowded_bytes`` bounds the text that one anchor brings to a task, and doesn't affect the
+    result. Null, empty and shorter texts lose nothing; a null one gives empty ``kept_bytes``.
+    Repeated rows are copies of each other. :mod:`corkboard.llm.corpus` has the rules for other odd
+    input.
     """
     if length < 1:
         raise ValueError("a repeated string needs at least one byte")

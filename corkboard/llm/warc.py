@@ -1,7 +1,7 @@
 """Write web archives that store each payload once, and read them back with revisits resolved.
 
-The functions pass on tables of *captures*: ``page_id``, ``url``, ``fetched_at``, ``http_header`` and
-``payload``. Only digests and other headers are shuffled to find the repeats.
+The functions pass on tables of *captures*: ``page_id``, ``url``, ``fetched_at``, ``http_header``
+and ``payload``. Only digests and other headers are shuffled to find the repeats.
 """
 
 import hashlib
@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from uuid import UUID, uuid4, uuid5
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -56,13 +56,18 @@ def page_captures(pages: DataFrame, fetched_at: datetime | None = None) -> DataF
     return pages.select(*columns).toDF(*CAPTURE_COLUMNS)
 
 
+def _first_page(*columns: str) -> Column:
+    """Aggregate: the least ``page_id``, nulls last, with these columns, which also break ties."""
+    return F.min(F.struct(F.isnull("page_id").alias("unnamed"), "page_id", *columns))
+
+
 def _revisits(work: Workspace, captures: Corpus, min_bytes: int) -> DataFrame:
     """Each ``row`` that repeats a payload, with its ``digest`` and the ``original`` capture."""
     headers = captures.select("page_id", "url", "fetched_at", "payload")
     headers = headers.where(F.length("payload") >= min_bytes)
     headers = headers.withColumn("digest", F.sha2("payload", 256)).drop("payload")
     headers = work.save(headers, "headers")
-    first = F.min(F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "fetched_at", "url", "row"))
+    first = _first_page("fetched_at", "url", "row")
     originals = headers.groupBy("digest").agg(first.alias("original"), F.count("*").alias("n"))
     repeated = work.look_up(headers, originals.where("n > 1"), ["digest"], at_most=captures.count)
     return repeated.where("row != original.row").select("row", "digest", "original")
@@ -99,10 +104,10 @@ def write_archives(
 ) -> None:
     """Write one record per capture, with fresh ids and digests, to ``*.warc.gz`` in a new folder.
 
-    Of captures with the same payload of at least ``min_bytes``, the one with the least ``page_id`` is
-    a response and the others revisit it. Null ids come last, and ties go by time and URL. Every row
-    gets a record, repeated ones too. A null payload is empty, and a null URL is ``about:blank``. An
-    empty table gives a folder without records.
+    Of captures with the same payload of at least ``min_bytes``, the one with the least ``page_id``
+    is a response and the others revisit it. Null ids come last, and ties go by time and URL. Every
+    row gets a record, repeated ones too. A null payload is empty, and a null URL is
+    ``about:blank``. An empty table gives a folder without records.
     """
     spark, run = captures.sparkSession, uuid4()
     filled = {name: F.coalesce(name, F.lit(b"")) for name in ("http_header", "payload")}
@@ -183,9 +188,9 @@ def resolve_revisits(records: DataFrame, *content: str) -> DataFrame:
     """
     is_revisit = F.col("record_type") == "revisit"
     responses, revisits = records.where(~is_revisit), records.where(is_revisit)
-    first = F.min(F.struct(F.isnull("page_id").alias("unnamed"), "page_id", *content))
-    wanted = responses.join(revisits.select("stated_digest").distinct(), "stated_digest", "left_semi")
-    originals = keep(wanted.groupBy("stated_digest").agg(first.alias("_original")), "originals")
+    revisited = revisits.select("stated_digest").distinct()
+    wanted = responses.join(revisited, "stated_digest", "left_semi").groupBy("stated_digest")
+    originals = keep(wanted.agg(_first_page(*content).alias("_original")), "originals")
     original = F.col("_original")
     resolved = salted_join(revisits, originals, ["stated_digest"], "left").withColumns(
         {"refers_to": original["page_id"], **{name: original[name] for name in content}}
@@ -194,7 +199,9 @@ def resolve_revisits(records: DataFrame, *content: str) -> DataFrame:
     return responses.unionByName(resolved.drop("_original"))
 
 
-def deduplicate_archives(spark: SparkSession, source: str, target: str, min_bytes: int = 100) -> None:
+def deduplicate_archives(
+    spark: SparkSession, source: str, target: str, min_bytes: int = 100
+) -> None:
     """Rewrite the captures at ``source`` to a new folder in which each payload is stored once.
 
     It fails, writing nothing, if a revisit's response isn't among them.

@@ -19,7 +19,8 @@ def test_each_participant_is_the_assistant_once(spark):
     said = [("system", "Be brief"), ("ann", "Hi 😀"), ("bo", "Yo"), ("cy", "\nHm"), ("ann", "Bye")]
     turns = frame(spark, [(7, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
     found = records(tokenize_examples(rotate_perspectives(turns)), "assistant")
-    assert [(row["assistant"], row["n_turns"]) for row in found] == [("ann", 5), ("bo", 5), ("cy", 5)]
+    examples = [(row["assistant"], row["n_turns"]) for row in found]
+    assert examples == [("ann", 5), ("bo", 5), ("cy", 5)]
     assert found[1]["text"] == (
         f"<|im_start|>system\nBe brief{END}\n"
         f"<|im_start|>user name=ann\nHi 😀{END}\n"

@@ -19,12 +19,13 @@ from tests.support import frame
 ITEMS = "item_id long, text string"
 QUESTION = "{} walks {} to meet {}, and then {} walks {} back with {}. how far did {} walk in all?"
 ORIGINAL = QUESTION.format("Ann", "3 km", "Bob", "Ann", "5 km", "Bob", "Ann")
+VARIANT = QUESTION.format("Li Wei", "2.5 miles", "Eva", "Li Wei", "ten miles", "Eva", "Li Wei")
 SHORT = "name the largest moon there is"
 
 
 def test_templates_have_typed_placeholders(spark):
     source = docs(spark, ["Mary Ann paid $1,200.50 for Two litres, 5% of ALL pounds", ""])
-    shapes = source.select("doc_id", F.array_join(template(tokens(F.col("text"))), " ").alias("shape"))
+    shapes = source.withColumn("shape", F.array_join(template(tokens(F.col("text"))), " "))
     assert [row["shape"] for row in records(shapes)] == [
         "<name> paid <unit> <number> for <number> <unit> <number> <unit> of all pounds",
         "",
@@ -38,7 +39,7 @@ def test_consistent_variants_are_caught_and_others_left(spark, broadcast_windows
         f"{text(2, 30_000)}. {ORIGINAL} {text(3, 9)}": [(0, False)],
         ORIGINAL.lower().replace(" ", "\n "): [(0, False)],
         ORIGINAL.upper(): [(0, False)],
-        QUESTION.format("Li Wei", "2.5 miles", "Eva", "Li Wei", "ten miles", "Eva", "Li Wei"): [(0, True)],
+        VARIANT: [(0, True)],
         QUESTION.format("Cy", "1 km", "Di", "Ed", "2 m", "Flo", "Gus"): [],
         f"please {SHORT}; {ORIGINAL}": [(0, False), (1, False)],
         "name the largest moon there was": [],

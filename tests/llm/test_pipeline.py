@@ -28,8 +28,9 @@ def sha256(data: str) -> str:
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
+    documents = [(n, one, "en", "web", len(one or "")) for n, one in enumerate(TEXTS)]
     tables = {
-        "documents": ([(n, one, "en", "web", len(one or "")) for n, one in enumerate(TEXTS)], DOCUMENTS),
+        "documents": (documents, DOCUMENTS),
         "labels": ([(n, int(n < 9), 0) for n in range(18)], "doc_id long, quality int, toxic int"),
         "benchmark": ([(0, ITEM)], "item_id long, text string"),
         "pages": ([(n, "u", CLEAN[0]) for n in range(2)], "page_id long, url string, html string"),
@@ -83,7 +84,7 @@ def test_masking_updates_the_length(spark, folder):
 
 START = PRIVATE.index("kim@")
 SPAN = f"email:{START}:{START + 16}"
-SIZE = len(CLEAN[1].encode())
+SIZE, CHECKSUM = len(CLEAN[1].encode()), zlib.crc32(CLEAN[1].encode())
 
 
 @pytest.mark.parametrize(
@@ -91,7 +92,7 @@ SIZE = len(CLEAN[1].encode())
     [
         (queries.quality_rules, 9, {"n_symbols": 447, "base_failed": False, "kept": False}),
         (queries.personal_data, 21, {"n_email": 1, "spans": SPAN, "base_sha256": sha256(SPAN)}),
-        (queries.kd_tree_shards, 1, {"size": SIZE + 1, "text_crc32": zlib.crc32(CLEAN[1].encode())}),
+        (queries.kd_tree_shards, 1, {"size": SIZE + 1, "text_crc32": CHECKSUM}),
         (queries.benchmark_contamination, 20, {"item_ids": [0], "matched_tokens": 20}),
         (queries.warc_revisits, 1, {"refers_to": 0, "payload_digest": sha256(CLEAN[0])}),
         (queries.substring_dedup, 19, {"n_removed": 150, "kept_sha256": sha256("more")}),

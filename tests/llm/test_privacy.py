@@ -44,7 +44,8 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
     parts += ["4111 1111 1111 1111", "+1 555", "00000"]
     texts = [
         *ODD_TEXTS,
-        *("a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "000000000000255.1.1.1", "+30569309025904"),
+        *("a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "000000000000255.1.1.1"),
+        "+30569309025904",
         *("".join(draw.choices(parts, k=40)) for _ in range(1500)),
     ]
     result = sanitise(docs(spark, texts), max_disclosure=1.0)

@@ -77,12 +77,13 @@ def test_covering_finds_conjunctions_and_prunes_away_noise():
 
 
 def test_learned_rules_hold_on_unseen_documents(spark, data_root):
-    corpus, labels = (read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels"))
+    folder = data_root / "sf0.1"
+    corpus, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     is_seen = F.col("doc_id") % 2 == 0
     rules = learn_quality_rules(corpus, labels.where(is_seen), max_examples=1500)
     judged = apply_quality_rules(corpus.join(labels.where(~is_seen), "doc_id"), rules)
-    shares = judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
-    kept = dict(shares.collect())
+    share = F.avg(F.col("kept").cast("int"))
+    kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(share).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
@@ -90,10 +91,12 @@ def test_odd_rows_and_labels(spark):
     good = [(n, text(n, 80)) for n in range(12)]
     bad = [(n, text(n, 80).replace(" ", " ## ")) for n in range(12, 24)]
     corpus = unruly(spark, [*good, *bad, bad[0], (None, good[0][1]), (30, None)], "kept", "bad")
-    marks = [*((n, int(n < 12)) for n in range(24)), (12, 1), (None, 0), (0, None), (99, 0), (30, 0)]
+    marks = [(n, int(n < 12)) for n in range(24)]
+    marks += [(12, 1), (None, 0), (0, None), (99, 0), (30, 0)]
     rules = learn_quality_rules(corpus, frame(spark, marks, LABELS))
     found = records(apply_quality_rules(corpus, rules))
-    assert [row["doc_id"] for row in found if row["kept"]] == [*range(12), None] and len(found) == 27
+    assert [row["doc_id"] for row in found if row["kept"]] == [*range(12), None]
+    assert len(found) == 27
     assert_passed_through(found)
 
     assert learn_quality_rules(corpus, frame(spark, [], LABELS)) == ()

@@ -117,7 +117,8 @@ def test_a_crowded_anchor_is_split_without_loss(spark):
 @given(st.lists(st.sampled_from([0, 1, 255]), max_size=90), st.integers(1, 6), st.integers(1, 210))
 def test_the_suffix_array_is_sorted_and_its_ranks_are_exact(pattern, repeats, depth):
     data = bytes(pattern * repeats + pattern[::-1])
-    suffixes, ranks = sort_suffixes(np.frombuffer(data, np.uint8), np.arange(len(data), 0, -1), depth)
+    room = np.arange(len(data), 0, -1)
+    suffixes, ranks = sort_suffixes(np.frombuffer(data, np.uint8), room, depth)
     prefixes = [data[at : at + depth] for at in suffixes]
     assert sorted(suffixes) == list(range(len(data) - depth + 1)) and prefixes == sorted(prefixes)
     assert list(ranks[1:] == ranks[:-1]) == [a == b for a, b in zip(prefixes, prefixes[1:])]

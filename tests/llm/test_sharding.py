@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from corkboard.llm.sharding import assign_shards, write_shards
 from tests.llm.samples import assert_passed_through, docs, records, unruly
 from tests.support import frame
@@ -30,15 +32,17 @@ def test_cuts_fall_at_the_weighted_median_of_the_widest_dimension(spark, tmp_pat
     write_shards(assigned, str(tmp_path / "shards"))
     for shard, members in by_shard(found).items():
         (file,) = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
-        assert [row.slot for row in spark.read.parquet(str(file)).collect()] == list(range(len(members)))
+        stored = spark.read.parquet(str(file)).collect()
+        assert [row.slot for row in stored] == list(range(len(members)))
 
 
 def test_hot_values_are_split_and_small_groups_of_copies_are_not(spark, salting):
     draw = random.Random(0)
-    texts = ["hot" * 10] * 700 + [f"{n % 900}é" * (1 + n % 900 % 9) for n in range(1400)] + [None, ""]
-    sources = ["big", "big", "big", None, "", "small"]
-    rows = [(n, text, "en", draw.choice(sources), text and len(text) or None) for n, text in enumerate(texts)]
-    corpus = frame(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
+    texts = [None, "", *["hot" * 10] * 700, *(f"{n % 900}é" * (1 + n % 9) for n in range(1400))]
+    sources = draw.choices(["big", "big", "big", None, "", "small"], k=len(texts))
+    rows = [(n, text, "en", source) for n, (text, source) in enumerate(zip(texts, sources))]
+    corpus = frame(spark, rows, "doc_id long, text string, lang string, source string")
+    corpus = corpus.withColumn("n_chars", F.length("text"))
     found = records(assign_shards(corpus, shards=5))
     sizes = [sum(row["size"] for row in members) for members in by_shard(found).values()]
     assert len(sizes) == 5 and max(sizes) < 1.02 * min(sizes)
@@ -48,7 +52,8 @@ def test_hot_values_are_split_and_small_groups_of_copies_are_not(spark, salting)
 
 def test_odd_rows(spark):
     rows = [(1, "a"), (1, "a"), (None, None), (None, "z" * 1_000_000)]
-    found = records(assign_shards(unruly(spark, rows, "shard", "size"), ["size", "doc_id"], shards=4))
+    corpus = unruly(spark, rows, "shard", "size")
+    found = records(assign_shards(corpus, ["size", "doc_id"], shards=4))
     assert len(found) == 4 and set(by_shard(found)) <= set(range(4))
     assert_passed_through(found)
     assert records(assign_shards(docs(spark, []), ["text", "doc_id"], shards=8)) == []

@@ -27,21 +27,24 @@ def members(data: bytes) -> list[bytes]:
 
 def round_trip(spark, pages, path, **options) -> list[dict]:
     warc.write_archives(warc.page_captures(pages, NOON), str(path), **options)
-    return records(warc.resolve_revisits(warc.read_archives(spark, str(path)), "payload"), "page_id")
+    stored = warc.read_archives(spark, str(path))
+    return records(warc.resolve_revisits(stored, "payload"), "page_id")
 
 
 def test_repeated_payloads_become_revisits_of_the_first(spark, tmp_path, salting):
-    at_limit, below, tricky = "é" * 50, "x" * 99, "\0\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 9
+    at_limit, below = "é" * 50, "x" * 99
+    tricky = "\0\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 9
     bodies = [at_limit, below, tricky, None, "", at_limit, below, tricky, at_limit, "y" * 3_000_000]
     rows = [(n, f"http://site.example/{n}", html) for n, html in enumerate(bodies)]
     found = round_trip(spark, frame(spark, rows[::-1], PAGES), tmp_path / "out", records_per_file=2)
     assert [row["payload"] for row in found] == [(html or "").encode() for html in bodies]
-    revisits = {row["page_id"]: row["refers_to"] for row in found if row["record_type"] == "revisit"}
+    repeats = [row for row in found if row["record_type"] == "revisit"]
+    revisits = {row["page_id"]: row["refers_to"] for row in repeats}
     assert revisits == {5: 0, 7: 2, 8: 0} and sum(row["refers_to"] is None for row in found) == 7
-    assert all(found[n]["refers_to_id"] == found[first]["record_id"] for n, first in revisits.items())
+    assert all(row["refers_to_id"] == found[row["refers_to"]]["record_id"] for row in repeats)
     assert len({row["record_id"] for row in found}) == len(found)
 
-    written = [one for file in (tmp_path / "out").glob("*.warc.gz") for one in members(file.read_bytes())]
+    written = [one for file in tmp_path.glob("out/*.warc.gz") for one in members(file.read_bytes())]
     assert len(written) == len(rows) and sum(at_limit.encode() in one for one in written) == 1
     for record in written:
         head, _, rest = record.partition(b"\r\n\r\n")
@@ -55,7 +58,8 @@ def test_repeated_payloads_become_revisits_of_the_first(spark, tmp_path, salting
 def test_odd_rows(spark, tmp_path):
     html = "h" * 200
     rows = [(None, None, html, 0, 0), *[(3, "http://é\r\nPage-ID: 9", html, 0, 0)] * 2]
-    found = round_trip(spark, frame(spark, rows, f"{PAGES}, payload int, row int"), tmp_path / "odd")
+    pages = frame(spark, rows, f"{PAGES}, payload int, row int")
+    found = round_trip(spark, pages, tmp_path / "odd")
     assert [row["url"] for row in found] == [*["http://%C3%A9%0D%0APage-ID: 9"] * 2, "about:blank"]
     kinds = {(row["page_id"], row["record_type"], row["refers_to"]) for row in found}
     assert kinds == {(3, "response", None), (3, "revisit", 3), (None, "revisit", 3)}
