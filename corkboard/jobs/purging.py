@@ -57,8 +57,8 @@ def purge_deleted(
 ) -> DataFrame:
     """Remove the deleted pins from an archive of ``object_key`` and ``body``, and from both tables.
 
-    The result has, for each ``store`` and each ``unique_id`` that it held, ``records_before`` and the
-    ``records_after`` that were found on reading the store again.
+    The result has, for each ``store`` and each ``unique_id`` that it held, ``records_before`` and
+    the ``records_after`` that were found on reading the store again.
     """
     tables, documents = {"serving": serving, "appended": appended}, archive.read()
     held = {name: table.read() for name, table in tables.items()}

@@ -168,7 +168,7 @@ def partner_counts(baskets: Baskets) -> DataFrame:
 
 
 def _with_each_item_spread(lists: DataFrame, piece_size: int) -> DataFrame:
-    """As :func:`_with_each_item`, with every ``piece_size`` items of a list in a task of their own."""
+    """As :func:`_with_each_item`, dealing a list out to tasks, ``piece_size`` items each."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("items"), F.lit(1)), F.lit(piece_size))
     tails = lists.withColumn("_start", F.explode(starts))
     tails = tails.withColumn("items", F.slice("items", "_start", F.size("items"))).drop("_start")

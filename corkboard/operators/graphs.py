@@ -114,9 +114,9 @@ def co_occurrence_rank(
 def modularity_communities(baskets: Baskets, tolerance: float = 1e-4) -> DataFrame:
     """Each ``item`` that has partners, and its ``community`` of items that share baskets.
 
-    Two items of a basket of n are linked with weight 1 / (n - 1), so all memberships weigh the same.
-    The links are never built: an item's tie to a community is the sum, over its baskets, of their
-    other items in that community times that weight.
+    Two items of a basket of n are linked with weight 1 / (n - 1), so all memberships weigh the
+    same. The links are never built: an item's tie to a community is the sum, over its baskets, of
+    their other items in that community times that weight.
 
     In each pass an item joins the community to which it is tied most strongly beyond what chance
     would give, as in the first phase of the Louvain method. A changing quarter of the items sits

@@ -65,7 +65,7 @@ def checksum(body: Column) -> Column:
 
 
 def read_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder, empty ones too: its ``object_key``, ``written_at`` and ``body``."""
+    """Every file under a folder, empty ones too, as ``object_key``, ``written_at``, ``body``."""
     (root,) = files.last_first(spark, files.as_pattern(spark, folder))
     filled = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
     objects = filled.select(

@@ -82,7 +82,8 @@ class JdbcTable:
         with self._transaction() as connection:
 
             def measure(condition: str) -> tuple[int, ...]:
-                result = _execute(connection, f"{summary} WHERE {column} {condition}").getResultSet()
+                statement = _execute(connection, f"{summary} WHERE {column} {condition}")
+                result = statement.getResultSet()
                 result.next()
                 return tuple(result.getLong(place) for place in (1, 2, 3))
 

@@ -178,7 +178,8 @@ class KeyedTable(ParquetTable):
 class DailyTable:
     """A table divided by ``load_date``, in which each date can be replaced on its own.
 
-    Every load notes where each date's rows now lie, so a read doesn't depend on how many there were.
+    Every load notes where each date's rows now lie, so a read doesn't depend on how many there
+    were.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

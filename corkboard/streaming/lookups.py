@@ -104,7 +104,8 @@ def track_unpublished(
     A stream-stream outer join would need a watermark and so lose late rows. Here a request stays
     listed until an answer turns up, however late. ``target`` is divided by the date of receipt.
     Each batch checks the listed requests of just its own dates against its records, and its new
-    requests against the sightings, kept beside the checkpoint, of the records in their span of time.
+    requests against the sightings, kept beside the checkpoint, of the records in their span of
+    time.
     """
     seen = ParquetTable(topic.spark, f"{runner.checkpoint}/sightings")
     decoded = RollingTable("arriving")

@@ -10,7 +10,8 @@ from tests.support import START, assert_rows, at, message, pin
 
 
 def test_a_pause_of_exactly_ten_minutes_does_not_end_a_burst(spark, tmp_path):
-    times = [START, at(minutes=10), at(minutes=20), *[at(minutes=30, microseconds=1)] * 2, at(hours=2)]
+    too_late = at(minutes=30, microseconds=1)
+    times = [START, at(minutes=10), at(minutes=20), too_late, too_late, at(hours=2)]
     sent = [message(pin(), offset, time=time) for offset, time in enumerate(times)]
     bursts = stream_resend_bursts(spark, write_snapshot(tmp_path, pin_topic=sent))
     assert_rows(bursts, [("p1", START, times[2], 3), ("p1", times[3], times[3], 2)])

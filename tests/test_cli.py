@@ -54,17 +54,19 @@ def test_a_folder_of_one_document_per_file_is_read_in_full(spark, run, tmp_path)
         "load --archive ~/raw --target ~/serving --quarantine ~/unreadable",
         "compact --archive ~/raw --target ~/packed.parquet",
         f"run {stores} --quarantine ~/held --checkpoint ~/progress",
-        f"purge {stores} --source ~/pin_source.parquet --purged-archive ~/purged --output ~/r.parquet",
+        f"purge {stores} --source ~/pin_source.parquet --purged-archive ~/purged"
+        " --output ~/report.parquet",
     ]:
         assert run(line) == 0, line
 
     def column(table: str, name: str) -> list:
-        return sorted(value for (value,) in rows_of(Stores(spark).rows(f"{tmp_path}/{table}"), name))
+        return sorted(row[name] for row in Stores(spark).rows(f"{tmp_path}/{table}").collect())
 
-    assert column("serving", "unique_id") == ["a", "b", "c"] and column("both", "unique_id") == ["c"]
+    assert column("serving", "unique_id") == ["a", "b", "c"]
+    assert column("both", "unique_id") == ["c"]
     assert column("unreadable", "body") == column("held", "body") == bodies[2:]
     assert column("packed.parquet", "body") == sorted(bodies)
-    assert column("r.parquet", "records_after") == [0, 0, 0, 0, 1, 1, 1]
+    assert column("report.parquet", "records_after") == [0, 0, 0, 0, 1, 1, 1]
     shortened, *others = (path.read_text() for path in sorted((tmp_path / "purged").iterdir()))
     assert json.loads(shortened) == [pin("c")] and others == bodies[2:]
 

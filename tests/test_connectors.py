@@ -50,7 +50,7 @@ def test_a_source_table_is_read_in_parallel_and_loaded_into_another(spark, url):
     assert_rows(loaded.select("index", "follower_count"), [(row["index"], 7000) for row in rows])
 
 
-def test_ranges_are_even_despite_outliers_and_a_direct_append_stages_nothing(spark, url, monkeypatch):
+def test_direct_appends_and_even_ranges_despite_outliers(spark, url, monkeypatch):
     values = [*range(400), -(2**63), 2**63 - 1, 2**40, None]
     table = Stores(spark, {"jdbc": {"connections": 4, "direct": True}}).table(f"{url}#spread:n")
     monkeypatch.delattr(JdbcTable, "_staged")

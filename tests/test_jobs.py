@@ -130,7 +130,8 @@ def test_a_topic_that_grows_during_a_run_repeats_nothing(spark, topic, monkeypat
 
 def test_a_purge_takes_only_the_records_of_deleted_pins(spark, topic):
     stays = '{"unique_id":"sent","x":[1.50,1e400,"2.0"],"y":{"z":null}}'
-    untouched = ['[ {"unique_id": "listed"},\n{} ]', '{"unique_id": "gone"', "", [pin("gone"), None]]
+    untouched = ['[ {"unique_id": "listed"},\n{} ]', '{"unique_id": "gone"', ""]
+    untouched.append([pin("gone"), None])
     bodies = [*untouched, f'[{{"unique_id": "gone"}}, {stays}, {{"unique_id": ""}}]', [pin("SENT")]]
     archive = table_copy(documents(spark, bodies), "archive")
     names = ["gone", "gone", "sent", "sent", "", None]

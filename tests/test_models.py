@@ -126,7 +126,8 @@ def test_every_term_of_a_wide_theme_counts_and_a_category_may_have_many(spark):
 
 
 def test_pins_of_any_length_bind_their_tags_alike(spark):
-    lists = [[f"{size}-{n}" for n in range(size)] for size in (16, 17, 150)] * 2 + [["16-0", "17-0"]]
+    lists = [[f"{size}-{n}" for n in range(size)] for size in (16, 17, 150)] * 2
+    lists.append(["16-0", "17-0"])
     pins = [{"unique_id": str(n), "tag_list": ",".join(tags)} for n, tags in enumerate(lists)]
     found = rows_of(tag_groups(served(spark, pins)), "tag", "community_size")
     assert all(tag.startswith(f"{size}-") for tag, size in found)
