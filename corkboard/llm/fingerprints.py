@@ -60,19 +60,13 @@ def _unpack(parcels: pa.Table) -> np.ndarray:
 
 
 def _mark_copies(entries: np.ndarray) -> None:
-    """Of entries with equal values, the one with the least row and place is the first copy."""
+    """Of entries with equal values, make one the first copy, which then stands for the others."""
     order = np.flatnonzero(entries["state"] != _LATER_COPY)
     values = entries["value"][order]
     by_value = np.argsort(values)
-    sizes = np.diff(run_starts(values[by_value]), append=len(order))
-    copies = order[by_value[np.repeat(sizes > 1, sizes)]]
-    sizes = sizes[sizes > 1]
-    is_first = np.ones(len(copies), bool)
-    for field in ("row", "place"):
-        keys = entries[field][copies]
-        keys[~is_first] = np.iinfo(keys.dtype).max
-        is_first &= keys == np.repeat(np.minimum.reduceat(keys, np.cumsum(sizes) - sizes), sizes)
-    entries["state"][copies] = np.where(is_first, _FIRST_COPY, _LATER_COPY)
+    same = np.flatnonzero(np.diff(values[by_value]) == 0)
+    entries["state"][order[by_value[same]]] = _FIRST_COPY
+    entries["state"][order[by_value[same + 1]]] = _LATER_COPY
 
 
 def _in_bulk(found: Iterable[Fingerprints]) -> Iterator[list[Fingerprints]]:
@@ -102,11 +96,9 @@ def _send(found: list[Fingerprints], buckets: int) -> pa.Table:
 def _by_document(parcels: pa.Table) -> pa.Table:
     entries = _unpack(parcels)
     rows, document = np.unique(entries["row"], return_inverse=True)
-    is_later = entries["state"] == _LATER_COPY
-    marks = np.sort(document << 32 | entries["place"].astype(np.int64) << 1 | is_later)
-    starts = run_starts(marks >> 32)
-    places = as_lists(((marks & 0xFFFFFFFF) >> 1).astype(np.int32), starts)
-    return pa.table({"row": rows, "places": places, "later": as_lists(marks & 1 == 1, starts)})
+    marks = np.sort(document << 32 | entries["place"])
+    places = as_lists((marks & 0xFFFFFFFF).astype(np.int32), run_starts(marks >> 32))
+    return pa.table({"row": rows, "places": places})
 
 
 def repeated_places(
@@ -114,8 +106,7 @@ def repeated_places(
 ) -> DataFrame:
     """Per ``row`` that has any, the ascending ``places`` whose fingerprint also occurs elsewhere.
 
-    ``later`` says for each of them whether a lower row or place has it too. ``expected`` is about
-    how many ``fingerprints`` there are in all; it sets the number of buckets, not the result.
+    ``expected`` is about how many ``fingerprints`` there are. It only sets the number of buckets.
     """
     buckets = max(shuffle_width(rows.sparkSession), expected // BUCKET_SIZE)
 
@@ -137,5 +128,5 @@ def repeated_places(
         .groupBy("bucket")
         .applyInArrow(count, _PARCELS)
         .groupBy("bucket")
-        .applyInArrow(_by_document, "row long, places array<int>, later array<boolean>")
+        .applyInArrow(_by_document, "row long, places array<int>")
     )

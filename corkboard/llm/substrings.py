@@ -80,4 +80,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             "kept_text": outcome["kept_text"].cast("string"),
         }
 
-    return corpus.attach(keep(repeated.drop("later"), "repeated-windows"), results)
+    return corpus.attach(keep(repeated, "repeated-windows"), results)

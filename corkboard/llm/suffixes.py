@@ -5,9 +5,10 @@ Only suffixes with equal prefixes have to meet. A suffix therefore goes to the p
 their anchor and travel together as one *stretch* of text. Each partition is sorted by the
 difference-cover algorithm, and adjacent entries with equal prefixes are the repeats.
 
-Two lossless steps keep the shuffle small: a stretch whose anchor occurs nowhere else has nothing to
-meet, and of identical stretches only one is sent, marked as having copies. An anchor with too many
-different stretches for one task is split, by partitioning those again with longer anchors.
+Hashes only say where a suffix goes; every match is decided on the bytes themselves. A stretch whose
+anchor occurs nowhere else has nothing to meet, and isn't sent. Two steps keep partitions bounded: a
+task sends its identical stretches once, and the stretches of an anchor that still has too many are
+partitioned again with longer anchors.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +31,9 @@ from corkboard.session import shuffle_width
 PARTITION_BYTES = 2**19
 CROWDED_BYTES = 2**22
 
-_SUFFIXES_PER_STRETCH = 1024
+# A stretch has at most so many suffixes, and copies are merged among so many bytes of stretches.
+_MAX_SUFFIXES = 1024
+_MERGED_BYTES = 2**25
 # Each split of a crowded anchor leaves this many times fewer bytes of a prefix outside its anchor.
 _REFINEMENT = 12
 _STRETCHES = "row long, start long, end long, anchor long, copied boolean, text binary"
@@ -76,58 +78,54 @@ def _cut(block: Block, length: int, slack: int) -> _Stretches:
     document = np.searchsorted(block.starts, cuts[:-1], "right") - 1
     suffixes = np.where(cuts[:-1] < limits[document], np.diff(cuts), 0)
 
-    run, piece = unroll(-(-suffixes // _SUFFIXES_PER_STRETCH))
-    first = cuts[run] + piece * _SUFFIXES_PER_STRETCH
-    last = np.minimum(first + _SUFFIXES_PER_STRETCH, cuts[run + 1]) - 1
+    run, piece = unroll(-(-suffixes // _MAX_SUFFIXES))
+    first = cuts[run] + piece * _MAX_SUFFIXES
+    last = np.minimum(first + _MAX_SUFFIXES, cuts[run + 1]) - 1
     recurs = np.flatnonzero(hashes[: len(anchors) - 1] == anchors[1:])
     periodic = np.searchsorted(recurs, last) > np.searchsorted(recurs, first)
     document, number = unroll(np.bincount(document[run]))
     return _Stretches(document, number, first, last + length, mix(anchors[first]), periodic)
 
 
-def _fingerprints(batch: pa.RecordBatch, length: int, slack: int) -> Iterator[Fingerprints]:
-    """Stretch n's anchor at place 2n, twice if it recurs there, and its content at 2n + 1."""
+def _anchors(batch: pa.RecordBatch, length: int, slack: int) -> Iterator[Fingerprints]:
+    """Each stretch's anchor, twice if it recurs there."""
     for portion in portions(batch):
-        block = Block(portion["text"].to_pylist())
-        cut = _cut(block, length, slack)
+        cut = _cut(Block(portion["text"].to_pylist()), length, slack)
         rows = portion["row"].to_numpy()[cut.document]
-        anchors = Fingerprints(rows, 2 * cut.number, cut.anchor, cut.anchor)
+        anchors = Fingerprints(rows, cut.number, cut.anchor, cut.anchor)
         yield anchors
         yield Fingerprints(*(column[cut.periodic] for column in anchors))
-        texts = map(block.data.__getitem__, map(slice, cut.start.tolist(), cut.end.tolist()))
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64)
-        yield Fingerprints(rows, 2 * cut.number + 1, digests, mix(digests ^ cut.anchor))
 
 
 def _marked_stretches(portion: pa.RecordBatch, length: int, slack: int) -> pa.RecordBatch:
-    """The stretches with a repeated anchor. Later copies of a stretch come without their text."""
+    """The stretches whose numbers are in their document's ``places``."""
     block = Block(portion["text"].to_pylist())
     cut = _cut(block, length, slack)
     owner, _ = unroll(portion["places"].value_lengths().to_numpy())
-    number, kind = np.divmod(portion["places"].flatten().to_numpy(), 2)
-    marked = run_starts(cut.document)[owner] + number
-    repeated, later = np.zeros((2, 2, len(cut.start)), bool)
-    repeated[kind, marked] = True
-    later[kind, marked] = portion["later"].flatten().to_numpy(zero_copy_only=False)
-
-    wanted = np.flatnonzero(repeated[0])
+    wanted = np.unique(run_starts(cut.document)[owner] + portion["places"].flatten().to_numpy())
     document, start, end = cut.document[wanted], cut.start[wanted], cut.end[wanted]
-    texts = [
-        None if is_later else block.data[low:high]
-        for low, high, is_later in zip(start.tolist(), end.tolist(), later[1, wanted].tolist())
-    ]
+    texts = [block.data[low:high] for low, high in zip(start.tolist(), end.tolist())]
     return pa.record_batch(
         {
             "row": portion["row"].take(document),
             "start": start - block.starts[document],
             "end": end - block.starts[document],
             "anchor": cut.anchor[wanted].view(np.int64),
-            "copied": repeated[1, wanted],
             "text": pa.array(texts, pa.binary()),
         }
     )
 
 
+def _merge_copies(stretches: pa.RecordBatch) -> pa.RecordBatch:
+    """Mark identical stretches as ``copied``, and leave only one of them its text."""
+    variant = stretches["text"].dictionary_encode().indices.to_numpy()
+    _, firsts, copies = np.unique(variant, return_index=True, return_counts=True)
+    numbers = np.arange(len(variant))
+    texts = stretches["text"].take(pa.array(numbers, mask=firsts[variant] != numbers))
+    marked = stretches.drop_columns("text").append_column("copied", pa.array(copies[variant] > 1))
+    return marked.append_column("text", texts)
+
+
 def _repeats_in_partition(stretches: pa.Table, length: int) -> pa.Table:
     """Sort a partition's suffixes, and give the spans of those that equal a neighbour."""
     block = Block(stretches["text"].to_pylist())
@@ -153,17 +151,19 @@ def _repeated_spans(
     work: Workspace, texts: DataFrame, length: int, slack: int, crowded_bytes: int
 ) -> DataFrame:
     """Spans, possibly overlapping, that together cover the repeated strings of each ``row``."""
+    suffixes_per_stretch = slack // 2 + 1
+    merged_text = 1 + _MERGED_BYTES * suffixes_per_stretch // (suffixes_per_stretch + length)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in portions(batch):
-                yield _marked_stretches(portion, length, slack)
+        for part in (part for batch in batches for part in portions(batch, merged_text)):
+            marked = [_marked_stretches(portion, length, slack) for portion in portions(part)]
+            yield _merge_copies(pa.concat_batches(marked))
 
     def sort(partition: pa.Table) -> pa.Table:
         return _repeats_in_partition(partition, length)
 
-    expected = 4 * total_bytes(texts) // (slack + 2)
-    marks = repeated_places(texts, partial(_fingerprints, length=length, slack=slack), expected)
+    expected = total_bytes(texts) // suffixes_per_stretch
+    marks = repeated_places(texts, partial(_anchors, length=length, slack=slack), expected)
     stretches = texts.join(work.save(marks, "marks"), "row").mapInArrow(select, _STRETCHES)
     stretches = work.save(stretches.withColumn("id", F.monotonically_increasing_id()), "stretches")
     spans = stretches.where("copied").select("row", "start", "end")
