@@ -1,6 +1,6 @@
 """Keeping the topic's messages beyond its retention, raw and exactly once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -91,12 +91,12 @@ def drain_topic(
     """Copy the next ``limit`` unread messages as they are, without waiting for more to come."""
     attempt = spool.begin(group)
     taken = first_messages(topic.read(attempt.bookmark.positions), limit)
-    seq = F.row_number().over(Window.orderBy(*PLACE)).cast("bigint") + (attempt.first_seq - 1)
-    numbered = taken.withColumns({"seq": seq, "run_no": F.lit(attempt.run_no)})
-    folder = f"{attempt.folder}/messages"
-    numbered.write.parquet(folder)
-    ends, counts = _progress(spool.spark.read.schema(DRAINED_SCHEMA).parquet(folder), F.lit(True))
-    return attempt.finish(ends, sum(counts.values())) if ends else None
+    ends, counts = _progress(taken, F.lit(True))
+    if not ends:
+        return None
+    numbered = number_messages(taken, counts, attempt.first_seq)
+    numbered.withColumn("run_no", F.lit(attempt.run_no)).write.parquet(f"{attempt.folder}/messages")
+    return attempt.finish(ends, sum(counts.values()))
 
 
 def drained_messages(spool: RunLog) -> DataFrame:
