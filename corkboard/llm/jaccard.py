@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Signature trees decide every link between different sets. One tree over a whole corpus would have all
-its upper bits set, so Spark first divides the sets into groups, in steps that lose no link:
+Signature trees decide every link between different sets. One tree over a whole corpus would have
+all its upper bits set, so Spark first divides the sets into groups, in steps that lose no link:
 
 1. Documents with equal sets get one representative.
 2. A set with too many shingles that nobody else has can't be linked, and is set aside.
@@ -194,9 +194,10 @@ class _Join:
         members = self._look_up(prefixes, groups, "shingle").groupBy("group", "row", "size")
         return self.work.save(members.agg(F.max("reach").alias("reach")), "members")
 
-    def _subtree_counts(self, members: DataFrame, *keys: str) -> DataFrame:
+    def _trees(self) -> Column:
+        """Aggregate: into how many subtrees these sets are cut."""
         share = F.greatest(F.col("size") / self.tree_shingles, F.lit(1 / _SETS_PER_TREE))
-        return members.groupBy(*keys).agg(F.ceil(F.sum(F.least(share, F.lit(0.5)))).alias("trees"))
+        return F.ceil(F.sum(F.least(share, F.lit(0.5)))).alias("trees")
 
     def _links(self, dealt: DataFrame, spanning: bool) -> DataFrame:
         """Traverse the one or two subtrees that are dealt to each ``task`` of a group."""
@@ -213,7 +214,7 @@ class _Join:
         """Deal out the pairs of subtrees that may hold a link, unless both are ``settled``."""
         kind = 2 * F.col("settled").cast("long") + F.col("leads").cast("long")
         members = members.withColumn("leads", self._leads()).withColumn("kind", kind)
-        counts = self._subtree_counts(members, "group", "kind")
+        counts = members.groupBy("group", "kind").agg(self._trees())
         subtree = 4 * F.pmod(F.xxhash64("row"), "trees") + F.col("kind")
         members = self._look_up(members, counts, "group", "kind").withColumn("subtree", subtree)
         members = self.work.save(members, "subtrees")
@@ -243,19 +244,29 @@ class _Join:
     def components(self) -> DataFrame:
         """Each linked ``set`` other than the least of its component, with that one as ``root``.
 
-        A large group is first cut into overlapping subtrees, each joined only with itself. That
-        connects a family of near copies in linear time. Only the sets that remain outside the
-        group's largest component are then compared with the whole group.
+        A large group is first cut into overlapping subtrees, each joined only with itself and with
+        the group's most typical set. That connects a family of near copies in linear time. Only the
+        sets that remain outside the group's largest component then meet the whole group.
         """
-        counts = self._subtree_counts(self.members, "group")
-        members = self._look_up(self.members, counts, "group")
+        size = F.col("size")
+        groups = self.members.groupBy("group").agg(
+            self._trees(),
+            F.max(F.struct(F.col("reach") / size, -size, "row"))["row"].alias("typical"),
+            F.min(size).alias("least"),
+            F.max(size).alias("most"),
+        )
+        others = F.col("least"), F.col("most")
+        in_reach = could_link(self.threshold, F.col("reach"), (size, size), others)
+        members = self._look_up(self.members, groups, "group").where(in_reach)
         homes = [F.pmod(F.xxhash64("row", "group", F.lit(draw)), "trees") for draw in range(2)]
-        dealt = members.withColumn("task", F.explode(F.array_distinct(F.array(*homes))))
+        everywhere = F.sequence(F.lit(0), F.col("trees") - 1)
+        tasks = F.when(F.col("row") == F.col("typical"), everywhere).otherwise(F.array(*homes))
+        dealt = members.withColumn("task", F.explode(F.array_distinct(tasks)))
         dealt = dealt.withColumns({"subtree": F.col("task"), "label": F.col("row")})
         roots = connected_components(self._links(dealt, spanning=True))
 
-        large = members.where("trees > 1").drop("trees")
-        if not counts.where("trees > 1").isEmpty():
+        large = members.where("trees > 1").select(self.members.columns)
+        if not groups.where("trees > 1").isEmpty():
             labelled = large.join(roots.toDF("row", "label"), "row", "left")
             labelled = labelled.withColumn("label", F.coalesce("label", "row"))
             sizes = labelled.groupBy("group", "label").count()
