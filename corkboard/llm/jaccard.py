@@ -36,7 +36,7 @@ from corkboard.llm.corpus import Corpus, text_or_empty
 from corkboard.llm.fingerprints import Fingerprints, repeated_places
 from corkboard.llm.signature_trees import SignatureTree, could_link, similar_sets, token_bitmaps
 from corkboard.llm.workspace import Workspace, keep
-from corkboard.operators.graphs import connected_components
+from corkboard.operators.graphs import SMALL_ROWS, connected_components
 
 # A subtree holds about this many shingles, and a small set counts as a share of that.
 TREE_SHINGLES = 2**18
@@ -171,7 +171,9 @@ class _Join:
                 shingles = _shingle_sets(portion["text"], width)
                 yield pa.record_batch({"row": portion["row"], "shingles": shingles})
 
-        wanted = self.documents.where("linkable AND row = set AND size > 0")
+        wanted = self.documents.where("linkable AND row = set AND size > 0").select("row")
+        if wanted.count() <= SMALL_ROWS:
+            wanted = F.broadcast(wanted)
         texts = texts.join(wanted, "row", "left_semi")
         return self.work.save(texts.mapInArrow(shingle, "row long, shingles array<long>"), "sets")
 
