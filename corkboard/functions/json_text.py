@@ -61,8 +61,8 @@ def _replace_rare(text: Column, replacements: Mapping[str, str]) -> Column:
 
 def _may_be_respelled(value: Column) -> Column:
     """Whether a parsed value can hold a number that Spark's parser has put through a double."""
-    first = F.ascii(value)
-    is_bare = first.between(ord("0"), ord("9")) | first.isin(*b'-"[{')
+    # Digits, the minus sign and the quote all sort before the colon.
+    is_bare = (value < ":") | is_nested(value)
     return is_bare & (value.contains(".") | value.contains("Infinity"))
 
 
