@@ -1,6 +1,5 @@
 """Iterative algorithms on networks. State is saved to shared storage, and hubs are salted."""
 
-import itertools
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +16,8 @@ _ROWS_PER_TASK = 20_000
 _SAVE_EVERY = 5
 # What a membership weighs. Sums of whole numbers don't depend on the order of addition.
 _MEMBERSHIP = 2**24
+# Moves that undo one another are given up after so many passes without gain.
+_PATIENCE = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -111,53 +112,93 @@ def co_occurrence_rank(
     return nodes.join(scores, "node").select("item", "score")
 
 
-def modularity_communities(baskets: Baskets, tolerance: float = 1e-4) -> DataFrame:
+def _choices(members: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """For each ``node``, the ``best`` community, to which it is tied most beyond what chance gives.
+
+    ``members`` has a node's number of ``items`` in each ``basket``, and that basket's ``weight``.
+    ``labels`` has its ``degree`` and its ``own`` community. ``score`` is what the node adds to the
+    modularity there, and ``possible`` what it would add in the best one.
+    """
+    node, community, degree, own = map(F.col, ("node", "community", "degree", "own"))
+    items, is_own = F.col("items"), (community == own).cast("int")
+    labelled = salted_join(members, labels, ["node"], hot=hot_keys(members, ["node"], total))
+    present = labelled.groupBy("basket", own).sum("items").toDF("basket", "community", "count")
+    tie = F.sum((F.col("count") - items * is_own) * F.col("weight") * items) / _MEMBERSHIP
+    ties = (
+        salted_join(labelled, present, ["basket"], hot=hot_keys(members, ["basket"], total))
+        .groupBy(node, degree, own, community)
+        .agg(tie.alias("tie"))
+    )
+    volumes = labels.groupBy(own.alias("community")).agg(F.sum(degree).alias("volume"))
+    gain = (F.col("tie") - degree / total * (F.col("volume") - degree * is_own)) / total
+    return (
+        salted_join(ties, volumes, ["community"], hot=hot_keys(present, ["community"], total))
+        .groupBy(node, degree, own)
+        .agg(
+            F.max(F.struct(gain, is_own, community))["community"].alias("best"),
+            F.sum(gain * is_own).alias("score"),
+            F.max(gain).alias("possible"),
+        )
+    )
+
+
+def _move_items(members: DataFrame, total: int, tolerance: float) -> DataFrame:
+    """Each ``node``'s ``own`` community, once moving on gains less than ``tolerance``."""
+    # Items begin in the community of their shortest basket, so that a long one holds few of them.
+    home = F.xxhash64(F.max(F.struct("weight", "basket")))
+    labels = members.groupBy("node").agg(F.count("*").alias("degree"), home.alias("own"))
+    state, scores = RollingTable("communities"), []
+    while True:
+        choices = state.save(_choices(members, labels, total))
+        score, possible = choices.agg(F.sum("score"), F.sum("possible")).first()
+        scores.append(score)
+        has_stalled = len(scores) > _PATIENCE and score < max(scores[:-_PATIENCE]) + tolerance
+        if possible < score + tolerance or has_stalled:
+            return choices.select("node", "own")
+        # A changing quarter sits out, so that neighbours don't swap places for ever.
+        may_move = F.pmod(F.xxhash64("node", F.lit(len(scores))), F.lit(4)) > 0
+        moved = F.when(may_move, F.col("best")).otherwise(F.col("own"))
+        labels = choices.select("node", "degree", moved.alias("own"))
+
+
+def _merge_pairs(members: DataFrame, total: int) -> DataFrame:
+    """Give two nodes that are each other's best the same ``own`` community, with its ``gain``."""
+    alone = members.groupBy("node").agg(F.sum("items").alias("degree"), F.min("node").alias("own"))
+    choices = materialize(_choices(members, alone, total), "choices")
+    returned = choices.select("best", "node", F.lit(True)).toDF("node", "best", "mutual")
+    return choices.join(returned, ["node", "best"], "left").select(
+        "node",
+        F.when(F.col("mutual"), F.least("node", "best")).otherwise(F.col("node")).alias("own"),
+        F.when(F.col("mutual"), F.col("possible")).otherwise(0.0).alias("gain"),
+    )
+
+
+def modularity_communities(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
     """Each ``item`` that has partners, and its ``community`` of items that share baskets.
 
     Two items of a basket of n are linked with weight 1 / (n - 1), so all memberships weigh the
     same. The links are never built: an item's tie to a community is the sum, over its baskets, of
     their other items in that community times that weight.
 
-    In each pass an item joins the community to which it is tied most strongly beyond what chance
-    would give, as in the first phase of the Louvain method. A changing quarter of the items sits
-    out, so that neighbours don't swap places for ever. The passes end once one of them raises the
-    modularity by less than ``tolerance``.
+    As in the Louvain method, first items move between communities, and then communities merge.
+    Either phase ends once it has less than ``tolerance`` of modularity left to gain.
     """
     shared = baskets.join(baskets.sizes().where(F.col("size") > 1), "basket")
     weight = F.floor(_MEMBERSHIP / (F.col("size") - 1)).alias("weight")
-    members = materialize(shared.select("basket", "item", weight), "memberships")
-    total = members.count()
-    hubs, crowds = (hot_keys(members, [key], total) for key in ("item", "basket"))
-
-    item, community, degree, own = map(F.col, ("item", "community", "degree", "own"))
-    is_own = (community == own).cast("int")
-    state = RollingTable("communities")
-    # Items begin in the community of their shortest basket, so that a long one holds few of them.
-    home = F.xxhash64(F.max(F.struct("weight", "basket")))
-    items = members.groupBy(item).agg(F.count("*").alias("degree"), home.alias("next"))
-    items, modularity = state.save(items), -math.inf
-
-    for number in itertools.count():
-        labels = items.select(item, degree, F.col("next").alias("own"))
-        labelled = salted_join(members, labels, ["item"], hot=hubs)
-        present = labelled.groupBy("basket", own.alias("community")).count()
-        ties = (
-            salted_join(labelled, present, ["basket"], hot=crowds)
-            .groupBy(item, degree, own, community)
-            .agg((F.sum((F.col("count") - is_own) * F.col("weight")) / _MEMBERSHIP).alias("tie"))
-        )
-        volumes = labels.groupBy(own.alias("community")).agg(F.sum(degree).alias("volume"))
-        gain = F.col("tie") - degree / total * (F.col("volume") - degree * is_own)
-        may_move = F.pmod(F.xxhash64(item, F.lit(number)), F.lit(4)) > 0
-        best = F.max(F.struct(gain, is_own, community))["community"]
-        items = state.save(
-            salted_join(ties, volumes, ["community"], hot=hot_keys(present, ["community"], total))
-            .groupBy(item, degree, own)
-            .agg(
-                F.when(may_move, best).otherwise(own).alias("next"),
-                F.sum(gain * is_own / total).alias("share"),
-            )
-        )
-        before, (modularity,) = modularity, items.agg(F.zeroifnull(F.sum("share"))).first()
-        if modularity - before < tolerance:
-            return items.select(item, own.alias("community"))
+    members = shared.select("basket", weight, F.col("item").alias("node"), F.lit(1).alias("items"))
+    state = RollingTable("memberships")
+    members = state.save(members)
+    if not (total := members.count()):
+        return shared.select("item", F.xxhash64("item").alias("community"))
+
+    homes = _move_items(members, total, tolerance)
+    items, gained = homes.toDF("item", "node"), math.inf
+    while gained >= tolerance:
+        moved = salted_join(members, homes, ["node"], hot=hot_keys(members, ["node"], total))
+        merged = moved.groupBy("basket", "weight", F.col("own").alias("node"))
+        members = state.save(merged.agg(F.sum("items").alias("items")))
+        homes = _merge_pairs(members, total)
+        (gained,) = homes.agg(F.sum("gain")).first()
+        items = salted_join(items, homes, ["node"], hot=hot_keys(items, ["node"], total))
+        items = items.select("item", F.col("own").alias("node"))
+    return items.toDF("item", "community")
