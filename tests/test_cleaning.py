@@ -57,7 +57,7 @@ def test_boilerplate_goes_wherever_it_stands(spark):
 
 
 def test_integers_are_read_as_the_lenient_cast_reads_them(spark):
-    texts = frame(spark, [(text,) for text in SPELLINGS if re.search(r"\d", text)], "value string")
+    texts = frame(spark, [(text,) for text in SPELLINGS], "value string")
     with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
         lenient = dict(rows_of(texts.select("value", F.col("value").cast("int").alias("cast"))))
     assert_maps(spark, to_int, dict.fromkeys(SPELLINGS) | lenient)
