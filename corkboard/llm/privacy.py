@@ -233,14 +233,15 @@ def _edited(text: Column, edits: Column) -> Column:
 
 
 def sanitise(
-    docs: DataFrame, protected: Sequence[str] = (), max_disclosure: float = 0.95, min_texts: int = 3
+    docs: DataFrame, protected: Sequence[str] = (), max_disclosure: float = 0.95, min_texts: int = 1
 ) -> DataFrame:
     """Mask e-mail and IP addresses, card and phone numbers, and the ``protected`` names.
 
     In a document that mentions such an entity, a term that discloses more than ``max_disclosure``
-    of it is generalised to its first letters, or removed if those disclose too much as well. It
-    must occur with the entity in ``min_texts`` different texts, as one text and its copies are no
-    evidence. An entity that every document has carries no information. The result adds:
+    of it is generalised to its first letters, or removed if those disclose too much as well. That
+    includes any word that no other document has, such as a rare surname. To spare such words, ask
+    for more ``min_texts``: different texts in which term and entity occur together. An entity that
+    every document has carries no information. The result adds:
 
     - ``spans``, each with ``kind``, ``start``, ``end`` and ``replacement``, by start and then in
       the order of ``IDENTIFIERS``. Offsets count code points, and ``end`` is exclusive. Identifiers

@@ -63,7 +63,7 @@ def test_overlaps_and_very_long_texts_are_masked_whole(spark):
         " é ".join(f"u{n}@x.org" for n in range(20_000)): " é ".join(["[EMAIL]"] * 20_000),
         **{text: text for text in [*endless, None, ""]},
     }
-    found = records(sanitise(docs(spark, cases)))
+    found = records(sanitise(docs(spark, cases), min_texts=3))
     assert [row["sanitised_text"] for row in found] == list(cases.values())
 
 
@@ -73,7 +73,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, salting):
     clinic = [f"the zidovudine for H.I.V, case{n}" for n in range(3)]
     others = [f"the kowtow of note{n} wrote to case{n} for zidane" for n in range(40)]
     texts = [*letters, letters[0], *copies, *clinic, *others]
-    found = records(sanitise(docs(spark, texts), protected=["h.i.v"]))
+    found = records(sanitise(docs(spark, texts), protected=["h.i.v"], min_texts=3))
     assert [row["sanitised_text"] for row in found] == [
         *(f"the kow* of [REDACTED] wrote to [EMAIL], note{n}" for n in (0, 1, 2, 0)),
         *["only Quill knows [IP]"] * 5,
@@ -83,6 +83,12 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, salting):
     assert spans(found[0]) == [("term", 4, 13), ("term", 17, 22), ("email", 32, 47)]
 
 
+def test_by_default_a_word_that_singles_out_the_document_goes_too(spark):
+    texts = ["write to Quill at q@mail.example", "write to a quiet one at once"]
+    found = records(sanitise(docs(spark, texts)))
+    assert [row["sanitised_text"] for row in found] == ["write to qui* at [EMAIL]", texts[1]]
+
+
 def test_the_threshold_is_a_share_of_the_information_content(spark):
     # The entity is in 4 of 64 documents, which is 4 bits. "half" discloses 3 of them, "rarely" 2.
     texts = [f"half rarely a@b.cd {'.' * n}" for n in range(4)]
