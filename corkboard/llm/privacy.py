@@ -18,6 +18,8 @@ from corkboard.llm.workspace import Workspace, keep
 REMOVED = "[REDACTED]"
 STEM_LENGTH = 3
 
+# Up to so many spans, of about 100 bytes each, are broadcast, which saves shuffling the texts.
+_BROADCAST_SPANS = 500_000
 _SPAN_FIELDS = ("kind", "start", "end", "replacement")
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}++"
@@ -259,6 +261,8 @@ def sanitise(
         mentions = work.save(_mentions(suspects, [*IDENTIFIERS, *names]), "mentions")
         terms = _revealing_terms(work, corpus, suspects, mentions, max_disclosure, min_texts)
         edits = keep(_edits(mentions, terms), "edits")
+    if edits.agg(F.zeroifnull(F.sum(F.size("edits")))).first()[0] <= _BROADCAST_SPANS:
+        edits = F.broadcast(edits)
 
     def span(edit: Column) -> Column:
         return F.struct(*(edit[name].alias(name) for name in _SPAN_FIELDS))
