@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corkboard.llm.blocks import as_lists, portions
 from corkboard.llm.corpus import text_or_empty
-from corkboard.llm.tokenizing import ID_TYPE, Encoder, tokenizer_definition
+from corkboard.llm.tokenizing import ID_TYPE, PORTION_BYTES, Encoder, tokenizer_definition
 from corkboard.llm.workspace import keep
 from corkboard.operators.joins import hot_keys, salted_join
 from corkboard.operators.selection import number_rows
@@ -114,7 +114,7 @@ def rotate_perspectives(
 
 def _tokenized(examples: pa.RecordBatch, encoder: Encoder) -> pa.RecordBatch:
     texts, trained = examples["segments"].flatten().flatten()
-    encoded = encoder.encode(texts.to_pylist())
+    encoded = encoder.encode(texts).to_pylist()
     sizes = np.array([len(ids) // ID_TYPE.itemsize for ids in encoded])
     counts = examples["segments"].value_lengths().to_numpy()
     starts = (np.cumsum(sizes) - sizes)[np.cumsum(counts) - counts]
@@ -136,7 +136,7 @@ def tokenize_examples(examples: DataFrame, tokenizer_path: str | None = None) ->
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for portion in (portion for batch in batches for portion in portions(batch)):
+        for portion in (portion for batch in batches for portion in portions(batch, PORTION_BYTES)):
             encoder = encoder or Encoder(definition)
             yield _tokenized(portion, encoder)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corkboard.llm.blocks import portions, unroll
 from corkboard.llm.corpus import text_or_empty
-from corkboard.llm.tokenizing import ID_TYPE, Encoder, tokenizer_definition
+from corkboard.llm.tokenizing import ID_TYPE, PORTION_BYTES, Encoder, tokenizer_definition
 from corkboard.llm.workspace import keep
 
 # Each task packs a lane of about this many pieces. Sequences don't mix lanes.
@@ -19,8 +19,8 @@ LANE_PIECES = 2**14
 class BestFit:
     """Online best fit that keeps at most ``max_open`` bins open.
 
-    Bit ``n`` of one integer says whether some open bin has ``n`` free places. The tightest bin for a
-    piece is then the lowest bit from its length on, and the fullest bin is the lowest bit of all.
+    Bit ``n`` of one integer says whether some open bin has ``n`` free places. The tightest bin for
+    a piece is then the lowest bit from its length on, and the fullest bin is the lowest bit of all.
     """
 
     def __init__(self, capacity: int, max_open: int) -> None:
@@ -88,10 +88,10 @@ def pack_documents(
     longest of a wave first, so that short pieces find gaps to fill.
 
     The result has one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids
-    before it), ``length``, ``ids`` (little-endian unsigned 32-bit integers), ``sequence_id`` and the
-    ``offset`` there, without gaps from 0. Other columns of ``docs`` are ignored, whatever their names.
-    A null or empty text is just ``end_id``. Every row is packed, also if its id is null or repeated,
-    and pieces of equal length go by a hash of their id. An empty table gives no rows.
+    before it), ``length``, ``ids`` (little-endian unsigned 32-bit integers), ``sequence_id`` and
+    the ``offset`` there, without gaps from 0. Other columns of ``docs`` are ignored, whatever their
+    names. A null or empty text is just ``end_id``. Every row is packed, also if its id is null or
+    repeated, and pieces of equal length go by a hash of their id. An empty table gives no rows.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("packing needs a capacity and an open bin")
@@ -100,10 +100,11 @@ def pack_documents(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for portion in (portion for batch in batches for portion in portions(batch)):
+        for portion in (portion for batch in batches for portion in portions(batch, PORTION_BYTES)):
             encoder = encoder or Encoder(definition)
-            encoded = [ids + ending for ids in encoder.encode(portion["text"].to_pylist())]
-            yield _cut(portion["doc_id"], encoded, capacity)
+            for part in portions(portion.append_column("ids", encoder.encode(portion["text"]))):
+                encoded = [ids + ending for ids in part["ids"].to_pylist()]
+                yield _cut(part["doc_id"], encoded, capacity)
 
     def pack(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by([("draw", "ascending"), ("number", "ascending")])
@@ -131,7 +132,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed pieces: its ``ids``, and the ``offsets`` of the pieces."""
+    """One row per ``sequence_id`` of packed pieces: its ``ids``, and the pieces' ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", F.col("ids").cast("string"))))
     return (
         pieces.groupBy("sequence_id")

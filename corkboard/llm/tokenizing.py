@@ -3,21 +3,19 @@
 import json
 import os
 import re
-from collections.abc import Sequence
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
+# So much text is best encoded at once. It takes about eight times that in memory.
+PORTION_BYTES = 2**25
 
-_REMEMBERED_WORDS = 750_000
-_WORDS_PER_CALL = 128
-# Unicode's white space. A byte-level tokenizer never joins it to the word before it.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
-_SPACED_WORD = re.compile(f"[{_SPACE}]++.", re.DOTALL)
+_WORDS_PER_TEXT = 128
+_TEXTS_PER_CALL = 256
+_PUNCTUATION = ".,!?;:"
 
 
 def default_tokenizer() -> str:
@@ -35,25 +33,70 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 def _splits_at_spaces(definition: dict) -> bool:
     """Whether a text's ids are sure to be those of its words, one after the other."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    uncut = re.compile(f"(?:(?![{_PUNCTUATION}])[!-~])+")
     return (
         not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(map(definition["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(
-            re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
+            uncut.fullmatch(token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
 
 
+def _laid_out(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binaries end to end, and the offsets from 0 that bound them."""
+    values = values.cast(pa.binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[values.offset :][: len(values) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _within(data: np.ndarray, low: int, high: int) -> np.ndarray:
+    return data - np.uint8(low) <= high - low
+
+
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | _within(data, 0x09, 0x0D)
+
+
+def _ends_solid(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a character ends there that surely isn't white space.
+
+    Beyond ASCII, all of Unicode's white space has the lead byte C2, E1, E2 or E3.
+    """
+    solid = np.zeros(len(data) + 3, bool)
+    solid[1:-2] = _within(data, 0x21, 0x7E)
+    solid[2:-1] |= _within(data, 0xC3, 0xDF)
+    solid[3:] |= (data == 0xE0) | _within(data, 0xE4, 0xEF)
+    return solid[:-2]
+
+
+def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Where no token can span: before white space, and before punctuation behind a letter."""
+    cuts = _ends_solid(data)
+    cuts[:-1] &= _is_blank(data)
+    after_letter = _within(data[:-1] | 0x20, ord("a"), ord("z"))
+    for mark in _PUNCTUATION.encode():
+        cuts[1:-1] |= after_letter & (data[1:] == mark)
+    cuts[text_offsets] = True
+    return np.flatnonzero(cuts).astype(np.int32)
+
+
 class Encoder:
     """Encodes whole texts, adding no special tokens.
 
-    Most words of a corpus recur. Where the tokenizer allows it, each is encoded once and remembered,
-    which gives the same ids several times as fast.
+    Most words of a corpus recur. Where the tokenizer allows it, only the distinct words of the
+    texts are encoded, which gives the same ids several times as fast.
     """
 
     def __init__(self, definition: str) -> None:
@@ -66,31 +109,34 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text."""
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """The ids of each text. None may be null."""
         if not self._by_word:
             return self._encode_each(texts)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = list(map(_WORD.findall, texts))
-        self._learn(set(chain.from_iterable(split)).difference(self._known))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(each.ids, ID_TYPE).tobytes() for each in encoded]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode words behind a space many to a call, and part their ids by the bytes covered."""
-        spaced = list(filter(_SPACED_WORD.match, words))
-        others = list(words.difference(spaced))
-        self._known.update(zip(others, self._encode_each(others)))
-        calls = range(0, len(spaced), _WORDS_PER_CALL)
-        lines = ["".join(spaced[start : start + _WORDS_PER_CALL]) for start in calls]
-        ids = b"".join(self._encode_each(lines))
-        covered = np.cumsum(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
-        word_ends = np.cumsum([0, *map(len, map(str.encode, spaced))])
-        cuts = (np.searchsorted(covered, word_ends, "right") * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(spaced, (ids[start:end] for start, end in pairwise(cuts))))
+        data, text_offsets = _laid_out(texts)
+        word_offsets = _word_offsets(data, text_offsets)
+        words = _cut_at(data, word_offsets).dictionary_encode()
+        ids, id_offsets = _laid_out(self._encode_words(words.dictionary).take(words.indices))
+        return _cut_at(ids, id_offsets[np.searchsorted(word_offsets, text_offsets)])
+
+    def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
+        ids = []
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts.slice(start, _TEXTS_PER_CALL).cast(pa.string()).to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [np.array(each.ids, ID_TYPE).tobytes() for each in encoded]
+        return pa.array(ids, pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        """Words that can't run into one another share a text, and are parted by their bytes."""
+        data, offsets = _laid_out(words)
+        spaced = _is_blank(data[offsets[:-1]]) & _ends_solid(data)[offsets[1:]]
+        data, offsets = _laid_out(words.filter(spaced))
+        lines = _cut_at(data, np.append(offsets[::_WORDS_PER_TEXT], offsets[-1]))
+        ids, _ = _laid_out(self._encode_each(lines))
+        covered = np.cumsum(self._token_bytes[ids.view(ID_TYPE)])
+        together = _cut_at(ids, np.searchsorted(covered, offsets, "right") * ID_TYPE.itemsize)
+        encoded = pa.concat_arrays([together, self._encode_each(words.filter(~spaced))])
+        places = np.where(spaced, np.cumsum(spaced), len(together) + np.cumsum(~spaced))
+        return encoded.take(places - 1)

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,8 @@ from corkboard.llm.queries import best_fit_packing
 from corkboard.llm.tokenizing import Encoder, default_tokenizer, tokenizer_definition
 from tests.llm.samples import ODD_TEXTS, docs, records, text, unruly
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0᠎  　a1é😀'.", "  ", "'s", "<|endoftext|>"]
+SPACES = [*" \t\n\r\x0b\x1c\x85\xa0", *map(chr, (0x1680, 0x180E, 0x2003, 0x2028, 0x3000)), "  "]
+FRAGMENTS = [*SPACES, *"aZ1é×中😀'.,!@[", "'s", " the", "<|endoftext|>"]
 
 
 def ids(packed: bytes) -> list[int]:
@@ -27,10 +29,10 @@ def ids(packed: bytes) -> list[int]:
 def test_remembering_words_changes_no_id(name):
     definition = tokenizer_definition(str(Path(default_tokenizer()).with_name(name)))
     encoder, plain, draw = Encoder(definition), Tokenizer.from_str(definition), random.Random(0)
-    for _ in range(3):
-        texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(25))) for _ in range(2000)]
+    mixed = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(25))) for _ in range(6000)]
+    for texts in mixed, [""], ["a"], [" a", ""]:
         expected = [each.ids for each in plain.encode_batch(texts, add_special_tokens=False)]
-        assert list(map(ids, encoder.encode(texts))) == expected
+        assert list(map(ids, encoder.encode(pa.array(["x", *texts])[1:]).to_pylist())) == expected
 
 
 @settings(deadline=None, database=None)
