@@ -21,32 +21,45 @@ from corkboard.operators.selection import number_rows
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
 
+_KEY = ("conversation",)
+
 
 def _defused(text: Column) -> Column:
     """The text with the markers of a turn broken up, so that it can't forge one."""
     return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1| >")
 
 
+def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The distinct turns, each with its ``part``. No task holds a whole conversation."""
+    numbered = number_rows(turns.distinct(), [*_KEY, "place"])
+    turns = numbered.rows
+    openings = keep(turns.groupBy(*_KEY).agg(F.min("row_position").alias("opening")), "openings")
+    opened = salted_join(turns, openings, _KEY, hot=hot_keys(turns, _KEY, numbered.count))
+    part = F.floor((F.col("row_position") - F.col("opening")) / max_turns)
+    return opened.withColumn("part", part).drop("row_position", "opening")
+
+
 def _parts(conversations: DataFrame, speaker: str, max_turns: int) -> DataFrame:
     """Each conversation's ``turns`` in order, at most ``max_turns`` to a ``part``."""
     name = F.trim(F.regexp_replace(_defused(F.col(speaker).cast("string")), r"\s+", " "))
+    place = F.struct(F.isnull("turn"), "turn", "speaker", F.xxhash64("text"))
     turns = conversations.select(
         # Unlike a bare null, a struct that holds one joins with itself.
         F.struct("conv_id").alias("conversation"),
         "turn",
         F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN)).alias("speaker"),
         _defused(text_or_empty()).alias("text"),
-    )
-    order = ["conversation.conv_id", F.asc_nulls_last("turn"), "speaker", F.xxhash64("text")]
-    numbered = number_rows(turns.distinct(), order)
-    turns, key = numbered.rows, ["conversation"]
-    openings = keep(turns.groupBy(key).agg(F.min("row_position").alias("opening")), "openings")
-    part = F.floor((F.col("row_position") - F.col("opening")) / max_turns).alias("part")
-    return (
-        salted_join(turns, openings, key, hot=hot_keys(turns, key, numbered.count))
-        .groupBy("conversation.conv_id", part)
-        .agg(F.sort_array(F.collect_list(F.struct("row_position", "speaker", "text"))).alias("turns"))
-    )
+    ).select(*_KEY, place.alias("place"), "speaker", "text")
+
+    long = keep(turns.groupBy(*_KEY).count().where(F.col("count") > max_turns), "long")
+    (longest,) = long.agg(F.zeroifnull(F.max("count"))).first()
+    parted = turns.withColumn("part", F.lit(0).cast("long"))
+    if longest:
+        hot = hot_keys(turns, _KEY, longest)
+        divided = _in_parts(salted_join(turns, long, _KEY, "left_semi", hot), max_turns)
+        parted = salted_join(parted, long, _KEY, "left_anti", hot).unionByName(divided)
+    in_order = F.sort_array(F.collect_set(F.struct("place", "speaker", "text")))
+    return parted.groupBy("conversation.conv_id", "part").agg(in_order.alias("turns"))
 
 
 def _segments(turn: Column, assistant: Column) -> Column:
@@ -82,15 +95,15 @@ def rotate_perspectives(
     """Render each dialogue once per participant, from rows of ``conv_id``, ``turn`` and ``text``.
 
     The participants are the values of the column ``speaker``, other than ``system``. A conversation
-    of more than ``max_turns`` turns continues in further parts, so that none is lost and no task has
-    to hold them all. The result has a row for each ``conv_id``, ``part`` and ``assistant`` who speaks
-    in it, with ``n_turns``, the rendered ``text``, the ``segments`` that it consists of, and the
-    ``loss_spans`` of the assistant's words and end markers in code points, ``end`` exclusive.
-
-    A null text is empty, and a null or blank speaker is ``unknown``. Turns without a ``conv_id`` form
-    one conversation, and those without a number come last. Equal numbers go by speaker and then by a
-    hash of the text; repeated rows count once. No text is shortened. Other columns are ignored. An
-    empty table, or a part in which only the system speaks, gives no rows.
+    of more than ``max_turns`` turns continues in further parts, so that none is lost and no task
+    has to hold them all. The result has a row for each ``conv_id``, ``part`` and ``assistant`` who
+    speaks in it, with ``n_turns``, the rendered ``text``, the ``segments`` that it consists of, and
+    the ``loss_spans`` of the assistant's words and end markers in code points, ``end`` exclusive.
+
+    A null text is empty, and a null or blank speaker is ``unknown``. Turns without a ``conv_id``
+    form one conversation, and those without a number come last. Equal numbers go by speaker and
+    then by a hash of the text; repeated rows count once. No text is shortened. Other columns are
+    ignored. An empty table, or a part in which only the system speaks, gives no rows.
     """
     if max_turns < 1:
         raise ValueError("a part needs at least one turn")
