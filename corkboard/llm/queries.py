@@ -63,10 +63,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of eight shards of nearly equal bytes."""
-    return assign_shards(read_table(spark, data_dir, "documents"), shards=8).select(
+    docs = read_table(spark, data_dir, "documents")
+    return assign_shards(docs.withColumn("text_crc32", F.crc32(text_or_empty())), shards=8).select(
         "doc_id",
         "size",
-        F.crc32(text_or_empty()).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
