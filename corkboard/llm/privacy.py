@@ -18,7 +18,7 @@ from corkboard.llm.workspace import Workspace, keep
 REMOVED = "[REDACTED]"
 STEM_LENGTH = 3
 
-# Up to so many spans, of about 100 bytes each, are broadcast, which saves shuffling the texts.
+# Up to so many spans, of about 100 bytes each, or keys of terms are broadcast to save a shuffle.
 _BROADCAST_SPANS = 500_000
 _SPAN_FIELDS = ("kind", "start", "end", "replacement")
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -185,10 +185,14 @@ def _revealing_terms(
     risky = work.save(risky.select("version", "term").distinct(), "risky")
 
     broad = risky.select("version", F.col("term").alias("broader"), F.lit(REMOVED).alias("gone"))
+    places = _matches(examples.select("row", "version", "text"), [_TERM])
+    places = places.withColumn("term", F.lower("value"))
+    if risky.count() <= _BROADCAST_SPANS:
+        key = F.xxhash64("version", "term")
+        keys = F.broadcast(risky.select(key.alias("key")))
+        places = places.join(keys, key == F.col("key"), "left_semi")
     places = (
-        _matches(examples.select("row", "version", "text"), [_TERM])
-        .withColumn("term", F.lower("value"))
-        .join(risky, ["version", "term"], "left_semi")
+        places.join(risky, ["version", "term"], "left_semi")
         .withColumn("broader", _generalisation(F.col("term")))
         .join(broad, ["version", "broader"], "left")
     )
