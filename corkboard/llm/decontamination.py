@@ -2,7 +2,8 @@
 
 Items and documents are reduced to *templates*, in which those are typed placeholders. Windows of
 the templates are joined by hash. A match counts if it fills the slots consistently: where the item
-repeats a value, the document repeats its own. Everything here is built-in expressions.
+repeats a value, the document repeats its own. A window that is nearly all slots, such as a row of
+numbers, has to match with its values. Everything here is built-in expressions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -85,14 +86,23 @@ def _windows(texts: DataFrame, widths: Column) -> DataFrame:
     )
 
 
+def _with_match_keys(windows: DataFrame, min_words: int) -> DataFrame:
+    """Add ``match_key``: the template's key, or that of the values if too few words are fixed."""
+    fixed_words = F.size(F.filter("shape", lambda token: ~_is_slot(token)))
+    verbatim = F.xxhash64("key", F.lower(F.array_join("values", "\t")))
+    match_key = F.when(fixed_words >= min_words, F.col("key")).otherwise(verbatim)
+    return windows.withColumn("match_key", match_key)
+
+
 def _item_windows(benchmark: DataFrame, width: int, min_words: int) -> DataFrame:
     """The telling windows of each item, as written and as it reads without its capitals."""
     spellings = F.explode(F.array(text_or_empty(), F.lower(text_or_empty())))
     items = benchmark.select("item_id", spellings.alias("text")).distinct()
     items = items.withColumn("spelling", F.xxhash64("text"))
     windows = _windows(items, F.array(F.least(F.col("n_tokens"), F.lit(width))))
-    fixed_words = F.size(F.filter("shape", lambda token: ~_is_slot(token)))
-    return windows.where(fixed_words >= min_words).select("key", F.struct("*").alias("item"))
+    telling = windows.where(F.size(F.split(F.array_join("values", " "), " ")) >= min_words)
+    item = F.struct(*windows.columns).alias("item")
+    return _with_match_keys(telling, min_words).select("match_key", item)
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -109,6 +119,8 @@ def _alignments(hits: DataFrame) -> DataFrame:
     places = F.sequence(item["place"], item["place"] + F.size(item["shape"]) - 1)
     offset = (F.col("place") - item["place"]).alias("offset")
     aligned = hits.groupBy("row", "item.item_id", "item.spelling", "item.n_tokens", offset).agg(
+        F.min("place").alias("start"),
+        F.max(F.col("place") + F.size("values")).alias("end"),
         union(places).alias("places"),
         union(F.array_compact(F.transform(item["shape"], binding))).alias("bindings"),
     )
@@ -123,10 +135,13 @@ def _leaks(alignments: DataFrame, min_tokens: int) -> DataFrame:
     """Per ``row``, the ``leaks``: the items of which its alignments cover enough."""
     matched = F.col("matched_tokens")
     best = F.max(F.struct("item_id", matched, "reparameterised"))
+    covered = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
+    # One phrase of a document may fit an item in many places, but counts only for its own length.
+    spanned = F.max("end") - F.min("start")
     return (
         alignments.groupBy("row", "item_id", "spelling", "n_tokens")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched_tokens"),
+            F.least(covered, spanned).alias("matched_tokens"),
             F.bool_or("changed").alias("reparameterised"),
         )
         .where((matched >= min_tokens) | (5 * matched >= 4 * F.col("n_tokens")))
@@ -148,19 +163,20 @@ def find_contamination(
 ) -> DataFrame:
     """Mark the documents that hold an item of ``benchmark``, which has ``item_id`` and ``text``.
 
-    Templates are compared in windows of ``window`` tokens, or whole if an item is shorter. A window
-    with fewer than ``min_words`` fixed words says too little and is ignored. Matches at one offset
-    count if their consistency is ``min_consistency`` or more: the number of different slot values
-    on the side that has fewer, over the number of different pairings. An item has leaked if such
-    matches cover ``min_tokens`` of its tokens, or four fifths of them. The result adds:
+    Templates are compared in windows of ``window`` tokens, or whole if an item is shorter. A
+    template with fewer than ``min_words`` fixed words says too little, so its values must match as
+    well. Matches at one offset count if their consistency is ``min_consistency`` or more: the
+    number of different slot values on the side that has fewer, over the number of different
+    pairings. An item has leaked if such matches cover ``min_tokens`` of its tokens, or four fifths
+    of them. The result adds:
 
     - ``leaks``, by ``item_id``, each with the ``matched_tokens`` and whether any slot was
       ``reparameterised``;
     - ``contaminated``, if there are any.
 
-    Null and empty texts match nothing, on either side. Repeated items count once, and an item
-    without an id is reported under null. :mod:`corkboard.llm.corpus` has the rules for other odd
-    input.
+    Null and empty texts match nothing, on either side, and nor does an item of fewer than
+    ``min_words`` words and numbers in all. Repeated items count once, and an item without an id is
+    reported under null. :mod:`corkboard.llm.corpus` has the rules for other odd input.
     """
     if not 1 <= min_words <= window:
         raise ValueError("min_words must be between 1 and the size of a window")
@@ -170,8 +186,9 @@ def find_contamination(
         count, widths = items.agg(F.count("*"), F.collect_set(F.size("item.shape"))).first()
         windows = _windows(corpus.texts, F.lit(sorted(widths)).cast("array<int>"))
         if count <= broadcast_windows:
-            windows = windows.join(F.broadcast(items.select("key")), "key", "left_semi")
-        aligned = _alignments(windows.join(items, "key").repartition("row"))
+            windows = windows.join(F.broadcast(items.select("item.key")), "key", "left_semi")
+        hits = _with_match_keys(windows, min_words).join(items, "match_key")
+        aligned = _alignments(hits.repartition("row"))
         consistent = aligned.where(F.col("consistency") >= min_consistency)
         leaks = keep(_leaks(consistent, min_tokens), "leaks")
     return corpus.attach(

@@ -57,6 +57,25 @@ def test_consistent_variants_are_caught_and_others_left(spark, broadcast_windows
     assert [row["contaminated"] for row in found] == list(map(bool, leaks))
 
 
+@pytest.mark.parametrize("broadcast_windows", [0, 1000])
+def test_items_of_numbers_and_names_must_match_with_their_values(spark, broadcast_windows):
+    series, title = "continue: 2, 3, 5, 8, 13, 21, 34, 55, 89, 144", "Who Wrote The Glass Orchard"
+    cases = {
+        f"{text(4, 50)} {series} {text(5, 50)}": [(0, 11)],
+        "continue: 1, 4, 9, 16, 25, 36, 49, 64, 81, 100": [],
+        f"they asked: {title}? nobody knew": [(1, 1)],
+        "they asked: Who Built The Stone Bridge? nobody knew": [],
+        "0 " * 13: [(2, 13)],
+        "0 " * 12: [],
+        "the answer is 42": [],
+    }
+    benchmark = frame(spark, enumerate([series, title, "0 " * 30, "is 42"]), ITEMS)
+    result = find_contamination(docs(spark, cases), benchmark, broadcast_windows=broadcast_windows)
+    found = [row["leaks"] for row in records(result)]
+    leaks = [[(leak["item_id"], leak["matched_tokens"]) for leak in row] for row in found]
+    assert leaks == list(cases.values())
+
+
 def test_just_the_documents_that_quote_an_item_are_marked(spark, data_root):
     folder = data_root / "sf0.01"
     corpus, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
