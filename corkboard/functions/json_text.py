@@ -41,6 +41,8 @@ _NEXT_FRACTION = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 )
+# A double as the parser writes it into a text field.
+_DOUBLE = r'\A(?:-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?|"?-?Infinity"?)\z'
 
 
 def _wrapper(value_type: DataType) -> StructType:
@@ -61,9 +63,10 @@ def _replace_rare(text: Column, replacements: Mapping[str, str]) -> Column:
 
 def _may_be_respelled(value: Column) -> Column:
     """Whether a parsed value can hold a number that Spark's parser has put through a double."""
-    # Digits, the minus sign and the quote all sort before the colon.
+    # Digits, the minus sign and the quote all sort before the colon, which spares most a pattern.
     is_bare = (value < ":") | is_nested(value)
-    return is_bare & (value.contains(".") | value.contains("Infinity"))
+    has_clue = value.contains(".") | value.contains("Infinity")
+    return is_bare & has_clue & (is_nested(value) | value.rlike(_DOUBLE))
 
 
 def _quote_fractions(text: Column) -> Column:
