@@ -35,8 +35,9 @@ from corkboard.llm.blocks import (
 from corkboard.llm.corpus import Corpus, text_or_empty
 from corkboard.llm.fingerprints import Fingerprints, repeated_places
 from corkboard.llm.signature_trees import SignatureTree, could_link, similar_sets, token_bitmaps
-from corkboard.llm.workspace import Workspace, keep
+from corkboard.llm.workspace import SMALL_BATCHES, Workspace, keep
 from corkboard.operators.graphs import SMALL_ROWS, connected_components
+from corkboard.session import defaults
 
 # A subtree holds about this many shingles, and a small set counts as a share of that.
 TREE_SHINGLES = 2**18
@@ -116,8 +117,9 @@ class _Join:
         self.work, self.count, self.tree_shingles = work, corpus.count, tree_shingles
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         texts = corpus.select(text_or_empty().cast("binary").alias("text"))
-        self.documents = self._documents(texts, width)
-        self.sets = self._sets(texts, width)
+        with defaults(work.spark, SMALL_BATCHES):
+            self.documents = self._documents(texts, width)
+            self.sets = self._sets(texts, width)
         self.members = self._members()
 
     def _look_up(self, rows: DataFrame, summary: DataFrame, *keys: str, how="inner") -> DataFrame:

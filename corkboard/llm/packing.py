@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from corkboard.llm.blocks import portions, unroll
 from corkboard.llm.corpus import text_or_empty
 from corkboard.llm.tokenizing import ID_TYPE, PORTION_BYTES, Encoder, tokenizer_definition
-from corkboard.llm.workspace import keep
+from corkboard.llm.workspace import SMALL_BATCHES, keep
+from corkboard.session import defaults
 
 # Each task packs a lane of about this many pieces. Sequences don't mix lanes.
 LANE_PIECES = 2**14
@@ -119,7 +120,8 @@ def pack_documents(
     schema = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
     pieces = texts.mapInArrow(tokenize, schema)
     columns = [*pieces.columns, "sequence_id", "offset"]
-    pieces = keep(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    with defaults(docs.sparkSession, SMALL_BATCHES):
+        pieces = keep(pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
 
     full = pieces.where(F.col("length") == capacity)
     full = full.withColumns({"sequence_id": F.col("number"), "offset": F.lit(0).cast("long")})

@@ -7,11 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-# So much text is best encoded at once. It takes about eight times that in memory.
-PORTION_BYTES = 2**25
+# Up to so much text is encoded at once. It takes about eight times that in memory.
+PORTION_BYTES = 2**23
+# An encoder remembers about so many bytes of words and their ids from one portion to the next.
+CACHE_BYTES = 2**24
 
 _WORDS_PER_TEXT = 128
 _TEXTS_PER_CALL = 256
@@ -95,11 +98,11 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes whole texts, adding no special tokens.
 
-    Most words of a corpus recur. Where the tokenizer allows it, only the distinct words of the
-    texts are encoded, which gives the same ids several times as fast.
+    Most words of a corpus recur. Where the tokenizer allows it, only the distinct words that aren't
+    in a cache of ``cache_bytes`` are encoded, which gives the same ids several times as fast.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -109,17 +112,36 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._cache_bytes = cache_bytes
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text. None may be null."""
         if not self._by_word:
             return self._encode_each(texts)
+        # Arrow's allocator would otherwise hold on to the arrays of earlier portions.
+        pa.default_memory_pool().release_unused()
         data, text_offsets = _laid_out(texts)
         word_offsets = _word_offsets(data, text_offsets)
         words = _cut_at(data, word_offsets).dictionary_encode()
-        ids, id_offsets = _laid_out(self._encode_words(words.dictionary).take(words.indices))
+        ids, id_offsets = _laid_out(self._look_up(words.dictionary).take(words.indices))
         return _cut_at(ids, id_offsets[np.searchsorted(word_offsets, text_offsets)])
 
+    def _look_up(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of distinct words. A full cache starts afresh with just these."""
+        found = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        if len(new):
+            places[places < 0] = len(self._known_words) + np.arange(len(new))
+            self._known_words = pa.concat_arrays([self._known_words, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        ids = self._known_ids.take(places)
+        if self._known_words.nbytes + self._known_ids.nbytes > self._cache_bytes:
+            self._known_words, self._known_ids = words, ids
+        return ids
+
     def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
         ids = []
         for start in range(0, len(texts), _TEXTS_PER_CALL):

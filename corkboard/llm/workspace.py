@@ -12,6 +12,8 @@ from corkboard.session import defaults
 
 # Once a table is written, nothing reads the shuffles that led to it.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch of texts is held by the JVM and by Python at once, outside the executor's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**22)}
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 from corkboard.llm.packing import BestFit, assemble_sequences, pack_documents
 from corkboard.llm.queries import best_fit_packing
 from corkboard.llm.tokenizing import Encoder, default_tokenizer, tokenizer_definition
+from corkboard.llm.workspace import SMALL_BATCHES
+from corkboard.session import defaults
 from tests.llm.samples import ODD_TEXTS, docs, records, text, unruly
 
 SPACES = [*" \t\n\r\x0b\x1c\x85\xa0", *map(chr, (0x1680, 0x180E, 0x2003, 0x2028, 0x3000)), "  "]
@@ -35,6 +37,26 @@ def test_remembering_words_changes_no_id(name):
         assert list(map(ids, encoder.encode(pa.array(["x", *texts])[1:]).to_pylist())) == expected
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 20_000, 10**9])
+def test_ids_are_the_same_whenever_the_cache_fills_up(cache_bytes):
+    definition, draw = tokenizer_definition(), random.Random(1)
+    encoder, plain = Encoder(definition, cache_bytes), Tokenizer.from_str(definition)
+    for seed in range(30):
+        texts = [text(seed % 12, 200), "".join(draw.choices(FRAGMENTS, k=40)), ""]
+        expected = [each.ids for each in plain.encode_batch(texts, add_special_tokens=False)]
+        assert list(map(ids, encoder.encode(pa.array(texts)).to_pylist())) == expected
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    with defaults(spark, SMALL_BATCHES):
+        found = [row.size for row in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 5_000_000
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 20)), st.integers(1, 4))
 def test_the_tightest_bin_is_used_and_the_fullest_closed(lengths, max_open):
