@@ -46,14 +46,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask identifiers and revealing terms, and update ``n_chars``. Other rows stay as they are.
 
-    Rare words are worth training on, so a term must come with the same identifier in three texts.
+    Every term beside an identifier is scored, so a word that only such a text has is masked too.
     """
     text = F.col("sanitised_text")
     masked = F.col("given").withField("text", text)
     if "n_chars" in docs.columns:
         masked = masked.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     row = F.when(F.size("spans") > 0, masked).otherwise(F.col("given"))
-    return sanitise(_sheltered(docs), min_texts=3).select(F.inline(F.array(row)))
+    return sanitise(_sheltered(docs)).select(F.inline(F.array(row)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

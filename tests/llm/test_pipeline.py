@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from corkboard.llm import queries
 from corkboard.llm.tokenizing import tokenizer_definition
-from tests.llm.samples import assert_passed_through, records, text, unruly
+from tests.llm.samples import assert_passed_through, docs, records, text, unruly
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -46,7 +46,31 @@ def test_only_clean_and_masked_text_is_packed(spark, folder):
         tokens.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
     tokenizer = Tokenizer.from_str(tokenizer_definition())
     packed = {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in tokens.items()}
-    assert packed == {**dict(enumerate(CLEAN)), 21: PRIVATE.replace("kim@mail.example", "[EMAIL]")}
+    # Among ten documents, a term that a second one has discloses at most 0.7 of the address.
+    common = {word for one in CLEAN for word in one.split()}
+    stems = {word[:3] for word in common}
+
+    def masked(word: str) -> str:
+        if "@" in word:
+            return "[EMAIL]"
+        if word in common:
+            return word
+        return f"{word[:3]}*" if word[:3] in stems else "[REDACTED]"
+
+    assert packed == {**dict(enumerate(CLEAN)), 21: " ".join(map(masked, PRIVATE.split()))}
+
+
+def test_a_rare_name_is_masked_beside_an_address_that_few_texts_have(spark, folder):
+    # The names and addresses are made up for the test.
+    cases = {
+        "ask Quorbel at q@mail.example": "ask [REDACTED] at [EMAIL]",
+        "ask Marzwick at m@mail.example": "ask mar* at [EMAIL]",
+        "meet Marzwick at m@mail.example": "meet mar* at [EMAIL]",
+        "meet at the market": "meet at the market",
+        "ask at the market": "ask at the market",
+    }
+    found = records(corpus_pipeline.mask_personal_data(spark, docs(spark, cases), folder))
+    assert [row["text"] for row in found] == list(cases.values())
 
 
 ODD_ROWS = [(1, CLEAN[0]), (1, CLEAN[0]), (2, None), (3, ""), (4, ITEM), (None, "a@b.cd")]
