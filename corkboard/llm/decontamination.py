@@ -2,8 +2,8 @@
 
 Items and documents are reduced to *templates*, in which those are typed placeholders. Windows of
 the templates are joined by hash. A match counts if it fills the slots consistently: where the item
-repeats a value, the document repeats its own. A window that is nearly all slots, such as a row of
-numbers, has to match with its values. Everything here is built-in expressions.
+repeats a value, the document repeats its own. A match that is nearly all slots, such as a row of
+numbers, has to agree in its values. Everything here is built-in expressions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +65,31 @@ def _is_slot(token: Column) -> Column:
     return token.startswith("<")
 
 
+def _fixed_words(shape: Column | str) -> Column:
+    return F.size(F.filter(shape, lambda token: ~_is_slot(token)))
+
+
+def _spelled(values: Column | str) -> Column:
+    return F.lower(F.array_join(values, "\t"))
+
+
+def _offset() -> Column:
+    return (F.col("place") - F.col("item.place")).alias("offset")
+
+
+def _union(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(arrays)))
+
+
+def _matched_words() -> Column:
+    """How many of an item's fixed words lie in a group of hits."""
+
+    def place(token: Column, at: Column) -> Column:
+        return F.when(~_is_slot(token), F.col("item.place") + at)
+
+    return F.size(_union(F.array_compact(F.transform("item.shape", place))))
+
+
 def _windows(texts: DataFrame, widths: Column) -> DataFrame:
     """Every window of the given ``widths``: its ``place``, ``key``, ``shape`` and ``values``."""
     carried = [name for name in texts.columns if name != "text"]
@@ -86,44 +111,80 @@ def _windows(texts: DataFrame, widths: Column) -> DataFrame:
     )
 
 
-def _with_match_keys(windows: DataFrame, min_words: int) -> DataFrame:
-    """Add ``match_key``: the template's key, or that of the values if too few words are fixed."""
-    fixed_words = F.size(F.filter("shape", lambda token: ~_is_slot(token)))
-    verbatim = F.xxhash64("key", F.lower(F.array_join("values", "\t")))
-    match_key = F.when(fixed_words >= min_words, F.col("key")).otherwise(verbatim)
-    return windows.withColumn("match_key", match_key)
+def _verbatim_key() -> Column:
+    return F.xxhash64("key", _spelled("values"))
 
 
 def _item_windows(benchmark: DataFrame, width: int, min_words: int) -> DataFrame:
-    """The telling windows of each item, as written and as it reads without its capitals."""
+    """The telling windows of each item, as written and as it reads without its capitals.
+
+    The ``match_key`` is that of the template, or that of the values if the window has no fixed
+    word or the whole item has too few.
+    """
     spellings = F.explode(F.array(text_or_empty(), F.lower(text_or_empty())))
     items = benchmark.select("item_id", spellings.alias("text")).distinct()
-    items = items.withColumn("spelling", F.xxhash64("text"))
+    variable = _fixed_words(template(tokens(F.col("text")))) >= min_words
+    items = items.withColumns({"spelling": F.xxhash64("text"), "variable": variable})
     windows = _windows(items, F.array(F.least(F.col("n_tokens"), F.lit(width))))
     telling = windows.where(F.size(F.split(F.array_join("values", " "), " ")) >= min_words)
     item = F.struct(*windows.columns).alias("item")
-    return _with_match_keys(telling, min_words).select("match_key", item)
+    by_template = F.col("variable") & (_fixed_words("shape") > 0)
+    match_key = F.when(by_template, F.col("key")).otherwise(_verbatim_key())
+    return telling.select(match_key.alias("match_key"), item)
+
+
+def _hits(windows: DataFrame, items: DataFrame, min_words: int) -> DataFrame:
+    """The documents' windows, each with every window of an ``item`` that it matches."""
+    fixed = _fixed_words("shape")
+    keys = F.array(F.when(fixed > 0, F.col("key")), F.when(fixed < min_words, _verbatim_key()))
+    keyed = windows.withColumn("match_key", F.explode(F.array_compact(keys)))
+    return keyed.join(items, "match_key").select("row", "place", "values", "item")
+
+
+def _hits_in_line(
+    hits: DataFrame, wordless: DataFrame, texts: DataFrame, width: int, min_words: int
+) -> DataFrame:
+    """The hits of the items' ``wordless`` windows, at offsets where enough fixed words match.
+
+    Looking only there avoids pairing every row of numbers with every other.
+    """
+    spelling = F.col("item.spelling").alias("spelling")
+    anchors = hits.groupBy("row", spelling, _offset()).agg(_matched_words().alias("words"))
+    wanted = (
+        anchors.where(F.col("words") >= min_words)
+        .join(wordless.select(spelling, "item"), "spelling")
+        .select("row", (F.col("item.place") + F.col("offset")).alias("place"), "item.key", "item")
+    )
+    windows = _windows(texts.join(wanted, "row", "left_semi"), F.array(F.lit(width)))
+    return windows.join(wanted, ["row", "place", "key"]).select(hits.columns)
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """Per document, item and offset between them: the ``places`` matched, and their slots' fit."""
+def _alignments(hits: DataFrame, min_words: int) -> DataFrame:
+    """Per document, item and offset between them: the ``places`` matched, and their slots' fit.
+
+    The hits at an offset count as a ``whole`` if they hold enough fixed words between them. Those
+    that tell by themselves are also judged apart, so that stray values nearby can't hide them.
+    """
     item = F.col("item")
 
     def binding(token: Column, at: Column) -> Column:
         pair = F.concat_ws("\t", item["values"][at], F.col("values")[at])
         return F.when(_is_slot(token), F.lower(pair))
 
-    def union(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(arrays)))
-
+    quoted = _spelled("values") == _spelled(item["values"])
+    telling = quoted | (_fixed_words(item["shape"]) >= min_words)
+    readings = F.when(telling, F.lit([True, False])).otherwise(F.lit([True]))
+    hits = hits.withColumn("whole", F.explode(readings))
     places = F.sequence(item["place"], item["place"] + F.size(item["shape"]) - 1)
-    offset = (F.col("place") - item["place"]).alias("offset")
-    aligned = hits.groupBy("row", "item.item_id", "item.spelling", "item.n_tokens", offset).agg(
+    alignment = "row", "item.item_id", "item.spelling", "item.n_tokens", _offset(), "whole"
+    aligned = hits.groupBy(*alignment).agg(
         F.min("place").alias("start"),
         F.max(F.col("place") + F.size("values")).alias("end"),
-        union(places).alias("places"),
-        union(F.array_compact(F.transform(item["shape"], binding))).alias("bindings"),
+        _union(places).alias("places"),
+        _union(F.array_compact(F.transform(item["shape"], binding))).alias("bindings"),
+        _matched_words().alias("words"),
     )
+    aligned = aligned.where(~F.col("whole") | (F.col("words") >= min_words))
     expected = F.transform("bindings", lambda pair: F.substring_index(pair, "\t", 1))
     found = F.transform("bindings", lambda pair: F.substring_index(pair, "\t", -1))
     one_to_one = F.least(F.size(F.array_distinct(expected)), F.size(F.array_distinct(found)))
@@ -138,11 +199,14 @@ def _leaks(alignments: DataFrame, min_tokens: int) -> DataFrame:
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
     # One phrase of a document may fit an item in many places, but counts only for its own length.
     spanned = F.max("end") - F.min("start")
+    # An item that repeats a pattern also fits its own quotation when shifted, which is no change.
+    seen = F.transform("places", lambda place: place + F.col("offset"))
+    changed = F.size(_union(F.when(~F.col("changed"), seen))) < F.size(_union(seen))
     return (
         alignments.groupBy("row", "item_id", "spelling", "n_tokens")
         .agg(
             F.least(covered, spanned).alias("matched_tokens"),
-            F.bool_or("changed").alias("reparameterised"),
+            changed.alias("reparameterised"),
         )
         .where((matched >= min_tokens) | (5 * matched >= 4 * F.col("n_tokens")))
         .groupBy("row", "item_id")
@@ -163,12 +227,12 @@ def find_contamination(
 ) -> DataFrame:
     """Mark the documents that hold an item of ``benchmark``, which has ``item_id`` and ``text``.
 
-    Templates are compared in windows of ``window`` tokens, or whole if an item is shorter. A
-    template with fewer than ``min_words`` fixed words says too little, so its values must match as
-    well. Matches at one offset count if their consistency is ``min_consistency`` or more: the
-    number of different slot values on the side that has fewer, over the number of different
-    pairings. An item has leaked if such matches cover ``min_tokens`` of its tokens, or four fifths
-    of them. The result adds:
+    Templates are compared in windows of ``window`` tokens, or whole if an item is shorter. Where
+    the matches at one offset hold fewer than ``min_words`` fixed words in all, they say too little,
+    so their values must match as well. Matches at one offset count if their consistency is
+    ``min_consistency`` or more: the number of different slot values on the side that has fewer,
+    over the number of different pairings. An item has leaked if such matches cover ``min_tokens``
+    of its tokens, or four fifths of them. The result adds:
 
     - ``leaks``, by ``item_id``, each with the ``matched_tokens`` and whether any slot was
       ``reparameterised``;
@@ -183,12 +247,19 @@ def find_contamination(
     corpus = Corpus.of(docs)
     with Workspace(docs.sparkSession) as work:
         items = work.save(_item_windows(benchmark, window, min_words), "items")
-        count, widths = items.agg(F.count("*"), F.collect_set(F.size("item.shape"))).first()
+        wordless = F.col("item.variable") & (_fixed_words("item.shape") == 0)
+        count, widths, any_wordless = items.agg(
+            F.count("*"), F.collect_set(F.size("item.shape")), F.bool_or(wordless)
+        ).first()
         windows = _windows(corpus.texts, F.lit(sorted(widths)).cast("array<int>"))
         if count <= broadcast_windows:
             windows = windows.join(F.broadcast(items.select("item.key")), "key", "left_semi")
-        hits = _with_match_keys(windows, min_words).join(items, "match_key")
-        aligned = _alignments(hits.repartition("row"))
+        hits = _hits(windows, items, min_words)
+        if any_wordless:
+            hits = work.save(hits, "hits")
+            more = _hits_in_line(hits, items.where(wordless), corpus.texts, window, min_words)
+            hits = hits.union(more)
+        aligned = _alignments(hits.repartition("row"), min_words)
         consistent = aligned.where(F.col("consistency") >= min_consistency)
         leaks = keep(_leaks(consistent, min_tokens), "leaks")
     return corpus.attach(

@@ -76,6 +76,36 @@ def test_items_of_numbers_and_names_must_match_with_their_values(spark, broadcas
     assert leaks == list(cases.values())
 
 
+@pytest.mark.parametrize("broadcast_windows", [0, 1000])
+def test_fixed_words_are_counted_over_the_whole_match(spark, broadcast_windows):
+    def numbers(first: int, step: int = 1) -> str:
+        return ", ".join(str(first + step * n) for n in range(20))
+
+    race = "{} ran {} km in {} minutes. {} ran {} km in {} minutes. Who ran faster?"
+    relay = "Al got 1 of 2, Bo got 3 of 4, Cy got 5 of 6, Di got 7 of 8"
+    lead = text(6, 14)
+    items = [
+        race.format("Ann", 3, 20, "Bob", 5, 30),
+        f"find the mean of {numbers(1)}",
+        f"{lead} {numbers(100)}",
+        relay,
+    ]
+    cases = {
+        items[0]: [(0, 17, False)],
+        race.format("Eva", 4, 25, "Li", 6, 40): [(0, 17, True)],
+        race.format("Eva", 4, 4, "Eva", 4, 4): [],
+        f"{text(7, 9)} find the mean of {numbers(50)}": [(1, 24, True)],
+        f"take the mean of {numbers(50)}": [],
+        numbers(50): [],
+        f"{lead} 100, 101, 102, 103, {numbers(0, step=0)}": [(2, 18, False)],
+        relay: [(3, 20, False)],
+    }
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    result = find_contamination(docs(spark, cases), benchmark, broadcast_windows=broadcast_windows)
+    leaks = [[tuple(leak.values()) for leak in row["leaks"]] for row in records(result)]
+    assert leaks == list(cases.values())
+
+
 def test_just_the_documents_that_quote_an_item_are_marked(spark, data_root):
     folder = data_root / "sf0.01"
     corpus, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
