@@ -29,18 +29,39 @@ def _defused(text: Column) -> Column:
     return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1| >")
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """The distinct turns, each with its ``part``. No task holds a whole conversation."""
-    numbered = number_rows(turns.distinct(), [*_KEY, "place"])
-    turns = numbered.rows
-    openings = keep(turns.groupBy(*_KEY).agg(F.min("row_position").alias("opening")), "openings")
-    opened = salted_join(turns, openings, _KEY, hot=hot_keys(turns, _KEY, numbered.count))
-    part = F.floor((F.col("row_position") - F.col("opening")) / max_turns)
-    return opened.withColumn("part", part).drop("row_position", "opening")
-
-
-def _parts(conversations: DataFrame, speaker: str, max_turns: int) -> DataFrame:
-    """Each conversation's ``turns`` in order, at most ``max_turns`` to a ``part``."""
+def _system_turns_by_part(system: DataFrame, heads: DataFrame) -> DataFrame:
+    """The system's turns in their own part and all later ones. A part begins at its ``head``."""
+    ends = heads.select(*_KEY, (F.col("part") - 1).alias("part"), F.col("head").alias("end"))
+    parts = keep(heads.join(ends, [*_KEY, "part"], "left"), "parts")
+    return (
+        salted_join(parts, system, _KEY)
+        .where(F.isnull("end") | (F.col("place") < F.col("end")))
+        .withColumn("is_context", (F.col("part") > 0) & (F.col("place") < F.col("head")))
+        .drop("head", "end")
+    )
+
+
+def _in_parts(turns: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """The distinct turns in each ``part`` that shows them. No task holds a whole conversation."""
+    turns, is_system = turns.distinct(), F.col("speaker") == SYSTEM
+    numbered = number_rows(turns.where(~is_system), [*_KEY, "place"])
+    spoken = numbered.rows
+    openings = keep(spoken.groupBy(*_KEY).agg(F.min("row_position").alias("opening")), "openings")
+    opened = salted_join(spoken, openings, _KEY, hot=hot_keys(spoken, _KEY, numbered.count))
+    number = F.col("row_position") - F.col("opening")
+    own, last = F.floor(number / max_turns), F.floor((number + context_turns) / max_turns)
+    heads = opened.where(number % max_turns == 0)
+    heads = heads.select(*_KEY, own.alias("part"), F.col("place").alias("head"))
+    return (
+        opened.withColumn("part", F.explode(F.sequence(own, last)))
+        .withColumn("is_context", F.col("part") > own)
+        .drop("row_position", "opening")
+        .unionByName(_system_turns_by_part(turns.where(is_system), heads))
+    )
+
+
+def _parts(conversations: DataFrame, speaker: str, max_turns: int, context_turns: int) -> DataFrame:
+    """The ``turns`` of each ``part`` of a conversation in order, with its context first."""
     name = F.trim(F.regexp_replace(_defused(F.col(speaker).cast("string")), r"\s+", " "))
     place = F.struct(F.isnull("turn"), "turn", "speaker", F.xxhash64("text"))
     turns = conversations.select(
@@ -53,12 +74,13 @@ def _parts(conversations: DataFrame, speaker: str, max_turns: int) -> DataFrame:
 
     long = keep(turns.groupBy(*_KEY).count().where(F.col("count") > max_turns), "long")
     (longest,) = long.agg(F.zeroifnull(F.max("count"))).first()
-    parted = turns.withColumn("part", F.lit(0).cast("long"))
+    parted = turns.withColumns({"part": F.lit(0).cast("long"), "is_context": F.lit(False)})
     if longest:
         hot = hot_keys(turns, _KEY, longest)
-        divided = _in_parts(salted_join(turns, long, _KEY, "left_semi", hot), max_turns)
+        of_long = salted_join(turns, long, _KEY, "left_semi", hot)
+        divided = _in_parts(of_long, max_turns, context_turns)
         parted = salted_join(parted, long, _KEY, "left_anti", hot).unionByName(divided)
-    in_order = F.sort_array(F.collect_set(F.struct("place", "speaker", "text")))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "speaker", "text", "is_context")))
     return parted.groupBy("conversation.conv_id", "part").agg(in_order.alias("turns"))
 
 
@@ -72,7 +94,7 @@ def _segments(turn: Column, assistant: Column) -> Column:
     )
     segments = (
         (F.concat(F.lit(TURN_START), role, F.lit("\n")), F.lit(False)),
-        (F.concat(turn["text"], F.lit(TURN_END)), speaker == assistant),
+        (F.concat(turn["text"], F.lit(TURN_END)), (speaker == assistant) & ~turn["is_context"]),
         (F.lit("\n"), F.lit(False)),
     )
     return F.array(*(F.struct(text.alias("text"), on.alias("trained")) for text, on in segments))
@@ -90,34 +112,41 @@ def _trained_spans(segments: Column) -> Column:
 
 
 def rotate_perspectives(
-    conversations: DataFrame, speaker: str = "role", max_turns: int = 512
+    conversations: DataFrame, speaker: str = "role", max_turns: int = 512, context_turns: int = 64
 ) -> DataFrame:
     """Render each dialogue once per participant, from rows of ``conv_id``, ``turn`` and ``text``.
 
     The participants are the values of the column ``speaker``, other than ``system``. A conversation
-    of more than ``max_turns`` turns continues in further parts, so that none is lost and no task
-    has to hold them all. The result has a row for each ``conv_id``, ``part`` and ``assistant`` who
-    speaks in it, with ``n_turns``, the rendered ``text``, the ``segments`` that it consists of, and
-    the ``loss_spans`` of the assistant's words and end markers in code points, ``end`` exclusive.
+    in which they take more than ``max_turns`` turns continues in further parts, so that none is
+    lost and no task has to hold them all. A later part opens with context that carries no loss:
+    all earlier turns of the system, and the participants' last ``context_turns``.
+
+    The result has a row for each ``conv_id``, ``part`` and ``assistant`` who speaks in it, with
+    ``n_turns`` besides the context, the rendered ``text``, the ``segments`` that it consists of,
+    and the ``loss_spans`` of the assistant's words and end markers in code points, ``end``
+    exclusive.
 
     A null text is empty, and a null or blank speaker is ``unknown``. Turns without a ``conv_id``
     form one conversation, and those without a number come last. Equal numbers go by speaker and
     then by a hash of the text; repeated rows count once. No text is shortened. Other columns are
-    ignored. An empty table, or a part in which only the system speaks, gives no rows.
+    ignored. An empty table, or a conversation in which only the system speaks, gives no rows.
     """
     if max_turns < 1:
         raise ValueError("a part needs at least one turn")
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    if context_turns < 0:
+        raise ValueError("context_turns can't be negative")
+    own = F.filter("turns", lambda turn: ~turn["is_context"])
+    participants = F.array_remove(F.array_distinct(own["speaker"]), SYSTEM)
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, F.col("assistant"))))
     return (
-        _parts(conversations, speaker, max_turns)
+        _parts(conversations, speaker, max_turns, context_turns)
         .withColumn("assistant", F.explode(participants))
         .withColumn("segments", segments)
         .select(
             "conv_id",
             "part",
             "assistant",
-            F.size("turns").alias("n_turns"),
+            F.size(own).alias("n_turns"),
             F.array_join("segments.text", "").alias("text"),
             _trained_spans(F.col("segments")).alias("loss_spans"),
             "segments",

@@ -45,6 +45,35 @@ def test_a_long_conversation_continues_in_parts(spark, salting):
     assert [span for row in ours for span in trained(row)] == [f"{n}{END}" for n in range(1, 50, 2)]
 
 
+def test_a_later_part_opens_with_context_that_carries_no_loss(spark, salting):
+    # Each made-up turn is its speaker's initial and a number.
+    said = "s0 a1 b1 s1 a2 b2 a3 b3 s2 s3 s4 a4 s5 s6 s7".split()
+    rows = [(1, n, {"s": "system"}.get(one[0], one[0]), one) for n, one in enumerate(said)]
+    examples = rotate_perspectives(frame(spark, rows * 2, TURNS), max_turns=3, context_turns=1)
+    tokenizer = Tokenizer.from_str(tokenizer_definition())
+    found = {}
+    for row in records(tokenize_examples(examples), "part"):
+        shown = " ".join(line.removesuffix(END) for line in row["text"].splitlines()[1::2])
+        masked = [token for token, on in zip(row["input_ids"], row["loss_mask"], strict=True) if on]
+        assert tokenizer.decode(masked) == "".join(trained(row))
+        own = " ".join(trained(row)).replace(END, "")
+        found[row["part"], row["assistant"]] = shown, own, row["n_turns"]
+    assert found == {
+        (0, "a"): ("s0 a1 b1 s1 a2", "a1 a2", 5),
+        (0, "b"): ("s0 a1 b1 s1 a2", "b1", 5),
+        (1, "a"): ("s0 s1 a2 b2 a3 b3 s2 s3 s4", "a3", 6),
+        (1, "b"): ("s0 s1 a2 b2 a3 b3 s2 s3 s4", "b2 b3", 6),
+        (2, "a"): ("s0 s1 b3 s2 s3 s4 a4 s5 s6 s7", "a4", 4),
+    }
+
+
+def test_a_reply_after_the_default_limit_sees_its_prompt_and_question(spark):
+    rows = [(None, n, "ab"[n % 2] if n else "system", f"turn {n}") for n in range(514)]
+    last = records(rotate_perspectives(frame(spark, rows, TURNS)), "part")[-1]
+    assert last["part"] == 1 and last["text"].startswith(f"<|im_start|>system\nturn 0{END}")
+    assert f"turn 512{END}" in last["text"] and trained(last) == [f"turn 513{END}"]
+
+
 def test_odd_rows(spark):
     long = text(0, 50_000)
     rows = [
