@@ -4,7 +4,6 @@ Each level of the tree cuts every node at the weighted median of its widest dime
 are exact. They are found by histograms that narrow in on them, so no task sorts or holds a node.
 """
 
-import os
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -16,13 +15,15 @@ from pyspark.sql.types import NumericType
 from corkboard.llm.corpus import Corpus, text_or_empty
 from corkboard.llm.workspace import Workspace, keep
 from corkboard.operators.running import Running, with_preceding
+from corkboard.operators.selection import number_rows
 from corkboard.session import shuffle_width
 
 # One small record per node of a level is collected and broadcast, so their number is bounded.
 MAX_SHARDS = 2**20
 
 _BINS = 1024
-_VALUE_BITS, _TIE_BITS = 24, 38
+# A value takes more of its coordinate's bits if ranks need them. The others break ties.
+_COORDINATE_BITS, _MIN_VALUE_BITS = 62, 24
 _ROWS_PER_SLOT_BLOCK = 2**18
 # Copies of a text stay together unless they would fill more than this share of a shard.
 _WHOLE_GROUP_SHARE = 0.02
@@ -43,31 +44,41 @@ class _Cut:
     wanted: int
 
 
-def _numbers(points: DataFrame, names: Sequence[str]) -> list[Column]:
-    """Numbers that rise with each column. Text counts by its first bytes that differ."""
-    texts = [name for name in names if not isinstance(points.schema[name].dataType, NumericType)]
-    encoded = {name: F.col(name).cast("string").cast("binary") for name in texts}
-    ranges = [F.array(F.min(value), F.max(value)).alias(name) for name, value in encoded.items()]
-    ends = points.agg(*ranges).first() if texts else None
+def _numbers(
+    work: Workspace, points: DataFrame, names: Sequence[str], count: int
+) -> tuple[DataFrame, int]:
+    """The points with a number that rises with each column, and the bits left to break ties.
 
-    def number(name: str) -> Column:
-        if name not in texts:
-            return F.when(F.abs(F.col(name).cast("double")) < 1e300, F.col(name).cast("double"))
-        shared = len(os.path.commonprefix([bytes(end or b"") for end in ends[name]]))
-        digits = F.rpad(F.hex(F.substring(encoded[name], shared + 1, 6)), 12, "0")
-        return F.conv(digits, 16, 10).cast("double")
-
-    return [number(name).alias(name) for name in names]
+    Text counts by the rank of its whole value among the distinct ones.
+    """
+    value_bits = _MIN_VALUE_BITS
+    for name in names:
+        if isinstance(points.schema[name].dataType, NumericType):
+            number = F.col(name).cast("double")
+            points = points.withColumn(name, F.when(F.abs(number) < 1e300, number))
+            continue
+        encoded = F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
+        points = points.withColumn(name, encoded)
+        ranks = number_rows(points.select(name).distinct(), [name])
+        value_bits = max(value_bits, ranks.count.bit_length())
+        ranked = work.look_up(points, ranks.rows, [name], at_most=count)
+        ranked = ranked.withColumn(name, F.col("row_position").cast("double"))
+        points = work.save(ranked.select(points.columns), "ranked")
+    return points, _COORDINATE_BITS - value_bits
 
 
 def _coordinates(
-    work: Workspace, points: DataFrame, names: Sequence[str], whole_bytes: float, count: int
+    work: Workspace,
+    points: DataFrame,
+    names: Sequence[str],
+    tie_bits: int,
+    whole_bytes: float,
+    count: int,
 ) -> DataFrame:
     """Each document's ``point``: per dimension, its scaled value above bits that break ties.
 
     The copies of a text share one point, unless together they are larger than ``whole_bytes``.
     """
-    points = points.select("row", "size", "content", *_numbers(points, names))
     ranges = points.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
     groups = points.groupBy("content").agg(
         F.count("*").alias("copies"),
@@ -77,12 +88,12 @@ def _coordinates(
     groups = groups.where((F.col("copies") > 1) & (F.col("bytes") <= whole_bytes))
     shared = F.col("shared")
     identity = F.when(shared.isNull(), F.xxhash64("row")).otherwise(F.col("content"))
-    tie = F.shiftrightunsigned(identity, 64 - _TIE_BITS)
+    tie = F.shiftrightunsigned(identity, 64 - tie_bits)
 
     def coordinate(name: str, low: float | None, high: float | None) -> Column:
-        scale = (2**_VALUE_BITS - 1) / (high - low) if low != high else 0.0
+        scale = (2 ** (_COORDINATE_BITS - tie_bits) - 1) / (high - low) if low != high else 0.0
         scaled = (F.coalesce(shared[name], name) - (low or 0.0)) * scale
-        return F.shiftleft(F.zeroifnull(F.round(scaled).cast("long")), _TIE_BITS) + tie
+        return F.shiftleft(F.zeroifnull(F.round(scaled).cast("long")), tie_bits) + tie
 
     point = F.array(*(coordinate(name, *ends) for name, ends in zip(names, ranges)))
     located = work.look_up(points, groups, ["content"], "left", count)
@@ -95,7 +106,9 @@ def _along_cuts(points: DataFrame, cuts: Sequence[_Cut], how: str) -> DataFrame:
     return joined.withColumn("x", F.col("point")[F.col("dimension").cast("int")])
 
 
-def _first_guesses(points: DataFrame, leaves: dict[int, int], dimensions: int) -> list[_Cut]:
+def _first_guesses(
+    points: DataFrame, leaves: dict[int, int], dimensions: int, tie_bits: int
+) -> list[_Cut]:
     """A search over the whole of its widest dimension, for each node with several ``leaves``."""
     axes = [F.col("point")[axis] for axis in range(dimensions)]
     boxes = points.groupBy("node").agg(
@@ -104,7 +117,7 @@ def _first_guesses(points: DataFrame, leaves: dict[int, int], dimensions: int) -
     cuts = []
     for node, size, lows, highs in boxes.collect():
         if lower_leaves := leaves[node] // 2:
-            widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in zip(lows, highs)]
+            widths = [(high >> tie_bits) - (low >> tie_bits) for low, high in zip(lows, highs)]
             axis = widths.index(max(widths))
             wanted = size * lower_leaves // leaves[node]
             cuts.append(_Cut(node, node + lower_leaves, axis, lows[axis], highs[axis], wanted))
@@ -152,7 +165,8 @@ def assign_shards(
 
     With ``shards``, the target is that fraction of the total. A node that is to have an odd number
     of leaves is cut in their proportion. A dimension's width is measured against its range in the
-    whole table. Equal texts go to the same shard unless they would unbalance it. The result adds:
+    whole table, and for text in distinct values. Equal texts go to the same shard unless they would
+    unbalance it. The result adds:
 
     - ``size``, the UTF-8 bytes of the text plus 1 for a separator, so 1 for a null or empty one;
     - ``shard``, from 0. A document larger than the target is never cut, and may leave shards empty.
@@ -177,12 +191,15 @@ def assign_shards(
         if not 1 <= shards <= MAX_SHARDS:
             raise ValueError(f"there can be 1 to {MAX_SHARDS} shards, not {shards}")
         whole_bytes = max(largest, _WHOLE_GROUP_SHARE * total / shards)
-        points = work.save(_coordinates(work, measured, names, whole_bytes, corpus.count), "points")
+        numbers, tie_bits = _numbers(work, measured, names, corpus.count)
+        points = _coordinates(work, numbers, names, tie_bits, whole_bytes, corpus.count)
+        points = work.save(points, "points")
 
         # A node goes by its first shard, and has so many leaves.
         leaves = {0: shards}
         while total and max(leaves.values()) > 1:
-            if cuts := _weighted_medians(points, _first_guesses(points, leaves, len(names))):
+            guesses = _first_guesses(points, leaves, len(names), tie_bits)
+            if cuts := _weighted_medians(points, guesses):
                 node = F.when(F.col("x") > F.col("high"), F.col("upper")).otherwise(F.col("node"))
                 split = _along_cuts(points, cuts, "left").withColumn("node", node)
                 points, earlier = work.save(split.select(points.columns), "points"), points

@@ -36,6 +36,14 @@ def test_cuts_fall_at_the_weighted_median_of_the_widest_dimension(spark, tmp_pat
         assert [row.slot for row in stored] == list(range(len(members)))
 
 
+def test_text_values_with_a_long_common_beginning_are_told_apart(spark, salting):
+    sources = ["books", *(f"web/{'site-' * 20}{letter}" for letter in "abc")]
+    rows = [(n, f"{n:03}", sources[n % 4]) for n in range(200)]
+    corpus = frame(spark, rows, "doc_id long, text string, source string")
+    found = records(assign_shards(corpus, ["source"], shards=4))
+    assert [row["shard"] for row in found] == [n % 4 for n in range(200)]
+
+
 def test_hot_values_are_split_and_small_groups_of_copies_are_not(spark, salting):
     draw = random.Random(0)
     texts = [None, "", *["hot" * 10] * 700, *(f"{n % 900}é" * (1 + n % 9) for n in range(1400))]
