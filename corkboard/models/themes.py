@@ -1,14 +1,16 @@
 """Themes within each category, by spherical k-means on the pins' words and tags.
 
 All categories are clustered at once, and nothing is held in one place. A *feature* is a term within
-one category. The centres are a table with a row per theme and feature, and a pin finds its nearest
-centre by a join on the feature, so it meets only centres with which it has something in common.
+one category. The centres are a table with a row per theme and feature. The pins stay in blocks, and
+each pass sends a block the centres' rows for its own features, so a pin meets only centres with
+which it has something in common.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.models.examples import one_row_per_pin, terms
+from corkboard.models.scoring import Blocks, in_blocks
 from corkboard.operators.joins import hot_keys, salted_join
 from corkboard.operators.ranking import top_per_group
 from corkboard.scratch import RollingTable, materialize
@@ -44,19 +46,16 @@ def _features(examples: DataFrame, pin_count: int) -> DataFrame:
 
 
 def _vectors(uses: DataFrame) -> DataFrame:
-    """Per pin, its ``entries``, their ``scale`` to unit length, and its ``vote`` for a feature."""
+    """Per pin, its ``features``, their ``weights`` at unit length, and its ``vote`` for one."""
     rarity = (F.col("rarity") * 1000).cast("bigint") + 1
-    return uses.groupBy("pin_no", "subject").agg(
+    pins = uses.groupBy("pin_no", "subject").agg(
         F.collect_list(F.struct("feature", rarity.alias("rarity"))).alias("entries"),
         (_UNIT / F.sqrt(F.sum(rarity * rarity))).alias("scale"),
         F.max(F.struct("split", "feature"))["feature"].alias("vote"),
     )
-
-
-def _weights(vectors: DataFrame, *keep: str) -> DataFrame:
-    entries = vectors.select(*keep, "scale", F.inline("entries"))
-    weight = (F.col("rarity") * F.col("scale")).cast("bigint")
-    return entries.select(*keep, "feature", weight.alias("weight"))
+    features = F.col("entries.feature").alias("features")
+    weights = F.transform("entries.rarity", lambda value: (value * F.col("scale")).cast("int"))
+    return pins.select("pin_no", "subject", "vote", features, weights.alias("weights"))
 
 
 def _seeds(vectors: DataFrame, hot: list[int], pin_count: int) -> DataFrame:
@@ -79,7 +78,9 @@ def _seeds(vectors: DataFrame, hot: list[int], pin_count: int) -> DataFrame:
 
 def _centres(members: DataFrame) -> DataFrame:
     """The ``sum`` of each theme's members in every feature that any of them has."""
-    return _weights(members, *_THEME).groupBy(*_THEME, "feature").agg(F.sum("weight").alias("sum"))
+    entry = F.inline(F.arrays_zip("features", "weights")).alias("feature", "weight")
+    entries = members.select(*_THEME, entry)
+    return entries.groupBy(*_THEME, "feature").agg(F.sum("weight").alias("sum"))
 
 
 def _lengths(centres: DataFrame) -> DataFrame:
@@ -88,18 +89,15 @@ def _lengths(centres: DataFrame) -> DataFrame:
     return centres.groupBy(*_THEME).agg(F.sqrt(F.sum(total * total)).alias("length"))
 
 
-def _nearest(vectors: DataFrame, centres: DataFrame, hot: list[int]) -> DataFrame:
+def _nearest(blocks: Blocks, centres: DataFrame, *keep: str) -> DataFrame:
     """``theme_no`` and cosine ``similarity`` of each pin that shares a feature with a centre."""
     pull = F.greatest((F.col("sum") / F.col("length") * _UNIT).cast("bigint"), F.lit(1))
-    pulls = centres.join(_lengths(centres), list(_THEME)).withColumn("pull", pull)
-    similarity = (F.sum(F.col("weight") * F.col("pull")) / _UNIT**2).alias("similarity")
-    return (
-        salted_join(_weights(vectors, "pin_no"), pulls, ["feature"], hot=hot)
-        .groupBy("pin_no", "theme_no")
-        .agg(similarity)
-        .groupBy("pin_no")
-        .agg(F.max(F.struct("similarity", "theme_no")).alias("best"))
-        .select("pin_no", "best.*")
+    # Of equally near themes, the one with the greatest number wins.
+    label = (-F.col("theme_no")).alias("label")
+    pulls = centres.join(_lengths(centres), list(_THEME))
+    best = blocks.best(pulls.select("feature", label, pull.alias("weight")), *keep)
+    return best.where(F.isnotnull("label")).select(
+        *keep, (-F.col("label")).alias("theme_no"), (F.col("score") / _UNIT**2).alias("similarity")
     )
 
 
@@ -126,16 +124,18 @@ def find_themes(pins: DataFrame, described_by: int = 8, tolerance: float = 1e-4)
 
     state, fit = RollingTable("centres"), 0.0
     members = _seeds(vectors, hot, pin_count)
-    while True:
-        centres = state.save(_centres(members))
-        nearest = _nearest(vectors, centres, hot)
-        before, (fit,) = fit, _lengths(centres).agg(F.zeroifnull(F.sum("length"))).first()
-        if fit <= before * (1 + tolerance):
-            break
-        members = vectors.join(nearest, "pin_no")
-
-    assigned = examples.drop("terms").join(nearest, "pin_no", "left")
-    assigned = materialize(assigned.fillna({"theme_no": 0, "similarity": 0.0}), "themes")
+    with in_blocks(vectors, "subject", "vote", "pin_no") as blocks:
+        while True:
+            centres = state.save(_centres(members))
+            before, (fit,) = fit, _lengths(centres).agg(F.zeroifnull(F.sum("length"))).first()
+            if fit <= before * (1 + tolerance):
+                break
+            members = _nearest(blocks, centres, "subject", "features", "weights")
+
+        nearest = _nearest(blocks, centres, "pin_no")
+        assigned = examples.drop("terms").join(nearest, "pin_no", "left")
+        assigned = materialize(assigned.fillna({"theme_no": 0, "similarity": 0.0}), "themes")
+
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     leading = top_per_group(centres, _THEME, [F.desc("sum"), "feature"], described_by)
     descriptions = leading.join(features, "feature").groupBy(*_THEME).agg(in_order.alias("leading"))
