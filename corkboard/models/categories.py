@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.models.examples import Outcome, one_row_per_pin, reported, terms
+from corkboard.models.scoring import in_blocks
 from corkboard.operators.joins import salted_join
 from corkboard.operators.ranking import commonest
 from corkboard.scratch import materialize
@@ -21,7 +22,7 @@ SMOOTHING = 0.5
 
 
 def _evidence(training: DataFrame, sizes: DataFrame, pin_count: int) -> DataFrame:
-    """``term``, ``guess`` and ``weight``: the log of how much likelier the term is there."""
+    """A term as ``feature``, a category as ``label``, and the log of its lift as ``weight``."""
     uses = training.select("guess", F.explode("terms").alias("term"))
     counts = materialize(uses.groupBy("term", "guess").count(), "term-counts")
     totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
@@ -31,9 +32,12 @@ def _evidence(training: DataFrame, sizes: DataFrame, pin_count: int) -> DataFram
     expected = F.col("total") * share
     deviation = F.sqrt(expected * (1 - share))
     threshold = F.greatest(expected + MIN_DEVIATIONS * deviation, expected * MIN_LIFT)
-    # Decimals add up to the same score in any order, which keeps close calls repeatable.
-    weight = F.log((seen + SMOOTHING) / (expected + SMOOTHING)).cast("decimal(8, 5)")
-    return joined.where(seen > threshold).select("term", "guess", weight.alias("weight"))
+    log_lift = F.log((seen + SMOOTHING) / (expected + SMOOTHING)).cast("decimal(8, 5)")
+    # Whole numbers add up to the same score in any order, which keeps close calls repeatable.
+    weight = (log_lift * 100_000).cast("bigint")
+    return joined.where(seen > threshold).select(
+        F.col("term").alias("feature"), F.col("guess").alias("label"), weight.alias("weight")
+    )
 
 
 def _accuracy(predicted: Column) -> Column:
@@ -42,30 +46,24 @@ def _accuracy(predicted: Column) -> Column:
 
 def impute_categories(pins: DataFrame) -> Outcome:
     """Predict every pin's category, and fill it in where it is null."""
-    columns = ("unique_id", "held_out", "category", terms().alias("terms"))
-    examples = materialize(one_row_per_pin(pins).select(*columns), "examples")
+    kept = ("unique_id", "held_out", "category")
+    examples = materialize(one_row_per_pin(pins).select(*kept, terms().alias("terms")), "examples")
     labelled = F.isnotnull("category")
     training = examples.where(labelled & ~F.col("held_out")).withColumnRenamed("category", "guess")
     sizes = training.groupBy("guess").agg(F.count("*").alias("size"))
     fallback, pin_count = sizes.agg(commonest(F.col("guess"), F.col("size")), F.sum("size")).first()
 
-    uses = examples.select("unique_id", F.explode("terms").alias("term"))
-    guesses = (
-        salted_join(uses, _evidence(training, sizes, pin_count or 1), ["term"])
-        .groupBy("unique_id", "guess")
-        .agg(F.sum("weight").alias("score"))
-        .groupBy("unique_id")
-        .agg(commonest(F.col("guess"), F.col("score")).alias("guess"))
-    )
-    predicted = F.coalesce("guess", F.lit(fallback))
-    predictions = examples.join(guesses, "unique_id", "left").select(
-        "unique_id",
-        "held_out",
-        "category",
-        predicted.alias("predicted_category"),
-        F.coalesce("category", predicted).alias("filled_category"),
-    )
-    predictions = materialize(predictions, "predictions")
+    evidence = _evidence(training, sizes, pin_count or 1)
+    vectors = examples.withColumnRenamed("terms", "features")
+    vectors = vectors.withColumn("weights", F.array_repeat(F.lit(1), F.size("features")))
+    predicted = F.coalesce("label", F.lit(fallback))
+    with in_blocks(vectors, "unique_id") as blocks:
+        predictions = blocks.best(evidence, *kept).select(
+            *kept,
+            predicted.alias("predicted_category"),
+            F.coalesce("category", predicted).alias("filled_category"),
+        )
+        predictions = materialize(predictions, "predictions")
     metrics = predictions.where(labelled & F.col("held_out")).agg(
         F.count("*").alias("pins"),
         _accuracy(F.col("predicted_category")).alias("accuracy"),

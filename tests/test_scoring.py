@@ -8,6 +8,7 @@ import pytest
 
 from corkboard import scratch
 from corkboard.models import scoring
+from corkboard.models.categories import impute_categories
 from corkboard.models.themes import find_themes
 from tests.support import assert_rows, frame, rows_of, served
 from tests.test_physical_plans import plan_of
@@ -68,3 +69,14 @@ def test_themes_are_found_without_shuffling_a_row_per_pin_and_theme(spark, shuff
     found = rows_of(find_themes(served(spark, pins)), "unique_id", "leading_terms", "theme_size")
     assert found == [(pin["unique_id"], pin["title"], 10) for pin in pins]
     assert shuffle_keys and not any(keys >= {"pin_no", "theme_no"} for keys in shuffle_keys)
+
+
+def test_categories_are_filled_without_shuffling_a_row_per_pin_and_category(spark, shuffle_keys):
+    pins = [
+        {"unique_id": f"{n:02}", "category": f"c{n % 3}" if n < 57 else None, "title": f"w{n % 3}"}
+        for n in range(60)
+    ]
+    predictions = impute_categories(served(spark, pins)).predictions
+    found = rows_of(predictions, "unique_id", "predicted_category", "filled_category")
+    assert found == [(f"{n:02}", f"c{n % 3}", f"c{n % 3}") for n in range(60)]
+    assert [keys for keys in shuffle_keys if "unique_id" in keys] == [{"unique_id"}]
