@@ -1,6 +1,7 @@
 """The stages in turn, and the reports of single operators. The documents are made up."""
 
 import hashlib
+import re
 import zlib
 
 import numpy as np
@@ -108,6 +109,13 @@ def test_masking_updates_the_length(spark, folder):
 
 START = PRIVATE.index("kim@")
 SPAN = f"email:{START}:{START + 16}"
+# A word that no other document has gives the address away, and so has a span of its own.
+ELSEWHERE = {word for one in TEXTS if one != PRIVATE for word in re.findall(r"\w+", one or "")}
+SPANS = ",".join(
+    SPAN if word.start() == START else f"term:{word.start()}:{word.end()}"
+    for word in re.finditer(r"\S+", PRIVATE)
+    if word[0] not in ELSEWHERE
+)
 SIZE, CHECKSUM = len(CLEAN[1].encode()), zlib.crc32(CLEAN[1].encode())
 
 
@@ -115,7 +123,7 @@ SIZE, CHECKSUM = len(CLEAN[1].encode()), zlib.crc32(CLEAN[1].encode())
     "query, number, expected",
     [
         (queries.quality_rules, 9, {"n_symbols": 447, "base_failed": False, "kept": False}),
-        (queries.personal_data, 21, {"n_email": 1, "spans": SPAN, "base_sha256": sha256(SPAN)}),
+        (queries.personal_data, 21, {"n_email": 1, "spans": SPANS, "base_sha256": sha256(SPAN)}),
         (queries.kd_tree_shards, 1, {"size": SIZE + 1, "text_crc32": CHECKSUM}),
         (queries.benchmark_contamination, 20, {"item_ids": [0], "matched_tokens": 20}),
         (queries.warc_revisits, 1, {"refers_to": 0, "payload_digest": sha256(CLEAN[0])}),
