@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from corkboard.llm.corpus import Corpus, let
 from corkboard.llm.workspace import Workspace, keep
+from corkboard.operators.joins import hot_keys, salted_join
+from corkboard.session import shuffle_width
 
 REMOVED = "[REDACTED]"
 STEM_LENGTH = 3
 
 # Up to so many spans, of about 100 bytes each, or keys of terms are broadcast to save a shuffle.
 _BROADCAST_SPANS = 500_000
+# However large the corpus, fewer terms than this count as common, and none of them is longer.
+_COMMON_TERMS = 500_000
+_COMMON_TERM_BYTES = 48
 _SPAN_FIELDS = ("kind", "start", "end", "replacement")
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}++"
@@ -150,17 +155,50 @@ def _subjects(work: Workspace, mentions: DataFrame, min_texts: int, documents: i
     return known.select("version", "copies", "subject", "n_subject").distinct()
 
 
-def _disclosures(pairs: DataFrame, corpus: Corpus, min_texts: int, work: Workspace) -> DataFrame:
-    """The ``disclosure`` of each ``subject`` by each ``term`` that enough texts have with it."""
-    together = pairs.groupBy("subject", "n_subject", "term").agg(
-        F.sum("copies").alias("n_both"), F.count("*").alias("texts")
-    )
-    together = work.save(together.where(F.col("texts") >= min_texts), "together")
-    terms = corpus.texts.select(F.explode(_vocabulary(F.col("text"))).alias("term"))
-    counted = work.look_up(together, terms.groupBy("term").count(), ["term"], at_most=corpus.count)
-    content = F.log(F.lit(float(corpus.count)) / F.col("n_subject"))
-    mutual = content + F.log(F.col("n_both") / F.col("count"))
-    return counted.select("subject", "term", F.try_divide(mutual, content).alias("disclosure"))
+def _examples(suspects: DataFrame, versions: DataFrame, subjects: DataFrame) -> DataFrame:
+    """One ``row`` and ``text`` of each ``version`` that has any ``subjects``, with their list."""
+    subject = F.struct("subject", "n_subject", "copies")
+    listed = subjects.groupBy("version").agg(F.collect_list(subject).alias("subjects"))
+    firsts = versions.groupBy("version").agg(F.min("row").alias("row"))
+    return suspects.join(firsts.join(listed, "version"), "row")
+
+
+def _common_terms(counts: DataFrame) -> DataFrame:
+    """The ``counts`` that exceed a fixed share of their total, which only so many can."""
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    is_short = F.octet_length("term") <= _COMMON_TERM_BYTES
+    return counts.where((F.col("count") > total // _COMMON_TERMS) & is_short)
+
+
+def _disclosure(n_both: Column, documents: int) -> Column:
+    """What a term that is in ``count`` documents, ``n_both`` of them the subject's, discloses."""
+    content = F.log(F.lit(float(documents)) / F.col("n_subject"))
+    mutual = content + F.log(n_both / F.col("count"))
+    return F.try_divide(mutual, content)
+
+
+def _candidates(
+    work: Workspace,
+    examples: DataFrame,
+    counts: DataFrame,
+    common: DataFrame,
+    documents: int,
+    max_disclosure: float,
+) -> DataFrame:
+    """Each ``version``'s pairs of a ``subject`` and a ``term`` that is rare enough to reveal it.
+
+    A term discloses most if all of the subject's documents have it. Where even that would be
+    harmless the pair is dropped, which for the ``common`` terms happens before any shuffle.
+    """
+    may_reveal = _disclosure(F.col("n_subject"), documents) > max_disclosure
+    term = F.explode(_vocabulary(F.col("text"))).alias("term")
+    terms = examples.select("version", "subjects", term).join(F.broadcast(common), "term", "left")
+    pairs = terms.select("version", "term", "count", F.inline("subjects"))
+    pairs = work.save(pairs.where(F.isnull("count") | may_reveal).drop("count"), "pairs")
+    counted = salted_join(pairs, counts, ["term"], hot=hot_keys(pairs, ["term"], documents))
+    candidates = work.save(counted.where(may_reveal), "candidates")
+    work.discard(pairs)
+    return candidates
 
 
 def _revealing_terms(
@@ -174,23 +212,32 @@ def _revealing_terms(
     """Where a document has a term that reveals one of its entities, and the ``replacement``."""
     subjects = work.save(_subjects(work, mentions, min_texts, corpus.count), "subjects")
     versions = work.save(mentions.select("version", "row").distinct(), "versions")
-    examples = versions.groupBy("version").agg(F.min("row").alias("row"))
-    examples = suspects.join(examples.join(subjects, "version", "left_semi"), "row")
-    examples = work.save(examples.withColumn("terms", _vocabulary(F.col("text"))), "examples")
+    examples = work.save(_examples(suspects, versions, subjects), "examples")
+    terms = corpus.texts.select(F.explode(_vocabulary(F.col("text"))).alias("term"))
+    counts = work.save(terms.groupBy("term").count(), "counts")
+    common = _common_terms(counts)
 
-    pairs = subjects.join(examples.select("version", "terms"), "version")
-    pairs = pairs.select(*subjects.columns, F.explode("terms").alias("term"))
-    risky = _disclosures(pairs, corpus, min_texts, work).where(F.col("disclosure") > max_disclosure)
+    pairs = _candidates(work, examples, counts, common, corpus.count, max_disclosure)
+    together = pairs.groupBy("subject", "n_subject", "term", "count").agg(
+        F.sum("copies").alias("n_both"), F.count("*").alias("texts")
+    )
+    reveals = _disclosure(F.col("n_both"), corpus.count) > max_disclosure
+    risky = together.where((F.col("texts") >= min_texts) & reveals).select("subject", "term")
     risky = work.look_up(pairs, risky, ["subject", "term"], "left_semi", corpus.count)
     risky = work.save(risky.select("version", "term").distinct(), "risky")
 
-    broad = risky.select("version", F.col("term").alias("broader"), F.lit(REMOVED).alias("gone"))
-    places = _matches(examples.select("row", "version", "text"), [_TERM])
-    places = places.withColumn("term", F.lower("value"))
+    broad = risky.where(F.col("term").endswith("*"))
+    broad = broad.select("version", F.col("term").alias("broader"), F.lit(REMOVED).alias("gone"))
+    # Offsets are summed per row. Whole texts are far smaller to shuffle than a row for each word.
+    texts = examples.select("row", "version", "text").repartition(shuffle_width(work.spark), "row")
+    places = _matches(texts, [_TERM]).withColumn("term", F.lower("value"))
     if risky.count() <= _BROADCAST_SPANS:
         key = F.xxhash64("version", "term")
         keys = F.broadcast(risky.select(key.alias("key")))
         places = places.join(keys, key == F.col("key"), "left_semi")
+    else:
+        harmless = common.select("term").join(risky.select("term").distinct(), "term", "left_anti")
+        places = places.join(F.broadcast(harmless), "term", "left_anti")
     places = (
         places.join(risky, ["version", "term"], "left_semi")
         .withColumn("broader", _generalisation(F.col("term")))
@@ -260,9 +307,12 @@ def sanitise(
     names = [_named_entities(protected)] if any(protected) else []
     corpus = Corpus.of(docs)
     clues = "|".join(["[0-9@]", *(name.pattern for name in names)])
-    suspects = corpus.texts.where(F.col("text").rlike(clues))
+    identifiers = [*IDENTIFIERS, *names]
+    patterns = "|".join(identifier.pattern for identifier in identifiers)
+    is_suspect = F.col("text").rlike(clues) & F.col("text").rlike(patterns)
     with Workspace(docs.sparkSession) as work:
-        mentions = work.save(_mentions(suspects, [*IDENTIFIERS, *names]), "mentions")
+        suspects = work.save(corpus.texts.where(is_suspect), "suspects")
+        mentions = work.save(_mentions(suspects, identifiers), "mentions")
         terms = _revealing_terms(work, corpus, suspects, mentions, max_disclosure, min_texts)
         edits = keep(_edits(mentions, terms), "edits")
     if edits.agg(F.zeroifnull(F.sum(F.size("edits")))).first()[0] <= _BROADCAST_SPANS:

@@ -1,9 +1,13 @@
 """Identifiers against Python's matcher, and revealing terms. All personal data here is made up."""
 
+import math
 import random
 import re
+from collections import Counter
 
+from corkboard.llm import privacy
 from corkboard.llm.privacy import sanitise
+from corkboard.llm.workspace import Workspace
 from tests.llm.samples import ODD_TEXTS, assert_passed_through, docs, records, unruly, uses_python
 
 
@@ -98,6 +102,71 @@ def test_the_threshold_is_a_share_of_the_information_content(spark):
     assert [row["sanitised_text"] for row in found[4:]] == texts[4:]
 
 
+def test_harmless_words_are_neither_stored_per_text_nor_shuffled(spark, monkeypatch):
+    sizes, plans, save = [], [], Workspace.save
+
+    def watched(work, rows, name):
+        table = save(work, rows, name)
+        sizes.append(table.count())
+        plans.append(rows._jdf.queryExecution().toString())
+        return table
+
+    monkeypatch.setattr(Workspace, "save", watched)
+    filler = " ".join(f"word{n}" for n in range(200))
+    found = records(sanitise(docs(spark, [f"{filler} own{n} u{n}@x.org" for n in range(40)])))
+    assert {row["sanitised_text"] for row in found} == {f"{filler} own* [EMAIL]"}
+    assert max(sizes) < 2 * 200
+    # Only identifiers are shuffled one by one, and the corpus is searched for them once.
+    assert len(re.findall(r"Exchange hashpartitioning\(row#\w+, rank#", "".join(plans))) == 1
+    assert sum("RLIKE" in plan for plan in plans) == 1
+
+
+def revealing_spans(texts: list[str], threshold: float) -> list[list[tuple]]:
+    """For each text the spans of revealing terms, from the scores of all pairs."""
+    words = [list(re.finditer("[a-z0-9]+", text)) for text in texts]
+    terms = [{form for word in own for form in (word[0], f"{word[0][:3]}*")} for own in words]
+    masks = [[span[1:] for span in identifiers(text)] for text in texts]
+    entities = [{text[start:end] for start, end in own} for text, own in zip(texts, masks)]
+    n = Counter(item for own in terms + entities for item in own)
+    both = Counter((e, t) for named, own in zip(entities, terms) for e in named for t in own)
+
+    def reveals(entity: str, term: str) -> bool:
+        content = math.log(len(texts) / n[entity])
+        return (content + math.log(both[entity, term] / n[term])) / content > threshold
+
+    return [
+        [
+            ("term", *word.span())
+            for word in own
+            if any(reveals(entity, word[0]) for entity in named)
+            and not any(start <= word.start() < end for start, end in masked)
+        ]
+        for own, named, masked in zip(words, entities, masks)
+    ]
+
+
+def test_screening_by_common_terms_misses_no_revealing_one(spark, salting, monkeypatch):
+    # As in a large corpus, most terms aren't common and the revealing ones can't be broadcast.
+    monkeypatch.setattr(privacy, "_COMMON_TERMS", 200)
+    monkeypatch.setattr(privacy, "_BROADCAST_SPANS", 0)
+    draw = random.Random(0)
+    endings = ["", "", "footer desk@x.org", "footer desk@x.org", "u{0}@x.org n{0} 10.0.0.{1}"]
+    texts = [
+        " ".join(f"w{int(draw.paretovariate(0.5))}" for _ in range(12))
+        + f" {draw.choice(endings).format(draw.randrange(12), draw.randrange(20))}"
+        for _ in range(120)
+    ]
+    texts += [*texts[:20], None, ""]
+    rows = [(number % 50 or None, text) for number, text in enumerate(texts)]
+    expected = revealing_spans([text or "" for text in texts], 0.83)
+    found = [
+        (row["doc_id"], row["text"], *(span for span in spans(row) if span[0] == "term"))
+        for row in records(sanitise(unruly(spark, rows), max_disclosure=0.83))
+    ]
+    assert Counter(found) == Counter((*row, *own) for row, own in zip(rows, expected))
+    assert "footer" in {text[start:end] for _, text, *own in found for _, start, end in own}
+
+
 def test_odd_rows(spark):
     rows = [(1, "a@b.cd"), (1, "a@b.cd"), (1, "to a@b.cd"), (None, "a@b.cd or")]
     found = records(sanitise(unruly(spark, rows, "spans", "rank", "version")))
