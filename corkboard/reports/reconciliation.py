serving_reload_diff: shuffle each row once instead of each of its values

Symptom: Comparing 31 MB of serving and archive tables wrote and read 174 MB of shuffle.
Evidence: Every row was cut into eleven, each carrying the pin's id, before two shuffles of 1.8 and 0.65 million rows (113 and 37 MB). The other 24 MB are the cleaning's own deduplication.
Fix: Gather whole rows by pin in one shuffle, with long values as fingerprints, and compare the fields there. Only pins too large for one task are still spread by value; the reloaded rows are stored once to find them. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 426 -> 352 s, shuffle 1.96 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.46 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 143 MB; at 6 GB of input CPU 1201 -> 772 s, shuffle 11.95 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 2.76 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 638 -> 218 MB; with hot keys, at 1 GB of input CPU 336 -> 323 s, shuffle 1.96 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.46 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 143 MB.

@@ -6,20 +6,31 @@ merge before the shuffle instead of multiplying, and null needs no special care.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import blank_to_null, fingerprint
 from corkboard.operators.decoding import decode_documents, decode_messages
+from corkboard.operators.joins import hot_keys
 from corkboard.schema import ATTRIBUTES, SERVING_LAYOUT
+from corkboard.scratch import materialize
 
+_FINGERPRINT_BYTES = 32
 
-def count_by_side(**sides: DataFrame) -> DataFrame:
-    """Each distinct row of any side, with a column per side that says how often it has the row."""
+
+def count_by_side(gather_by: str | None = None, /, **sides: DataFrame) -> DataFrame:
+    """Each distinct row of any side, with a column per side that says how often it has the row.
+
+    The result can be grouped by the column ``gather_by`` without another shuffle. All rows of one
+    of its values then meet in one task, so none of them may be hot.
+    """
     columns = next(iter(sides.values())).columns
     marked = [rows.select(*columns, F.lit(name).alias("_side")) for name, rows in sides.items()]
     counts = [F.count_if(F.col("_side") == name).alias(name) for name in sides]
-    return reduce(DataFrame.unionByName, marked).groupBy(*columns).agg(*counts)
+    stacked = reduce(DataFrame.unionByName, marked)
+    if gather_by:
+        stacked = stacked.repartition(gather_by)
+    return stacked.groupBy(*columns).agg(*counts)
 
 
 def store_summary(pins: DataFrame, store: str) -> DataFrame:
@@ -52,22 +63,46 @@ def compare_stores(serving: DataFrame, appended: DataFrame) -> DataFrame:
     )
 
 
-def reload_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per pin, whether replacing ``old`` by ``new`` would add, remove or change it, and where.
+def _comparable(name: str) -> Column:
+    """A field's text as bytes if that is shorter than its fingerprint, or else the fingerprint."""
+    value = F.col(name).cast("string").cast("binary")
+    is_short = F.length(value) < _FINGERPRINT_BYTES
+    return F.when(value.isNull() | is_short, value).otherwise(fingerprint([name])).alias(name)
+
+
+def _changes_by_pin(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per pin, its rows on either side, whether they differ, and in which ``fields``."""
+    # Spark subtracts arrays of text by hashing, but arrays of bytes pair by pair.
+    row = F.struct(*(F.col(name).cast("string").alias(name) for name in ATTRIBUTES))
+    rows = count_by_side("unique_id", old=old, new=new)
+    pins = rows.groupBy("unique_id").agg(
+        F.sum("old").alias("old_rows"),
+        F.sum("new").alias("new_rows"),
+        F.bool_or(F.least("old", "new") == 0).alias("differs"),
+        F.collect_list(F.when(F.col("old") > 0, row)).alias("before"),
+        F.collect_list(F.when(F.col("new") > 0, row)).alias("after"),
+    )
 
-    A pin is unchanged if both sides have the same set of rows for it. A field has changed if its
-    sets of values differ. The whole row is compared as if it were one more field.
+    def if_changed(name: str) -> Column:
+        before, after = F.col("before")[name], F.col("after")[name]
+        one_sided = F.size(F.array_except(before, after)) + F.size(F.array_except(after, before))
+        return F.when(one_sided > 0, name)
+
+    fields = F.concat_ws(",", *map(if_changed, sorted(ATTRIBUTES)))
+    return pins.withColumn("fields", fields).drop("before", "after")
+
+
+def _changes_by_value(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The same for pins of any size, at the price of shuffling each value on its own.
+
+    The whole row is compared as if it were one more field.
     """
-    values = [F.col(name).cast("string").cast("binary") for name in ATTRIBUTES]
-    cells = F.posexplode(F.array(*values, fingerprint(ATTRIBUTES))).alias("field_no", "value")
-    old_cells, new_cells = (
-        rows.where(F.isnotnull("unique_id")).select("unique_id", cells) for rows in (old, new)
-    )
+    cells = F.posexplode(F.array(*ATTRIBUTES, fingerprint(ATTRIBUTES))).alias("field_no", "value")
     field_name = F.get(F.lit(list(ATTRIBUTES)), F.col("field_no"))
     whole_row = field_name.isNull()
     one_sided = F.least("old", "new") == 0
-    pins = (
-        count_by_side(old=old_cells, new=new_cells)
+    return (
+        count_by_side(old=old.select("unique_id", cells), new=new.select("unique_id", cells))
         .where(whole_row | one_sided)
         .groupBy("unique_id")
         .agg(
@@ -77,6 +112,29 @@ def reload_diff(old: DataFrame, new: DataFrame) -> DataFrame:
             F.array_join(F.sort_array(F.collect_set(field_name)), ",").alias("fields"),
         )
     )
+
+
+def reload_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per pin, whether replacing ``old`` by ``new`` would add, remove or change it, and where.
+
+    A pin is unchanged if both sides have the same set of rows for it. A field has changed if its
+    sets of values differ. Rows cross one shuffle, by pin. Only the pins that are too large for one
+    task are spread by their values instead; ``new`` is computed once and stored to find those.
+    """
+    old, new = (
+        rows.where(F.isnotnull("unique_id")).select("unique_id", *map(_comparable, ATTRIBUTES))
+        for rows in (old, new)
+    )
+    new = materialize(new, "reloaded")
+    # A task holds all of a pin's values at once, so each of them counts towards making it hot.
+    values = old.unionByName(new).select("unique_id", F.explode(F.lit(list(ATTRIBUTES))))
+    hot = hot_keys(values, ["unique_id"])
+    if hot:
+        is_hot = F.xxhash64("unique_id").isin(hot)
+        ordinary = _changes_by_pin(old.where(~is_hot), new.where(~is_hot))
+        pins = ordinary.unionByName(_changes_by_value(old.where(is_hot), new.where(is_hot)))
+    else:
+        pins = _changes_by_pin(old, new)
     kind = (
         F.when(F.col("old_rows") == 0, "added")
         .when(F.col("new_rows") == 0, "removed")
