@@ -9,13 +9,15 @@ from corkboard.functions.times import utc_date
 from corkboard.operators.decoding import dead_letters
 from corkboard.operators.offsets import (
     collect_by_partition,
+    count_blocks,
     first_messages,
     is_unread,
     number_messages,
+    sorted_in_blocks,
 )
 from corkboard.operators.parsing import with_computed, with_records
 from corkboard.schema import DOCUMENT_SCHEMA, DRAINED_SCHEMA, MESSAGE_SCHEMA, PLACE, record_schema
-from corkboard.scratch import cached
+from corkboard.scratch import cached, materialize
 from corkboard.sources.archive import Archive, checksum, object_key
 from corkboard.sources.consumers import ConsumerGroup, Run, RunLog
 from corkboard.sources.tables import Table
@@ -28,12 +30,18 @@ class CompactionError(RuntimeError):
     """The packed archive doesn't hold exactly the original documents."""
 
 
-def _progress(taken: DataFrame, numbered: Column) -> tuple[dict[int, int], dict[int, int]]:
-    """Per partition, the position behind these messages and how many of them take a number."""
-    summary = F.struct(F.max("msg_offset") + 1, F.count_if(numbered))
-    partitions = collect_by_partition(taken.groupBy("msg_partition").agg(summary))
+def _progress(
+    taken: DataFrame, numbered: Column
+) -> tuple[dict[int, int], dict[int, int], DataFrame]:
+    """Per partition, the position behind these messages and how many of them take a number.
+
+    Both follow from the counts by block, which come third, so that numbering needn't count again.
+    """
+    blocks = materialize(count_blocks(taken, numbered), "blocks")
+    summary = F.struct(F.max("last_overall") + 1, F.max("earlier_overall"))
+    partitions = collect_by_partition(blocks.groupBy("msg_partition").agg(summary))
     ends = {partition: end for partition, (end, _) in partitions.items()}
-    return ends, {partition: count for partition, (_, count) in partitions.items()}
+    return ends, {partition: count for partition, (_, count) in partitions.items()}, blocks
 
 
 def _examined(messages: DataFrame) -> DataFrame:
@@ -69,17 +77,16 @@ def archive_topic(
     attempt = archive.begin(group, first_seq)
     unread = topic.read(attempt.bookmark.positions)
     taken = unread if limit is None else first_messages(unread, limit)
-    with cached(_examined(taken)) as examined:
-        ends, counts = _progress(examined, F.col("kept"))
+    ordered = sorted_in_blocks(_examined(taken))
+    with cached(ordered.withColumn("checksum", checksum(F.col("body")))) as examined:
+        ends, counts, blocks = _progress(examined, F.col("kept"))
         if not ends:
             return None
         # A lost block of the cache is read again, by when a live topic may have grown.
         settled = examined.where(~is_unread(ends))
         kept = settled.where("kept").drop("reject")
-        entries = number_messages(kept, counts, attempt.first_seq).withColumns(
-            {"object_key": object_key(F.col("seq")), "checksum": checksum(F.col("body"))}
-        )
-        archive.store(entries, attempt.folder)
+        entries = number_messages(kept, counts, attempt.first_seq, blocks)
+        archive.store(entries.withColumn("object_key", object_key(F.col("seq"))), attempt.folder)
         rejects = settled.where(~F.col("kept")).select("reject.*")
         rejects.write.parquet(f"{attempt.folder}/rejects")
     return attempt.finish(ends, sum(counts.values()))
@@ -91,10 +98,10 @@ def drain_topic(
     """Copy the next ``limit`` unread messages as they are, without waiting for more to come."""
     attempt = spool.begin(group)
     taken = first_messages(topic.read(attempt.bookmark.positions), limit)
-    ends, counts = _progress(taken, F.lit(True))
+    ends, counts, blocks = _progress(taken, F.lit(True))
     if not ends:
         return None
-    numbered = number_messages(taken, counts, attempt.first_seq)
+    numbered = number_messages(taken, counts, attempt.first_seq, blocks)
     numbered.withColumn("run_no", F.lit(attempt.run_no)).write.parquet(f"{attempt.folder}/messages")
     return attempt.finish(ends, sum(counts.values()))
 

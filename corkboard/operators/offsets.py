@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.json_text import constant
 from corkboard.operators.ranking import exact_percentiles
-from corkboard.operators.running import BLOCK_BITS, Running, integer_block, with_preceding
+from corkboard.operators.running import (
+    BLOCK_BITS,
+    Running,
+    block_totals,
+    integer_block,
+    with_preceding,
+)
 from corkboard.schema import PLACE
 from corkboard.scratch import materialize
+from corkboard.session import shuffle_width
 
 # For each partition, the first offset that is still to be read.
 Positions = Mapping[int, int]
@@ -105,10 +112,30 @@ def first_messages(messages: DataFrame, limit: int) -> DataFrame:
     return messages.where(~is_unread(ends))
 
 
-def number_messages(messages: DataFrame, counts: Mapping[int, int], first: int = 0) -> DataFrame:
+def sorted_in_blocks(messages: DataFrame) -> DataFrame:
+    """The messages laid out so that :func:`number_messages` needn't shuffle or sort them again."""
+    block = "msg_partition", integer_block("msg_offset")
+    dealt = messages.repartition(shuffle_width(messages.sparkSession), *block)
+    return dealt.sortWithinPartitions(*block, "msg_offset")
+
+
+def count_blocks(messages: DataFrame, numbered: Column) -> DataFrame:
+    """Per block of offsets, how many messages of its partition take a number before it.
+
+    ``earlier_overall`` is how many do in the whole partition, and ``last_overall`` its last offset.
+    """
+    earlier, last = Running.sum(numbered.cast("int")), Running.max(F.col("msg_offset"))
+    block = integer_block("msg_offset")
+    return block_totals(messages, ["msg_partition"], block, earlier=earlier, last=last)
+
+
+def number_messages(
+    messages: DataFrame, counts: Mapping[int, int], first: int = 0, blocks: DataFrame | None = None
+) -> DataFrame:
     """Add ``seq``, which rises by one from ``first`` in order of partition, then offset.
 
-    ``counts`` is the number of these messages in each partition.
+    ``counts`` is the number of these messages in each partition. ``blocks``, from
+    :func:`count_blocks`, saves a pass over them.
     """
     partitions = sorted(counts)
     firsts = dict(zip(partitions, accumulate(map(counts.get, partitions), initial=first)))
@@ -117,6 +144,7 @@ def number_messages(messages: DataFrame, counts: Mapping[int, int], first: int =
         group=["msg_partition"],
         order=["msg_offset"],
         block=integer_block("msg_offset"),
+        totals=blocks,
         earlier=Running.sum(F.lit(1)),
     )
     seq = positions_map(firsts)[F.col("msg_partition")] + F.col("earlier")

@@ -43,40 +43,52 @@ def integer_block(number: Column | str) -> Column:
     return F.shiftright(number, BLOCK_BITS)
 
 
+def block_totals(
+    rows: DataFrame, group: Sequence[str], block: Column, **running: Running
+) -> DataFrame:
+    """Per block, each aggregate over the earlier blocks, and over all as ``<name>_overall``."""
+    totals = rows.withColumn("_block", block).groupBy(*group, "_block")
+    totals = totals.agg(*(item.aggregate(item.value).alias(name) for name, item in running.items()))
+    blocks = Window.partitionBy(*group).orderBy("_block")
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    carried = []
+    for name, item in running.items():
+        total = item.aggregate(F.col(name))
+        carried += [
+            total.over(earlier_blocks).alias(f"_{name}_carried"),
+            total.over(all_blocks).alias(f"{name}_overall"),
+        ]
+    return totals.select(*group, "_block", *carried)
+
+
 def with_preceding(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[Column | str],
     block: Column,
+    totals: DataFrame | None = None,
     **running: Running,
 ) -> DataFrame:
     """Add each aggregate over the rows of the same ``group`` that come before, in ``order``.
 
     ``<name>_overall`` is the same aggregate over the whole group. ``block`` must never fall as
-    ``order`` rises, and neither it nor ``group`` may be null. ``rows`` is read twice.
+    ``order`` rises, and neither it nor ``group`` may be null. ``rows`` is read twice, unless the
+    caller already has their :func:`block_totals`.
     """
-    blocked = rows.withColumn("_block", block)
-    totals = blocked.groupBy(*group, "_block").agg(
-        *(item.aggregate(item.value).alias(name) for name, item in running.items())
-    )
-    blocks = Window.partitionBy(*group).orderBy("_block")
-    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if totals is None:
+        totals = block_totals(rows, group, block, **running)
     earlier_rows = (
         Window.partitionBy(*group, "_block")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
 
-    carried, results = [], []
+    results = []
     for name, item in running.items():
-        total = item.aggregate(F.col(name))
-        carried += [
-            total.over(earlier_blocks).alias(f"_{name}_carried"),
-            total.over(all_blocks).alias(f"{name}_overall"),
-        ]
         in_block = item.aggregate(item.value).over(earlier_rows)
         preceding = item.combine(F.col(f"_{name}_carried"), in_block)
         results += [preceding.alias(name), f"{name}_overall"]
-    joined = blocked.join(totals.select(*group, "_block", *carried), [*group, "_block"])
+    joined = rows.withColumn("_block", block).join(totals, [*group, "_block"])
     return joined.select(*rows.columns, *results)

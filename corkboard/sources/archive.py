@@ -199,13 +199,13 @@ class Archive(RunLog):
         self.options = dict(options or {})
 
     def store(self, entries: DataFrame, run_folder: str) -> None:
-        """Write a run's documents, and its manifest from what those files then hold."""
+        """Write a run's documents, then its manifest. ``entries`` must read the same both times."""
         entry = F.to_json(F.struct(*MANIFEST_SCHEMA.names))
         head = F.left(entry, F.length(entry) - 1)
         lines = entries.select(F.concat(head, F.lit(_DOCUMENT_KEY), "body", F.lit("}")))
         lines.write.options(**self.options).text(f"{run_folder}/documents")
-        written = self._entries([f"{run_folder}/documents"])
-        written.drop("body").write.parquet(f"{run_folder}/manifest")
+        manifest = entries.select(*MANIFEST_SCHEMA.names, F.current_timestamp().alias("written_at"))
+        manifest.write.parquet(f"{run_folder}/manifest")
 
     def _entries(self, folders: list[str]) -> DataFrame:
         written_at = F.col("_metadata.file_modification_time").alias("written_at")

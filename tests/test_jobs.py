@@ -1,14 +1,15 @@
 """Batch jobs: what they set aside, and what a second run or a failure does."""
 
 import json
+from hashlib import sha256
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from corkboard import files
 from corkboard.jobs import archiving, ingest, loading, maintenance, purging, workflows
 from corkboard.plans.staging import new_archive, new_runner, new_table, new_topic, table_copy
-from corkboard.schema import WIRE_SCHEMA
+from corkboard.schema import MANIFEST_SCHEMA, WIRE_SCHEMA
 from corkboard.sources.archive import JsonFolder
 from corkboard.sources.consumers import ConsumerGroup, RunLog
 from tests.support import (
@@ -24,6 +25,7 @@ from tests.support import (
     requests,
     rows_of,
     served,
+    session_settings,
     topic_rows,
 )
 
@@ -128,6 +130,50 @@ def test_a_topic_that_grows_during_a_run_repeats_nothing(spark, topic, monkeypat
     assert_rows(archive.entries().select("seq", "body"), enumerate("013425"))
 
 
+def test_manifest_and_documents_agree_across_blocks_of_offsets(spark, topic):
+    far = 2**20
+    # The broken payloads are made up. They fill one whole block, and all of partition 1.
+    sent = [
+        *(message(pin("b"), 2 * far), message("{", far), message(None, 0), message(pin("a"), 1)),
+        message("", 5, partition=1),
+        *[message(pin("a"), 7, partition=2)] * 2,
+        message(pin(None), far, partition=2),
+    ]
+    topic.mirror(topic_rows(spark, sent))
+    archive = new_archive(spark)
+    run = archiving.archive_topic(topic, archive)
+    assert (run.positions, run.next_seq) == ({0: 2 * far + 1, 1: 6, 2: far + 1}, 5)
+
+    columns = "seq", "msg_partition", "msg_offset", "unique_id"
+    kept = [(0, 0, 1, "a"), (1, 0, 2 * far, "b"), (2, 2, 7, "a"), (3, 2, 7, "a"), (4, 2, far, None)]
+    bodies = {entry: json.dumps(pin(entry[-1])) for entry in kept}
+    assert_rows(archive.entries().select(*columns, "body"), [(*row, bodies[row]) for row in kept])
+    assert_rows(
+        archive.manifest().select(*columns, "checksum"),
+        [(*row, sha256(bodies[row].encode()).digest()) for row in kept],
+    )
+    assert_rows(archive.rejects().select(*columns[1:3]), [(0, 0), (0, far), (1, 5)])
+    stored = spark.read.parquet(*archive.outputs("manifest"))
+    assert stored.columns == [*MANIFEST_SCHEMA.names, "written_at"]
+
+
+def test_a_run_neither_recounts_nor_reads_back_its_documents(spark, topic, monkeypatch):
+    topic.mirror(messages(spark, [pin("a"), pin("b")]))
+    archive, plans = new_archive(spark), []
+    store = archive.store
+
+    def watched(entries, folder):
+        plans.append(entries._jdf.queryExecution().executedPlan().toString())
+        store(entries, folder)
+
+    monkeypatch.setattr(archive, "store", watched)
+    monkeypatch.setattr(DataFrameReader, "text", lambda *_: pytest.fail("documents were read"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        archiving.archive_topic(topic, archive)
+    above_the_cache, *scans = plans[0].split("InMemoryTableScan")
+    assert len(scans) == 1 and "Exchange" not in above_the_cache
+
+
 def test_a_purge_takes_only_the_records_of_deleted_pins(spark, topic):
     stays = '{"unique_id":"sent","x":[1.50,1e400,"2.0"],"y":{"z":null}}'
     untouched = ['[ {"unique_id": "listed"},\n{} ]', '{"unique_id": "gone"', ""]
